@@ -26,7 +26,7 @@ _INVISIBLE = r"(?s)<(?:!--.*?-->|script\b.*?</script>|style\b.*?</style>)"
 def of_class(name: str) -> str:
     """Selector of the elements that have ``name`` among their class names."""
     other_attributes = r'(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?)*+'
-    class_list = rf'"(?:[^"]*\s)?{re.escape(name)}(?:\s[^"]*+)?"'
+    class_list = rf'"(?>(?:[^"]*\s)?{re.escape(name)}(?=[\s"]))[^"]*+"'
     return rf"<([a-z][a-z0-9-]*+){other_attributes}\s++class={class_list}{_ATTRIBUTES}>"
 
 

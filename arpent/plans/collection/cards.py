@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from arpent.errors import InvalidOptionError
 from arpent.functions import html
 from arpent.functions.text import WORD_END, empty_to_null, first_match, shorten
+from arpent.operators.combine import stack
 from arpent.operators.evaluation import observed, spread
+from arpent.operators.ranking import with_new_ids
 from arpent.sources.formats import COLLECTOR_CSV
 from arpent.sources.store import Store
 
@@ -135,6 +137,12 @@ def extract_cards(pages: DataFrame, site: str) -> DataFrame:
     return cards.select("page_id", F.expr("index + 1 AS position"), *fields)
 
 
+def raw_adverts(pages: DataFrame) -> DataFrame:
+    """The cards of all sites as raw adverts, each with its ``source`` and a new ``id``."""
+    sites = (extract_cards(pages, site).withColumn("source", F.lit(site)) for site in _LAYOUTS)
+    return with_new_ids(stack(sites), identity=["page_id", "position"], after=0)
+
+
 def write_cards(cards: DataFrame, store: Store, site: str) -> int:
     """Publish a site's adverts as the CSV table ``<site>_cards`` and return their number."""
     rows, totals = observed(cards, rows=F.count("*"))

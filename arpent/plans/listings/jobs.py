@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.moments import as_utc
 from arpent.operators.evaluation import spread
+from arpent.plans.collection.cards import raw_adverts
 from arpent.plans.listings import fields, levels, refresh, site_files
 from arpent.plans.listings.loading import PUBLISHED_LISTINGS, load_levels
 from arpent.sources.formats import CSV
@@ -84,6 +85,15 @@ def listings_refresh(
     return store.read(refresh.GOLDEN)
 
 
+def captured_listings_refresh(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Rebuild all advert levels straight from the captured pages; return the golden adverts."""
+    store = open_store(spark, store_dir)
+    refresh.refresh_levels(raw_adverts(read_table(spark, data_dir, "listing_pages")), store)
+    return store.read(refresh.GOLDEN).drop("id")
+
+
 def listings_table_load(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:

@@ -17,6 +17,18 @@ def request_latency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latency_buckets(_requests(spark, data_dir))
 
 
+def request_latency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the response times of the service, the price model and the summary over the log."""
+    return reports.latency_totals(_requests(spark, data_dir))
+
+
+def request_traffic_series(
+    spark: SparkSession, data_dir: str, *, period_minutes: int = 15
+) -> DataFrame:
+    """Give the dashboard's two traffic curves: requests over time by route and by status."""
+    return reports.traffic_series(_requests(spark, data_dir), period_minutes)
+
+
 def requests_in_flight(spark: SparkSession, data_dir: str, *, tick_seconds: int = 5) -> DataFrame:
     """Give the service's concurrency over time, as a gauge read at each tick would have."""
     return reports.in_flight(_requests(spark, data_dir), tick_seconds)

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.moments import MICROS_PER_SECOND, period_number
+from arpent.functions.moments import MICROS_PER_SECOND, period_number, start_of_period
 from arpent.functions.text import empty_to_null, trim_space
 from arpent.plans.monitoring.request_log import IS_EXCEPTION, IS_SERVER_ERROR
 from arpent.plans.monitoring.scopes import (
+    ALL_BOUNDS_MS,
     API,
     MODEL_ROUTE,
     SUMMARY_ROUTE,
     bucket_column,
     bucket_counts,
+    by_scope,
+    with_scopes,
 )
 
 
@@ -32,6 +35,34 @@ def latency_buckets(requests: DataFrame) -> DataFrame:
     )
 
 
+def latency_totals(requests: DataFrame) -> DataFrame:
+    """Per scope that has requests: their number, mean response time and 95th percentile."""
+    sums = {"requests": "count(*)", "total_ms": "sum(duration_ms)"} | bucket_counts(ALL_BOUNDS_MS)
+    per_route = requests.groupBy("http_route").agg(
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in sums.items())
+    )
+    per_scope = with_scopes(per_route).groupBy("scope")
+    return per_scope.agg(*(F.expr(f"sum({name}) AS {name}") for name in sums)).selectExpr(
+        "scope",
+        "requests",
+        "total_ms / requests / 1000 AS mean_seconds",
+        f"{by_scope('p95_seconds')} AS p95_seconds",
+    )
+
+
+def traffic_series(requests: DataFrame, period_minutes: int) -> DataFrame:
+    """Requests per period along two dimensions, 'route' and 'status'."""
+    period = F.expr(start_of_period("ts", 60 * period_minutes)).alias("period_start")
+    labels = "stack(2, 'route', http_route, 'status', CAST(http_status_code AS string))"
+    return (
+        requests.groupBy(period, "http_route", "http_status_code")
+        .count()
+        .selectExpr("period_start", f"{labels} AS (dimension, label)", "count")
+        .groupBy("period_start", "dimension", "label")
+        .agg(F.expr("sum(count) AS requests"))
+    )
+
+
 def in_flight(requests: DataFrame, tick_seconds: int) -> DataFrame:
     """Per method, the requests that had started but not ended at each tick of the clock.
 

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
+from pyspark.sql import DataFrame
+
 MODEL_ROUTE = "/prediction/prix"
 SUMMARY_ROUTE = "/geocodage/adresse"
 
@@ -78,3 +80,18 @@ SUMMARY = Scope(
     p95_limit_ms=20_000,
 )
 SCOPES = (API, MODEL, SUMMARY)
+ALL_BOUNDS_MS = sorted({bound for scope in SCOPES for bound in scope.bounds_ms})
+
+
+def by_scope(attribute: str) -> str:
+    """SQL that gives each row an attribute of the scope that its ``scope`` column names."""
+    cases = (f"WHEN '{scope.name}' THEN {getattr(scope, attribute)}" for scope in SCOPES)
+    return f"CASE scope {' '.join(cases)} END"
+
+
+def with_scopes(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``scope`` that covers its ``http_route``."""
+    routed = (scope for scope in SCOPES if scope.route)
+    cases = " ".join(f"WHEN '{one.route}' THEN array('{API.name}', '{one.name}')" for one in routed)
+    scopes = f"CASE http_route {cases} ELSE array('{API.name}') END"
+    return rows.selectExpr("*", f"explode({scopes}) AS scope")

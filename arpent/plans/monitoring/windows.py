@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.moments import start_of_period
 from arpent.plans.monitoring.request_log import IS_SERVER_ERROR
-from arpent.plans.monitoring.scopes import API, SCOPES, bucket_counts
+from arpent.plans.monitoring.scopes import ALL_BOUNDS_MS, API, bucket_counts, by_scope, with_scopes
 
 _ROUTE_WINDOW_MINUTES = 5
 _ERROR_SHARE_LIMIT_PERCENT = 5
@@ -38,12 +38,6 @@ def _slide(minutes: DataFrame, key: str, sums: Mapping[str, str], width: int | s
     )
 
 
-def _by_scope(attribute: str) -> str:
-    """SQL that gives each row the attribute of its ``scope``."""
-    cases = (f"WHEN '{scope.name}' THEN {getattr(scope, attribute)}" for scope in SCOPES)
-    return f"CASE scope {' '.join(cases)} END"
-
-
 def minute_sums(requests: DataFrame) -> DataFrame:
     """``requests`` per minute (``window_start``), method, route and status."""
     keys = ["http_method", "http_route", "http_status_code"]
@@ -59,15 +53,10 @@ def route_sums(requests: DataFrame) -> DataFrame:
 
 def scope_sums(requests: DataFrame) -> DataFrame:
     """``requests``, ``errors`` and latency buckets per ``scope`` and window (``window_end``)."""
-    bounds = sorted({bound for scope in SCOPES for bound in scope.bounds_ms})
     sums = {"requests": "count(*)", "errors": f"count_if({IS_SERVER_ERROR})"}
-    sums |= bucket_counts(bounds)
-    own_scope = " ".join(f"WHEN '{one.route}' THEN '{one.name}'" for one in SCOPES if one.route)
-    scoped = requests.selectExpr("*", f"CASE http_route {own_scope} END AS own_scope")
-    minutes = _per_minute(scoped, ["own_scope"], sums).selectExpr(
-        "*", f"explode(array('{API.name}', own_scope)) AS scope"
-    )
-    return _slide(minutes.where("scope IS NOT NULL"), "scope", sums, _by_scope("window_minutes"))
+    sums |= bucket_counts(ALL_BOUNDS_MS)
+    minutes = with_scopes(_per_minute(requests, ["http_route"], sums))
+    return _slide(minutes, "scope", sums, by_scope("window_minutes"))
 
 
 def mean_latency(route_windows: DataFrame) -> DataFrame:
@@ -101,6 +90,6 @@ def latency_p95(scope_windows: DataFrame) -> DataFrame:
         "scope",
         "window_end",
         "requests",
-        f"{_by_scope('p95_seconds')} AS p95_seconds",
-        f"{_by_scope('p95_exceeds_limit')} AS breach",
+        f"{by_scope('p95_seconds')} AS p95_seconds",
+        f"{by_scope('p95_exceeds_limit')} AS breach",
     )

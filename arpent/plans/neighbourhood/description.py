@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from arpent.functions.geo import is_valid_point
+from arpent.functions.text import squeeze_space
 from arpent.plans.neighbourhood.proximity import CATEGORIES
 
 # Singular and plural of each category of place; all are masculine.
@@ -32,6 +33,10 @@ def _nearest(category: str) -> Column:
     return F.get(CATEGORIES[category][1], 0)
 
 
+def _name(place: Column) -> Column:
+    return squeeze_space(place["nom"])
+
+
 def _enumeration(parts: list[Column]) -> Column:
     """``a, b et c`` from the parts that aren't null; null if all are."""
     present = F.array_compact(F.array(*parts))
@@ -53,7 +58,7 @@ def _transport_sentence(radius_metres: float) -> Column:
     line_word = F.when(line_count == 1, "ligne ").when(line_count > 1, "lignes ")
     lines = _sentence(line_word, F.array_join(stop["lignes"], ", "))
     served = _sentence(
-        "on recense ", _counted("transport"), " ; le plus proche, ", stop["nom"], " (",
+        "on recense ", _counted("transport"), " ; le plus proche, ", _name(stop), " (",
         F.concat_ws(" ; ", stop["type"], lines), "), est à ", stop["distance_metres"], " m.",
     )
     unserved = F.lit(f"aucun {_NOUNS['transport'][0]} n'est recensé.")
@@ -68,7 +73,7 @@ def describe_surroundings(radius_metres: float) -> Column:
     )
     examples = [
         _sentence(
-            _nearest(category)["nom"], f" ({_NOUNS[category][0]}, ",
+            _name(_nearest(category)), f" ({_NOUNS[category][0]}, ",
             _nearest(category)["distance_metres"], " m)",
         )
         for category in _SERVICES

@@ -8,6 +8,10 @@ WITH adverts AS (
                'none') AS is_placeholder
     FROM adverts UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name, value
+    -- Cells that count nothing keep every field in the profile of an empty table.
+    UNION ALL BY NAME
+    SELECT unnest(['source', 'type', 'prix', 'surface', 'nb_pieces', 'localisation', 'details',
+                   'prix_m2']) AS column_name, 0 AS n
 )
 SELECT column_name, sum(n)::BIGINT AS n_rows, sum(if(value IS NULL, n, 0))::BIGINT AS nulls,
        sum(if(is_placeholder, n, 0))::BIGINT AS placeholders,

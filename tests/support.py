@@ -1,5 +1,7 @@
 """Building small input tables, running DuckDB SQL and comparing results."""
 
+import csv
+import gzip
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -18,6 +20,14 @@ from pyspark.sql.types import StructType
 from arpent.sources.tables import SCHEMAS, small_table
 from arpent.sql_statements import statement
 
+# Settings under which a few thousand rows on one key count as skew, and nothing is broadcast.
+SKEW_SENSITIVE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def data_folder(name: str) -> str:
     """A folder of sample tables under ``TEST_DATA_DIR``."""
@@ -69,7 +79,7 @@ def _plain(value: Any) -> Any:
 def _sort_key(row: tuple) -> tuple[str, str]:
     """Exact values first, so that the last digits of a float don't decide the order."""
     exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), repr([f"{value:.8g}" for value in row if isinstance(value, float)])
+    return repr(exact), repr([f"{value:z.8g}" for value in row if isinstance(value, float)])
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -100,10 +110,27 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> No
     assert_same_rows(result, run_sql(statement(name), data_dir))
 
 
-def evaluate(spark: SparkSession, column: Column, values: Iterable, kind: str = "string") -> list:
-    """The values of an expression over a column named ``x``."""
-    rows = small_table(spark, zip(values), f"x {kind}")
-    return [value for (value,) in rows_of(rows.select(column))]
+def assert_maps(
+    spark: SparkSession, column: Column, expected: Mapping, kind: str = "string"
+) -> None:
+    """An expression over a column named ``x`` turns each key into its value."""
+    found = rows_of(small_table(spark, zip(expected), f"x {kind}").select(column))
+    assert {key: value for key, (value,) in zip(expected, found, strict=True)} == expected
+
+
+def local_path(location: str) -> Path:
+    """The path of a location in a local store."""
+    return Path(location.removeprefix("file:"))
+
+
+def csv_records(folder: str, pattern: str = "*.csv", delimiter: str = ",") -> list[dict]:
+    """The records of a folder's CSV parts in name order, read without Spark."""
+    records = []
+    for part in sorted(local_path(folder).glob(pattern)):
+        opener = gzip.open if part.suffix == ".gz" else open
+        with opener(part, "rt", encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines, delimiter=delimiter)
+    return records
 
 
 def executed_plan(result: DataFrame) -> str:
