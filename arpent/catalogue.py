@@ -19,6 +19,7 @@ _PACKAGES = (
     "plans.pricing",
     "plans.monitoring",
     "streaming",
+    "sources",
 )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.catalogue import Job, all_jobs
 from arpent.errors import ArpentError
 from arpent.session import build_session
+from arpent.sources.store import Store
 
 # For the jobs that reach a verdict: the aggregate over their result that means success.
 _VERDICTS = {
@@ -103,17 +104,27 @@ def _succeeded(job_name: str, result: DataFrame) -> bool:
     return job_name not in _VERDICTS or result.selectExpr(_VERDICTS[job_name]).first()[0]
 
 
+def _outputs(spark: SparkSession, store_dir: str | None) -> set[tuple[str, str]]:
+    locations = Store(spark, store_dir).locations() if store_dir else {}
+    return {(name, path) for name, paths in locations.items() for path in paths}
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and return the exit status."""
+    """Run one job, say where it published its outputs, and return the exit status."""
     arguments = build_parser().parse_args(argv)
     job = all_jobs()[arguments.job]
+    options = job_options(job, vars(arguments))
+    spark = spark or build_session()
+    earlier_outputs = _outputs(spark, options.get("store_dir"))
     try:
-        result = job(spark or build_session(), arguments.data, **job_options(job, vars(arguments)))
+        result = job(spark, arguments.data, **options)
     except ArpentError as error:
         print(f"{arguments.job}: {error}", file=sys.stderr)
         return 2
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(arguments.show, truncate=80)
+        result.show(arguments.show, truncate=200)
+    for name, path in sorted(_outputs(spark, options.get("store_dir")) - earlier_outputs):
+        print(f"published {name}: {path}")
     return 0 if _succeeded(arguments.job, result) else 1

@@ -25,6 +25,8 @@ NOT_AVAILABLE = "non disponible"
 PLACEHOLDERS = (
     "", NOT_AVAILABLE, "n/a", "na", "null", "none", "nan", "non renseigné", "non renseigne",
 )
+# Matches them in any case, and gives up on any other text at once, however long it is.
+_PLACEHOLDER = rf"(?i)^{SPACE}*+(?:{'|'.join(PLACEHOLDERS)}){SPACE}*+\z".replace("é", "[éÉ]")
 
 # Exact texts that stand for a missing value in delivered CSV files.
 FILE_NULL_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN")
@@ -52,7 +54,7 @@ def empty_to_null(text: Column | str) -> Column:
 
 def is_placeholder(text: Column | str) -> Column:
     """Whether the text only says that the value is missing; null for null."""
-    return fold(text).isin(*PLACEHOLDERS)
+    return F.rlike(text, F.lit(_PLACEHOLDER))
 
 
 def placeholder_to_null(text: Column) -> Column:

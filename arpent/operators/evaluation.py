@@ -17,15 +17,6 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out over all cores if it has too few splits to keep them busy.
-
-    Meant for input that is small on disk but costly per row. Large input isn't shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block. Lost parts are computed again."""

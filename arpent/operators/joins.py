@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import geo
+from arpent.operators.sizing import fits_broadcast
 from arpent.session import task_count
 from arpent.sources.workspace import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.arpent.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-
 # A grid cell's three indexes are packed into one number, which holds for cells down to this size.
 _CELL_STRIDES = (2**42, 2**21, 1)
 _SMALLEST_CELL_METRES = 10.0
@@ -23,13 +21,6 @@ _TOUCHING_CELLS = [
 _MAX_SALTS = 64
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured as JSON text, are within ``spark.arpent.broadcastLimitBytes``."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= int(limit)
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join with a computed table that has one row per key.
 
@@ -40,6 +31,27 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), "left")
 
 
+def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that a join with the batch on ``keys`` could need; maybe some more.
+
+    If the batch's key hashes fit a broadcast, the stored table is only scanned and the join then
+    shuffles just these few rows of it. The batch is read twice, so keep it cached or written.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    wanted = batch.select(key_hash)
+    if not fits_broadcast(wanted):
+        return stored
+    hashed = stored.select("*", key_hash)
+    return hashed.join(F.broadcast(wanted), "_key_hash", "left_semi").drop("_key_hash")
+
+
+def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's rows whose ``keys`` no stored row has. Nulls count as equal."""
+    same = F.expr(" AND ".join(f"new.`{key}` <=> stored.`{key}`" for key in keys))
+    known = possible_matches(stored.select(*keys), batch, keys)
+    return batch.alias("new").join(known.alias("stored"), same, "left_anti")
+
+
 def _on_grid(rows: DataFrame, prefix: str, cell_size: float) -> tuple[DataFrame, list[Column]]:
     """Rows that have a valid point, with its Cartesian coordinates and its ``_cell``."""
     names = [prefix + axis for axis in "xyz"]
@@ -53,18 +65,25 @@ def _on_grid(rows: DataFrame, prefix: str, cell_size: float) -> tuple[DataFrame,
     return located.selectExpr("*", f"{cell} AS _cell"), [F.col(name) for name in names]
 
 
+def _in_touching_cells(points: DataFrame) -> DataFrame:
+    """Each point 27 times: in its own ``_cell`` and in each that touches it."""
+    stepped = points.withColumn("_step", F.explode(F.lit(_TOUCHING_CELLS)))
+    return stepped.withColumn("_cell", F.expr("_cell + _step"))
+
+
 def radius_join(
-    points: DataFrame, places: DataFrame, radius_metres: float, point_keys: Sequence[str]
+    points: DataFrame, places: DataFrame, radius_metres: float, point_key: str
 ) -> DataFrame:
     """Every pair of a point and a place at most ``radius_metres`` apart on the great circle.
 
-    Both sides have ``latitude`` and ``longitude``; ``point_keys`` identify a point. A pair has the
-    point's columns, the place's other columns and their ``distance`` in metres.
+    Both sides have ``latitude`` and ``longitude``. A pair has the point's columns, the place's
+    other columns and their ``distance`` in metres. The points are dealt out to the tasks by
+    ``point_key``, an integer column in which no value is frequent.
 
     Space is cut into cubes as wide as the radius, so a point's partners lie in the 27 cubes
     around it, also at the poles and across the date line, and an equi-join on the cube finds
     them. With broadcast places, the pairs of a point are born in one task and can be grouped or
-    ranked by ``point_keys`` without a shuffle. Otherwise cubes are salted, since one city's points
+    ranked by ``point_key`` without a shuffle. Otherwise cubes are salted, since one city's points
     crowd into few of them.
     """
     chord = geo.chord_of_arc(radius_metres)
@@ -75,19 +94,18 @@ def radius_join(
     targets, there = _on_grid(places, "_place_", cell_size)
     targets = materialize(targets.drop("latitude", "longitude"))
     probes, here = _on_grid(points, "_point_", cell_size)
+    # Pairs far outnumber points, so the number of tasks is stated: Spark would go by the points.
     if fits_broadcast(targets):
-        join_keys = ["_cell"]
-        probes, targets = probes.repartition(tasks, *point_keys), F.broadcast(targets)
+        probes = _in_touching_cells(probes.repartition(tasks, point_key))
+        candidates = probes.join(F.broadcast(targets), "_cell")
     else:
-        join_keys = ["_cell", "_salt"]
-        salts = min(tasks, _MAX_SALTS)
-        probes = probes.withColumn("_salt", F.pmod(F.xxhash64(*point_keys), F.lit(salts)))
+        keys, salts = ["_cell", "_salt"], min(tasks, _MAX_SALTS)
+        probes = probes.selectExpr("*", f"pmod(xxhash64({point_key}), {salts}) AS _salt")
         targets = targets.selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS _salt")
-        targets = targets.hint("merge")
+        probes = _in_touching_cells(probes).repartition(tasks, *keys)
+        candidates = probes.join(targets.repartition(tasks, *keys).hint("merge"), keys)
 
-    probes = probes.withColumn("_step", F.explode(F.lit(_TOUCHING_CELLS)))
-    probes = probes.withColumn("_cell", F.expr("_cell + _step"))
     squared = geo.squared_chord(here, there)
-    pairs = probes.join(targets, join_keys).where(squared <= chord * chord)
+    pairs = candidates.where(squared <= chord * chord)
     distance = geo.arc_of_squared_chord(squared).alias("distance")
     return pairs.select(*points.columns, *place_columns, distance)

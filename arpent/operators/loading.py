@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.combine import stack
-from arpent.operators.evaluation import observed
+from arpent.operators.evaluation import cached, observed
+from arpent.operators.joins import not_yet_stored
 from arpent.operators.ranking import with_new_ids
 from arpent.operators.rules import Rules, breaks_any, broken_rules
 from arpent.session import concurrently
@@ -88,10 +89,12 @@ def claim_new_requests(changes: Transaction, ledger: str, requests: DataFrame) -
     the days in this delivery are searched, however long ago they were.
     """
     dated = requests.withColumn("day", F.to_date("created_at"))
-    if changes.has(ledger):
+    if not changes.has(ledger):
+        return changes.append(ledger, dated, partition_by="day")
+    with cached(dated):
         days = [row.day for row in dated.select("day").distinct().collect()]
-        dated = dated.join(changes.read(ledger, days), "request_id", "left_anti")
-    return changes.append(ledger, dated, partition_by="day")
+        new = not_yet_stored(dated, changes.read(ledger, days), ["request_id"])
+        return changes.append(ledger, new, partition_by="day")
 
 
 @dataclass(frozen=True)

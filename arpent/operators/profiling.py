@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from arpent.functions.parsing import dot_decimal
 from arpent.functions.text import is_placeholder
 from arpent.operators.combine import side_by_side, stack
-from arpent.operators.quantiles import exact_quantiles
-from arpent.sources.workspace import materialize
+from arpent.operators.evaluation import evaluate_once
+from arpent.operators.quantiles import Quantile, summarize
+from arpent.operators.sizing import spread
 
 # 2**15 registers give a standard error of about 0.6 %.
 _SKETCH_SIZE_LOG2 = 15
@@ -64,32 +65,25 @@ def text_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
 
 def numeric_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and column: counts, extremes, exact quartiles, mean and sample deviation.
-
-    The input is read once, and each distinct text is parsed once, however often it occurs.
-    """
+    """Per group and column: counts, extremes, exact quartiles, mean and sample deviation."""
     groups = [*keys, "column_name"]
-    numbers = materialize(
-        value_frequencies(rows, keys, columns).withColumn("value", dot_decimal(F.col("value")))
-    )
-    n_numbers = "sum(if(value IS NULL, 0, n_rows))"
-    totals = numbers.groupBy(*groups).agg(
-        F.expr(f"{n_numbers} AS n_numbers"),
-        F.expr("sum(if(value IS NULL OR value = 0, n_rows, 0)) AS missing_or_zero"),
-        F.expr("sum(if(value > 0, n_rows, 0)) AS positive"),
+    texts = spread(rows.select(*keys, *columns))
+    numbers = texts.withColumns({name: dot_decimal(F.col(name)) for name in columns})
+    profile = summarize(
+        evaluate_once(numbers).unpivot(list(keys), list(columns), "column_name", "value"),
+        groups,
+        F.expr("count(value) AS n_numbers"),
+        F.expr("count_if(value IS NULL OR value = 0) AS missing_or_zero"),
+        F.expr("count_if(value > 0) AS positive"),
         F.expr("min(value) AS minimum"),
         F.expr("max(value) AS maximum"),
-        F.expr(f"try_divide(sum(value * n_rows), {n_numbers}) AS mean"),
-    )
-    # Squares are taken around the mean: raw squares lose the small spread of coordinates.
-    variance = "try_divide(sum(n_rows * (value - mean) * (value - mean)), max(n_numbers) - 1)"
-    deviations = (
-        numbers.join(totals, groups).groupBy(*groups).agg(F.expr(f"sqrt({variance}) AS stddev"))
-    )
-    quartiles = exact_quantiles(
-        numbers, groups, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, weight="n_rows"
+        F.expr("avg(value) AS mean"),
+        F.expr("stddev_samp(value) AS stddev"),
+        q1=Quantile("value", 0.25),
+        median=Quantile("value", 0.5),
+        q3=Quantile("value", 0.75),
     )
-    return side_by_side(groups, totals, deviations, quartiles).select(
+    return profile.select(
         *groups, "n_numbers", "missing_or_zero", "positive",
         "minimum", "q1", "median", "q3", "maximum", "mean", "stddev",
     )

@@ -1,27 +1,44 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers every distinct value of a group in the memory of one task. Here a
-first pass only counts rows per narrow value band, which tells in which band each wanted rank
-lies. A second pass counts the values of just those bands. Both passes aggregate before they
-shuffle, so neither a huge group nor a much repeated value concentrates in a task.
+Spark's ``percentile`` gathers every distinct value of a group in the memory of one task, so it is
+used only on input that is known to be small. Otherwise a first pass only counts rows per narrow
+value band, which tells in which band each wanted rank lies. A second pass counts the values of
+just those bands. Both passes aggregate before they shuffle, so neither a huge group nor a much
+repeated value concentrates in a task.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from arpent.operators.combine import side_by_side
+from arpent.operators.sizing import is_small
 
 # Bands are 0.1 % wide. All finite doubles fall in fewer than 1.5 million of them.
 _BANDS_PER_E_FOLD = 1024
 
 
-def _banded(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
-    """Non-null values with their weight and their band, a number that rises with the value."""
+class Quantile(NamedTuple):
+    """The value of a column that this fraction of a group's values lie below."""
+
+    column: str
+    fraction: float
+
+
+def median(column: str) -> Quantile:
+    """The middle value, or the mean of the two middle values."""
+    return Quantile(column, 0.5)
+
+
+def _banded(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Non-null values with their band, a number that rises with the value."""
     band = f"CAST(signum(`{value}`) * log1p(abs(`{value}`)) * {_BANDS_PER_E_FOLD} AS bigint)"
     return rows.where(f"`{value}` IS NOT NULL").selectExpr(
-        *keys, f"`{value}` AS _value", f"{weight or 1} AS _weight", f"{band} AS _band"
+        *keys, f"`{value}` AS _value", f"{band} AS _band"
     )
 
 
@@ -43,7 +60,7 @@ def _wanted_bands(banded: DataFrame, keys: Sequence[str], fractions: Sequence[fl
     ranks = [rank for fraction in fractions for rank in _ranks_around(fraction)]
     return (
         banded.groupBy(*keys, "_band")
-        .agg(F.expr("sum(_weight) AS _rows"))
+        .agg(F.expr("count(*) AS _rows"))
         .withColumns(
             {"_first": rows.over(in_order) - F.col("_rows"), "_total": rows.over(whole_group)}
         )
@@ -59,26 +76,21 @@ def _interpolated(name: str, fraction: float) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    weight: str | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """One row per group that has a value: its keys, and a column for each entry of ``fractions``.
 
     The quantile ``p`` of ``n`` finite values is interpolated linearly at position ``p * (n - 1)``
-    of their sorted list, in decimal arithmetic for decimals. ``weight`` names a column that says
-    how many times each row counts. The rows are read twice.
+    of their sorted list, in decimal arithmetic for decimals. The rows are read twice.
     """
-    banded = _banded(rows, keys, value, weight)
+    banded = _banded(rows, keys, value)
     wanted = _wanted_bands(banded, keys, list(fractions.values()))
     # Without the keys this list is bounded by the number of bands, however many groups there are.
     band_list = F.broadcast(wanted.select("_band").distinct())
     values = (
         banded.join(band_list, "_band", "left_semi")
         .groupBy(*keys, "_band", "_value")
-        .agg(F.expr("sum(_weight) AS _rows"))
+        .agg(F.expr("count(*) AS _rows"))
     )
     same_band = " AND ".join(f"found.`{key}` <=> wanted.`{key}`" for key in (*keys, "_band"))
     through_value = F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy("_value"))
@@ -92,11 +104,28 @@ def exact_quantiles(
     )
 
 
+def _in_memory_quantiles(
+    rows: DataFrame, value: str, fractions: Mapping[str, float]
+) -> list[Column]:
+    """Aggregates for small input. Decimals are ranked as whole numbers, so halves stay exact."""
+    kind = rows.schema[value].dataType
+    unit = 10**kind.scale if isinstance(kind, DecimalType) else 1
+    wanted = ", ".join(map(str, fractions.values()))
+    found = f"percentile(CAST(`{value}` * {unit} AS double), array({wanted}))"
+    return [F.expr(f"{found}[{at}] / {unit} AS `{name}`") for at, name in enumerate(fractions)]
+
+
 def summarize(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, medians: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], /, *aggregates: Column, **quantiles: Quantile
 ) -> DataFrame:
-    """``groupBy(keys).agg(aggregates)`` plus exact medians, given as result name to column."""
-    parts = [exact_quantiles(rows, keys, value, {name: 0.5}) for name, value in medians.items()]
+    """``groupBy(keys).agg(aggregates)`` plus a column for each of the exact ``quantiles``."""
+    by_column = defaultdict(dict)
+    for name, (column, fraction) in quantiles.items():
+        by_column[column][name] = fraction
+    if is_small(rows):
+        found = (one for wanted in by_column.items() for one in _in_memory_quantiles(rows, *wanted))
+        return rows.groupBy(*keys).agg(*aggregates, *found)
+    parts = [exact_quantiles(rows, keys, *wanted) for wanted in by_column.items()]
     if aggregates:
         parts.insert(0, rows.groupBy(*keys).agg(*aggregates))
     return side_by_side(keys, *parts) if len(parts) > 1 else parts[0]

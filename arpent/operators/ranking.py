@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arpent.operators.sizing import is_small
 from arpent.session import task_count
 from arpent.sources.workspace import materialize
 
 _MAX_SLICES = 2**14
 _PROBES_PER_SLICE = 64
+# Lanes are hashed to tasks, so it takes many per task to even out their load.
+_LANES_PER_TASK = 16
 
 # Binary search: the number of a group's cut points that are at most the row's sort key.
 _SLICE_OF_ROW = f"""
@@ -20,8 +23,29 @@ _SLICE_OF_ROW = f"""
 """
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``position`` from 1. Each task passes on only its own."""
+def _on_deciding_days(rows: DataFrame, moment: str, limit: int, newest_first: bool) -> DataFrame:
+    """The rows of just enough days to fill the limit, as a filter that reaches the scan."""
+    per_day = rows.groupBy(F.to_date(moment).alias("day")).count().dropna()
+    found = 0
+    for day, count in per_day.orderBy("day", ascending=not newest_first).take(limit):
+        found += count
+        if found >= limit:
+            edge = F.date_add(F.lit(day), 0 if newest_first else 1)
+            return rows.where(F.col(moment) >= edge if newest_first else F.col(moment) < edge)
+    return rows
+
+
+def first_by_time(
+    rows: DataFrame, moment: str, ties: Sequence[Column], limit: int, newest_first: bool = True
+) -> DataFrame:
+    """The ``limit`` newest or oldest rows with their ``position`` from 1; ``ties`` settle the rest.
+
+    Every task sends its own first rows to a single one, which is a lot when there are very many
+    tasks. Large input is therefore first narrowed down to the days that the result comes from.
+    """
+    if not is_small(rows):
+        rows = _on_deciding_days(rows, moment, limit, newest_first)
+    order = [F.desc_nulls_last(moment) if newest_first else F.asc_nulls_last(moment), *ties]
     first = rows.orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
@@ -51,6 +75,9 @@ def positions_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     consecutive rows; each slice is numbered on its own and shifted by the rows ahead of it. The
     rows are shuffled once. ``order`` holds SQL expressions that together identify a row.
     """
+    if is_small(rows):
+        window = Window.partitionBy(*keys).orderBy(*(F.expr(key).desc() for key in order))
+        return rows.withColumn("position", F.row_number().over(window).cast("bigint"))
     group = f"struct({', '.join(keys)})" if keys else "_sort_key IS NULL"
     keyed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _sort_key")
     keyed = keyed.selectExpr("*", f"{group} AS _group")
@@ -78,9 +105,9 @@ def with_new_ids(rows: DataFrame, identity: Sequence[str], after: int) -> DataFr
     """Set ``id`` to unique numbers above ``after``. ``identity`` columns tell the rows apart.
 
     Rows are hashed into lanes that take turns in the id sequence, so there is no global sort and
-    a retried task hands out the same ids. A few numbers at the end stay unused.
+    a retried task hands out the same ids. Some numbers near the end stay unused.
     """
-    lanes = task_count(rows.sparkSession)
+    lanes = _LANES_PER_TASK * task_count(rows.sparkSession)
     hashed = rows.withColumn("_hash", F.xxhash64(*identity))
     in_lanes = hashed.selectExpr("*", f"pmod(_hash, {lanes}) AS _lane")
     turn = f"row_number() OVER (PARTITION BY _lane ORDER BY _hash, {', '.join(identity)}) - 1"

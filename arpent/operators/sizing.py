@@ -1,0 +1,53 @@
+"""Size checks that choose between a plan for little data and one that holds at any size.
+
+Both plans always give the same rows. Setting a limit to 0 forces the plan for large data.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.arpent.smallInputBytes"
+BROADCAST_LIMIT_SETTING = "spark.arpent.broadcastLimitBytes"
+_DEFAULT_LIMITS = {SMALL_INPUT_SETTING: 32 * 2**20, BROADCAST_LIMIT_SETTING: 64 * 2**20}
+
+# Compressed text of this size keeps a task busy parsing for longer than it takes to start one.
+_BYTES_PER_SPREAD_TASK = 192 * 2**10
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Total size of what the rows are read from, as Spark listed it. No job is run.
+
+    Spark reports the largest possible size for a source whose size it doesn't know.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(int(str(size)) for size in sizes)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the input of the rows, before any filter, is below the small-input limit."""
+    return _input_bytes(rows) < _limit(rows, SMALL_INPUT_SETTING)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small input out over the cores, which its one or two splits would leave idle.
+
+    Meant for rows that are costly to parse or write. Rows with equal ``keys`` stay together.
+    Large input has splits enough and isn't shuffled.
+    """
+    size = _input_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(size / _BYTES_PER_SPREAD_TASK))
+    worthwhile = tasks > 1 and size < _limit(rows, SMALL_INPUT_SETTING)
+    return rows.repartition(tasks, *keys) if worthwhile else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as JSON text, are within the broadcast limit."""
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+    return (size or 0) <= _limit(rows, BROADCAST_LIMIT_SETTING)

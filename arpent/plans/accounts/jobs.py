@@ -12,8 +12,9 @@ from arpent.functions.moments import as_utc
 from arpent.plans.accounts import administration, history_deletion, registration, retention, views
 from arpent.plans.accounts.retention import PREVIEW_ROWS, RETENTION_DAYS
 from arpent.plans.accounts.tables import ACCOUNTS, HISTORIES
+from arpent.sources.inputs import read_table
 from arpent.sources.store import Store, open_store
-from arpent.sources.tables import read_table, small_table
+from arpent.sources.tables import small_table
 
 OWNER_EMAIL = "owner@office.example"
 # The moment from which the retention reports look back, unless they are given another.

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.text import SPACE, empty_to_null, fold, trim_space
+from arpent.operators.joins import look_up
 from arpent.operators.loading import append_with_new_ids
 from arpent.plans.accounts.tables import ACCOUNTS
-from arpent.plans.requests import flag_earliest, requests_of
+from arpent.plans.requests import EARLIEST_REQUEST, requests_of
 from arpent.sources.store import Store
 
 OUTCOMES = "registration_outcomes"
@@ -22,12 +23,23 @@ _OUTCOME = """
     CASE
         WHEN valid_email IS NULL THEN 'invalid'
         WHEN is_taken THEN 'exists'
-        WHEN is_earliest THEN 'created'
+        WHEN request_id = earliest_id THEN 'created'
         ELSE 'duplicate'
     END
 """
 
 
+def _wanted_emails(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each valid e-mail once, with its earliest request and whether an account already has it."""
+    taken = accounts.selectExpr("lower(email) AS valid_email", "true AS is_taken").distinct()
+    return (
+        requests.where("valid_email IS NOT NULL")
+        .groupBy("valid_email")
+        .agg(F.expr(f"{EARLIEST_REQUEST} AS earliest_id"))
+        .join(taken, "valid_email", "left")
+    )
+
+
 def judge_registrations(queue: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each registration, cleaned, with its outcome. Of several for one e-mail the first wins."""
     email = fold("email")
@@ -41,9 +53,7 @@ def judge_registrations(queue: DataFrame, accounts: DataFrame) -> DataFrame:
             "last_name": empty_to_null(trim_space("last_name")),
         }
     )
-    is_taken = accounts.where(F.lower("email") == F.col("valid_email").outer()).exists()
-    judged = flag_earliest(requests, "valid_email IS NOT NULL", "valid_email")
-    return judged.withColumn("is_taken", is_taken).selectExpr(
+    return look_up(requests, _wanted_emails(requests, accounts), ["valid_email"]).selectExpr(
         "request_id", "received_at", "email", "first_name", "last_name", f"{_OUTCOME} AS outcome"
     )
 

@@ -12,7 +12,7 @@ from arpent.errors import InvalidOptionError
 from arpent.functions.moments import as_utc, wall_clock
 from arpent.functions.text import mask
 from arpent.operators.combine import stack
-from arpent.operators.ranking import top_rows
+from arpent.operators.ranking import first_by_time
 from arpent.plans.accounts.tables import ADDRESSES, PREDICTIONS
 from arpent.session import concurrently
 from arpent.sources.store import Store
@@ -63,7 +63,7 @@ def preview(
 
     def oldest(table: str) -> DataFrame:
         expired = histories[table].where(_is_expired(limits[table]))
-        return top_rows(expired, ["created_at", "id"], rows).select(
+        return first_by_time(expired, "created_at", [F.asc("id")], rows, newest_first=False).select(
             F.lit(table).alias("table_name"), "position", "id", "user_id", "created_at",
             *shown[table],
         )

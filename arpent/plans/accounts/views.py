@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.errors import InvalidOptionError
 from arpent.operators.combine import side_by_side, stack
-from arpent.operators.ranking import positions_descending, top_rows
+from arpent.operators.ranking import first_by_time, positions_descending
 from arpent.session import concurrently
 from arpent.sources.tables import decimals_as_doubles
 from arpent.sources.workspace import materialize
 
+MAX_LISTED_ROWS = 500
 # How many times more rows than wanted are tried before a whole history is joined.
 _SHORTLIST_FACTOR = 10
 
 
+def _check_limit(limit: int) -> None:
+    if not 1 <= limit <= MAX_LISTED_ROWS:
+        raise InvalidOptionError(f"The limit must be between 1 and {MAX_LISTED_ROWS}")
+
+
 def _newest(rows: DataFrame, limit: int) -> DataFrame:
-    return top_rows(rows, [F.desc("created_at"), F.desc("id")], limit)
+    return first_by_time(rows, "created_at", [F.desc("id")], limit)
 
 
 def overview(accounts: DataFrame, predictions: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -34,6 +41,7 @@ def overview(accounts: DataFrame, predictions: DataFrame, addresses: DataFrame)
 
 def newest_accounts(accounts: DataFrame, limit: int) -> DataFrame:
     """The most recently created accounts."""
+    _check_limit(limit)
     return _newest(accounts.drop("updated_at"), limit)
 
 
@@ -53,6 +61,7 @@ def recent_activity(
     accounts: DataFrame, predictions: DataFrame, addresses: DataFrame, limit: int
 ) -> DataFrame:
     """The newest predictions and the newest address look-ups, with who made them."""
+    _check_limit(limit)
     newest = concurrently(
         accounts.sparkSession,
         lambda: _newest_with_owner(predictions, accounts, limit),

@@ -13,8 +13,9 @@ from arpent.errors import InvalidOptionError
 from arpent.functions import html
 from arpent.functions.text import WORD_END, empty_to_null, first_match, shorten
 from arpent.operators.combine import stack
-from arpent.operators.evaluation import observed, spread
+from arpent.operators.evaluation import observed
 from arpent.operators.ranking import with_new_ids
+from arpent.operators.sizing import spread
 from arpent.sources.formats import COLLECTOR_CSV
 from arpent.sources.store import Store
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from arpent.plans.collection import cards, census, run, sale_files
 from arpent.plans.collection.status import overall_status
+from arpent.sources.inputs import read_table
 from arpent.sources.store import open_store
-from arpent.sources.tables import read_table, small_table
+from arpent.sources.tables import small_table
 from arpent.sources.workspace import materialize
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.operators.combine import stack
+from arpent.operators.sizing import spread
 from arpent.plans.collection.status import DRY_RUN, FAILED, OK, overall_status
 from arpent.session import concurrently
 from arpent.sources.formats import GZIP_CSV, read_text_csv
@@ -61,7 +62,7 @@ def land(records: DataFrame, store: Store, force: bool = False) -> None:
     with store.transaction() as changes:
 
         def write(columns: tuple[str, ...], years: list[int]) -> None:
-            rows = records.where(F.col("file_year").isin(years))
+            rows = spread(records.where(F.col("file_year").isin(years)), "file_year")
             rows = rows.selectExpr(*columns, "file_year", "file_year AS annee")
             changes.replace_partitions(SALE_FILES, rows, "annee", GZIP_CSV)
 

@@ -14,6 +14,7 @@ from arpent.functions.text import (
     empty_to_null,
     first_match,
     fold,
+    is_placeholder,
     trim_space,
 )
 
@@ -44,8 +45,8 @@ _ROOMS_IN_TEXT = rf"(?<!\d)(\d++){SPACE}*+pi[eè]ce"
 
 def _number(text: Column) -> Column:
     """The number spelled by a text's digits and decimal mark; null for none or several marks."""
-    digits = F.regexp_replace(F.translate(text, ",", "."), r"[^\d.]+", "")
-    return empty_to_null(digits).try_cast("double")
+    digits = empty_to_null(F.regexp_replace(text, r"[^\d.,]+", ""))
+    return F.replace(digits, F.lit(","), F.lit(".")).try_cast("double")
 
 
 def _rooms(lowered: Column, pattern: str) -> Column:
@@ -101,10 +102,9 @@ def is_out_of_scope(kind: Column | str) -> Column:
 
 def tidy_place(place: Column | str) -> Column:
     """A postal code of the department if the place has one, else its text without 'paris'."""
-    text = fold(place)
-    remainder = capitalize_first(trim_space(F.replace(text, F.lit("paris"))))
-    tidy = F.coalesce(first_match(place, _POSTAL_CODE), remainder)
-    return empty_to_null(F.when(~text.isin(*PLACEHOLDERS), tidy))
+    remainder = capitalize_first(trim_space(F.replace(fold(place), F.lit("paris"))))
+    named = empty_to_null(F.when(~is_placeholder(place), remainder))
+    return F.coalesce(first_match(place, _POSTAL_CODE), named)
 
 
 def paris_code(tidy: Column | str) -> Column:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.moments import as_utc
-from arpent.operators.evaluation import spread
+from arpent.operators.sizing import spread
 from arpent.plans.collection.cards import raw_adverts
 from arpent.plans.listings import fields, levels, refresh, site_files
 from arpent.plans.listings.loading import PUBLISHED_LISTINGS, load_levels
 from arpent.sources.formats import CSV
+from arpent.sources.inputs import read_table
 from arpent.sources.store import open_store
-from arpent.sources.tables import read_table
 
 
 def _scraped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +106,8 @@ def listings_table_load(
 def listings_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw advert of each site: dropped at which step, or kept."""
     return levels.audit(spread(_scraped(spark, data_dir)))
+
+
+def listings_postal_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well the collected adverts cover each Paris postal code."""
+    return levels.postal_code_counts(spread(_scraped(spark, data_dir)))

@@ -76,6 +76,16 @@ def keyed_candidates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return complete(normalize(raw, keep).withColumn("advert_key", key))
 
 
+def postal_code_counts(raw: DataFrame) -> DataFrame:
+    """Distinct adverts per Paris code, null for none, and how many of them are golden."""
+    adverts = keyed_candidates(raw).where("NOT excluded").selectExpr(
+        "advert_key", "localisation AS code_paris", f"{IS_GOLDEN} AS is_golden"
+    )
+    return adverts.distinct().groupBy("code_paris").agg(
+        F.expr("count(*) AS master_rows"), F.expr("count_if(is_golden) AS golden_rows")
+    )
+
+
 def audit(raw: DataFrame) -> DataFrame:
     """Per source: at which step its adverts are lost, and which gaps the free text fills."""
     fate = (

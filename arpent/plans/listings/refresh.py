@@ -7,8 +7,9 @@ once. The reports are counted while the levels are written and cost no extra pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.evaluation import observed, spread
+from arpent.operators.evaluation import observed
 from arpent.operators.rules import breaks_any
+from arpent.operators.sizing import spread
 from arpent.plans.listings import levels
 from arpent.plans.listings.fields import AMOUNTS
 from arpent.plans.quality.anomalies import LISTING_AMOUNT_RULES

@@ -7,8 +7,8 @@ from arpent.errors import InvalidOptionError
 from arpent.functions import display
 from arpent.functions.districts import district_last_two, district_strict
 from arpent.operators.histogram import band_counts
-from arpent.operators.quantiles import summarize
-from arpent.operators.ranking import positions_descending, top_rows
+from arpent.operators.quantiles import median, summarize
+from arpent.operators.ranking import first_by_time, positions_descending
 from arpent.sources.tables import decimals_as_doubles
 
 MAX_PAGE_SIZE = 100
@@ -39,7 +39,8 @@ def page(listings: DataFrame, size: int, offset: int) -> DataFrame:
         raise InvalidOptionError(f"A page has 1 to {MAX_PAGE_SIZE} rows and no negative offset")
     last = offset + size
     if last <= DEEP_PAGE_ROW:
-        ranked = top_rows(listings, [F.expr(key).desc() for key in _PAGE_ORDER], last)
+        moment, *ties = _PAGE_ORDER
+        ranked = first_by_time(listings, moment, [F.expr(key).desc() for key in ties], last)
     else:
         ranked = positions_descending(listings, [], _PAGE_ORDER)
     total = listings.selectExpr("count(*)").scalar()
@@ -64,13 +65,14 @@ def headline_figures(listings: DataFrame) -> DataFrame:
         [],
         F.expr("count(*) AS nombre_annonces"),
         F.expr("CAST(to_date(max(date_scraping)) AS string) AS date_mise_a_jour"),
-        medians={"prix_median": "prix", "prix_m2_median": "prix_m2"},
+        prix_median=median("prix"),
+        prix_m2_median=median("prix_m2"),
     ).select("nombre_annonces", "prix_median", "prix_m2_median", "date_mise_a_jour")
 
 
 def _count_and_median(listings: DataFrame, key: str) -> DataFrame:
     count = F.expr("count(*) AS nombre_annonces")
-    return summarize(listings, [key], count, medians={"prix_m2_median": "prix_m2"})
+    return summarize(listings, [key], count, prix_m2_median=median("prix_m2"))
 
 
 def by_district(listings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.districts import district_last_two, district_within
 from arpent.operators.combine import stack
-from arpent.operators.quantiles import summarize
+from arpent.operators.quantiles import median, summarize
 
 # Classes in rising order, each with the value that it starts above.
 AREA_BRACKETS = {"0-20 m²": 0, "20-40 m²": 20, "40-60 m²": 40, "60-100 m²": 60, "100 m² et +": 100}
@@ -35,7 +35,7 @@ def compare_prices(
         [key, "is_sale"],
         F.expr("count(*) AS nombre"),
         F.expr("avg(CAST(price AS double)) AS prix_m2"),
-        medians={"median": "price"} if with_medians else {},
+        **({"median": median("price")} if with_medians else {}),
     )
     columns = (
         F.expr(f"max(if(is_sale = {side == 'ventes'}, {figure}, NULL)) AS {figure}_{side}")

@@ -7,7 +7,7 @@ from arpent.functions import display
 from arpent.functions.districts import DISTRICTS, district_label, district_strict, is_district
 from arpent.functions.json_values import parse_object, parsed_object
 from arpent.operators.combine import side_by_side
-from arpent.operators.quantiles import summarize
+from arpent.operators.quantiles import median, summarize
 from arpent.plans.market.comparison import GAP_PERCENT, compare_prices
 from arpent.sources.tables import small_table
 
@@ -33,7 +33,7 @@ def district_shapes(files: DataFrame) -> DataFrame:
 def price_map(shapes: DataFrame, sales: DataFrame) -> DataFrame:
     """Each shape with its label, and the count and median price per m² of its sales."""
     count = F.expr("count(*) AS sales")
-    figures = summarize(sales, ["arrondissement"], count, medians={"prix_m2_median": "prix_m2"})
+    figures = summarize(sales, ["arrondissement"], count, prix_m2_median=median("prix_m2"))
     price = F.when(F.isnull("sales"), "Aucune vente").otherwise(display.euros("prix_m2_median"))
     return shapes.join(figures, "arrondissement", "left").select(
         "position",

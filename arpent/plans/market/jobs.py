@@ -8,8 +8,9 @@ from arpent.plans.market import asking, comparison, district_views, sold
 from arpent.plans.market.filters import ListingsFilter, SalesFilter
 from arpent.plans.neighbourhood import shops
 from arpent.sources.formats import CSV
+from arpent.sources.inputs import read_table
 from arpent.sources.store import open_store
-from arpent.sources.tables import decimals_as_doubles, read_table
+from arpent.sources.tables import decimals_as_doubles
 from arpent.sources.workspace import materialize
 
 SALES_EXPORT = "sales_export"

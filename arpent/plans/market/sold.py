@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from arpent.errors import InvalidOptionError
 from arpent.operators.combine import stack
 from arpent.operators.histogram import band_counts
-from arpent.operators.quantiles import summarize
-from arpent.operators.ranking import top_rows
+from arpent.operators.quantiles import median, summarize
+from arpent.operators.ranking import first_by_time
 from arpent.sources.tables import decimals_as_doubles
 
 MAX_MAP_POINTS = 200_000
@@ -47,7 +47,7 @@ def headline_figures(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.expr("count(*) AS nombre_ventes"),
         F.expr("avg(CAST(valeur_fonciere AS double)) AS prix_moyen_vente"),
         F.expr("avg(CAST(surface_reelle_bati AS double)) AS surface_moyenne"),
-        medians={"prix_m2_median": "prix_m2"},
+        prix_m2_median=median("prix_m2"),
     )
     return figures.select(
         *keys, "nombre_ventes", "prix_m2_median", "prix_moyen_vente", "surface_moyenne"
@@ -76,7 +76,7 @@ def estimated_medians(sales: DataFrame) -> DataFrame:
 def monthly_median(sales: DataFrame) -> DataFrame:
     """Median price per m² of each month with sales, in whole euros."""
     months = sales.selectExpr("trunc(date_mutation, 'month') AS mois", "prix_m2")
-    return summarize(months, ["mois"], medians={"median": "prix_m2"}).selectExpr(
+    return summarize(months, ["mois"], median=median("prix_m2")).selectExpr(
         "CAST(mois AS string) AS mois", "bround(median) AS prix_m2_median"
     )
 
@@ -95,8 +95,8 @@ def map_points(sales: DataFrame, limit: int) -> DataFrame:
     if not 1 <= limit <= MAX_MAP_POINTS:
         raise InvalidOptionError(f"The limit must be between 1 and {MAX_MAP_POINTS}")
     located = sales.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    order = [F.desc("date_mutation"), F.desc("id_mutation"), F.desc("id")]
-    points = top_rows(located, order, limit).selectExpr(
+    ties = [F.desc("id_mutation"), F.desc("id")]
+    points = first_by_time(located, "date_mutation", ties, limit).selectExpr(
         "position", "CAST(date_mutation AS string) AS date_mutation", "arrondissement",
         "valeur_fonciere", "prix_m2", "surface_reelle_bati", "nombre_pieces_principales",
         "longitude", "latitude",

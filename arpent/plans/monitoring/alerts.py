@@ -3,35 +3,42 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.operators.combine import stack
 from arpent.plans.monitoring.scopes import API, MODEL, SUMMARY
-from arpent.plans.monitoring.windows import error_bursts, error_share, latency_p95
+from arpent.plans.monitoring.windows import HAS_ERROR_BURST, HAS_HIGH_ERROR_SHARE
 
-# Per alert: the scope and indicator it follows, and the minutes a breach must last until it fires.
+# Per alert: its scope, what counts as a breach, and the minutes a breach must last until it fires.
 ALERTS = {
-    "http_errors": (API, error_share, 2),
-    "http_latency": (API, latency_p95, 2),
-    "model_errors": (MODEL, error_bursts, 1),
-    "model_latency": (MODEL, latency_p95, 2),
-    "summary_errors": (SUMMARY, error_bursts, 1),
-    "summary_latency": (SUMMARY, latency_p95, 2),
+    "http_errors": (API, HAS_HIGH_ERROR_SHARE, 2),
+    "http_latency": (API, API.p95_exceeds_limit, 2),
+    "model_errors": (MODEL, HAS_ERROR_BURST, 1),
+    "model_latency": (MODEL, MODEL.p95_exceeds_limit, 2),
+    "summary_errors": (SUMMARY, HAS_ERROR_BURST, 1),
+    "summary_latency": (SUMMARY, SUMMARY.p95_exceeds_limit, 2),
 }
 
 
+def _breaches(scope_windows: DataFrame) -> DataFrame:
+    """One row per ``alert`` and minute (``at``) in breach, with its ``hold``; both in seconds."""
+    verdicts = ", ".join(
+        f"'{alert}', {60 * minutes}, scope = '{scope.name}' AND {breach}"
+        for alert, (scope, breach, minutes) in ALERTS.items()
+    )
+    judged = scope_windows.selectExpr(
+        "unix_seconds(window_end) AS at",
+        f"stack({len(ALERTS)}, {verdicts}) AS (alert, hold, breach)",
+    )
+    return judged.where("breach")
+
+
 def alert_episodes(scope_windows: DataFrame) -> DataFrame:
     """From ``scope_sums``: when each alert that fired was first pending, fired and was resolved.
 
     Each breaching minute counts +1 at its own time and -1 a minute later. Inside a run these
     cancel out, so only the first minute of each run and the first one after it are left to sort.
     """
-    breaches = stack(
-        indicator(scope_windows.where(f"scope = '{scope.name}'"))
-        .where("breach")
-        .selectExpr(f"'{alert}' AS alert", f"{60 * hold} AS hold", "unix_seconds(window_end) AS at")
-        for alert, (scope, indicator, hold) in ALERTS.items()
-    )
     edges = (
-        breaches.selectExpr("alert", "hold", "stack(2, at, 1, at + 60, -1) AS (at, step)")
+        _breaches(scope_windows)
+        .selectExpr("alert", "hold", "stack(2, at, 1, at + 60, -1) AS (at, step)")
         .groupBy("alert", "hold", "at")
         .agg(F.expr("sum(step) AS step"))
         .where("step != 0")

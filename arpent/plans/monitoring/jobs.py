@@ -1,44 +1,69 @@
-"""Runnable batch reports on the request log. The continuous ones are in ``arpent.streaming``."""
+"""Runnable batch reports on the service. The continuous ones are in ``arpent.streaming``.
+
+Each covers all that is on record, unless ``during`` narrows it to a range of time.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.operators.evaluation import spread
-from arpent.plans.monitoring import reports
+from arpent.operators.sizing import spread
+from arpent.plans.monitoring import estimates, reports
 from arpent.plans.monitoring.request_log import requests_in
-from arpent.sources.tables import read_table
+from arpent.plans.monitoring.time_range import ALL_TIME, TimeRange
+from arpent.sources.inputs import read_table
 
 
-def _requests(spark: SparkSession, data_dir: str, *extra_fields: str) -> DataFrame:
-    return requests_in(spread(read_table(spark, data_dir, "api_log").select("line")), extra_fields)
+def _requests(spark: SparkSession, data_dir: str, during: TimeRange, *fields: str) -> DataFrame:
+    lines = spread(read_table(spark, data_dir, "api_log").select("line"))
+    return during.apply(requests_in(lines, fields), "ts")
 
 
-def request_latency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_latency_buckets(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME
+) -> DataFrame:
     """Give the cumulative distribution of response times per method and route."""
-    return reports.latency_buckets(_requests(spark, data_dir))
+    return reports.latency_buckets(_requests(spark, data_dir, during))
 
 
-def request_latency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the response times of the service, the price model and the summary over the log."""
-    return reports.latency_totals(_requests(spark, data_dir))
+def request_latency_totals(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME
+) -> DataFrame:
+    """Give the response times of the whole service, the price model and the text summary."""
+    return reports.latency_totals(_requests(spark, data_dir, during))
 
 
 def request_traffic_series(
-    spark: SparkSession, data_dir: str, *, period_minutes: int = 15
+    spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME, period_minutes: int = 15
 ) -> DataFrame:
     """Give the dashboard's two traffic curves: requests over time by route and by status."""
-    return reports.traffic_series(_requests(spark, data_dir), period_minutes)
+    return reports.traffic_series(_requests(spark, data_dir, during), period_minutes)
 
 
-def requests_in_flight(spark: SparkSession, data_dir: str, *, tick_seconds: int = 5) -> DataFrame:
+def requests_in_flight(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME, tick_seconds: int = 5
+) -> DataFrame:
     """Give the service's concurrency over time, as a gauge read at each tick would have."""
-    return reports.in_flight(_requests(spark, data_dir), tick_seconds)
+    # A request that ended after the range may have been running during it.
+    requests = _requests(spark, data_dir, TimeRange(since=during.since))
+    return during.apply(reports.in_flight(requests, tick_seconds), "tick")
 
 
-def request_exceptions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_exceptions_by_type(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME
+) -> DataFrame:
     """Show which exceptions escape from which routes, and how often."""
-    return reports.exceptions_by_type(_requests(spark, data_dir, "exception"))
+    return reports.exceptions_by_type(_requests(spark, data_dir, during, "exception"))
 
 
-def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline totals of the service over the whole log."""
-    return reports.dashboard(_requests(spark, data_dir))
+def service_dashboard(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME
+) -> DataFrame:
+    """Give the headline totals of the service."""
+    return reports.dashboard(_requests(spark, data_dir, during))
+
+
+def district_prediction_totals(
+    spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME
+) -> DataFrame:
+    """Give each district that had price estimates their number, and the latest one."""
+    history = during.apply(read_table(spark, data_dir, "prediction_history"), "created_at")
+    return estimates.with_last_estimate(estimates.estimate_sums(history))

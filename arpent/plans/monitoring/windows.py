@@ -15,8 +15,11 @@ from arpent.plans.monitoring.request_log import IS_SERVER_ERROR
 from arpent.plans.monitoring.scopes import ALL_BOUNDS_MS, API, bucket_counts, by_scope, with_scopes
 
 _ROUTE_WINDOW_MINUTES = 5
-_ERROR_SHARE_LIMIT_PERCENT = 5
-_ERROR_BURST_SIZE = 3
+
+# When a row of ``scope_sums`` is in breach.
+HAS_HIGH_ERROR_SHARE = "100 * errors > 5 * requests"
+HAS_ERROR_BURST = "errors >= 3"
+IS_SLOW = by_scope("p95_exceeds_limit")
 
 
 def _per_minute(requests: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
@@ -73,14 +76,14 @@ def error_share(scope_windows: DataFrame) -> DataFrame:
         "requests",
         "errors",
         "100 * errors / requests AS error_pct",
-        f"100 * errors > {_ERROR_SHARE_LIMIT_PERCENT} * requests AS breach",
+        f"{HAS_HIGH_ERROR_SHARE} AS breach",
     )
 
 
 def error_bursts(scope_windows: DataFrame) -> DataFrame:
     """From ``scope_sums``: the windows in which a watched route failed, flagged from 3 errors."""
     return scope_windows.where(f"scope != '{API.name}' AND errors > 0").selectExpr(
-        "scope", "window_end", "errors", f"errors >= {_ERROR_BURST_SIZE} AS breach"
+        "scope", "window_end", "errors", f"{HAS_ERROR_BURST} AS breach"
     )
 
 
@@ -91,5 +94,5 @@ def latency_p95(scope_windows: DataFrame) -> DataFrame:
         "window_end",
         "requests",
         f"{by_scope('p95_seconds')} AS p95_seconds",
-        f"{by_scope('p95_exceeds_limit')} AS breach",
+        f"{IS_SLOW} AS breach",
     )

@@ -7,8 +7,9 @@ from arpent.plans.neighbourhood import geocoding, places, proximity, shops
 from arpent.plans.neighbourhood.description import describe_surroundings
 from arpent.plans.neighbourhood.proximity import LISTS, NEAREST, RADIUS_METRES, TOTALS
 from arpent.sources.formats import JSON_LINES
+from arpent.sources.inputs import read_table
 from arpent.sources.store import open_store
-from arpent.sources.tables import decimals_as_doubles, read_table
+from arpent.sources.tables import decimals_as_doubles
 
 SURROUNDINGS = "address_surroundings"
 

@@ -46,6 +46,9 @@ def map_places(elements: DataFrame) -> DataFrame:
         evaluate_once(versions)
         .where("nom IS NOT NULL AND categorie IS NOT NULL")
         .where(is_valid_point("latitude", "longitude"))
+        # Picking a version takes a sort, so the many equal fetches are collapsed first.
+        .groupBy(*versions.drop("row_id").columns)
+        .agg(F.expr("min(row_id) AS row_id"))
         .groupBy("type", "id")
         .agg(F.expr(f"{first_version} AS place"))
         .select(F.expr("concat('osm:', type, ':', id) AS place_id"), "place.*")

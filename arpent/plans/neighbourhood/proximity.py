@@ -19,6 +19,16 @@ TOTALS = [total for total, _ in CATEGORIES.values()]
 LISTS = [listed for _, listed in CATEGORIES.values()]
 
 _POINT = ["latitude", "longitude"]
+_HASHED_POINT = ["point_hash", *_POINT]
+
+
+def _pairs_per_point(addresses: DataFrame, places: DataFrame, radius_metres: float) -> DataFrame:
+    """The places near each distinct point, so that a popular address is searched only once.
+
+    Grouping these pairs by ``_HASHED_POINT`` leaves them in the task that found them.
+    """
+    points = addresses.select(*_POINT).distinct().withColumn("point_hash", F.xxhash64(*_POINT))
+    return radius_join(points, places, radius_metres, point_key="point_hash")
 
 
 def _ranked(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -43,7 +53,7 @@ def nearby_places(
         addresses.select("address_id", *_POINT),
         places.select("place_id", "nom", "categorie", *_POINT),
         radius_metres,
-        point_keys=["address_id"],
+        point_key="address_id",
     )
     return _ranked(pairs, ["address_id"]).select(
         "address_id", "categorie", "place_id", "nom", "distance_metres", "position"
@@ -53,13 +63,14 @@ def nearby_places(
 def nearby_totals(
     addresses: DataFrame, places: DataFrame, radius_metres: float = RADIUS_METRES
 ) -> DataFrame:
-    """The addresses, each with its number of near places per category.
-
-    Both sides are first reduced to distinct points, so a popular address is searched only once.
-    """
+    """The addresses, each with its number of near places per category."""
     counted_points = places.groupBy(*_POINT).agg(*_category_counts())
-    pairs = radius_join(addresses.select(*_POINT).distinct(), counted_points, radius_metres, _POINT)
-    per_point = pairs.groupBy(*_POINT).agg(*(F.sum(total).alias(total) for total in TOTALS))
+    per_point = (
+        _pairs_per_point(addresses, counted_points, radius_metres)
+        .groupBy(*_HASHED_POINT)
+        .agg(*(F.sum(total).alias(total) for total in TOTALS))
+        .drop("point_hash")
+    )
     totals = look_up(addresses, per_point, _POINT).fillna(0, TOTALS)
     return totals.select(*addresses.columns, *TOTALS)
 
@@ -71,16 +82,17 @@ def surroundings(
     nearest: int = NEAREST,
 ) -> DataFrame:
     """The addresses, each with its totals and a list of the ``nearest`` places per category."""
-    pairs = radius_join(addresses.select(*_POINT).distinct(), places, radius_metres, _POINT)
-    in_category = F.count("*").over(Window.partitionBy(*_POINT, "categorie"))
-    kept = _ranked(pairs, _POINT).withColumn("total", in_category).where(f"position <= {nearest}")
+    ranked = _ranked(_pairs_per_point(addresses, places, radius_metres), _HASHED_POINT)
+    in_category = F.count("*").over(Window.partitionBy(*_HASHED_POINT, "categorie"))
+    kept = ranked.withColumn("total", in_category).where(f"position <= {nearest}")
     entry = "struct(nom, sous_categorie AS type, modes, lignes, distance_metres) AS entry"
     columns = []
     for category, (total, listed) in CATEGORIES.items():
         entries = f"collect_list(if(categorie = '{category}', struct(position, {entry}), NULL))"
         columns.append(F.expr(f"max(if(categorie = '{category}', total, 0)) AS {total}"))
         columns.append(F.expr(f"sort_array({entries}).entry AS {listed}"))
-    return look_up(addresses, kept.groupBy(*_POINT).agg(*columns), _POINT).selectExpr(
+    per_point = kept.groupBy(*_HASHED_POINT).agg(*columns).drop("point_hash")
+    return look_up(addresses, per_point, _POINT).selectExpr(
         *addresses.columns,
         *(f"coalesce({total}, 0) AS {total}" for total in TOTALS),
         *(f"coalesce({listed}, array()) AS {listed}" for listed in LISTS),

@@ -75,36 +75,42 @@ def with_indicator_array(encoded: DataFrame) -> DataFrame:
     return encoded.selectExpr(*kept, f"CAST(array({flags}) AS array<int>) AS arrondissement_flags")
 
 
+def _around_first_sale(located: DataFrame) -> DataFrame:
+    """The columns less their values in one sale, so that sums of products keep a small spread."""
+    origin = located.first()
+    shifted = {name: F.expr(f"{name} - {origin[name]}D") for name in SCALED_COLUMNS if origin}
+    return located.withColumns(shifted)
+
+
 def correlation_matrix(sales: DataFrame) -> pd.DataFrame:
     """Pearson correlations between the columns of ``encode``; NaN for a constant column.
 
-    Scaling doesn't change a correlation, and indicators are constant within a district. So one
-    pass computes just the means and covariances of the seven columns per district, and the law of
-    total covariance expands that summary into the whole matrix.
+    Scaling and shifting don't change a correlation, and indicators are constant within a district.
+    So one pass sums just the seven columns and their products per district, and that summary of
+    one row per district expands into the whole matrix.
     """
-    pairs = list(combinations_with_replacement(SCALED_COLUMNS, 2))
+    pairs = combinations_with_replacement(SCALED_COLUMNS, 2)
     districts = _district_summaries(
-        _located(sales),
+        _around_first_sale(_located(sales)),
         "count(*) AS rows",
-        f"{_each('avg')} AS means",
-        f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)}) AS covariances",
+        f"{_each('sum')} AS sums",
+        f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)}) AS products",
     )
     names = [*SCALED_NAMES, *_indicator_names(districts)]
     if not districts:
         return pd.DataFrame(np.nan, index=names, columns=names)
 
-    sizes = [district.rows for district in districts]
-    means = np.hstack([[district.means for district in districts], np.eye(len(districts))])
-    within = np.zeros((len(names), len(names)))
-    upper = np.triu_indices(len(SCALED_COLUMNS))
-    within[upper] = within.T[upper] = np.average(
-        [district.covariances for district in districts], axis=0, weights=sizes
-    )
-    covariance = within + np.cov(means, rowvar=False, aweights=sizes, bias=True)
+    sizes = np.array([district.rows for district in districts])
+    sums = np.array([district.sums for district in districts])
+    products = np.zeros((len(SCALED_COLUMNS), len(SCALED_COLUMNS)))
+    upper = np.triu_indices_from(products)
+    products[upper] = products.T[upper] = np.sum([one.products for one in districts], axis=0)
+    mean_products = np.block([[products, sums.T], [sums, np.diag(sizes)]]) / sizes.sum()
+    means = np.concatenate([sums.sum(axis=0), sizes]) / sizes.sum()
+    covariance = mean_products - np.outer(means, means)
 
     lowest, highest = _extremes(districts)
     varies = [*(highest > lowest), *[len(districts) > 1] * len(districts)]
     variance = np.where(varies, np.diag(covariance), np.nan)
-    symmetric = (covariance + covariance.T) / 2
-    matrix = np.clip(symmetric / np.sqrt(np.outer(variance, variance)), -1, 1)
+    matrix = np.clip(covariance / np.sqrt(np.outer(variance, variance)), -1, 1)
     return pd.DataFrame(matrix, index=names, columns=names)

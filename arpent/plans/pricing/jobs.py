@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from arpent.plans.pricing import encoding, model, release, scoring, service, training_data
 from arpent.plans.requests import requests_of
 from arpent.sources.formats import CSV
+from arpent.sources.inputs import read_table
 from arpent.sources.store import open_store
-from arpent.sources.tables import read_table, small_table
+from arpent.sources.tables import small_table
 
 ENCODED_SALES = "encoded_sales"
 CORRELATION_MATRIX = "sales_correlations.csv"

@@ -3,7 +3,8 @@
 Tree learners pass over their input once per level of every tree, 1,500 times for the boosted
 model. Under squared error, though, all sales with the same features act as one example with their
 mean price and their number as weight. So the sales are aggregated once, and the learner's passes
-cost as much as the number of distinct kinds of flat, not as the number of sales.
+cost as much as the number of distinct kinds of flat, not as the number of sales. Scoring, too,
+walks the trees once per kind of flat.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from arpent.errors import MissingInputError
 from arpent.functions.districts import DISTRICTS
+from arpent.operators.joins import look_up
 from arpent.plans.pricing.training_data import (
     AREA,
     DISTRICT,
@@ -99,6 +101,12 @@ def fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=[districts, features, learner]).fit(examples)
 
 
+def _with_estimates(flats: DataFrame, pipeline: PipelineModel) -> DataFrame:
+    """Add the estimate. A look-up per row costs far less than a walk through hundreds of trees."""
+    kinds = pipeline.transform(flats.select(*FEATURES).distinct())
+    return look_up(flats, kinds.select(*FEATURES, ESTIMATE), FEATURES)
+
+
 def regression_metrics(estimated: DataFrame) -> DataFrame:
     """One row with the count, R², mean absolute and root mean squared error of the estimates.
 
@@ -125,7 +133,8 @@ class PriceModel:
     ) -> "PriceModel":
         """Fit on the split's ``training_examples`` and measure on its test sales."""
         pipeline = fit(learner, examples)
-        tested = regression_metrics(pipeline.transform(split.where("split = 'test'"))).first()
+        test_sales = split.where("split = 'test'")
+        tested = regression_metrics(_with_estimates(test_sales, pipeline)).first()
         training_rows = examples.selectExpr("sum(sales)").first()[0]
         metrics = {
             "modele": name,
@@ -160,9 +169,9 @@ class PriceModel:
         return float(self.metrics["mae_euros"])
 
     def estimate(self, flats: DataFrame, area: str = AREA, rooms: str = ROOMS) -> DataFrame:
-        """Add ``prix_estime`` to a table or stream of flats, which need an ``arrondissement``."""
+        """Add ``prix_estime`` to flats, which need an ``arrondissement``."""
         featured = flats.withColumns({AREA: F.col(area).cast("double"), ROOMS: F.col(rooms)})
-        return self.pipeline.transform(featured).select(*flats.columns, ESTIMATE)
+        return _with_estimates(featured, self.pipeline).select(*flats.columns, ESTIMATE)
 
 
 def metrics_file(model_name: str) -> str:

@@ -6,8 +6,8 @@ from arpent.operators.loading import fingerprint
 from arpent.plans.pricing.model import BOOSTED_TREES, PriceModel, boosted_trees, training_examples
 from arpent.plans.pricing.release import PRICE_MODEL
 from arpent.plans.pricing.training_data import split_sales, usable_sales
+from arpent.sources.inputs import read_table
 from arpent.sources.store import Store
-from arpent.sources.tables import read_table
 from arpent.sources.workspace import scratch_folder
 
 

@@ -6,8 +6,9 @@ from arpent.operators import profiling
 from arpent.operators.combine import stack
 from arpent.plans.quality import anomalies
 from arpent.plans.quality.constraints import constraint_report
+from arpent.sources.inputs import read_table
 from arpent.sources.store import open_store
-from arpent.sources.tables import SALE_RECORD_COLUMNS, read_table
+from arpent.sources.tables import SALE_RECORD_COLUMNS
 
 _NUMERIC_SALE_COLUMNS = (
     "valeur_fonciere", "surface_reelle_bati", "nombre_pieces_principales", "longitude", "latitude",

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The aggregate that gives the id of the first of several requests to have been received.
+EARLIEST_REQUEST = "min(struct(received_at, request_id)).request_id"
+
 
 def requests_of(queue: DataFrame, kind: str | tuple[str, ...], *columns: str) -> DataFrame:
     """``request_id`` and the given SQL columns of the requests of a kind, each request once.
@@ -25,7 +28,7 @@ def flag_earliest(requests: DataFrame, eligible: str, *keys: str) -> DataFrame:
     The winners come from an aggregate and are joined back on the request id, so many requests
     for the same thing never meet in one task.
     """
-    first = F.expr("min(struct(received_at, request_id)).request_id AS request_id")
+    first = F.expr(f"{EARLIEST_REQUEST} AS request_id")
     winners = requests.where(eligible).groupBy(*keys).agg(first)
     flags = winners.selectExpr("request_id", "true AS is_earliest")
     return requests.join(flags, "request_id", "left").fillna(False, ["is_earliest"])

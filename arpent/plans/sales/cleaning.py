@@ -1,6 +1,6 @@
 """Turning raw sale records into typed, plausible sales of Paris flats."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from arpent.functions.parsing import dot_decimal, iso_date
 from arpent.functions.text import null_token_to_null
 from arpent.operators.combine import stack
 from arpent.operators.evaluation import cached, evaluate_once, observed
+from arpent.operators.sizing import spread
 from arpent.session import concurrently
 from arpent.sources.formats import CSV, read_text_csv
 from arpent.sources.store import Store
@@ -18,17 +19,20 @@ YEARLY_SALES = "clean_sales_by_file"
 CLEAN_SALES = "clean_sales"
 CLEANING_REPORT = "clean_sales_report.json"
 
-_IN_SCOPE = "code_departement = '75' AND nature_mutation = 'Vente' AND type_local = 'Appartement'"
+IN_SCOPE = "code_departement = '75' AND nature_mutation = 'Vente' AND type_local = 'Appartement'"
 
-# Limits of a plausible flat sale, all inclusive.
-_PLAUSIBLE = """
-    valeur_fonciere BETWEEN 50000 AND 5000000
-    AND surface_reelle_bati BETWEEN 9 AND 300
-    AND prix_m2 BETWEEN 3000 AND 25000
-    AND nombre_pieces_principales > 0
-    AND longitude IS NOT NULL AND latitude IS NOT NULL
-    AND startswith(code_postal, '75')
-"""
+# What a flat sale needs in order to be kept, in the order in which losses are put down to them.
+# All limits are inclusive.
+_REQUIREMENTS = {
+    "unreadable": """
+        valeur_fonciere IS NOT NULL AND surface_reelle_bati IS NOT NULL
+        AND nombre_pieces_principales > 0""",
+    "unlocated": "longitude IS NOT NULL AND latitude IS NOT NULL",
+    "outside_paris": "startswith(code_postal, '75')",
+    "implausible": """
+        valeur_fonciere BETWEEN 50000 AND 5000000 AND surface_reelle_bati BETWEEN 9 AND 300
+        AND prix_m2 BETWEEN 3000 AND 25000""",
+}
 
 _NUMBERS = (
     "valeur_fonciere", "surface_reelle_bati", "nombre_pieces_principales", "code_postal",
@@ -46,12 +50,9 @@ def read_yearly_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFram
     return stack([small_table(spark, [], SCHEMAS["sale_records"]), *years])
 
 
-def flat_sales_of(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed, plausible flat sales among the records, repeats included.
-
-    A sale whose date is unreadable stays, undated. ``keep`` names columns to carry along.
-    """
-    typed = records.where(_IN_SCOPE).select(
+def _typed(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records with numbers, date and price per m²; what can't be read is null."""
+    typed = spread(records).select(
         iso_date(F.col("date_mutation")).alias("date_mutation"),
         *(dot_decimal(F.col(name)).alias(name) for name in _NUMBERS),
         *(null_token_to_null(F.col(name)).alias(name) for name in _TEXTS),
@@ -62,7 +63,15 @@ def flat_sales_of(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "prix_m2": F.expr("try_divide(valeur_fonciere, surface_reelle_bati)"),
         "code_postal": F.expr("CAST(try_cast(code_postal AS bigint) AS string)"),
     }
-    plausible = evaluate_once(typed).withColumns(derived).where(_PLAUSIBLE)
+    return evaluate_once(typed).withColumns(derived)
+
+
+def flat_sales_of(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed, plausible flat sales among the records, repeats included.
+
+    A sale whose date is unreadable stays, undated. ``keep`` names columns to carry along.
+    """
+    plausible = _typed(records.where(IN_SCOPE), keep).where(" AND ".join(_REQUIREMENTS.values()))
     return plausible.selectExpr(
         "id_mutation",
         "date_mutation",
@@ -83,21 +92,52 @@ def flat_sales_of(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def publish_clean_sales(records: DataFrame, store: Store) -> dict:
-    """Replace the clean sales of each file year, and of all years merged; return their counts.
+def audit(records: DataFrame) -> DataFrame:
+    """Per file year, the records by the first reason for which cleaning drops them, or ``kept``.
+
+    Repeats count each time, so a year's figures add up to its ``records``.
+    """
+    cases = " ".join(
+        f"WHEN ({needed}) IS NOT TRUE THEN '{loss}'"
+        for loss, needed in {"out_of_scope": "in_scope", **_REQUIREMENTS}.items()
+    )
+    judged = _typed(records.withColumn("in_scope", F.expr(IN_SCOPE)), ["file_year", "in_scope"])
+    fates = ("out_of_scope", *_REQUIREMENTS, "kept")
+    totals = [
+        "count(*) AS records",
+        *(f"count_if(fate = '{fate}') AS {fate}" for fate in fates),
+        "count_if(fate = 'kept' AND date_mutation IS NULL) AS kept_undated",
+    ]
+    fate = F.expr(f"CASE {cases} ELSE 'kept' END")
+    return judged.withColumn("fate", fate).groupBy("file_year").agg(*map(F.expr, totals))
+
+
+def _distinct_sales(records: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Each sale once, with the ``file_years`` that delivered it."""
+    sales = flat_sales_of(records, keep=["file_year"])
+    delivered_in = (
+        F.expr(f"if(bool_or(file_year = {year}), array({year}), array())") for year in years
+    )
+    file_years = F.concat(F.array().cast("array<int>"), *delivered_in).alias("file_years")
+    return sales.groupBy(*sales.drop("file_year").columns).agg(file_years)
+
+
+def publish_clean_sales(records: DataFrame, years: Iterable[int], store: Store) -> None:
+    """Replace the clean sales of each file year and of all years merged, and report their counts.
 
-    Neither output has duplicates. A sale that two files deliver is in both years, and merged once.
+    Neither output has duplicates, and one shuffle serves both. A sale that two files deliver is in
+    both years, and merged once.
     """
-    with cached(flat_sales_of(records, keep=["file_year"]).distinct()) as yearly:
-        per_year = dict(yearly.groupBy("file_year").count().collect())
-        merged, totals = observed(yearly.drop("file_year").distinct(), rows=F.count("*"))
-        with store.transaction() as changes:
-            concurrently(
-                store.spark,
-                lambda: changes.replace(YEARLY_SALES, yearly, CSV, partition_by="file_year"),
-                lambda: changes.replace(CLEAN_SALES, merged, CSV),
-            )
-            report = {"lignes_par_annee": dict(sorted(per_year.items()))}
-            report["lignes_total"] = totals.get["rows"]
-            changes.write_json(CLEANING_REPORT, report)
-    return report
+    years = sorted(years)
+    counts = {str(year): F.count_if(F.array_contains("file_years", year)) for year in years}
+    with cached(_distinct_sales(records, years)) as sales, store.transaction() as changes:
+        yearly = sales.withColumn("file_year", F.explode("file_years")).drop("file_years")
+        merged, totals = observed(sales, total=F.count("*"), **counts)
+        concurrently(
+            store.spark,
+            lambda: changes.replace(YEARLY_SALES, yearly, CSV, partition_by="file_year"),
+            lambda: changes.replace(CLEAN_SALES, merged.drop("file_years"), CSV),
+        )
+        rows = totals.get
+        report = {"lignes_par_annee": {year: rows[year] for year in counts}}
+        changes.write_json(CLEANING_REPORT, report | {"lignes_total": rows["total"]})

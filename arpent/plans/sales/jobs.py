@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.plans.collection.sale_files import land, landed_files
-from arpent.plans.sales.cleaning import CLEAN_SALES, publish_clean_sales, read_yearly_files
+from arpent.plans.sales import cleaning
 from arpent.plans.sales.loading import SALES_TABLE, load_sales
+from arpent.sources.inputs import read_table
 from arpent.sources.store import Store, open_store
-from arpent.sources.tables import read_table
 
 
 def _land_and_clean(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
     land(read_table(spark, data_dir, "sale_records"), store)
-    publish_clean_sales(read_yearly_files(spark, landed_files(store)), store)
-    return store.read(CLEAN_SALES)
+    files = landed_files(store)
+    cleaning.publish_clean_sales(cleaning.read_yearly_files(spark, files), files.keys(), store)
+    return store.read(cleaning.CLEAN_SALES)
 
 
 def sales_clean(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -20,6 +21,11 @@ def sales_clean(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
     return _land_and_clean(spark, data_dir, open_store(spark, store_dir))
 
 
+def sales_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every record of each yearly file: dropped for which reason, or kept."""
+    return cleaning.audit(read_table(spark, data_dir, "sale_records"))
+
+
 def sales_table_load(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:

@@ -37,10 +37,11 @@ class Files:
         """The path itself if it is a file, else the first file in that folder, if any."""
         if self._system.isFile(self._path(path)):
             return path
-        listing = self._system.listFiles(self._path(path), False)
+        listing = self._system.listStatusIterator(self._path(path))
         while listing.hasNext():
-            candidate = listing.next().getPath()
-            if not candidate.getName().startswith((".", "_")):
+            entry = listing.next()
+            candidate = entry.getPath()
+            if entry.isFile() and not candidate.getName().startswith((".", "_")):
                 return candidate.toString()
         return None
 

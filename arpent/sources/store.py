@@ -203,18 +203,28 @@ class Store(Snapshot):
         if latest > self.version:
             published = json.loads(self._files.read_text(self._manifest_path(latest)))
             published["tables"] = self._manifest["tables"] | published["tables"]
-            self._manifest, self.version = published, latest
+            self._manifest, self.version = self._manifest | published, latest
+
+    @property
+    def data_dir(self) -> str:
+        """The data folder that the store started from. A plain data folder gives itself."""
+        return self._manifest.get("data_dir", self.root)
+
+    def input_folders(self, name: str) -> list[str]:
+        """Where an input table now is: in the store if it holds one, else in its data folder."""
+        return self.folders(name) if self.has(name) else [table_path(self.data_dir, name)]
 
     def start_from(self, data_dir: str, *names: str) -> "Store":
         """Let tables that the store doesn't hold yet start as copies of input tables.
 
         A copy shares the input's files, which are never changed, so it costs nothing at any size.
         """
+        inputs = Store(self.spark, data_dir)
+        self._manifest["data_dir"] = inputs.data_dir
         for name in names:
             if not self.has(name):
-                path = table_path(data_dir, name)
                 table = _empty_table(StructType.fromDDL(SCHEMAS[name]), PARQUET)
-                table["folders"][_UNPARTITIONED] = [Files(self.spark, path).absolute(path)]
+                table["folders"][_UNPARTITIONED] = inputs.input_folders(name)
                 self._manifest["tables"][name] = table
         return self
 

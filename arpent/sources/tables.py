@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` each, in a data folder."""
+"""The schemas of the input tables, and small helpers on the shape of a table."""
 
 from collections.abc import Iterable, Sequence
 
@@ -62,22 +62,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read an input table as a stream in which every new file is a delivery."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern; the pattern also matches a single-file table.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as labels or a report, as a relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -10,8 +10,8 @@ from arpent.plans.accounts.tables import ACCOUNTS, PREDICTIONS
 from arpent.plans.monitoring import windows
 from arpent.plans.monitoring.request_log import REQUEST_COLUMNS
 from arpent.plans.pricing.service import model_in_service
+from arpent.sources.inputs import stream_table
 from arpent.sources.store import open_store
-from arpent.sources.tables import stream_table
 from arpent.streaming import listings, predictions, request_log, sales
 from arpent.streaming.runner import CATCH_UP, Pace
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.evaluation import cached
+from arpent.operators.joins import possible_matches
 from arpent.operators.rules import breaks_any
+from arpent.operators.sizing import spread
 from arpent.plans.listings.levels import GOLDEN_COLUMNS, IS_GOLDEN, keyed_candidates
 from arpent.plans.quality.anomalies import LISTING_AMOUNT_RULES
 from arpent.sources.store import Store, Transaction
@@ -17,7 +19,7 @@ from arpent.streaming.runner import CATCH_UP, Pace, apply_batches
 STREAMED_LISTINGS = "streamed_listings"
 
 _SIGHTING = ("advert_key", *GOLDEN_COLUMNS, "id", "date_scraping")
-_CHANGES_STORED_ADVERT = """
+_CHANGES_ADVERT = """
     new.advert_key = stored.advert_key
     AND (new.id < stored.id
         OR greatest(new.date_scraping, stored.date_scraping) IS DISTINCT FROM stored.date_scraping)
@@ -44,16 +46,17 @@ def _write(changes: Transaction, adverts: DataFrame) -> None:
     changes.replace_partitions(STREAMED_LISTINGS, partitioned, "delivery")
 
 
-def absorb_sightings(changes: Transaction, batch: DataFrame) -> None:
+def absorb_adverts(changes: Transaction, raw: DataFrame) -> None:
     """Insert new adverts; give known ones their smallest id and their latest capture time."""
     number = max(map(int, changes.partitions(STREAMED_LISTINGS)), default=0) + 1
-    delivered = _one_per_advert(batch.withColumn("first_delivery", F.lit(number)))
+    sightings = golden_sightings(spread(raw))
+    delivered = _one_per_advert(sightings.withColumn("first_delivery", F.lit(number)))
     if number == 1:
         _write(changes, delivered)
         return
-    with cached(delivered):
-        stored = changes.read(STREAMED_LISTINGS).alias("stored")
-        changed = delivered.alias("new").join(stored, F.expr(_CHANGES_STORED_ADVERT))
+    known = changes.read(STREAMED_LISTINGS).drop(*GOLDEN_COLUMNS)
+    with cached(delivered), cached(possible_matches(known, delivered, ["advert_key"])) as stored:
+        changed = delivered.alias("new").join(stored.alias("stored"), F.expr(_CHANGES_ADVERT))
         touched = [row[0] for row in changed.select("stored.first_delivery").distinct().collect()]
         untouched = stored.where(~F.col("first_delivery").isin(touched))
         to_merge = delivered.join(untouched, "advert_key", "left_anti")
@@ -63,5 +66,5 @@ def absorb_sightings(changes: Transaction, batch: DataFrame) -> None:
 
 def follow_listings(raw: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Take in the new deliveries of a stream of raw adverts, and return the golden table."""
-    apply_batches(golden_sightings(raw), store, STREAMED_LISTINGS, absorb_sightings, pace)
+    apply_batches(raw, store, STREAMED_LISTINGS, absorb_adverts, pace)
     return store.read(STREAMED_LISTINGS).select("id", *GOLDEN_COLUMNS, "date_scraping")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.operators.loading import append_with_new_ids, claim_new_requests
 from arpent.plans.accounts.tables import ACCOUNTS, PREDICTIONS
+from arpent.plans.monitoring.estimates import estimate_sums, with_last_estimate
 from arpent.plans.pricing.model import ESTIMATE, PriceModel
 from arpent.plans.pricing.scoring import REQUEST_FIELDS, estimate_valid
 from arpent.plans.requests import with_caller_role
@@ -50,23 +51,11 @@ def record_estimates(
 
 
 def _absorb_predictions(changes: Transaction, batch: DataFrame) -> None:
-    days = batch.groupBy(F.to_date("created_at").alias("jour"), "arrondissement").agg(
-        F.expr("count(*) AS predictions"),
-        F.expr("max(struct(created_at, id, predicted_price, surface)) AS latest"),
-    )
-    DISTRICT_DAYS.absorb(changes, days)
+    DISTRICT_DAYS.absorb(changes, estimate_sums(batch, F.to_date("created_at").alias("jour")))
 
 
 def follow_districts(predictions: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Take in new predictions; return each district's count and latest estimate per day."""
     needed = predictions.drop("user_id", "nb_pieces")
     apply_batches(needed, store, DISTRICT_DAYS.table, _absorb_predictions, pace)
-    days = store.read(DISTRICT_DAYS.table).selectExpr(
-        "jour",
-        "arrondissement",
-        "predictions",
-        "latest.created_at AS last_at",
-        "latest.predicted_price AS last_price",
-        "latest.surface AS last_surface",
-    )
-    return decimals_as_doubles(days)
+    return with_last_estimate(store.read(DISTRICT_DAYS.table))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from arpent.functions.moments import utc_day
+from arpent.operators.sizing import spread
 from arpent.plans.monitoring import alerts, outages, windows
 from arpent.plans.monitoring.request_log import REQUEST_COLUMNS, parse_lines, requests_in
 from arpent.sources.store import Store, Transaction
@@ -53,15 +54,15 @@ class Monitor:
     summarize: Callable[[DataFrame], DataFrame]
     findings: tuple[str, Callable[[DataFrame], DataFrame]] | None = None
 
-    def _apply(self, changes: Transaction, requests: DataFrame) -> None:
-        self.summary.absorb(changes, self.summarize(requests))
+    def _apply(self, changes: Transaction, lines: DataFrame) -> None:
+        self.summary.absorb(changes, self.summarize(requests_in(spread(lines))))
         if self.findings:
             table, find = self.findings
             changes.replace(table, find(changes.read(self.summary.table)))
 
     def follow(self, lines: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
         """Take in the new lines of a log stream; return the findings, or else the summary."""
-        apply_batches(requests_in(lines), store, self.summary.table, self._apply, pace)
+        apply_batches(lines.select("line"), store, self.summary.table, self._apply, pace)
         return store.read(self.findings[0] if self.findings else self.summary.table)
 
 

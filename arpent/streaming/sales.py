@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.evaluation import cached
+from arpent.operators.joins import not_yet_stored
 from arpent.plans.market.sold import headline_figures
-from arpent.plans.sales.cleaning import flat_sales_of
+from arpent.plans.sales.cleaning import IN_SCOPE, flat_sales_of
 from arpent.sources.store import Store, Transaction
 from arpent.streaming.runner import CATCH_UP, Pace, apply_batches
 
@@ -50,14 +51,12 @@ def _add_new_sales(changes: Transaction, batch: DataFrame) -> DataFrame:
         return _append(changes, batch.distinct())
     with cached(batch.distinct()) as delivered:
         stored = _stored_sales(changes, _groups_in(delivered))
-        same_sale = " AND ".join(f"new.{name} <=> stored.{name}" for name in batch.columns)
-        new = delivered.alias("new").join(stored.alias("stored"), F.expr(same_sale), "left_anti")
-        return _append(changes, new)
+        return _append(changes, not_yet_stored(delivered, stored, batch.columns))
 
 
-def absorb_sales(changes: Transaction, batch: DataFrame) -> None:
+def absorb_sales(changes: Transaction, records: DataFrame) -> None:
     """Store a batch's new sales and recompute the figures of just their months and districts."""
-    groups = _groups_in(_add_new_sales(changes, batch))
+    groups = _groups_in(_add_new_sales(changes, flat_sales_of(records)))
     figures = headline_figures(_stored_sales(changes, groups).dropna(subset=_KEYS), _KEYS)
     if changes.has(MONTHLY_FIGURES):
         same_years = changes.read(MONTHLY_FIGURES, _years_of(groups))
@@ -67,5 +66,5 @@ def absorb_sales(changes: Transaction, batch: DataFrame) -> None:
 
 def follow_sales(records: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Take in the new files of a stream of sale records, and return the monthly figures."""
-    apply_batches(flat_sales_of(records), store, STREAMED_SALES, absorb_sales, pace)
+    apply_batches(records.where(IN_SCOPE), store, STREAMED_SALES, absorb_sales, pace)
     return store.read(MONTHLY_FIGURES)

@@ -10,7 +10,7 @@ from arpent.plans.market.filters import SalesFilter
 from arpent.plans.pricing import model, service
 from arpent.streaming.runner import Pace
 from tests.awkward import document, numbered
-from tests.support import assert_matches_sql, data_folder, deliver
+from tests.support import assert_matches_sql, data_folder, deliver, rows_of
 
 
 def options_for(command: str) -> dict:
@@ -46,6 +46,25 @@ def test_a_result_can_be_written_as_parquet(spark, tmp_path):
     assert_matches_sql(spark.read.parquet(output), "admin_overview", tables)
 
 
+def test_a_missing_table_is_reported_without_a_traceback(spark, data_dir, capsys):
+    assert cli.main(["sales_summary", "--data", data_dir], spark) == 2
+    assert "no table flat_sales" in capsys.readouterr().err
+
+
+def test_reports_on_a_store_see_what_a_job_published_there(spark, store_dir, published, capsys):
+    delete = ["listings_anomaly_delete", "--data", data_folder("sf0.001"), "--store", store_dir]
+    assert cli.main(delete, spark) == 0
+    (first,) = published().folders("published_listings")
+    assert f"published published_listings: {first}" in capsys.readouterr().out
+    assert all_jobs()["listings_anomaly_rows"](spark, store_dir).count() == 0
+
+    assert cli.main(delete, spark) == 0
+    (second,) = published().folders("published_listings")
+    assert rows_of(all_jobs()["store_contents"](spark, store_dir)) == [
+        ("current", "published_listings", second), ("superseded", None, first),
+    ]
+
+
 @pytest.mark.parametrize(
     ("command", "status"),
     [

@@ -15,6 +15,12 @@ def test_white_space_includes_no_break_spaces(spark):
     assert_maps(spark, text.squeeze_space("x"), {"\t1 \xa0rue X ": "1 rue X", " ": ""})
 
 
+def test_placeholders_are_whole_texts_in_any_case(spark):
+    placeholders = dict.fromkeys(["", " \n", "N/A", "\xa0NON RENSEIGNÉ ", "nan", "None"], True)
+    values = dict.fromkeys(["nana", "na\nna", "non  disponible", "non disponible."], False)
+    assert_maps(spark, text.is_placeholder("x"), placeholders | values | {None: None})
+
+
 def test_mask_never_shows_a_whole_text(spark):
     expected = {"71 Rue des Essais": "71 Rue d...", "12345678": "********", "😀é": "**", "": ""}
     assert_maps(spark, text.mask(F.col("x")), expected)

@@ -7,9 +7,10 @@ import pytest
 from arpent.errors import InvalidOptionError
 from arpent.plans.market import asking, jobs, sold
 from arpent.plans.market.filters import ListingsFilter, SalesFilter
-from arpent.sources.tables import read_table
+from arpent.sources.inputs import read_table
 from tests.awkward import TABLES, TRICKY_TEXT
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     csv_records,
     data_folder,
@@ -71,7 +72,9 @@ def test_a_viewport_reaches_the_scan(spark, configure):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_a_deep_page_equals_an_early_one(spark, monkeypatch):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_a_deep_page_equals_an_early_one(spark, configure, monkeypatch, settings):
+    configure(settings)
     monkeypatch.setattr(asking, "DEEP_PAGE_ROW", 0)
     tables = data_folder("sf0.01")
     assert_matches_sql(jobs.listings_page(spark, tables), "listings_page", tables)
@@ -123,3 +126,9 @@ def test_estimated_medians_split_their_groups_in_half(spark):
         assert count == len(group)
         assert max(*(group < medians).mean(), *(group > medians).mean()) <= 0.505
     assert rows_of(sold.estimated_medians(frame(spark, "flat_sales", []))) == [(None, 0, None, None)]
+
+
+def test_on_large_data_only_the_newest_days_are_scanned_for_the_map(spark, configure):
+    configure({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "2000"})
+    plan = executed_plan(jobs.sales_map_points(spark, data_folder("sf0.01")))
+    assert "GreaterThanOrEqual(date_mutation," in plan.partition("PushedFilters")[2]

@@ -3,11 +3,20 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from arpent.operators.joins import BROADCAST_LIMIT_SETTING
-from arpent.plans.neighbourhood import jobs, shops
+from arpent.plans.neighbourhood import jobs, proximity, shops
 from tests.awkward import TABLES, account, address, candidate, document, numbered, request
-from tests.support import assert_matches_sql, data_folder, deliver, frame, local_path, rows_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    data_folder,
+    deliver,
+    executed_plan,
+    frame,
+    local_path,
+    rows_of,
+)
 
 
 def census_record(district: int, **counts) -> dict:
@@ -66,11 +75,26 @@ def test_an_address_is_recorded_once_per_request(spark, data_dir, store_dir, pub
     "job", [jobs.address_nearby_places, jobs.address_nearby_totals, jobs.address_surroundings_report]
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, configure, job):
-    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)
     tables = data_folder("sf0.001")
     assert_matches_sql(job(spark, tables), job.__name__, tables)
 
 
+@pytest.mark.parametrize("job", [jobs.address_nearby_totals, jobs.address_surroundings_report])
+def test_pairs_are_found_in_many_tasks_and_never_shuffled(spark, monkeypatch, job):
+    unwatched, per_point = proximity.look_up, []
+
+    def watched(addresses, table, keys):
+        per_point.append(table)
+        return unwatched(addresses, table, keys)
+
+    monkeypatch.setattr(proximity, "look_up", watched)
+    job(spark, data_folder("sf0.01"))
+    after_pairing, join, _ = executed_plan(per_point[0]).partition("BroadcastHashJoin")
+    assert join and "Exchange" not in after_pairing
+    assert len(set(rows_of(per_point[0].select(F.spark_partition_id())))) >= 8
+
+
 @pytest.fixture
 def three_addresses(data_dir) -> str:
     """One address among places, one far from any, and one without a point."""

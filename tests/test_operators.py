@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -11,13 +13,15 @@ from pyspark.sql import functions as F
 from arpent.operators.combine import side_by_side
 from arpent.operators.evaluation import evaluate_once
 from arpent.operators.holdout import holdout_condition
-from arpent.operators.joins import BROADCAST_LIMIT_SETTING, look_up, radius_join
+from arpent.operators.joins import look_up, not_yet_stored, possible_matches, radius_join
 from arpent.operators.loading import fingerprint
-from arpent.operators.quantiles import exact_quantiles
-from arpent.operators.ranking import positions_descending, with_new_ids
+from arpent.operators.quantiles import Quantile, exact_quantiles, median, summarize
+from arpent.operators.ranking import first_by_time, positions_descending, with_new_ids
 from arpent.operators.rules import breaks_any, count_violations
+from arpent.operators.sizing import BROADCAST_LIMIT_SETTING, SMALL_INPUT_SETTING, is_small, spread
+from arpent.sources.inputs import read_table
 from arpent.sources.tables import small_table
-from tests.support import SKEW_SENSITIVE, executed_plan, rows_of
+from tests.support import AS_IF_LARGE, SKEW_SENSITIVE, data_folder, executed_plan, rows_of
 
 FRACTIONS = {"lowest": 0, "q1": 0.25, "median": 0.5, "p95": 0.95, "highest": 1}
 
@@ -40,17 +44,35 @@ def test_exact_quantiles_equal_numpy(spark):
         assert found[key] == pytest.approx(np.quantile(values, list(FRACTIONS.values())), rel=1e-14)
 
 
-def test_weighted_quantiles_equal_those_of_repeated_rows(spark):
-    counted = [(1.0, 3), (2.5, 1), (2.5001, 4), (900.0, 2)]
-    table = small_table(spark, counted, "value double, times bigint")
-    expected = np.quantile(np.repeat(*zip(*counted, strict=True)), list(FRACTIONS.values()))
-    (found,) = rows_of(exact_quantiles(table, [], "value", FRACTIONS, weight="times"))
-    assert found == pytest.approx(tuple(expected), rel=1e-14)
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_quantiles_of_repeated_values_are_the_same_under_both_plans(spark, configure, settings):
+    configure(settings)
+    values = np.repeat([1.0, 2.5, 2.5001, 900.0], [3, 1, 4, 2]).tolist()
+    wanted = {name: Quantile("value", fraction) for name, fraction in FRACTIONS.items()}
+    summary = summarize(small_table(spark, zip(values), "value double"), [], **wanted)
+    expected = tuple(np.quantile(values, list(FRACTIONS.values())))
+    assert rows_of(summary) == [pytest.approx(expected, rel=1e-14)]
+    assert ("percentile" in executed_plan(summary)) == (not settings)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_the_median_of_decimals_has_no_rounding_error(spark, configure, settings):
+    configure(settings)
+    prices = small_table(spark, [(Decimal("0.10"),), (Decimal("0.20"),)], "price decimal(10,2)")
+    assert rows_of(summarize(prices, [], middle=median("price"))) == [(0.15,)]
+
+
+def test_only_input_of_a_known_small_size_counts_as_small(spark, configure):
+    records = read_table(spark, data_folder("sf0.1"), "sale_records").where("file_year = 2020")
+    assert is_small(records) and spread(records) is not records
+    assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id int"))
+    configure({SMALL_INPUT_SETTING: "1000000"})
+    assert not is_small(records) and spread(records) is records
 
 
 @pytest.mark.parametrize("keys", [["owner"], []])
 def test_positions_equal_a_plain_window_and_split_the_hot_group(spark, configure, keys):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", **AS_IF_LARGE})
     rows = spark.range(30_000).selectExpr(
         "id",
         "CASE WHEN id % 3 > 0 THEN 0 WHEN id % 2 = 0 THEN NULL ELSE id % 997 END AS owner",
@@ -64,6 +86,18 @@ def test_positions_equal_a_plain_window_and_split_the_hot_group(spark, configure
     assert max(tasks.values()) < 10_000
 
 
+@pytest.mark.parametrize("newest_first", [True, False])
+@pytest.mark.parametrize("limit", [1, 24, 25, 500])
+def test_narrowing_to_the_deciding_days_keeps_the_first_rows(spark, configure, limit, newest_first):
+    configure(AS_IF_LARGE)
+    hours = [datetime(2026, 1, 1) + timedelta(hours=number) for number in range(96)]
+    rows = list(enumerate([*hours, *[hours[24]] * 50]))
+    table = small_table(spark, [*rows, (-1, None)], "id int, at timestamp_ntz")
+    first = first_by_time(table, "at", [F.asc("id")], limit, newest_first)
+    expected = [*sorted(rows, key=lambda row: row[1], reverse=newest_first), (-1, None)]
+    assert rows_of(first.orderBy("position"), "id", "at") == expected[:limit]
+
+
 def test_new_ids_are_unique_and_independent_of_layout(spark):
     rows = spark.range(1000).selectExpr("id AS key")
     layouts = (rows, rows.repartition(3).sortWithinPartitions(F.desc("key")))
@@ -119,7 +153,7 @@ def test_radius_join_equals_all_pairs(spark, configure, broadcast, radius):
         small_table(spark, points + invalid, "point int, latitude double, longitude double"),
         small_table(spark, places + invalid, "place int, latitude double, longitude double"),
         radius,
-        point_keys=["point"],
+        point_key="point",
     )
     distances = {(one[0], other[0]): haversine(one[1:], other[1:]) for one in points for other in places}
     found = sorted(rows_of(pairs, "point", "place", "distance"))
@@ -136,6 +170,16 @@ def test_look_up_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark
     assert Counter(count for (count,) in rows_of(joined, "count")) == {15_001: 15_001, 1: 14_999}
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_rows_not_yet_stored_are_found_by_value_not_by_hash(spark, configure, settings):
+    configure(settings)
+    # The hash skips nulls, so (1, null) and (null, 1) share it.
+    batch = small_table(spark, [(1, None), (None, 1), (None, None), (5, 5), (5, 6)], "a int, b int")
+    stored = small_table(spark, [(1, None), (None, None), (5, 5), (7, 7)], "a int, b int")
+    assert set(rows_of(not_yet_stored(batch, stored, ["a", "b"]))) == {(None, 1), (5, 6)}
+    assert possible_matches(stored, batch, ["a", "b"]).count() == (4 if settings else 3)
+
+
 def test_a_rule_on_a_missing_value_is_not_broken(spark):
     rows = small_table(spark, [(1, None), (2, 5), (3, 50)], "id bigint, size int")
     rules = {"it's large": "size > 10", "not tiny": "size > 1"}

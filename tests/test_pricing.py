@@ -9,7 +9,8 @@ import pytest
 from arpent.errors import MissingInputError
 from arpent.plans.pricing import encoding, jobs, model, release, scoring, service, training_data
 from arpent.plans.pricing.model import PriceModel
-from arpent.sources.tables import read_table, small_table
+from arpent.sources.inputs import read_table
+from arpent.sources.tables import small_table
 from arpent.streaming.jobs import stream_price_history_append
 from tests.awkward import account, flat_sale, numbered, prediction, published_advert, request
 from tests.support import csv_records, data_folder, deliver, frame, rows_of

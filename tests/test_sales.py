@@ -22,13 +22,13 @@ def test_a_delivered_file_is_cleaned(spark, tmp_path):
 def test_outputs_have_no_duplicates_and_a_rerun_replaces_them(spark, published):
     late_copy = sale_record(file_year=2024, valeur_fonciere="5e5")
     records = [sale_record(), sale_record(), sale_record(id_mutation="2023-2"), late_copy]
-    cleaning.publish_clean_sales(frame(spark, "sale_records", records), published())
+    cleaning.publish_clean_sales(frame(spark, "sale_records", records), [2023, 2024], published())
     store = published()
     expected = {"lignes_par_annee": {"2023": 2, "2024": 1}, "lignes_total": 2}
     assert store.read_json(cleaning.CLEANING_REPORT) == expected
     assert [len(csv_records(folder)) for folder in store.folders(cleaning.YEARLY_SALES)] == [2, 1]
 
-    cleaning.publish_clean_sales(frame(spark, "sale_records", [late_copy]), store)
+    cleaning.publish_clean_sales(frame(spark, "sale_records", [late_copy]), [2024], store)
     assert published().partitions(cleaning.YEARLY_SALES) == ["2024"]
     assert published().read(cleaning.CLEAN_SALES).count() == 1
 

@@ -8,8 +8,9 @@ import pytest
 
 from arpent.errors import ConcurrentWriteError, MissingInputError
 from arpent.sources import formats, workspace
+from arpent.sources.inputs import read_table
 from arpent.sources.tables import small_table
-from tests.awkward import account
+from tests.awkward import account, prediction
 from tests.support import assert_same_rows, deliver, local_path, rows_of
 
 
@@ -71,6 +72,20 @@ def test_changing_a_copy_leaves_its_input_alone(spark, data_dir, published):
     assert reopened.superseded() == []
 
 
+def test_a_store_stands_in_for_the_data_folder_it_started_from(
+    spark, data_dir, store_dir, published
+):
+    deliver(data_dir, "accounts", [account(1), account(2)])
+    deliver(data_dir, "prediction_history", [prediction(1, id=7)])
+    with published().start_from(data_dir, "accounts").transaction() as changes:
+        changes.replace("accounts", changes.read("accounts").where("id = 2"))
+    with published().start_from(store_dir, "accounts").transaction() as changes:
+        changes.set_mark("progress", 1)
+    assert rows_of(read_table(spark, store_dir, "accounts"), "id") == [(2,)]
+    assert rows_of(read_table(spark, store_dir, "prediction_history"), "id") == [(7,)]
+    assert read_table(spark, data_dir, "accounts").count() == 2
+
+
 @pytest.mark.parametrize("file_format", [formats.CSV, formats.SEMICOLON_CSV, formats.GZIP_CSV])
 def test_csv_keeps_every_character(spark, published, file_format):
     characters = ["a", '"', "\\", "\r", "\n", " ", ",", ";", "#", "\0", "﻿", "😀"]
