@@ -1,8 +1,7 @@
 """Text clean-up: Unicode white space, placeholders for missing values, pattern search."""
 
+import re
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,8 +24,6 @@ NOT_AVAILABLE = "non disponible"
 PLACEHOLDERS = (
     "", NOT_AVAILABLE, "n/a", "na", "null", "none", "nan", "non renseigné", "non renseigne",
 )
-# Matches them in any case, and gives up on any other text at once, however long it is.
-_PLACEHOLDER = rf"(?i)^{SPACE}*+(?:{'|'.join(PLACEHOLDERS)}){SPACE}*+\z".replace("é", "[éÉ]")
 
 # Exact texts that stand for a missing value in delivered CSV files.
 FILE_NULL_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN")
@@ -52,9 +49,17 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def _any_of(words: Iterable[str]) -> str:
+    """Pattern for lower-case words in any case, which spares lower-casing a long text."""
+    either = "|".join(map(re.escape, words))
+    # Java's own Unicode folding would also take a dotless ı for an i.
+    both_cases = (one if one.isascii() else f"[{one}{one.upper()}]" for one in either)
+    return f"(?i:{''.join(both_cases)})"
+
+
 def is_placeholder(text: Column | str) -> Column:
     """Whether the text only says that the value is missing; null for null."""
-    return F.rlike(text, F.lit(_PLACEHOLDER))
+    return F.rlike(text, F.lit(rf"^{SPACE}*+{_any_of(PLACEHOLDERS)}{SPACE}*+\z"))
 
 
 def placeholder_to_null(text: Column) -> Column:
@@ -72,9 +77,9 @@ def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
     return empty_to_null(F.regexp_extract(text, pattern, group))
 
 
-def contains_any(text: Column, words: Iterable[str]) -> Column:
-    """Whether any of the words occurs in the text, also inside a longer word."""
-    return reduce(or_, (text.contains(word) for word in words))
+def mentions(text: Column | str, words: Iterable[str]) -> Column:
+    """Whether any of the words occurs in the text, in any case, also inside a longer word."""
+    return F.rlike(text, F.lit(_any_of(words)))
 
 
 def capitalize_first(text: Column | str) -> Column:

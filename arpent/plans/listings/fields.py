@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from arpent.functions.districts import POSTAL_CODE_BASE, is_district
 from arpent.functions.text import (
-    PLACEHOLDERS,
     SPACE,
     WORD_END,
     WORD_START,
     capitalize_first,
-    contains_any,
     empty_to_null,
     first_match,
     fold,
     is_placeholder,
+    mentions,
     trim_space,
 )
 
@@ -38,20 +37,25 @@ _LEADING_ORDINAL = rf"^(\d{{1,2}})(?:er|ème|eme|e)?{WORD_END}"
 # never backtracks, so the search stays linear on texts of any length.
 _SPACED_DIGITS = rf"(?<![\d{SPACE}]){SPACE}*+(\d[\d{SPACE}]"
 _PRICE_IN_TEXT = rf"{_SPACED_DIGITS}{{2,}}+)€"
-_UNIT_PRICE_IN_TEXT = rf"{_SPACED_DIGITS}*+)€{SPACE}*+/{SPACE}*+m[²2]"
-_AREA_IN_TEXT = rf"(?<!\d)(\d++(?:[,.]\d++)?){SPACE}*+m[²2]"
-_ROOMS_IN_TEXT = rf"(?<!\d)(\d++){SPACE}*+pi[eè]ce"
+_UNIT_PRICE_IN_TEXT = rf"{_SPACED_DIGITS}*+)€{SPACE}*+/{SPACE}*+[mM][²2]"
+_DIGITS = r"\d(?<!\d\d)\d*+"
+_AREA_IN_TEXT = rf"({_DIGITS}(?:[,.]\d++)?){SPACE}*+[mM][²2]"
+_ROOMS_IN_TEXT = rf"({_DIGITS}){SPACE}*+(?i:pi[eèÈ]ce)"
 
 
-def _number(text: Column) -> Column:
-    """The number spelled by a text's digits and decimal mark; null for none or several marks."""
-    digits = empty_to_null(F.regexp_replace(text, r"[^\d.,]+", ""))
+def _number(text: Column | str, *noise: str) -> Column:
+    """The number spelled by a text's digits and decimal mark; null for none or several marks.
+
+    ``noise`` are patterns whose digits don't count, such as the 2 of ``m2``.
+    """
+    ignored = "|".join([*noise, r"[^\d.,]"])
+    digits = empty_to_null(F.regexp_replace(text, f"(?is){ignored}", ""))
     return F.replace(digits, F.lit(","), F.lit(".")).try_cast("double")
 
 
-def _rooms(lowered: Column, pattern: str) -> Column:
-    counted = first_match(lowered, pattern).try_cast("int")
-    return F.when(lowered.contains("studio"), 1).otherwise(counted)
+def _rooms(text: Column | str, pattern: str) -> Column:
+    counted = first_match(text, pattern).try_cast("int")
+    return F.when(mentions(text, ["studio"]), 1).otherwise(counted)
 
 
 def displayed_amounts() -> dict[str, Column]:
@@ -59,45 +63,45 @@ def displayed_amounts() -> dict[str, Column]:
 
     A missing price per m² is computed from price and area.
     """
-    price = _number(F.substring_index("prix", "€", 1))
-    area = _number(F.regexp_replace("surface", "(?i)m2", ""))
-    unit_price = _number(F.regexp_replace("prix_m2", "(?i)/ ?m2", ""))
+    price, area = _number("prix", "€.*"), _number("surface", "m2")
+    unit_price = _number("prix_m2", "/ ?m2")
     return {
         "prix": price,
         "surface": area,
         "prix_m2": F.bround(F.coalesce(unit_price, F.try_divide(price, area)), 2),
-        "nb_pieces": _rooms(F.lower("nb_pieces"), r"(\d+)"),
+        "nb_pieces": _rooms("nb_pieces", r"(\d+)"),
     }
 
 
-def amounts_in_text(details: Column | str) -> dict[str, Column]:
+def amounts_in_text(details: Column) -> dict[str, Column]:
     """The first mention of each amount in a free text.
 
     The searches are independent, so a price per m² that comes first is also taken for the price.
     """
-    text = F.lower(details)
+    priced = F.when(details.contains("€"), details)
     return {
-        "prix": _number(F.regexp_extract(text, _PRICE_IN_TEXT, 1)),
-        "surface": _number(F.regexp_extract(text, _AREA_IN_TEXT, 1)),
-        "nb_pieces": _rooms(text, _ROOMS_IN_TEXT),
-        "prix_m2": _number(F.regexp_extract(text, _UNIT_PRICE_IN_TEXT, 1)),
+        "prix": _number(F.regexp_extract(priced, _PRICE_IN_TEXT, 1)),
+        "surface": _number(F.regexp_extract(details, _AREA_IN_TEXT, 1)),
+        "nb_pieces": _rooms(details, _ROOMS_IN_TEXT),
+        "prix_m2": _number(F.regexp_extract(priced, _UNIT_PRICE_IN_TEXT, 1)),
     }
 
 
 def property_type(label: Column | str, details: Column | str) -> Column:
     """The first known type that label or free text mentions, else the label up to ' à '."""
-    own_words = fold(label)
-    both = F.concat_ws("|", own_words, F.lower(details))
-    known = (F.when(contains_any(both, words), name) for name, words in _TYPE_WORDS.items())
-    head = own_words
+    known = (
+        F.when(mentions(label, words) | mentions(details, words), name)
+        for name, words in _TYPE_WORDS.items()
+    )
+    head = fold(label)
     for preposition in (" à ", " a "):
         head = trim_space(F.substring_index(head, preposition, 1))
-    return F.coalesce(*known, F.when(~own_words.isin(*PLACEHOLDERS), capitalize_first(head)))
+    return F.coalesce(*known, F.when(~is_placeholder(label), capitalize_first(head)))
 
 
 def is_out_of_scope(kind: Column | str) -> Column:
     """Whether a property type is a boat, life annuity, hotel, building or estate; never null."""
-    return F.coalesce(F.lower(kind).rlike("|".join(_OUT_OF_SCOPE_WORDS)), F.lit(False))
+    return F.coalesce(mentions(kind, _OUT_OF_SCOPE_WORDS), F.lit(False))
 
 
 def tidy_place(place: Column | str) -> Column:

@@ -38,8 +38,8 @@ def listing_place_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_details_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the amounts that each raw advert mentions in its free text."""
-    amounts = fields.amounts_in_text("details")
     texts = spread(_scraped(spark, data_dir).select("id", "details"))
+    amounts = fields.amounts_in_text(texts["details"])
     return texts.withColumns(amounts).select("id", *amounts)
 
 

@@ -55,7 +55,7 @@ def complete(master: DataFrame) -> DataFrame:
     No row is dropped. ``missing_<amount>`` tells which amounts were null; ``details`` is left out.
     """
     require_columns(master, ("id", *ADVERT_COLUMNS), "the master adverts")
-    found = fields.amounts_in_text("details")
+    found = fields.amounts_in_text(F.col("details"))
     completed = master.withColumns(
         {
             **{f"missing_{name}": F.isnull(name) for name in AMOUNTS},

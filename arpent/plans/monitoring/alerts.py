@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.plans.monitoring.scopes import API, MODEL, SUMMARY
+from arpent.plans.monitoring.scopes import API, MODEL, SUMMARY, with_p95
 from arpent.plans.monitoring.windows import HAS_ERROR_BURST, HAS_HIGH_ERROR_SHARE
 
 # Per alert: its scope, what counts as a breach, and the minutes a breach must last until it fires.
 ALERTS = {
     "http_errors": (API, HAS_HIGH_ERROR_SHARE, 2),
-    "http_latency": (API, API.p95_exceeds_limit, 2),
+    "http_latency": (API, "is_slow", 2),
     "model_errors": (MODEL, HAS_ERROR_BURST, 1),
-    "model_latency": (MODEL, MODEL.p95_exceeds_limit, 2),
+    "model_latency": (MODEL, "is_slow", 2),
     "summary_errors": (SUMMARY, HAS_ERROR_BURST, 1),
-    "summary_latency": (SUMMARY, SUMMARY.p95_exceeds_limit, 2),
+    "summary_latency": (SUMMARY, "is_slow", 2),
 }
 
 
@@ -23,7 +23,7 @@ def _breaches(scope_windows: DataFrame) -> DataFrame:
         f"'{alert}', {60 * minutes}, scope = '{scope.name}' AND {breach}"
         for alert, (scope, breach, minutes) in ALERTS.items()
     )
-    judged = scope_windows.selectExpr(
+    judged = with_p95(scope_windows).selectExpr(
         "unix_seconds(window_end) AS at",
         f"stack({len(ALERTS)}, {verdicts}) AS (alert, hold, breach)",
     )

@@ -13,7 +13,7 @@ from arpent.plans.monitoring.scopes import (
     SUMMARY_ROUTE,
     bucket_column,
     bucket_counts,
-    by_scope,
+    with_p95,
     with_scopes,
 )
 
@@ -41,12 +41,11 @@ def latency_totals(requests: DataFrame) -> DataFrame:
     per_route = requests.groupBy("http_route").agg(
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in sums.items())
     )
-    per_scope = with_scopes(per_route).groupBy("scope")
-    return per_scope.agg(*(F.expr(f"sum({name}) AS {name}") for name in sums)).selectExpr(
-        "scope",
-        "requests",
-        "total_ms / requests / 1000 AS mean_seconds",
-        f"{by_scope('p95_seconds')} AS p95_seconds",
+    per_scope = with_scopes(per_route).groupBy("scope").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in sums)
+    )
+    return with_p95(per_scope).selectExpr(
+        "scope", "requests", "total_ms / requests / 1000 AS mean_seconds", "p95_seconds"
     )
 
 
@@ -100,6 +99,7 @@ def dashboard(requests: DataFrame) -> DataFrame:
     """One row of totals for the service, the price model and the text summary."""
     model, summary = f"http_route = '{MODEL_ROUTE}'", f"http_route = '{SUMMARY_ROUTE}'"
     totals = requests.selectExpr(
+        f"'{API.name}' AS scope",
         "count(*) AS requests",
         f"count_if({IS_SERVER_ERROR}) AS errors",
         f"count_if({IS_EXCEPTION}) AS exceptions",
@@ -109,10 +109,10 @@ def dashboard(requests: DataFrame) -> DataFrame:
         f"count_if({summary} AND {IS_SERVER_ERROR}) AS summary_errors",
         *_api_buckets(),
     )
-    return totals.selectExpr(
+    return with_p95(totals, [API]).selectExpr(
         "requests",
         "100 * errors / greatest(requests, 1) AS error_pct",
-        f"coalesce({API.p95_seconds}, 0) AS p95_seconds",
+        "coalesce(p95_seconds, 0) AS p95_seconds",
         "exceptions",
         "predictions",
         "prediction_errors",

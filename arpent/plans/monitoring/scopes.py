@@ -1,10 +1,10 @@
 """The parts of the service that are watched, and their bucket-based latency percentile."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MODEL_ROUTE = "/prediction/prix"
 SUMMARY_ROUTE = "/geocodage/adresse"
@@ -30,33 +30,6 @@ class Scope:
     bounds_ms: tuple[int, ...]
     p95_limit_ms: int
 
-    def _in_p95_bucket(self, outcome: str, beyond: str) -> str:
-        """SQL that finds the bucket holding the 95th percentile, and evaluates ``outcome`` there.
-
-        Within the bucket the percentile is interpolated. ``outcome`` gets it in milliseconds as
-        the exact integer fraction ``{top} / {bottom}``.
-        """
-        cases = []
-        for lower, upper in pairwise((0, *self.bounds_ms)):
-            earlier, through = bucket_column(lower) if lower else "0", bucket_column(upper)
-            bottom = f"(20 * ({through} - {earlier}))"
-            top = f"({lower} * {bottom} + {upper - lower} * (19 * requests - 20 * {earlier}))"
-            result = outcome.format(top=top, bottom=bottom)
-            cases.append(f"WHEN 20 * {through} >= 19 * requests THEN {result}")
-        return f"CASE {' '.join(cases)} ELSE {beyond} END"
-
-    @property
-    def p95_seconds(self) -> str:
-        """SQL for the 95th percentile of a row of bucket counts; at most the highest bound."""
-        highest = self.bounds_ms[-1] / 1000
-        return self._in_p95_bucket("try_divide({top}, 1000 * {bottom})", f"{highest}D")
-
-    @property
-    def p95_exceeds_limit(self) -> str:
-        """SQL for whether that percentile is above the limit, free of floating-point error."""
-        beyond = str(self.bounds_ms[-1] > self.p95_limit_ms)
-        return self._in_p95_bucket(f"{{top}} > {self.p95_limit_ms} * {{bottom}}", beyond)
-
 
 API = Scope(
     name="api",
@@ -83,9 +56,9 @@ SCOPES = (API, MODEL, SUMMARY)
 ALL_BOUNDS_MS = sorted({bound for scope in SCOPES for bound in scope.bounds_ms})
 
 
-def by_scope(attribute: str) -> str:
-    """SQL that gives each row an attribute of the scope that its ``scope`` column names."""
-    cases = (f"WHEN '{scope.name}' THEN {getattr(scope, attribute)}" for scope in SCOPES)
+def by_scope(value_of: Callable[[Scope], object], scopes: Sequence[Scope] = SCOPES) -> str:
+    """SQL that gives each row a value, itself SQL, of the scope that its ``scope`` column names."""
+    cases = (f"WHEN '{scope.name}' THEN {value_of(scope)}" for scope in scopes)
     return f"CASE scope {' '.join(cases)} END"
 
 
@@ -95,3 +68,35 @@ def with_scopes(rows: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN '{one.route}' THEN array('{API.name}', '{one.name}')" for one in routed)
     scopes = f"CASE http_route {cases} ELSE array('{API.name}') END"
     return rows.selectExpr("*", f"explode({scopes}) AS scope")
+
+
+def _cumulative_curve(scope: Scope) -> str:
+    """SQL for the points (``ms``, ``within``): how many requests took at most that long.
+
+    The curve starts at zero, and the slowest requests are taken to lie on the highest bound.
+    """
+    buckets = [(bound, bucket_column(bound)) for bound in scope.bounds_ms]
+    points = [(0, "0L"), *buckets, (scope.bounds_ms[-1], "requests")]
+    return f"array({', '.join(f'struct({ms} AS ms, {count} AS within)' for ms, count in points)})"
+
+
+def with_p95(sums: DataFrame, scopes: Sequence[Scope] = SCOPES) -> DataFrame:
+    """Add ``p95_seconds`` and ``is_slow`` to rows of a ``scope``, its ``requests`` and buckets.
+
+    The percentile is interpolated between the two points of the curve around it. It is held as a
+    fraction of whole numbers, so that comparing it with the scope's limit involves no rounding.
+    """
+    in_bucket = "20 * (above.within - below.within)"
+    into_bucket = "(19 * requests - 20 * below.within)"
+    numerator = f"(below.ms * {in_bucket} + (above.ms - below.ms) * {into_bucket})"
+    limit = by_scope(lambda scope: scope.p95_limit_ms, scopes)
+    return (
+        sums.withColumn("curve", F.expr(by_scope(_cumulative_curve, scopes)))
+        .withColumn("passed", F.expr("size(filter(curve, one -> 20 * one.within < 19 * requests))"))
+        .selectExpr("*", "get(curve, passed - 1) AS below", "get(curve, passed) AS above")
+        .selectExpr(
+            *sums.columns,
+            f"try_divide({numerator}, 1000 * {in_bucket}) AS p95_seconds",
+            f"{numerator} > {limit} * {in_bucket} AS is_slow",
+        )
+    )

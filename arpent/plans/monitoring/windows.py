@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 from arpent.functions.moments import start_of_period
 from arpent.plans.monitoring.request_log import IS_SERVER_ERROR
-from arpent.plans.monitoring.scopes import ALL_BOUNDS_MS, API, bucket_counts, by_scope, with_scopes
+from arpent.plans.monitoring.scopes import (
+    ALL_BOUNDS_MS,
+    API,
+    bucket_counts,
+    by_scope,
+    with_p95,
+    with_scopes,
+)
 
 _ROUTE_WINDOW_MINUTES = 5
 
-# When a row of ``scope_sums`` is in breach.
+# When a row of ``scope_sums`` has too many errors.
 HAS_HIGH_ERROR_SHARE = "100 * errors > 5 * requests"
 HAS_ERROR_BURST = "errors >= 3"
-IS_SLOW = by_scope("p95_exceeds_limit")
 
 
 def _per_minute(requests: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
@@ -59,7 +65,7 @@ def scope_sums(requests: DataFrame) -> DataFrame:
     sums = {"requests": "count(*)", "errors": f"count_if({IS_SERVER_ERROR})"}
     sums |= bucket_counts(ALL_BOUNDS_MS)
     minutes = with_scopes(_per_minute(requests, ["http_route"], sums))
-    return _slide(minutes, "scope", sums, by_scope("window_minutes"))
+    return _slide(minutes, "scope", sums, by_scope(lambda scope: scope.window_minutes))
 
 
 def mean_latency(route_windows: DataFrame) -> DataFrame:
@@ -89,10 +95,6 @@ def error_bursts(scope_windows: DataFrame) -> DataFrame:
 
 def latency_p95(scope_windows: DataFrame) -> DataFrame:
     """From ``scope_sums``: each scope's 95th percentile, flagged above the scope's limit."""
-    return scope_windows.selectExpr(
-        "scope",
-        "window_end",
-        "requests",
-        f"{by_scope('p95_seconds')} AS p95_seconds",
-        f"{IS_SLOW} AS breach",
+    return with_p95(scope_windows).selectExpr(
+        "scope", "window_end", "requests", "p95_seconds", "is_slow AS breach"
     )

@@ -86,14 +86,11 @@ def surroundings(
     in_category = F.count("*").over(Window.partitionBy(*_HASHED_POINT, "categorie"))
     kept = ranked.withColumn("total", in_category).where(f"position <= {nearest}")
     entry = "struct(nom, sous_categorie AS type, modes, lignes, distance_metres) AS entry"
-    columns = []
+    found = F.expr(f"sort_array(collect_list(struct(categorie, position, total, {entry})))")
+    per_point = kept.groupBy(*_HASHED_POINT).agg(found.alias("found")).drop("point_hash")
+    totals, lists = [], []
     for category, (total, listed) in CATEGORIES.items():
-        entries = f"collect_list(if(categorie = '{category}', struct(position, {entry}), NULL))"
-        columns.append(F.expr(f"max(if(categorie = '{category}', total, 0)) AS {total}"))
-        columns.append(F.expr(f"sort_array({entries}).entry AS {listed}"))
-    per_point = kept.groupBy(*_HASHED_POINT).agg(*columns).drop("point_hash")
-    return look_up(addresses, per_point, _POINT).selectExpr(
-        *addresses.columns,
-        *(f"coalesce({total}, 0) AS {total}" for total in TOTALS),
-        *(f"coalesce({listed}, array()) AS {listed}" for listed in LISTS),
-    )
+        of_category = f"filter(found, place -> place.categorie = '{category}')"
+        totals.append(f"coalesce(get({of_category}, 0).total, 0) AS {total}")
+        lists.append(f"coalesce({of_category}.entry, array()) AS {listed}")
+    return look_up(addresses, per_point, _POINT).selectExpr(*addresses.columns, *totals, *lists)

@@ -2,10 +2,12 @@
 
 import csv
 
+import pandas as pd
 import pytest
 
 from arpent.plans.pricing import jobs, release
-from tests.support import data_folder, rows_of
+from arpent.streaming.jobs import stream_price_history_append
+from tests.support import data_folder, rows_of, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -26,3 +28,25 @@ def test_both_learners_beat_a_flat_price_per_square_metre(spark, store_dir, publ
     written = csv.DictReader(published().read_text(release.LEADERBOARD).splitlines())
     assert [(line["modele"],) for line in written] == rows_of(board, "modele")
     assert published().read_json(release.COMPARISON_REPORT)["meilleur_modele"] == best.modele
+
+
+def test_estimates_follow_the_median_prices_of_the_districts(spark, store_dir):
+    tables = data_folder("sf0.01")
+
+    def result_of(job) -> pd.DataFrame:
+        return job(spark, tables, store_dir=store_dir).toArrow().to_pandas()
+
+    tested = result_of(jobs.price_model_train).query("split == 'test'")
+    error = (tested.prix_estime - tested.valeur_fonciere).abs().mean()
+    assert tested.mae_euros.unique() == pytest.approx([error], abs=0.01)
+
+    by_district = "SELECT arrondissement, median(prix_m2::DOUBLE) FROM flat_sales GROUP BY ALL"
+    medians = dict(rows_of(run_sql(by_district, tables)))
+    areas = run_sql("SELECT id, surface::DOUBLE AS surface FROM published_listings", tables)
+    for flats in (
+        result_of(jobs.price_requests_score),
+        result_of(jobs.listings_model_valuation).merge(areas.to_pandas()),
+        result_of(stream_price_history_append).rename(columns={"predicted_price": "prix_estime"}),
+    ):
+        typical = flats.surface * flats.arrondissement.map(medians)
+        assert ((flats.prix_estime / typical - 1).abs() <= 0.08).mean() >= 0.5
