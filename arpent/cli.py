@@ -8,6 +8,7 @@ import argparse
 import dataclasses
 import inspect
 import sys
+import traceback
 from collections.abc import Sequence
 from datetime import datetime
 from types import NoneType, UnionType
@@ -82,8 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="arpent", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        summary = inspect.getdoc(job).splitlines()[0]
-        _add_job(commands.add_parser(name, help=summary, description=summary), job)
+        about = inspect.getdoc(job).replace("``", "")
+        _add_job(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
@@ -105,26 +106,37 @@ def _succeeded(job_name: str, result: DataFrame) -> bool:
 
 
 def _outputs(spark: SparkSession, store_dir: str | None) -> set[tuple[str, str]]:
-    locations = Store(spark, store_dir).locations() if store_dir else {}
-    return {(name, path) for name, paths in locations.items() for path in paths}
+    """Name and location of what a store holds, apart from the input files that it shares."""
+    if not store_dir:
+        return set()
+    store = Store(spark, store_dir)
+    held = ((name, path) for name, paths in store.locations().items() for path in paths)
+    return {(name, path) for name, path in held if path.startswith(f"{store.root}/")}
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job, say where it published its outputs, and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Run the job, hand out its result, say where it published, and return its verdict."""
     job = all_jobs()[arguments.job]
     options = job_options(job, vars(arguments))
-    spark = spark or build_session()
     earlier_outputs = _outputs(spark, options.get("store_dir"))
-    try:
-        result = job(spark, arguments.data, **options)
-    except ArpentError as error:
-        print(f"{arguments.job}: {error}", file=sys.stderr)
-        return 2
+    result = job(spark, arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(arguments.show, truncate=200)
     for name, path in sorted(_outputs(spark, options.get("store_dir")) - earlier_outputs):
         print(f"published {name}: {path}")
-    return 0 if _succeeded(arguments.job, result) else 1
+    return _succeeded(arguments.job, result)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job and return the exit status."""
+    arguments = build_parser().parse_args(argv)
+    try:
+        return 0 if _run(spark or build_session(), arguments) else 1
+    except ArpentError as error:
+        print(f"{arguments.job}: {error}", file=sys.stderr)
+    except Exception:
+        # Left uncaught it would exit with 1, which a scheduler would take for a negative verdict.
+        traceback.print_exc()
+    return 2

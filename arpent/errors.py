@@ -15,3 +15,10 @@ class MissingInputError(ArpentError):
 
 class ConcurrentWriteError(ArpentError):
     """Another writer published to the store first. Nothing was changed; run the job again."""
+
+
+def require_positive(**options: float) -> None:
+    """Refuse options that aren't above zero."""
+    for name, value in options.items():
+        if not value > 0:
+            raise InvalidOptionError(f"{name} must be above 0")

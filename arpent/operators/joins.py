@@ -6,8 +6,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arpent.errors import require_positive
 from arpent.functions import geo
-from arpent.operators.sizing import fits_broadcast
+from arpent.operators.sizing import fits_broadcast, is_small
 from arpent.session import task_count
 from arpent.sources.workspace import materialize
 
@@ -25,8 +26,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     """Left join with a computed table that has one row per key.
 
     A table that fits is broadcast. A larger one is shuffled from its materialized form, which
-    lets adaptive execution split the partitions of keys that many rows share.
+    lets adaptive execution split the partitions of keys that many rows share. Few rows are
+    cheap to shuffle, so for them Spark chooses.
     """
+    if is_small(rows):
+        return rows.join(table, list(keys), "left")
     table = materialize(table)
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), "left")
 
@@ -86,6 +90,7 @@ def radius_join(
     ranked by ``point_key`` without a shuffle. Otherwise cubes are salted, since one city's points
     crowd into few of them.
     """
+    require_positive(radius_metres=radius_metres)
     chord = geo.chord_of_arc(radius_metres)
     cell_size = max(chord * 1.000001, _SMALLEST_CELL_METRES)
     tasks = task_count(points.sparkSession)

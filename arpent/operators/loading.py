@@ -53,12 +53,13 @@ def append_with_new_ids(
     Casts to decimals take halves away from zero. ``identity`` columns tell the rows apart. The
     highest id is remembered, so only the first append has to scan the table for it.
     """
-    stored, id_mark = changes.read(table), f"highest id of {table}"
+    id_mark = f"highest id of {table}"
     highest_id = changes.mark(id_mark)
     if highest_id is None:
-        highest_id = stored.selectExpr("max(id)").first()[0] or 0
+        highest_id = changes.read(table).selectExpr("max(id)").first()[0] or 0
+    types = {field.name: field.dataType.simpleString() for field in changes.schema(table)}
     typed = with_new_ids(rows, identity, after=highest_id).selectExpr(
-        *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in stored.dtypes)
+        *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items())
     )
     typed, written = observed(typed, highest_id=F.max("id"))
     changes.append(table, typed)

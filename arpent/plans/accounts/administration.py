@@ -101,7 +101,7 @@ def delete_accounts(queue: DataFrame, store: Store) -> DataFrame:
         concurrently(store.spark, *(partial(remove_rows, table) for table in before))
 
     report = outcomes.select("request_id", "target_user_id", "outcome")
-    for table, column in {PREDICTIONS: "predictions_deleted", ADDRESSES: "addresses_deleted"}.items():
+    for table, column in ((PREDICTIONS, "predictions_deleted"), (ADDRESSES, "addresses_deleted")):
         per_user = before[table].groupBy(F.expr("user_id AS target_user_id")).count()
         counts = deleted.join(per_user, "target_user_id")
         counts = counts.selectExpr("request_id", f"count AS {column}")

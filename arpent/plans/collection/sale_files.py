@@ -1,5 +1,6 @@
 """Landing and checking the yearly files of official sale records."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
@@ -9,10 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.errors import MissingInputError
 from arpent.operators.combine import stack
 from arpent.operators.sizing import spread
 from arpent.plans.collection.status import DRY_RUN, FAILED, OK, overall_status
 from arpent.session import concurrently
+from arpent.sources.files import Files
 from arpent.sources.formats import GZIP_CSV, read_text_csv
 from arpent.sources.store import Snapshot, Store
 from arpent.sources.tables import SALE_RECORD_COLUMNS
@@ -40,6 +43,16 @@ def landed_files(store: Snapshot) -> dict[int, str]:
     return {int(year): store.folders(SALE_FILES, [year])[0] for year in years}
 
 
+def delivered_files(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Location of every year's file in a folder, named ``75-<year>.csv``, maybe with ``.gz``."""
+    names = Files(spark, folder).names_in(folder)
+    matches = (re.fullmatch(r"75-(\d{4})\.csv(\.gz)?", name) for name in names)
+    paths = {int(match[1]): f"{folder}/{match[0]}" for match in matches if match}
+    if not paths:
+        raise MissingInputError(f"There is no yearly sale file in {folder}")
+    return paths
+
+
 def _years_by_layout(records: DataFrame) -> dict[tuple[str, ...], list[int]]:
     """Years grouped by the columns that they fill, so that each layout is written in one pass."""
     counts = (F.expr(f"count({name}) AS {name}") for name in SALE_RECORD_COLUMNS)

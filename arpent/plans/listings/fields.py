@@ -73,12 +73,12 @@ def displayed_amounts() -> dict[str, Column]:
     }
 
 
-def amounts_in_text(details: Column) -> dict[str, Column]:
-    """The first mention of each amount in a free text.
+def amounts_in_text(details: str) -> dict[str, Column]:
+    """The first mention of each amount in a column of free text.
 
     The searches are independent, so a price per m² that comes first is also taken for the price.
     """
-    priced = F.when(details.contains("€"), details)
+    priced = F.when(F.col(details).contains("€"), F.col(details))
     return {
         "prix": _number(F.regexp_extract(priced, _PRICE_IN_TEXT, 1)),
         "surface": _number(F.regexp_extract(details, _AREA_IN_TEXT, 1)),

@@ -39,16 +39,22 @@ def listing_place_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_details_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the amounts that each raw advert mentions in its free text."""
     texts = spread(_scraped(spark, data_dir).select("id", "details"))
-    amounts = fields.amounts_in_text(texts["details"])
+    amounts = fields.amounts_in_text("details")
     return texts.withColumns(amounts).select("id", *amounts)
 
 
 def listings_source_merge(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Land one advert file per site and merge them into one CSV, tagged by site."""
+    """Merge the five sites' advert files into one CSV, tagged by site.
+
+    The files are ``<site>.csv`` in ``csv_dir``, or else are first landed from the raw adverts.
+    """
     store = open_store(spark, store_dir)
-    paths = site_files.land_site_files(_scraped(spark, data_dir), store)
+    if csv_dir:
+        paths = {site: f"{csv_dir}/{site}.csv" for site in site_files.SITE_COLUMNS}
+    else:
+        paths = site_files.land_site_files(_scraped(spark, data_dir), store)
     with store.transaction() as changes:
         changes.replace(site_files.MERGED_LISTINGS, site_files.merge_site_files(spark, paths), CSV)
     return store.read(site_files.MERGED_LISTINGS)

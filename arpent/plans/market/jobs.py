@@ -104,10 +104,10 @@ def sales_export_csv(
     where: SalesFilter = MID_MARKET_SALES,
 ) -> DataFrame:
     """Write all matching sales as CSV, newest first; by default the recent mid-market ones."""
-    sales = _sales(spark, data_dir, where)
-    with open_store(spark, store_dir).transaction() as changes:
-        changes.replace(SALES_EXPORT, sold.export_rows(sales), CSV)
-    return decimals_as_doubles(sales.drop("id"))
+    store = open_store(spark, store_dir)
+    with store.transaction() as changes:
+        changes.replace(SALES_EXPORT, sold.export_rows(_sales(spark, data_dir, where)), CSV)
+    return decimals_as_doubles(store.read(SALES_EXPORT))
 
 
 def listings_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,15 @@ def alert_episodes(scope_windows: DataFrame) -> DataFrame:
         "timestamp_seconds(at + hold) AS firing_at",
         "timestamp_seconds(next_at) AS resolved_at",
     )
+
+
+def incidents(episodes: DataFrame, outages: DataFrame) -> DataFrame:
+    """The alert episodes, and the outages as episodes that fire a minute after the last success."""
+    return episodes.unionByName(
+        outages.selectExpr(
+            "if(cause = 'database', 'database_down', 'service_down') AS alert",
+            "last_ok AS pending_at",
+            "last_ok + INTERVAL 1 MINUTE AS firing_at",
+            "next_ok AS resolved_at",
+        )
+    )

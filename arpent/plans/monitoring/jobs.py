@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators.sizing import spread
 from arpent.plans.monitoring import estimates, reports
-from arpent.plans.monitoring.request_log import requests_in
+from arpent.plans.monitoring.request_log import EXCEPTION_EVENT, may_mention, requests_in
 from arpent.plans.monitoring.time_range import ALL_TIME, TimeRange
 from arpent.sources.inputs import read_table
 
 
-def _requests(spark: SparkSession, data_dir: str, during: TimeRange, *fields: str) -> DataFrame:
-    lines = spread(read_table(spark, data_dir, "api_log").select("line"))
-    return during.apply(requests_in(lines, fields), "ts")
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_log").select("line")
+
+
+def _requests(spark: SparkSession, data_dir: str, during: TimeRange) -> DataFrame:
+    return during.apply(requests_in(spread(_log(spark, data_dir))), "ts")
 
 
 def request_latency_buckets(
@@ -51,7 +54,8 @@ def request_exceptions_by_type(
     spark: SparkSession, data_dir: str, *, during: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Show which exceptions escape from which routes, and how often."""
-    return reports.exceptions_by_type(_requests(spark, data_dir, during, "exception"))
+    requests = requests_in(may_mention(_log(spark, data_dir), EXCEPTION_EVENT), ["exception"])
+    return reports.exceptions_by_type(during.apply(requests, "ts"))
 
 
 def service_dashboard(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.errors import require_positive
 from arpent.functions.moments import MICROS_PER_SECOND, period_number, start_of_period
 from arpent.functions.text import empty_to_null, trim_space
 from arpent.plans.monitoring.request_log import IS_EXCEPTION, IS_SERVER_ERROR
@@ -51,6 +52,7 @@ def latency_totals(requests: DataFrame) -> DataFrame:
 
 def traffic_series(requests: DataFrame, period_minutes: int) -> DataFrame:
     """Requests per period along two dimensions, 'route' and 'status'."""
+    require_positive(period_minutes=period_minutes)
     period = F.expr(start_of_period("ts", 60 * period_minutes)).alias("period_start")
     labels = "stack(2, 'route', http_route, 'status', CAST(http_status_code AS string))"
     return (
@@ -67,6 +69,7 @@ def in_flight(requests: DataFrame, tick_seconds: int) -> DataFrame:
 
     Requests that span the same ticks are counted together before the ticks are listed.
     """
+    require_positive(tick_seconds=tick_seconds)
     # The ticks before an instant are those at or before the microsecond that precedes it.
     just_before = "timestamp_micros(unix_micros(ts) - 1 - {})"
     duration = "CAST(duration_ms * 1000 + 0.5D AS bigint)"

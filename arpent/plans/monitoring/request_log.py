@@ -12,7 +12,8 @@ from arpent.operators.evaluation import evaluate_once
 REQUEST_COLUMNS = ("ts", "event", "http_method", "http_route", "http_status_code", "duration_ms")
 
 IS_SERVER_ERROR = "http_status_code BETWEEN 500 AND 599"
-IS_EXCEPTION = "event = 'api_request_failed'"
+EXCEPTION_EVENT = "api_request_failed"
+IS_EXCEPTION = f"event = '{EXCEPTION_EVENT}'"
 
 _FIELDS = """
     timestamp string, event string, http_method string, http_route string, http_status_code int,
@@ -32,6 +33,14 @@ _STATUS = """
 """
 
 
+def may_mention(lines: DataFrame, word: str) -> DataFrame:
+    """Only the lines in which some JSON value could hold the word, so that fewer are parsed.
+
+    JSON spells letters, digits and underscores either as they are or as Unicode escapes.
+    """
+    return lines.where(F.col("line").contains(word) | F.col("line").contains("\\u"))
+
+
 def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Each line with its ``status`` ('request', 'other' or 'rejected') and its parsed fields.
 

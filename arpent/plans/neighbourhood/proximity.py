@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arpent.errors import require_positive
 from arpent.operators.joins import look_up, radius_join
 
 RADIUS_METRES = 500
@@ -82,6 +83,7 @@ def surroundings(
     nearest: int = NEAREST,
 ) -> DataFrame:
     """The addresses, each with its totals and a list of the ``nearest`` places per category."""
+    require_positive(nearest=nearest)
     ranked = _ranked(_pairs_per_point(addresses, places, radius_metres), _HASHED_POINT)
     in_category = F.count("*").over(Window.partitionBy(*_HASHED_POINT, "categorie"))
     kept = ranked.withColumn("total", in_category).where(f"position <= {nearest}")

@@ -73,13 +73,14 @@ def price_model_train(
 ) -> DataFrame:
     """Train and save the price model; give each usable sale's estimate and the test scores."""
     split = training_split(spark, data_dir)
-    trained = service.train_price_model(split)
-    service.put_in_service(trained, service.model_store(spark, data_dir, store_dir))
+    store = service.model_store(spark, data_dir, store_dir)
+    service.put_in_service(service.train_price_model(split), store)
+    saved = model.PriceModel.load(store, release.PRICE_MODEL)
     scores = (
-        F.lit(trained.metrics[name]).cast("double").alias(name)
+        F.lit(saved.metrics[name]).cast("double").alias(name)
         for name in ("r2_score", "mae_euros", "rmse_euros")
     )
-    estimated = trained.estimate(split)
+    estimated = saved.estimate(split)
     return estimated.select("id", training_data.PRICE, "split", model.ESTIMATE, *scores)
 
 

@@ -2,33 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.plans.collection.sale_files import land, landed_files
+from arpent.plans.collection.sale_files import delivered_files, land, landed_files
 from arpent.plans.sales import cleaning
 from arpent.plans.sales.loading import SALES_TABLE, load_sales
 from arpent.sources.inputs import read_table
-from arpent.sources.store import Store, open_store
+from arpent.sources.store import open_store
 
 
-def _land_and_clean(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
-    land(read_table(spark, data_dir, "sale_records"), store)
-    files = landed_files(store)
+def sales_clean(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Clean the yearly sale files into distinct flat sales.
+
+    The files are those in ``csv_dir``, or else the store's, after landing the years it lacks.
+    """
+    store = open_store(spark, store_dir)
+    if csv_dir:
+        files = delivered_files(spark, csv_dir)
+    else:
+        land(read_table(spark, data_dir, "sale_records"), store)
+        files = landed_files(store)
     cleaning.publish_clean_sales(cleaning.read_yearly_files(spark, files), files.keys(), store)
     return store.read(cleaning.CLEAN_SALES)
 
 
-def sales_clean(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Clean the yearly sale files, landing those that are missing, into distinct flat sales."""
-    return _land_and_clean(spark, data_dir, open_store(spark, store_dir))
-
-
 def sales_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of each yearly file: dropped for which reason, or kept."""
     return cleaning.audit(read_table(spark, data_dir, "sale_records"))
 
 
 def sales_table_load(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, clean_first: bool = True
 ) -> DataFrame:
-    """Clean the sale files, append the result to the stored sales and report per year."""
+    """Append clean sales, new or as last published, to the stored sales and report per year."""
     store = open_store(spark, store_dir).start_from(data_dir, SALES_TABLE)
-    return load_sales(_land_and_clean(spark, data_dir, store), store)
+    if clean_first:
+        records = read_table(spark, data_dir, "sale_records")
+        years = [row.file_year for row in records.select("file_year").distinct().collect()]
+        cleaning.publish_clean_sales(records, years, store)
+    return load_sales(store.read(cleaning.CLEAN_SALES), store)

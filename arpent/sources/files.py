@@ -25,6 +25,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, not a folder, at the path."""
+        return self._system.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """Sorted names in a folder, without the hidden ones. An absent folder has none."""
         if not self.exists(folder):
@@ -35,7 +39,7 @@ class Files:
 
     def first_file(self, path: str) -> str | None:
         """The path itself if it is a file, else the first file in that folder, if any."""
-        if self._system.isFile(self._path(path)):
+        if self.is_file(path):
             return path
         listing = self._system.listStatusIterator(self._path(path))
         while listing.hasNext():

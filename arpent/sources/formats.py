@@ -26,7 +26,8 @@ _CSV_READ = {
     # An empty field reads as this mark and so as null, while "" stays the empty text.
     "nullValue": "\uffff\ufffe",
 }
-_OWN_CSV_READ = {**_CSV_READ, "lineSep": "\n"}
+# Without the enforced schema, a file whose header isn't the declared one is refused.
+_OWN_CSV_READ = {**_CSV_READ, "lineSep": "\n", "enforceSchema": "false"}
 
 
 @dataclass(frozen=True)

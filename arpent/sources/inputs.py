@@ -1,33 +1,48 @@
 """Reading the input tables from a data folder.
 
-A data folder holds one Parquet file or folder ``<name>.parquet`` per table. A store may stand in
-for it, so that reports see the tables as the loads, deletions and purges have left them.
+A data folder holds one Parquet file or folder ``<name>.parquet`` per table, partitioned or not. A
+store may stand in for it, so that reports see the tables as loads and deletions have left them.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.errors import MissingInputError
+from arpent.sources.files import Files
 from arpent.sources.store import Store
 from arpent.sources.tables import SCHEMAS, table_path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
+@contextmanager
+def _naming_absent_table(data_dir: str, name: str) -> Iterator[None]:
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(*Store(spark, data_dir).input_folders(name))
+        yield
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise MissingInputError(f"There is no table {name} in {data_dir}") from error
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table under its declared schema."""
+    with _naming_absent_table(data_dir, name):
+        return Store(spark, data_dir).read_input(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream in which every new file is a delivery."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # Left to itself, Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern; the pattern also matches a single-file table.
-    return reader.parquet(table_path(Store(spark, data_dir).data_dir, f"{{{name}}}"))
+    folder = Store(spark, data_dir).data_dir
+    path = table_path(folder, name)
+    # A stream takes a folder or a pattern, so a table of a single file is named by a pattern.
+    is_file = Files(spark, path).is_file(path)
+    with _naming_absent_table(data_dir, name):
+        return reader.parquet(table_path(folder, f"{{{name}}}") if is_file else path)

@@ -2,14 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent.errors import MissingInputError
 from arpent.sources.store import Store
 from arpent.sources.tables import small_table
 
 
+def _existing_store(spark: SparkSession, root: str) -> Store:
+    store = Store(spark, root)
+    if not store.version:
+        raise MissingInputError(f"Nothing has been published in {root}")
+    return store
+
+
 def store_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where the outputs of a store, given as the data folder, are, and what can be expired."""
-    store = Store(spark, data_dir)
+    store = _existing_store(spark, data_dir)
     current = [(name, path) for name, paths in sorted(store.locations().items()) for path in paths]
     rows = [("current", *output) for output in current]
     rows += [("superseded", None, path) for path in store.superseded()]
     return small_table(spark, rows, "state string, name string, location string")
+
+
+def store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the many small appends that loads and streams have made to a store's tables."""
+    with _existing_store(spark, data_dir).transaction() as changes:
+        changes.merge_appends()
+    return store_contents(spark, data_dir)

@@ -37,6 +37,12 @@ def _empty_table(schema: StructType, file_format: FileFormat) -> dict[str, Any]:
     }
 
 
+def _input_table(data_dir: str, name: str) -> dict[str, Any]:
+    path = table_path(data_dir, name)
+    table = _empty_table(StructType.fromDDL(SCHEMAS[name]), PARQUET)
+    return table | {"input": path, "folders": {_UNPARTITIONED: [path]}}
+
+
 class Snapshot:
     """The tables and files that one manifest lists."""
 
@@ -52,7 +58,13 @@ class Snapshot:
 
     def _load(self, table: dict[str, Any], folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
-        return self.spark.read.load(folders, table["source"], schema, **table["options"])
+        reader = self.spark.read.format(table["source"]).schema(schema).options(**table["options"])
+        written = [folder for folder in folders if folder != table.get("input")]
+        if written == folders:
+            return reader.load(written)
+        # An input table may have partition folders of its own, so it is read by itself.
+        rows = reader.load(table["input"]).selectExpr(*schema.names)
+        return rows.unionByName(reader.load(written)) if written else rows
 
     def has(self, name: str) -> bool:
         """Whether there is a table or file of this name."""
@@ -72,6 +84,10 @@ class Snapshot:
         keys = by_key if partitions is None else {str(key) for key in partitions}
         return [folder for key in sorted(keys) for folder in by_key.get(key, [])]
 
+    def schema(self, name: str) -> StructType:
+        """Columns of a table, without listing its files."""
+        return StructType.fromJson(self._entry("tables", name)["schema"])
+
     def read(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """Rows of a table, or of only some of its partitions."""
         return self._load(self._entry("tables", name), self.folders(name, partitions))
@@ -154,6 +170,15 @@ class Transaction(Snapshot):
             table["folders"].setdefault(key, []).extend(folders)
         return self._load(written, [folder for (folder,) in written["folders"].values()])
 
+    def merge_appends(self) -> None:
+        """Rewrite all that was appended to a partition as one folder; its first folder stays."""
+        for name, table in self._manifest["tables"].items():
+            for key, (first, *appended) in table["folders"].items():
+                if len(appended) > 1:
+                    rows = self._load(table, appended).hint("rebalance")
+                    merged = self._write(name, rows, PARQUET, None)
+                    table["folders"][key] = [first, *merged["folders"][_UNPARTITIONED]]
+
     def new_path(self, name: str) -> str:
         """A free location that will be published as ``name``, for a writer of its own."""
         self._manifest["files"][name] = f"{self._new_folder(name)}/{name}"
@@ -210,9 +235,12 @@ class Store(Snapshot):
         """The data folder that the store started from. A plain data folder gives itself."""
         return self._manifest.get("data_dir", self.root)
 
-    def input_folders(self, name: str) -> list[str]:
-        """Where an input table now is: in the store if it holds one, else in its data folder."""
-        return self.folders(name) if self.has(name) else [table_path(self.data_dir, name)]
+    def read_input(self, name: str) -> DataFrame:
+        """An input table as it now stands: the store's if it holds one, else its data folder's."""
+        if self.has(name):
+            return self.read(name)
+        table = _input_table(self.data_dir, name)
+        return self._load(table, [table["input"]])
 
     def start_from(self, data_dir: str, *names: str) -> "Store":
         """Let tables that the store doesn't hold yet start as copies of input tables.
@@ -223,9 +251,8 @@ class Store(Snapshot):
         self._manifest["data_dir"] = inputs.data_dir
         for name in names:
             if not self.has(name):
-                table = _empty_table(StructType.fromDDL(SCHEMAS[name]), PARQUET)
-                table["folders"][_UNPARTITIONED] = inputs.input_folders(name)
-                self._manifest["tables"][name] = table
+                held = inputs._manifest["tables"].get(name)
+                self._manifest["tables"][name] = held or _input_table(inputs.data_dir, name)
         return self
 
     @contextmanager

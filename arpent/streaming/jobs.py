@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.plans.accounts.tables import ACCOUNTS, PREDICTIONS
 from arpent.plans.monitoring import windows
-from arpent.plans.monitoring.request_log import REQUEST_COLUMNS
+from arpent.plans.monitoring.request_log import REQUEST_COLUMNS, may_mention
 from arpent.plans.pricing.service import model_in_service
 from arpent.sources.inputs import stream_table
 from arpent.sources.store import open_store
@@ -87,7 +87,16 @@ def stream_health_outages(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the record of the periods in which no health check succeeded."""
-    return _follow_log(request_log.HEALTH, spark, data_dir, store_dir, pace)
+    checks = may_mention(stream_table(spark, data_dir, "api_log", pace.files_per_batch), "health")
+    return request_log.HEALTH.follow(checks, open_store(spark, store_dir), pace)
+
+
+def stream_service_incidents(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep all monitoring figures from one pass over the log, and list the alerts and outages."""
+    lines = stream_table(spark, data_dir, "api_log", pace.files_per_batch)
+    return request_log.follow_service(lines, open_store(spark, store_dir), pace)
 
 
 def stream_sales_monthly_upsert(

@@ -1,14 +1,17 @@
 """Following the service's log: the typed request table and the monitoring figures."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from arpent.functions.moments import utc_day
+from arpent.operators.evaluation import cached
 from arpent.operators.sizing import spread
 from arpent.plans.monitoring import alerts, outages, windows
 from arpent.plans.monitoring.request_log import REQUEST_COLUMNS, parse_lines, requests_in
+from arpent.session import concurrently
 from arpent.sources.store import Store, Transaction
 from arpent.streaming.rollups import Rollup
 from arpent.streaming.runner import CATCH_UP, Pace, apply_batches, drive
@@ -54,17 +57,32 @@ class Monitor:
     summarize: Callable[[DataFrame], DataFrame]
     findings: tuple[str, Callable[[DataFrame], DataFrame]] | None = None
 
-    def _apply(self, changes: Transaction, lines: DataFrame) -> None:
-        self.summary.absorb(changes, self.summarize(requests_in(spread(lines))))
+    def renamed(self, prefix: str) -> "Monitor":
+        """The same monitor with tables of its own, since a table can follow only one stream."""
+        summary = replace(self.summary, table=prefix + self.summary.table)
+        findings = self.findings and (prefix + self.findings[0], self.findings[1])
+        return replace(self, summary=summary, findings=findings)
+
+    def absorb(self, changes: Transaction, requests: DataFrame) -> None:
+        """Bring the summary and the findings up to date with a batch of requests."""
+        self.summary.absorb(changes, self.summarize(requests))
         if self.findings:
             table, find = self.findings
             changes.replace(table, find(changes.read(self.summary.table)))
 
-    def follow(self, lines: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
-        """Take in the new lines of a log stream; return the findings, or else the summary."""
-        apply_batches(lines.select("line"), store, self.summary.table, self._apply, pace)
+    def read(self, store: Store) -> DataFrame:
+        """The findings as they stand, or else the summary."""
         return store.read(self.findings[0] if self.findings else self.summary.table)
 
+    def follow(self, lines: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
+        """Take in the new lines of a log stream, and ``read`` the result."""
+
+        def absorb_lines(changes: Transaction, batch: DataFrame) -> None:
+            self.absorb(changes, requests_in(spread(batch)))
+
+        apply_batches(lines.select("line"), store, self.summary.table, absorb_lines, pace)
+        return self.read(store)
+
 
 REQUEST_COUNTS = Monitor(
     Rollup(
@@ -96,3 +114,19 @@ HEALTH = Monitor(
     outages.check_summary,
     findings=("health_outages", outages.health_outages),
 )
+
+
+def follow_service(lines: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep all monitors current together, in tables named ``service_...``; return the incidents.
+
+    Parsing is most of a monitor's work, and here each line is parsed only once for all of them.
+    """
+    monitors = [one.renamed("service_") for one in (ALERTS, HEALTH, REQUEST_COUNTS, ROUTE_WINDOWS)]
+
+    def absorb_lines(changes: Transaction, batch: DataFrame) -> None:
+        with cached(requests_in(spread(batch))) as requests:
+            concurrently(store.spark, *(partial(one.absorb, changes, requests) for one in monitors))
+
+    apply_batches(lines.select("line"), store, "service_monitors", absorb_lines, pace)
+    episodes, health_outages = (one.read(store) for one in monitors if one.findings)
+    return alerts.incidents(episodes, health_outages)

@@ -151,7 +151,8 @@ def _listing_pages() -> list[dict]:
         '<h3 class="wide title">Maison • 4 PIÈCES - 54,5 M2</h3><span class="price-m2">9 000</span>'
         '<span class="price bold"><em>1&nbsp;200</em> 000 €</span><small class="price">2</small>'
         '<span class="place">paris75011</span><p class="blurb">Métro &lt; 5 min &amp;lt; 9</p>',
-        '<a href="/paris/75001">Lien</a><div class="where">Parisien Paris&nbsp;11e <b>nord</b></div>'
+        '<a href="/paris/75001">Lien</a>'
+        '<div class="where">Parisien Paris&nbsp;11e <b>nord</b></div>'
         '<h3 class="title"> </h3><div class="facts"></div> appartement 2 pieces 30.5m²',
         '<ul class="fact"><li class="fact">3</li><li class="fact x">pièces 12 m2</li></ul>'
         '<i class="fact">8,5 m²</i><b class="tag"> </b><b class="tag">cave</b><b class="tag">é</b>',
@@ -164,7 +165,8 @@ def _listing_pages() -> list[dict]:
     )
     sites = ["site_a", "site_b", "site_c", "site_d", "site_e", "Site_A"]
     combinations = product(sites, [page, page, None, "<html></html>"])
-    rows = [{"source": site, "url": "https://x.example", "html": html} for site, html in combinations]
+    url = "https://x.example"
+    rows = [{"source": site, "url": url, "html": html} for site, html in combinations]
     return numbered("page_id", rows)
 
 
@@ -319,7 +321,9 @@ def _open_data_files() -> list[dict]:
         record(1, supermarche=10, superette=100, fleuriste=50, libelle_de_commune=[]),
         record(2, superette=50, fleuriste=50, libelle_de_commune=["Deux", "Paris"]),
         record(2, 200_000, epicerie=1, parfumerie=3, libelle_de_commune="Deux bis"),
-        record(21, 0, boulangerie=None, libelle_de_commune="", geo_point_2d={"lat": 48, "lon": 2.3}),
+        record(
+            21, 0, boulangerie=None, libelle_de_commune="", geo_point_2d={"lat": 48, "lon": 2.3}
+        ),
         {"departement_commune": None}, None, "{}", 5,
     ]
     census_bodies = [

@@ -138,6 +138,8 @@ def test_recent_activity_looks_past_any_number_of_rows_without_an_account(spark)
 
 def test_the_requests_of_a_very_busy_caller_are_split_over_tasks(spark, configure):
     configure(SKEW_SENSITIVE)
-    requests = spark.range(30_000).selectExpr("id AS request_id", "if(id % 2 = 0, 7, id) AS user_id")
+    requests = spark.range(30_000).selectExpr(
+        "id AS request_id", "if(id % 2 = 0, 7, id) AS user_id"
+    )
     accounts = spark.range(30_000).selectExpr("id", "'user' AS role", "true AS is_active")
     assert "skew=true" in executed_plan(with_caller_role(requests, accounts))

@@ -40,9 +40,10 @@ def test_every_job_is_listed_with_a_description():
     assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
 
 
-def test_a_result_can_be_written_as_parquet(spark, tmp_path):
+def test_a_result_can_be_written_as_parquet_but_not_over_another(spark, tmp_path):
     tables, output = data_folder("sf0.001"), str(tmp_path / "result")
     assert cli.main(["admin_overview", "--data", tables, "--output", output], spark) == 0
+    assert cli.main(["admin_newest_accounts", "--data", tables, "--output", output], spark) == 2
     assert_matches_sql(spark.read.parquet(output), "admin_overview", tables)
 
 
@@ -75,6 +76,8 @@ def test_reports_on_a_store_see_what_a_job_published_there(spark, store_dir, pub
         ("collection_run --store {store} --dry-run", 0),
         ("collection_run --store {store} --only unknown", 2),
         ("price_requests_score --store {store}", 2),
+        ("request_traffic_series --period-minutes 0", 2),
+        ("address_nearby_totals --radius-metres -5", 2),
         ("price_model_delivery --store {store} --minimum-r2 0.1", 0),
         ("price_model_delivery --store {store} --minimum-r2 0.999", 1),
     ],

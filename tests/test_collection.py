@@ -11,7 +11,8 @@ from tests.support import csv_records, deliver, frame, rows_of
 
 
 def test_each_year_lands_as_gzip_csv_with_only_its_filled_columns(spark, published):
-    records = [sale_record(adresse_nom_voie=TRICKY_TEXT), sale_record(file_year=2020, latitude=None)]
+    unlocated = sale_record(file_year=2020, latitude=None)
+    records = [sale_record(adresse_nom_voie=TRICKY_TEXT), unlocated]
     sale_files.collect_sale_files(frame(spark, "sale_records", records), published())
     paths = sale_files.landed_files(published())
     assert csv_records(paths[2023], "*.csv.gz") == [records[0] | {"file_year": "2023"}]

@@ -89,8 +89,8 @@ def test_first_text_matches_whole_class_names_in_visible_markup(spark):
 
 def test_json_must_be_exactly_one_valid_value(spark):
     # Deliberately broken texts, made up for this test.
-    broken = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', "{", "", None]
-    expected = {' {"a": 1}\n': 1} | dict.fromkeys(broken)
+    broken = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', "{"]
+    expected = {' {"a": 1}\n': 1} | dict.fromkeys([*broken, "", None])
     as_object = json_values.parsed_object(json_values.parse_object(F.col("x"), "a int"))
     assert_maps(spark, as_object["a"], expected)
     as_document = json_values.parse_document(F.col("x"))

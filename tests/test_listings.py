@@ -85,6 +85,18 @@ def test_site_files_merge_back_into_the_rows_they_came_from(spark, data_dir, sto
         site_files.merge_site_files(spark, paths | {"site_b": f"{data_dir}/nowhere"})
 
 
+def test_delivered_site_files_are_merged_once_all_are_there(spark, data_dir, tmp_path):
+    for number, (site, columns) in enumerate(site_files.SITE_COLUMNS.items()):
+        with pytest.raises(MissingInputError, match=site):
+            jobs.listings_source_merge(spark, data_dir, csv_dir=str(tmp_path))
+        lines = (columns, (str(number), *columns[1:]))
+        (tmp_path / f"{site}.csv").write_text("".join(",".join(line) + "\n" for line in lines))
+    merged = jobs.listings_source_merge(spark, data_dir, csv_dir=str(tmp_path))
+    assert sorted(rows_of(merged, "id", "source", "prix_m2"))[1:3] == [
+        (1, "site_b", None), (2, "site_c", "prix_m2"),
+    ]
+
+
 def test_missing_input_is_named(spark, data_dir, store_dir):
     with pytest.raises(MissingInputError, match="details, prix_m2"):
         levels.normalize(frame(spark, "scraped_listings", []).drop("details", "prix_m2"))

@@ -125,7 +125,8 @@ def test_estimated_medians_split_their_groups_in_half(spark):
         group = prices if district is None else prices.loc[[district]]
         assert count == len(group)
         assert max(*(group < medians).mean(), *(group > medians).mean()) <= 0.505
-    assert rows_of(sold.estimated_medians(frame(spark, "flat_sales", []))) == [(None, 0, None, None)]
+    no_sales = frame(spark, "flat_sales", [])
+    assert rows_of(sold.estimated_medians(no_sales)) == [(None, 0, None, None)]
 
 
 def test_on_large_data_only_the_newest_days_are_scanned_for_the_map(spark, configure):

@@ -17,7 +17,8 @@ def test_both_learners_beat_a_flat_price_per_square_metre(spark, store_dir, publ
     split = jobs.training_split(spark, tables).toArrow().to_pandas()
     train, test = split[split["split"] == "train"], split[split["split"] == "test"]
     mean_unit_price = (train.valeur_fonciere / train.surface_reelle_bati).mean()
-    baseline_error = (test.surface_reelle_bati * mean_unit_price - test.valeur_fonciere).abs().mean()
+    baseline = test.surface_reelle_bati * mean_unit_price
+    baseline_error = (baseline - test.valeur_fonciere).abs().mean()
 
     board = jobs.price_model_compare(spark, tables, store_dir=store_dir)
     best, other = board.collect()

@@ -1,4 +1,4 @@
-"""Reports on the service over a range of time."""
+"""Reports on the service. All log lines are made up for the tests."""
 
 from datetime import timedelta, timezone
 
@@ -39,3 +39,10 @@ def test_only_districts_with_an_estimate_in_the_range_show_their_last_one(spark,
     deliver(data_dir, "prediction_history", numbered("id", history))
     totals = jobs.district_prediction_totals(spark, data_dir, during=FIRST_TEN_SECONDS)
     assert rows_of(totals) == [(11, 2, NOON, 2.0, 40.0)]
+
+
+def test_an_exception_counts_however_its_event_is_spelled(spark, data_dir):
+    failed = log_line(event="api_request_failed", exception="KeyError: made up")
+    deliver_log(data_dir, failed, failed.replace("_failed", "_f\\u0061iled"), log_line())
+    found = jobs.request_exceptions_by_type(spark, data_dir)
+    assert rows_of(found) == [("GET", "/annonces", "KeyError", 2)]

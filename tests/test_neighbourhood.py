@@ -72,7 +72,8 @@ def test_an_address_is_recorded_once_per_request(spark, data_dir, store_dir, pub
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.address_nearby_places, jobs.address_nearby_totals, jobs.address_surroundings_report]
+    "job",
+    [jobs.address_nearby_places, jobs.address_nearby_totals, jobs.address_surroundings_report],
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, configure, job):
     configure(AS_IF_LARGE)

@@ -38,7 +38,8 @@ def test_exact_quantiles_equal_numpy(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     table = small_table(spark, [*rows, ("no value", None)], "key string, value double")
-    found = {key: rest for key, *rest in rows_of(exact_quantiles(table, ["key"], "value", FRACTIONS))}
+    quantiles = exact_quantiles(table, ["key"], "value", FRACTIONS)
+    found = {key: rest for key, *rest in rows_of(quantiles)}
     assert found.keys() == groups.keys()
     for key, values in groups.items():
         assert found[key] == pytest.approx(np.quantile(values, list(FRACTIONS.values())), rel=1e-14)
@@ -155,15 +156,26 @@ def test_radius_join_equals_all_pairs(spark, configure, broadcast, radius):
         radius,
         point_key="point",
     )
-    distances = {(one[0], other[0]): haversine(one[1:], other[1:]) for one in points for other in places}
+    distances = {
+        (one[0], other[0]): haversine(one[1:], other[1:]) for one in points for other in places
+    }
     found = sorted(rows_of(pairs, "point", "place", "distance"))
     assert [row[:2] for row in found] == [pair for pair, far in distances.items() if far <= radius]
-    assert [row[2] for row in found] == pytest.approx([distances[row[:2]] for row in found], abs=1e-6)
+    expected = [distances[row[:2]] for row in found]
+    assert [row[2] for row in found] == pytest.approx(expected, abs=1e-6)
     assert ("BroadcastHashJoin" in executed_plan(pairs)) == broadcast
 
 
+def test_look_up_leaves_many_rows_unshuffled_when_the_table_fits_a_broadcast(spark, configure):
+    configure(AS_IF_LARGE | {BROADCAST_LIMIT_SETTING: "1000"})
+    rows = spark.range(100).selectExpr("id", "id % 3 AS key")
+    joined = look_up(rows, rows.where("key > 0").groupBy("key").count(), ["key"])
+    assert "hashpartitioning" not in executed_plan(joined)
+    assert Counter(count for (count,) in rows_of(joined, "count")) == {33: 66, None: 34}
+
+
 def test_look_up_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, configure):
-    configure({BROADCAST_LIMIT_SETTING: "0", **SKEW_SENSITIVE})
+    configure(AS_IF_LARGE | SKEW_SENSITIVE)
     rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
     joined = look_up(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in executed_plan(joined)

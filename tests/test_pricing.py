@@ -88,7 +88,9 @@ def test_examples_stand_for_exactly_the_training_sales(sales):
         model.training_examples(split.limit(0))
 
 
-def test_retrained_and_reloaded_models_give_the_same_estimates(spark, sales, small_model, published):
+def test_retrained_and_reloaded_models_give_the_same_estimates(
+    spark, sales, small_model, published
+):
     service.put_in_service(small_model, published())
     reloaded = PriceModel.load(published(), release.PRICE_MODEL)
     retrained = train_small_model(sales.repartition(5))
@@ -115,7 +117,8 @@ def test_scoring_needs_a_saved_model_with_a_valid_error(spark, store_dir, publis
 def test_only_a_good_enough_model_is_delivered(small_model, published, r2, accepted):
     verdict = release.deliver(with_metrics(small_model, r2_score=r2), published())
     assert verdict["decision"] == ("accepted" if accepted else "refused")
-    outputs = (release.PRICE_MODEL, model.metrics_file(release.PRICE_MODEL), release.DELIVERY_REPORT)
+    metrics = model.metrics_file(release.PRICE_MODEL)
+    outputs = (release.PRICE_MODEL, metrics, release.DELIVERY_REPORT)
     assert [published().has(name) for name in outputs] == [accepted] * 3
 
 
@@ -147,7 +150,9 @@ def test_a_price_at_the_end_of_the_range_is_within_it(spark, small_model):
     assert rows_of(valued, "verdict") == [("below",), ("within",), ("within",), ("above",)]
 
 
-def test_streamed_requests_enter_the_history_once(spark, small_model, data_dir, store_dir, published):
+def test_streamed_requests_enter_the_history_once(
+    spark, small_model, data_dir, store_dir, published
+):
     service.put_in_service(small_model, published())
     deliver(data_dir, "accounts", [account(1), account(2, is_active=False)])
     deliver(data_dir, "prediction_history", [prediction(1, id=50)])

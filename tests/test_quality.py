@@ -34,7 +34,8 @@ def test_estimated_variety_is_close_to_the_exact_one(spark):
         """,
         tables,
     )
-    estimates = {row[:2]: row[2:] for row in rows_of(jobs.sale_records_profile_approx(spark, tables))}
+    profile = jobs.sale_records_profile_approx(spark, tables)
+    estimates = {row[:2]: row[2:] for row in rows_of(profile)}
     assert len(estimates) == exact.num_rows
     for year, name, non_null, distinct in rows_of(exact):
         assert estimates[year, name][0] == non_null

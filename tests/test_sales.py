@@ -2,18 +2,22 @@
 
 from datetime import date
 
+import pytest
+
+from arpent.errors import MissingInputError
 from arpent.plans.sales import cleaning, jobs
 from tests.awkward import flat_sale, sale_record
 from tests.support import csv_records, deliver, frame, rows_of
 
 
-def test_a_delivered_file_is_cleaned(spark, tmp_path):
+def test_a_delivered_file_is_cleaned(spark, data_dir, tmp_path):
+    with pytest.raises(MissingInputError, match="no yearly sale file"):
+        jobs.sales_clean(spark, data_dir, csv_dir=str(tmp_path))
     record = sale_record(code_postal="75116.0", nom_commune="NA", nombre_pieces_principales="2.0")
     del record["file_year"], record["adresse_nom_voie"]
     path = tmp_path / "75-2023.csv"
     path.write_text(", ".join(record).upper() + "\n" + ",".join(record.values()) + "\n")
-    sales = cleaning.flat_sales_of(cleaning.read_yearly_files(spark, {2023: str(path)}))
-    assert rows_of(sales) == [
+    assert rows_of(jobs.sales_clean(spark, data_dir, csv_dir=str(tmp_path))) == [
         ("2023-1", date(2023, 3, 15), 2023, 3, 500_000.0, 10_000.0, 50.0, 2, "Appartement",
          "75116", 16, None, None, 2.38, 48.86)
     ]
@@ -33,6 +37,17 @@ def test_outputs_have_no_duplicates_and_a_rerun_replaces_them(spark, published):
     assert published().read(cleaning.CLEAN_SALES).count() == 1
 
 
+def test_a_load_can_take_the_sales_that_were_last_cleaned(spark, data_dir, store_dir):
+    deliver(data_dir, "flat_sales", [])
+    deliver(data_dir, "sale_records", [sale_record()])
+    with pytest.raises(MissingInputError, match=cleaning.CLEAN_SALES):
+        jobs.sales_table_load(spark, data_dir, store_dir=store_dir, clean_first=False)
+    jobs.sales_clean(spark, data_dir, store_dir=store_dir)
+    deliver(data_dir, "sale_records", [sale_record(id_mutation="2023-2")])
+    report = jobs.sales_table_load(spark, data_dir, store_dir=store_dir, clean_first=False)
+    assert rows_of(report) == [(2023, 0, 1, 0, 1, 500_000.0)]
+
+
 def test_a_load_appends_once_and_explains_rejections(spark, data_dir, store_dir, published):
     deliver(data_dir, "flat_sales", [flat_sale(id=40, annee_vente=2023)])
     records = [

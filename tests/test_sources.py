@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from arpent.errors import ConcurrentWriteError, MissingInputError
-from arpent.sources import formats, workspace
+from arpent.sources import formats, jobs, workspace
 from arpent.sources.inputs import read_table
 from arpent.sources.tables import small_table
 from tests.awkward import account, prediction
@@ -60,6 +60,20 @@ def test_partitions_are_replaced_one_by_one_and_old_files_stay(spark, published)
     assert published().superseded() == replaced
 
 
+def test_compacting_merges_appends_and_keeps_every_row(spark, store_dir, published):
+    with pytest.raises(MissingInputError):
+        jobs.store_compact(spark, store_dir)
+    rows = [(1, 1), (2, 1), (2, 1), (3, 1), (4, 2)]
+    for row in rows:
+        with published().transaction() as changes:
+            changes.append("table", small_table(spark, [row], "n int, part int"), "part")
+    first = published().folders("table")[0]
+    jobs.store_compact(spark, store_dir)
+    assert [len(published().folders("table", [part])) for part in (1, 2)] == [2, 1]
+    assert published().folders("table")[0] == first and len(published().superseded()) == 3
+    assert sorted(rows_of(published().read("table", [1]))) == [(1,), (2,), (2,), (3,)]
+
+
 def test_changing_a_copy_leaves_its_input_alone(spark, data_dir, published):
     deliver(data_dir, "accounts", [account(1), account(2)])
     before = {path: path.read_bytes() for path in Path(data_dir).rglob("part-*")}
@@ -96,6 +110,14 @@ def test_csv_keeps_every_character(spark, published, file_format):
     assert_same_rows(published().read("texts"), rows)
 
 
+def test_a_stored_csv_with_another_header_is_refused(spark, published):
+    with published().transaction() as changes:
+        changes.replace("table", small_table(spark, [(1, 2)], "a int, b int"), formats.CSV)
+    (local_path(published().folders("table")[0]) / "part-extra.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        published().read("table").collect()
+
+
 def test_a_delivered_csv_may_have_an_untidy_header(spark, tmp_path):
     path = tmp_path / "75-2021.csv.gz"
     path.write_bytes(gzip.compress('﻿ ID_Mutation ,"Nom"\r\n1,"a,b"\r\n2,\r\n'.encode()))

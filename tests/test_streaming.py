@@ -22,6 +22,7 @@ INPUTS = {
     jobs.stream_latency_p95: "api_log",
     jobs.stream_alert_episodes: "api_log",
     jobs.stream_health_outages: "api_log",
+    jobs.stream_service_incidents: "api_log",
     jobs.stream_sales_monthly_upsert: "sale_records",
     jobs.stream_listings_refresh: "scraped_listings",
     jobs.stream_district_predictions: "prediction_history",
@@ -104,6 +105,13 @@ def test_late_lines_can_cancel_an_episode(feed_log):
     assert rows_of(feed_log(jobs.stream_alert_episodes, *[log_line(120)] * 19)) == []
 
 
+def test_the_combined_monitor_and_a_single_one_can_share_a_store(feed_log, published):
+    feed_log(jobs.stream_request_counts, log_line())
+    feed_log(jobs.stream_service_incidents, log_line())
+    for table, requests in {"request_counts": 1, "service_request_counts": 2}.items():
+        assert rows_of(published().read(table), "requests") == [(requests,)]
+
+
 def test_a_late_success_splits_an_outage(feed_log):
     def outages_after(*checks: tuple[int, int]):
         lines = [log_line(at, http_route="/health", http_status_code=code) for at, code in checks]
