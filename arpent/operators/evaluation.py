@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later filters reading their columns instead of computing them again.
@@ -19,8 +21,16 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the block. Lost parts are computed again."""
+    """Keep the rows on the executors for the block. Lost parts are computed again.
+
+    Unlike a plain cache, this one has partitions sized to the data, so that writing a few cached
+    rows doesn't make a file for every shuffle partition.
+    """
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_COALESCE_CACHED)
+    settings.set(_COALESCE_CACHED, "true")
     rows.persist()
+    settings.set(_COALESCE_CACHED, earlier)
     try:
         yield rows
     finally:

@@ -93,7 +93,8 @@ def radius_join(
     require_positive(radius_metres=radius_metres)
     chord = geo.chord_of_arc(radius_metres)
     cell_size = max(chord * 1.000001, _SMALLEST_CELL_METRES)
-    tasks = task_count(points.sparkSession)
+    spark = points.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(points) else task_count(spark)
     place_columns = [name for name in places.columns if name not in ("latitude", "longitude")]
 
     targets, there = _on_grid(places, "_place_", cell_size)

@@ -4,7 +4,8 @@ Spark's ``percentile`` gathers every distinct value of a group in the memory of
 used only on input that is known to be small. Otherwise a first pass only counts rows per narrow
 value band, which tells in which band each wanted rank lies. A second pass counts the values of
 just those bands. Both passes aggregate before they shuffle, so neither a huge group nor a much
-repeated value concentrates in a task.
+repeated value concentrates in a task. The most that one task sorts is the distinct values of a
+band: a thousand, for prices in cents around 10,000 euros.
 """
 
 from collections import defaultdict

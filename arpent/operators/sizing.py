@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.arpent.smallInputBytes"
 BROADCAST_LIMIT_SETTING = "spark.arpent.broadcastLimitBytes"
-_DEFAULT_LIMITS = {SMALL_INPUT_SETTING: 32 * 2**20, BROADCAST_LIMIT_SETTING: 64 * 2**20}
+_DEFAULT_LIMITS = {SMALL_INPUT_SETTING: 10 * 2**20, BROADCAST_LIMIT_SETTING: 64 * 2**20}
 
 # Compressed text of this size keeps a task busy parsing for longer than it takes to start one.
 _BYTES_PER_SPREAD_TASK = 192 * 2**10

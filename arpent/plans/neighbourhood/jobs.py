@@ -105,9 +105,10 @@ def address_surroundings_report(
         F.struct(*TOTALS).alias("totaux"),
         *LISTS,
     )
-    with open_store(spark, store_dir).transaction() as changes:
+    store = open_store(spark, store_dir)
+    with store.transaction() as changes:
         changes.replace(SURROUNDINGS, documents, JSON_LINES)
-    return around.drop("latitude", "longitude")
+    return store.read(SURROUNDINGS).select("request_id", "adresse_normalisee", "totaux.*", *LISTS)
 
 
 def address_summary_text(

@@ -17,10 +17,9 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.driver.memory": "2g",
-            # Many short queries: a small young heap and quick compilation serve them best.
-            "spark.driver.extraJavaOptions": "-Xmn256m -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            # Thousands of short queries generate far more code than a session usually does.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

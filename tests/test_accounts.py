@@ -1,4 +1,7 @@
-"""What the account batches and the retention purge leave in the stored tables."""
+"""What the account batches and the retention purge leave in the stored tables.
+
+All accounts and e-mail addresses are made up for the tests.
+"""
 
 from datetime import datetime
 
@@ -9,7 +12,7 @@ from arpent.plans.accounts import jobs, retention, views
 from arpent.plans.requests import with_caller_role
 from arpent.sources.store import Transaction
 from tests.awkward import NOON, account, address, numbered, prediction, request
-from tests.support import SKEW_SENSITIVE, deliver, executed_plan, frame, rows_of
+from tests.support import AS_IF_LARGE, SKEW_SENSITIVE, deliver, executed_plan, frame, rows_of
 
 LONG_AGO = datetime(2024, 1, 1)
 ACCOUNTS = [account(1, "admin"), account(2), account(3), account(4, is_active=False)]
@@ -125,7 +128,11 @@ def test_a_purge_deletes_only_when_told_to(apply, stored, published):
         purge(address_days=0)
 
 
-def test_recent_activity_looks_past_any_number_of_rows_without_an_account(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_recent_activity_looks_past_any_number_of_rows_without_an_account(
+    spark, configure, settings
+):
+    configure(settings)
     rows = numbered("id", [prediction(2, LONG_AGO), *[prediction(99)] * 50])
     activity = views.recent_activity(
         frame(spark, "accounts", ACCOUNTS),

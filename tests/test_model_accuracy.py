@@ -1,18 +1,37 @@
 """The full-size models on held-out sales."""
 
 import csv
+from functools import partial
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
+from arpent.catalogue import Job
 from arpent.plans.pricing import jobs, release
+from arpent.session import concurrently
+from arpent.sources.store import Store
 from arpent.streaming.jobs import stream_price_history_append
 from tests.support import data_folder, rows_of, run_sql
 
 pytestmark = pytest.mark.slow
 
 
-def test_both_learners_beat_a_flat_price_per_square_metre(spark, store_dir, published):
+@pytest.fixture(scope="module")
+def stores(tmp_path_factory) -> dict[Job, str]:
+    """A store for each job that trains."""
+    trainings = (jobs.price_model_compare, jobs.price_model_train)
+    return {job: str(tmp_path_factory.mktemp(job.__name__)) for job in trainings}
+
+
+@pytest.fixture(scope="module")
+def trained(spark, stores) -> dict[Job, DataFrame]:
+    """The results of those jobs. Each mostly waits for small tasks, so they run side by side."""
+    runs = (partial(job, spark, data_folder("sf0.01"), store_dir=stores[job]) for job in stores)
+    return dict(zip(stores, concurrently(spark, *runs), strict=True))
+
+
+def test_both_learners_beat_a_flat_price_per_square_metre(spark, stores, trained):
     tables = data_folder("sf0.01")
     split = jobs.training_split(spark, tables).toArrow().to_pandas()
     train, test = split[split["split"] == "train"], split[split["split"] == "test"]
@@ -20,24 +39,24 @@ def test_both_learners_beat_a_flat_price_per_square_metre(spark, store_dir, publ
     baseline = test.surface_reelle_bati * mean_unit_price
     baseline_error = (baseline - test.valeur_fonciere).abs().mean()
 
-    board = jobs.price_model_compare(spark, tables, store_dir=store_dir)
+    board, store = trained[jobs.price_model_compare], Store(spark, stores[jobs.price_model_compare])
     best, other = board.collect()
     assert best.best and not other.best and best.rmse_euros <= other.rmse_euros
     for entry in (best, other):
         assert (entry.lignes_train, entry.lignes_test) == (len(train), len(test))
         assert entry.mae_euros < baseline_error and entry.mae_euros <= entry.rmse_euros
-    written = csv.DictReader(published().read_text(release.LEADERBOARD).splitlines())
+    written = csv.DictReader(store.read_text(release.LEADERBOARD).splitlines())
     assert [(line["modele"],) for line in written] == rows_of(board, "modele")
-    assert published().read_json(release.COMPARISON_REPORT)["meilleur_modele"] == best.modele
+    assert store.read_json(release.COMPARISON_REPORT)["meilleur_modele"] == best.modele
 
 
-def test_estimates_follow_the_median_prices_of_the_districts(spark, store_dir):
-    tables = data_folder("sf0.01")
+def test_estimates_follow_the_median_prices_of_the_districts(spark, stores, trained):
+    tables, store_dir = data_folder("sf0.01"), stores[jobs.price_model_train]
 
     def result_of(job) -> pd.DataFrame:
         return job(spark, tables, store_dir=store_dir).toArrow().to_pandas()
 
-    tested = result_of(jobs.price_model_train).query("split == 'test'")
+    tested = trained[jobs.price_model_train].toArrow().to_pandas().query("split == 'test'")
     error = (tested.prix_estime - tested.valeur_fonciere).abs().mean()
     assert tested.mae_euros.unique() == pytest.approx([error], abs=0.01)
 

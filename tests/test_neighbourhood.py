@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from arpent.operators.sizing import SMALL_INPUT_SETTING
 from arpent.plans.neighbourhood import jobs, proximity, shops
 from tests.awkward import TABLES, account, address, candidate, document, numbered, request
 from tests.support import (
@@ -82,7 +83,8 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, configure, jo
 
 
 @pytest.mark.parametrize("job", [jobs.address_nearby_totals, jobs.address_surroundings_report])
-def test_pairs_are_found_in_many_tasks_and_never_shuffled(spark, monkeypatch, job):
+def test_pairs_are_found_in_many_tasks_and_never_shuffled(spark, configure, monkeypatch, job):
+    configure({SMALL_INPUT_SETTING: "0"})
     unwatched, per_point = proximity.look_up, []
 
     def watched(addresses, table, keys):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arpent.operators.combine import side_by_side
-from arpent.operators.evaluation import evaluate_once
+from arpent.operators.evaluation import cached, evaluate_once
 from arpent.operators.holdout import holdout_condition
 from arpent.operators.joins import look_up, not_yet_stored, possible_matches, radius_join
 from arpent.operators.loading import fingerprint
@@ -218,3 +218,9 @@ def test_fingerprint_follows_content_only(spark):
 def test_evaluate_once_keeps_a_filter_from_repeating_an_expression(spark):
     costly = spark.range(5).selectExpr("sha1(string(id)) AS digest")
     assert executed_plan(evaluate_once(costly).where("digest > '3'")).count("sha1(") == 1
+
+
+def test_a_few_cached_rows_do_not_keep_all_shuffle_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    with cached(spark.range(1000).selectExpr("id % 700").distinct()) as rows:
+        assert len(set(rows_of(rows.select(F.spark_partition_id())))) == 1

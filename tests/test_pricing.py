@@ -13,7 +13,15 @@ from arpent.sources.inputs import read_table
 from arpent.sources.tables import small_table
 from arpent.streaming.jobs import stream_price_history_append
 from tests.awkward import account, flat_sale, numbered, prediction, published_advert, request
-from tests.support import csv_records, data_folder, deliver, frame, rows_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    csv_records,
+    data_folder,
+    deliver,
+    frame,
+    rows_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +78,29 @@ def test_encoded_table_and_correlations_are_written_as_csv(spark, data_dir, stor
     assert (matrix[1]["arrondissement_21"], matrix[1]["latitude_norm"]) == ("-1.0", "")
 
 
+def test_a_known_price_rule_is_learned_from_the_usable_sales_only(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(service, "boosted_trees", lambda: model.boosted_trees(3))
+    unit_prices = {1: 14_000, 7: 16_000, 19: 8_000}
+    usable = [
+        flat_sale(surface_reelle_bati=area, arrondissement=district, valeur_fonciere=area * price)
+        for district, price in unit_prices.items()
+        for area in [*range(20, 120), *[50] * 51]
+    ]
+    unusable = [flat_sale(**{column: 0}) for column in training_data.MODEL_COLUMNS]
+    unusable.append(flat_sale(arrondissement=21))
+    deliver(data_dir, "flat_sales", numbered("id", usable + unusable))
+
+    sales = jobs.price_model_train(spark, data_dir).toArrow().to_pandas()
+    assert sorted(sales.id) == list(range(1, len(usable) + 1))
+    split = dict(rows_of(jobs.training_split(spark, data_dir), "id", "split"))
+    assert dict(zip(sales.id, sales["split"], strict=True)) == split
+    test = sales[sales["split"] == "test"]
+    unexplained = ((test.prix_estime - test.valeur_fonciere) ** 2).mean()
+    r2 = 1 - unexplained / test.valeur_fonciere.var(ddof=0)
+    assert len(test) == 91 and r2 > 0.9
+    assert sales.r2_score.unique() == pytest.approx([r2], abs=1e-4)
+
+
 def test_metrics_equal_their_definitions(spark):
     def measured(*pairs):
         estimated = small_table(spark, pairs, "valeur_fonciere double, prix_estime double")
@@ -103,6 +134,14 @@ def test_retrained_and_reloaded_models_give_the_same_estimates(
         assert other.metrics == small_model.metrics and len(other.metrics) == 12
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_estimates_per_kind_of_flat_equal_those_per_row(sales, small_model, configure, settings):
+    configure(settings)
+    per_row = small_model.pipeline.transform(training_data.usable_sales(sales))
+    per_kind = small_model.estimate(training_data.usable_sales(sales))
+    assert_same_rows(per_kind, per_row.select(*per_kind.columns))
+
+
 def test_scoring_needs_a_saved_model_with_a_valid_error(spark, store_dir, published):
     with pytest.raises(MissingInputError, match="price_model"):
         jobs.price_requests_score(spark, data_folder("sf0.001"), store_dir=store_dir)
