@@ -55,6 +55,8 @@ def boosted_trees(trees: int = 300) -> Estimator:
         stepSize=0.05,
         subsamplingRate=0.9,
         featureSubsetStrategy="0.9",
+        # MLlib has no penalty on leaf values, so only this keeps a leaf from fitting one odd sale.
+        minInstancesPerNode=20,
         **_SHARED_SETTINGS,
     )
 
