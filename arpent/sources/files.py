@@ -65,10 +65,14 @@ class Files:
         with closing(self._java("java.io.BufferedReader")(characters)) as reader:
             return reader.readLine() or ""
 
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new file. It is an error if the file exists."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(content)
+
     def create_text(self, path: str, text: str) -> None:
         """Write a new UTF-8 file. It is an error if the file exists."""
-        with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode("utf-8"))
+        self.create(path, text.encode("utf-8"))
 
     def rename_if_free(self, path: str, target: str) -> bool:
         """Give a file its final name, unless that name is taken."""

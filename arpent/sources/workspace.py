@@ -10,6 +10,7 @@ from arpent.errors import MissingInputError
 from arpent.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,3 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, into the shared folder; later steps read them from there."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compressed, prunable and of known size.
+
+    Spark therefore broadcasts the result in a join only if it really is small. The shuffle files
+    behind the table are of no further use and are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return spark.read.schema(rows.schema).parquet(folder)
