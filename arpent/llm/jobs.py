@@ -1,14 +1,21 @@
 """The corpus operators, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.llm import bpe, language_id, packing
+from arpent.llm.chat_format import format_conversations
 from arpent.llm.corpus import read_corpus_table, text_or_empty, without_white_space
 from arpent.llm.exact_dedup import exact_duplicates
+from arpent.llm.language_id import Fusion
 from arpent.llm.line_dedup import drop_repeated_lines
+from arpent.llm.personal_data import PATTERNS, find_personal_data, train_tagger
+from arpent.llm.quality_classifier import score_quality, train_quality_model
 from arpent.llm.quality_rules import RiskBudget, apply_quality_rules
 from arpent.llm.simhash import near_duplicates
 
+_FOLDS = 5
+
 
 def near_duplicate_components(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 3, radius: int = 3
@@ -20,6 +27,25 @@ def near_duplicate_components(
     return components.select("doc_id", in_hex.alias("fingerprint"), "component_id", "kept")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str, *, examples: int = 500) -> DataFrame:
+    """List each document's personal data, and count and digest what the patterns found."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(documents, train_tagger(documents, examples=examples)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for white space; the longest of each group stays."""
     content = without_white_space(text_or_empty())
@@ -39,6 +65,39 @@ def documents_without_repeated_lines(
     return drop_repeated_lines(documents, max_edits=max_edits, min_chars=min_chars)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the conversations into training text, with a loss mask over the assistant's words."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def sequence_layout(
+    spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None, capacity: int = 2048
+) -> DataFrame:
+    """Plan where in which training sequence each piece of each document goes."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return packing.layout_of(documents, bpe.read_tokenizer(spark, tokenizer_path), capacity)
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None, capacity: int = 2048
+) -> DataFrame:
+    """Tokenise and pack the documents, and give the token ids of every sequence."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = bpe.encode(documents, bpe.read_tokenizer(spark, tokenizer_path))
+    pieces = packing.cut_into_pieces(encoded, capacity)
+    return packing.assemble_sequences(packing.pack(pieces, capacity))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+    """Score every document with a model that never sees the labels of a held-out fifth."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    predicted = (F.col("score") >= threshold).cast("int")
+    scores = score_quality(documents, train_quality_model(documents, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_rule_verdicts(
     spark: SparkSession, data_dir: str, *, budget: RiskBudget = RiskBudget()
 ) -> DataFrame:
@@ -52,3 +111,35 @@ def quality_rule_verdicts(
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "leniency", broken_rules)
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give the number of tokens and digests of both."""
+    tokenizer = bpe.read_tokenizer(spark, tokenizer_path)
+    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    return encoded.select(
+        "doc_id",
+        bpe.token_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(spark, F.col("token_ids"), tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def language_verdicts(spark: SparkSession, data_dir: str, *, fusion: Fusion = Fusion()) -> DataFrame:
+    """Identify the language of every document and every web page.
+
+    A row has either a ``doc_id`` or a ``page_id``. The text model is learned from the documents.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = language_id.train_text_model(documents, F.col("lang"))
+    of_documents = language_id.identify_languages(
+        documents, model, declared=F.col("lang"), host=F.col("source"), fusion=fusion
+    )
+    pages = language_id.pages_as_documents(read_corpus_table(spark, data_dir, "pages"))
+    of_pages = language_id.identify_languages(
+        pages, model, declared=F.col("declared"), host=F.col("host"), fusion=fusion
+    ).withColumnRenamed("doc_id", "page_id")
+    verdicts = of_documents.unionByName(of_pages, allowMissingColumns=True)
+    return verdicts.select("doc_id", "page_id", "language", "confidence", "accepted")
