@@ -27,6 +27,14 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def window_at(items: Column, start: Column, size: int) -> list[Column]:
+    """So many items of an array from an index on; null beyond its end.
+
+    Inside a lambda, ``slice`` would copy the whole array for every window.
+    """
+    return [F.get(items, start + step) for step in range(size)]
+
+
 def without_white_space(text: Column) -> Column:
     """The text with all ASCII white space deleted."""
     return F.regexp_replace(text, WHITE_SPACE, "")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError, require_positive
 from arpent.llm.components import connected_components
-from arpent.llm.corpus import document_key, keep_documents, let, text_or_empty, words_of
+from arpent.llm.corpus import document_key, keep_documents, text_or_empty, window_at, words_of
 from arpent.llm.salting import salted_lookup
 from arpent.llm.workers import column_function, map_batches, offsets_of
 from arpent.sources.workspace import stage
@@ -25,15 +25,12 @@ MAX_RADIUS = 7
 _ALL_BITS = -1
 
 
-def _shingle_hashes(text: Column, shingle_words: int) -> Column:
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        each = F.transform(
-            starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words)))
-        )
-        return F.when(F.size(words) > 0, each).otherwise(F.array(F.lit(0).cast("long")))
-
-    return let(words_of(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)), hashes)
+def _shingle_hashes(words: Column, shingle_words: int) -> Column:
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+    hashes = F.transform(
+        starts, lambda at: F.xxhash64(F.concat_ws(" ", *window_at(words, at, shingle_words)))
+    )
+    return F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0).cast("long")))
 
 
 def _majority_bits(hash_lists: pa.ListArray) -> pa.Array:
@@ -54,8 +51,10 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     is shorter than a shingle is one shingle. Without a word, the fingerprint is zero.
     """
     majority = column_function(documents.sparkSession, _majority_bits, "long")
-    fingerprint = majority(_shingle_hashes(text_or_empty(), shingle_words))
-    return documents.select(document_key().alias("key"), fingerprint.alias("fingerprint"))
+    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    return documents.select(document_key().alias("key"), words_of(lowered).alias("words")).select(
+        "key", majority(_shingle_hashes(F.col("words"), shingle_words)).alias("fingerprint")
+    )
 
 
 def covering_masks(bits: int, radius: int) -> list[int]:
