@@ -17,6 +17,10 @@ class ConcurrentWriteError(ArpentError):
     """Another writer published to the store first. Nothing was changed; run the job again."""
 
 
+class IncompleteErasureError(ArpentError):
+    """Personal data has left the current tables, but some files of the store still hold it."""
+
+
 def require_positive(**options: float) -> None:
     """Refuse options that aren't above zero."""
     for name, value in options.items():

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from arpent.errors import require_positive
 from arpent.functions import geo
-from arpent.operators.sizing import fits_broadcast, is_small
+from arpent.operators.combine import stack
 from arpent.session import task_count
-from arpent.sources.workspace import materialize
+from arpent.sources.workspace import stage, staged_bytes
+
+BROADCAST_LIMIT_SETTING = "spark.arpent.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 # A grid cell's three indexes are packed into one number, which holds for cells down to this size.
 _CELL_STRIDES = (2**42, 2**21, 1)
@@ -25,28 +28,27 @@ _MAX_SALTS = 64
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join with a computed table that has one row per key.
 
-    A table that fits is broadcast. A larger one is shuffled from its materialized form, which
-    lets adaptive execution split the partitions of keys that many rows share. Few rows are
-    cheap to shuffle, so for them Spark chooses.
+    The table is staged, so Spark knows its size: it broadcasts a small one, and joins a large one
+    by a plain shuffle, in which adaptive execution splits the keys that many rows share.
     """
-    if is_small(rows):
-        return rows.join(table, list(keys), "left")
-    table = materialize(table)
-    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), "left")
+    return rows.join(stage(table), list(keys), "left")
+
+
+def join_where_keyed(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Left join that takes rows with a null key around the shuffle, where they would all meet."""
+    keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    return stack([rows.where(~keyless).join(table, list(keys), "left"), rows.where(keyless)])
 
 
 def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that a join with the batch on ``keys`` could need; maybe some more.
 
-    If the batch's key hashes fit a broadcast, the stored table is only scanned and the join then
-    shuffles just these few rows of it. The batch is read twice, so keep it cached or written.
+    The batch's key hashes are usually small enough for Spark to broadcast, and the stored table is
+    then only scanned. The batch is read twice, so keep it cached or written.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    wanted = batch.select(key_hash)
-    if not fits_broadcast(wanted):
-        return stored
-    hashed = stored.select("*", key_hash)
-    return hashed.join(F.broadcast(wanted), "_key_hash", "left_semi").drop("_key_hash")
+    wanted = stage(batch.select(key_hash).distinct())
+    return stored.select("*", key_hash).join(wanted, "_key_hash", "left_semi").drop("_key_hash")
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,14 +96,15 @@ def radius_join(
     chord = geo.chord_of_arc(radius_metres)
     cell_size = max(chord * 1.000001, _SMALLEST_CELL_METRES)
     spark = points.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if is_small(points) else task_count(spark)
+    tasks = task_count(spark)
+    broadcast_limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     place_columns = [name for name in places.columns if name not in ("latitude", "longitude")]
 
     targets, there = _on_grid(places, "_place_", cell_size)
-    targets = materialize(targets.drop("latitude", "longitude"))
+    targets = stage(targets.drop("latitude", "longitude"))
     probes, here = _on_grid(points, "_point_", cell_size)
     # Pairs far outnumber points, so the number of tasks is stated: Spark would go by the points.
-    if fits_broadcast(targets):
+    if staged_bytes(targets) <= broadcast_limit:
         probes = _in_touching_cells(probes.repartition(tasks, point_key))
         candidates = probes.join(F.broadcast(targets), "_cell")
     else:

@@ -3,16 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.combine import stack
-from arpent.operators.evaluation import cached, observed
+from arpent.operators.evaluation import observed
 from arpent.operators.joins import not_yet_stored
 from arpent.operators.ranking import with_new_ids
 from arpent.operators.rules import Rules, breaks_any, broken_rules
 from arpent.session import concurrently
 from arpent.sources.store import Transaction
+from arpent.sources.workspace import stage
 
 
 def not_null(*columns: str) -> dict[str, str]:
@@ -45,25 +46,44 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}_{checksum or 0}"
 
 
+def _id_mark(table: str) -> str:
+    return f"highest id of {table}"
+
+
+def reserve_ids(changes: Transaction, table: str, *references: DataFrame) -> int:
+    """The highest id that the table ever had, or that one of the ``references`` to it names.
+
+    It is looked for once and then remembered. Call this before the first deletion, so that the id
+    of a deleted row is never handed out again.
+    """
+    if changes.mark(_id_mark(table)) is None:
+        ids = stack(rows.toDF("id") for rows in (changes.read(table).select("id"), *references))
+        changes.set_mark(_id_mark(table), ids.selectExpr("max(id)").first()[0] or 0)
+    return changes.mark(_id_mark(table))
+
+
 def append_with_new_ids(
-    changes: Transaction, table: str, rows: DataFrame, identity: Sequence[str]
-) -> None:
-    """Append rows under ids above all those used so far, cast to the table's types.
+    changes: Transaction,
+    table: str,
+    rows: DataFrame,
+    identity: Sequence[str],
+    partition: Column | None = None,
+) -> DataFrame:
+    """Append rows under ids above all those ever used, and return them with their ``id``.
 
-    Casts to decimals take halves away from zero. ``identity`` columns tell the rows apart. The
-    highest id is remembered, so only the first append has to scan the table for it.
+    They are cast to the table's types; casts to decimals take halves away from zero. ``identity``
+    columns tell the rows apart.
     """
-    id_mark = f"highest id of {table}"
-    highest_id = changes.mark(id_mark)
-    if highest_id is None:
-        highest_id = changes.read(table).selectExpr("max(id)").first()[0] or 0
-    types = {field.name: field.dataType.simpleString() for field in changes.schema(table)}
-    typed = with_new_ids(rows, identity, after=highest_id).selectExpr(
-        *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items())
-    )
+    highest_id = reserve_ids(changes, table)
+    numbered = with_new_ids(rows, identity, after=highest_id)
+    typed = numbered.select(*(F.col(one.name).cast(one.dataType) for one in changes.schema(table)))
     typed, written = observed(typed, highest_id=F.max("id"))
-    changes.append(table, typed)
-    changes.set_mark(id_mark, max(highest_id, written.get["highest_id"]))
+    if partition is None:
+        changes.append(table, typed)
+    else:
+        changes.append(table, typed.withColumn("part", partition), partition_by="part")
+    changes.set_mark(_id_mark(table), max(highest_id, written.get["highest_id"]))
+    return numbered
 
 
 def append_checked(
@@ -83,19 +103,23 @@ def append_checked(
     return rejected
 
 
-def claim_new_requests(changes: Transaction, ledger: str, requests: DataFrame) -> DataFrame:
-    """Add to a ledger the requests that it doesn't hold yet, and return them.
+def unclaimed(changes: Transaction, ledger: str, requests: DataFrame, moment: str) -> DataFrame:
+    """The requests that a ledger doesn't hold yet, staged.
 
-    Copies of a request share ``request_id`` and ``created_at``. The ledger is kept by day, so only
-    the days in this delivery are searched, however long ago they were.
+    Copies of a request share ``request_id`` and their ``moment``. The ledger is kept by day, so
+    only the days in this delivery are searched, however long ago they were.
     """
-    dated = requests.withColumn("day", F.to_date("created_at"))
+    requests = stage(requests)
     if not changes.has(ledger):
-        return changes.append(ledger, dated, partition_by="day")
-    with cached(dated):
-        days = [row.day for row in dated.select("day").distinct().collect()]
-        new = not_yet_stored(dated, changes.read(ledger, days), ["request_id"])
-        return changes.append(ledger, new, partition_by="day")
+        return requests
+    days = [day for (day,) in requests.select(F.to_date(moment)).distinct().collect()]
+    return stage(not_yet_stored(requests, changes.read(ledger, days), ["request_id"]))
+
+
+def claim(changes: Transaction, ledger: str, requests: DataFrame, moment: str, *ids: str) -> None:
+    """Enter requests in a ledger, which keeps only their ``request_id``, day and further ids."""
+    entries = requests.select("request_id", *ids, F.to_date(moment).alias("day"))
+    changes.append(ledger, entries, partition_by="day")
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from arpent.functions.parsing import dot_decimal
 from arpent.functions.text import is_placeholder
 from arpent.operators.combine import side_by_side, stack
-from arpent.operators.evaluation import evaluate_once
 from arpent.operators.quantiles import Quantile, summarize
-from arpent.operators.sizing import spread
+from arpent.sources.workspace import stage
 
 # 2**15 registers give a standard error of about 0.6 %.
 _SKETCH_SIZE_LOG2 = 15
@@ -49,8 +48,9 @@ def text_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
             F.expr(f"-{commonest}.rarity AS top_count"),
         )
     )
+    row_digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
     per_group = (
-        rows.groupBy(*keys, *columns)
+        rows.groupBy(*keys, row_digest)
         .agg(F.expr("count(*) AS _copies"))
         .groupBy(*keys)
         .agg(F.expr("sum(_copies) AS n_rows"), F.expr("sum(_copies - 1) AS duplicate_rows"))
@@ -67,10 +67,9 @@ def text_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 def numeric_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column: counts, extremes, exact quartiles, mean and sample deviation."""
     groups = [*keys, "column_name"]
-    texts = spread(rows.select(*keys, *columns))
-    numbers = texts.withColumns({name: dot_decimal(F.col(name)) for name in columns})
+    numbers = stage(rows.select(*keys, *(dot_decimal(F.col(name)).alias(name) for name in columns)))
     profile = summarize(
-        evaluate_once(numbers).unpivot(list(keys), list(columns), "column_name", "value"),
+        numbers.unpivot(list(keys), list(columns), "column_name", "value"),
         groups,
         F.expr("count(value) AS n_numbers"),
         F.expr("count_if(value IS NULL OR value = 0) AS missing_or_zero"),

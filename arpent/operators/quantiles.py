@@ -1,11 +1,10 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers every distinct value of a group in the memory of one task, so it is
-used only on input that is known to be small. Otherwise a first pass only counts rows per narrow
-value band, which tells in which band each wanted rank lies. A second pass counts the values of
-just those bands. Both passes aggregate before they shuffle, so neither a huge group nor a much
-repeated value concentrates in a task. The most that one task sorts is the distinct values of a
-band: a thousand, for prices in cents around 10,000 euros.
+Spark's ``percentile`` gathers every distinct value of a group in the memory of one task. Here a
+first pass only counts rows per narrow band of values, which tells in which band each wanted rank
+lies. A band that may still hold many different values is cut up and counted again. The last pass
+counts the values of just the remaining bands. Every pass aggregates before it shuffles, so neither
+a huge group nor a much repeated value concentrates in a task. Amounts in cents take two passes.
 """
 
 from collections import defaultdict
@@ -14,13 +13,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from arpent.operators.combine import side_by_side
-from arpent.operators.sizing import is_small
+from arpent.operators.evaluation import observed
+from arpent.sources.workspace import stage
 
-# Bands are 0.1 % wide. All finite doubles fall in fewer than 1.5 million of them.
+SORTABLE_VALUES = 50_000
+# The first bands are 0.1 % wide. All finite doubles fall in fewer than 1.5 million of them.
 _BANDS_PER_E_FOLD = 1024
+_PARTS_PER_BAND = 4096
 
 
 class Quantile(NamedTuple):
@@ -36,13 +38,21 @@ def median(column: str) -> Quantile:
 
 
 def _banded(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Non-null values with their band, a number that rises with the value."""
+    """Non-null values with their first ``_band``, which rises with the value."""
     band = f"CAST(signum(`{value}`) * log1p(abs(`{value}`)) * {_BANDS_PER_E_FOLD} AS bigint)"
     return rows.where(f"`{value}` IS NOT NULL").selectExpr(
         *keys, f"`{value}` AS _value", f"{band} AS _band"
     )
 
 
+def _within(banded: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that lie in the bands, each with the ``_start`` rank of its band."""
+    same = [f"found.`{key}` <=> wanted.`{key}`" for key in keys]
+    same += ["found._band = wanted._band", "_value BETWEEN _low AND _high"]
+    inside = banded.alias("found").join(bands.alias("wanted"), F.expr(" AND ".join(same)))
+    return inside.selectExpr("found.*", "_low", "_high", "_first AS _start", "_total")
+
+
 def _holds(rank: str) -> str:
     """Whether a run of ``_rows`` sorted values that starts at rank ``_first`` holds the rank."""
     return f"({rank} >= _first AND {rank} < _first + _rows)"
@@ -53,23 +63,50 @@ def _ranks_around(fraction: float) -> tuple[str, str]:
     return f"floor({position})", f"ceil({position})"
 
 
-def _wanted_bands(banded: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Per group, the bands that hold a wanted rank, with their first rank and the group's size."""
-    in_order = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = F.sum("_rows")
-    ranks = [rank for fraction in fractions for rank in _ranks_around(fraction)]
+def _wanted_parts(values: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Each ``_part`` that holds a wanted rank: its ``_low`` and ``_high`` value and its ranks."""
+    in_order = Window.partitionBy(*keys, "_start").orderBy("_low")
+    all_parts = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {
+        "_first": F.sum("_rows").over(in_order) + F.expr("_start - _rows"),
+        "_total": F.coalesce("_total", F.sum("_rows").over(all_parts)),
+    }
     return (
-        banded.groupBy(*keys, "_band")
-        .agg(F.expr("count(*) AS _rows"))
-        .withColumns(
-            {"_first": rows.over(in_order) - F.col("_rows"), "_total": rows.over(whole_group)}
-        )
-        .where(" OR ".join(map(_holds, ranks)))
-        .selectExpr(*keys, "_band", "_first AS _band_first", "_total")
+        values.groupBy(*keys, "_band", "_start", "_total", "_part")
+        .agg(*map(F.expr, ["count(*) AS _rows", "min(_value) AS _low", "max(_value) AS _high"]))
+        .withColumns(ranks)
+        .where(" OR ".join(_holds(rank) for one in fractions for rank in _ranks_around(one)))
+        .drop("_start", "_part")
     )
 
 
+def _is_crowded(kind: DataType, limit: int) -> Column:
+    """Whether a band may hold more different values than the limit."""
+    least_width = limit / 10**kind.scale if isinstance(kind, DecimalType) else 0
+    return F.expr(f"_rows > {limit} AND double(_high) - double(_low) > {least_width}")
+
+
+def deciding_bands(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[float],
+    sortable_values: int = SORTABLE_VALUES,
+) -> DataFrame:
+    """Per group, bands of at most about ``sortable_values`` values that hold the quantiles."""
+    banded = _banded(rows, keys, value)
+    values = banded.selectExpr("*", "0L AS _start", "CAST(NULL AS bigint) AS _total", "0 AS _part")
+    crowded = F.count_if(_is_crowded(rows.schema[value].dataType, sortable_values))
+    place = "try_divide(double(_value) - double(_low), double(_high) - double(_low))"
+    while True:
+        bands, totals = observed(_wanted_parts(values, keys, fractions), crowded=crowded)
+        bands = stage(bands)
+        if not totals.get["crowded"]:
+            return bands
+        part = F.expr(f"floor({place} * {_PARTS_PER_BAND})")
+        values = _within(banded, bands, keys).withColumn("_part", part)
+
+
 def _interpolated(name: str, fraction: float) -> Column:
     below, above = (f"max(if({_holds(rank)}, _value, NULL))" for rank in _ranks_around(fraction))
     share = f"CAST(({fraction} * (max(_total) - 1)) % 1 AS decimal(9, 8))"
@@ -77,45 +114,33 @@ def _interpolated(name: str, fraction: float) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    sortable_values: int = SORTABLE_VALUES,
 ) -> DataFrame:
     """One row per group that has a value: its keys, and a column for each entry of ``fractions``.
 
     The quantile ``p`` of ``n`` finite values is interpolated linearly at position ``p * (n - 1)``
-    of their sorted list, in decimal arithmetic for decimals. The rows are read twice.
+    of their sorted list, in decimal arithmetic for decimals.
     """
-    banded = _banded(rows, keys, value)
-    wanted = _wanted_bands(banded, keys, list(fractions.values()))
-    # Without the keys this list is bounded by the number of bands, however many groups there are.
-    band_list = F.broadcast(wanted.select("_band").distinct())
-    values = (
-        banded.join(band_list, "_band", "left_semi")
-        .groupBy(*keys, "_band", "_value")
+    bands = deciding_bands(rows, keys, value, list(fractions.values()), sortable_values)
+    through_value = F.sum("_rows").over(Window.partitionBy(*keys, "_start").orderBy("_value"))
+    counts = (
+        _within(_banded(rows, keys, value), bands, keys)
+        .groupBy(*keys, "_start", "_total", "_value")
         .agg(F.expr("count(*) AS _rows"))
     )
-    same_band = " AND ".join(f"found.`{key}` <=> wanted.`{key}`" for key in (*keys, "_band"))
-    through_value = F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy("_value"))
+    # A group has a few bands of bounded size left, so one shuffle serves both steps below.
     return (
-        values.alias("found")
-        .join(wanted.alias("wanted"), F.expr(same_band))
-        .select("found.*", "_band_first", "_total")
-        .withColumn("_first", through_value + F.expr("_band_first - _rows"))
+        (counts.repartition(*keys) if keys else counts)
+        .withColumn("_first", through_value + F.expr("_start - _rows"))
         .groupBy(*keys)
         .agg(*(_interpolated(name, fraction) for name, fraction in fractions.items()))
     )
 
 
-def _in_memory_quantiles(
-    rows: DataFrame, value: str, fractions: Mapping[str, float]
-) -> list[Column]:
-    """Aggregates for small input. Decimals are ranked as whole numbers, so halves stay exact."""
-    kind = rows.schema[value].dataType
-    unit = 10**kind.scale if isinstance(kind, DecimalType) else 1
-    wanted = ", ".join(map(str, fractions.values()))
-    found = f"percentile(CAST(`{value}` * {unit} AS double), array({wanted}))"
-    return [F.expr(f"{found}[{at}] / {unit} AS `{name}`") for at, name in enumerate(fractions)]
-
-
 def summarize(
     rows: DataFrame, keys: Sequence[str], /, *aggregates: Column, **quantiles: Quantile
 ) -> DataFrame:
@@ -123,9 +148,6 @@ def summarize(
     by_column = defaultdict(dict)
     for name, (column, fraction) in quantiles.items():
         by_column[column][name] = fraction
-    if is_small(rows):
-        found = (one for wanted in by_column.items() for one in _in_memory_quantiles(rows, *wanted))
-        return rows.groupBy(*keys).agg(*aggregates, *found)
     parts = [exact_quantiles(rows, keys, *wanted) for wanted in by_column.items()]
     if aggregates:
         parts.insert(0, rows.groupBy(*keys).agg(*aggregates))

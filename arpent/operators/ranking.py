@@ -1,104 +1,78 @@
 """Positions and new ids, without sending a whole table or a whole group to one task."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.operators.sizing import is_small
 from arpent.session import task_count
-from arpent.sources.workspace import materialize
 
-_MAX_SLICES = 2**14
-_PROBES_PER_SLICE = 64
 # Lanes are hashed to tasks, so it takes many per task to even out their load.
 _LANES_PER_TASK = 16
 
-# Binary search: the number of a group's cut points that are at most the row's sort key.
-_SLICE_OF_ROW = f"""
-    if(_cuts IS NULL, 0, aggregate(
-        array({", ".join(str(2**bit) for bit in range(_MAX_SLICES.bit_length(), -1, -1))}),
-        0,
-        (passed, step) -> if(get(_cuts, passed + step - 1) <= _sort_key, passed + step, passed)))
-"""
 
+def _on_deciding_days(
+    rows: DataFrame, moment: str, offset: int, limit: int, newest_first: bool
+) -> tuple[DataFrame, int]:
+    """The rows of just the days that hold the wanted ones, and how many come before those days.
+
+    The days are chosen by filters that reach the scan. Rows without a moment come last.
+    """
+
+    def up_to(day: date) -> Column:
+        edge = F.date_add(F.lit(day), 0 if newest_first else 1)
+        return F.col(moment) >= edge if newest_first else F.col(moment) < edge
 
-def _on_deciding_days(rows: DataFrame, moment: str, limit: int, newest_first: bool) -> DataFrame:
-    """The rows of just enough days to fill the limit, as a filter that reaches the scan."""
     per_day = rows.groupBy(F.to_date(moment).alias("day")).count().dropna()
-    found = 0
-    for day, count in per_day.orderBy("day", ascending=not newest_first).take(limit):
+    found, skipped, remaining = 0, 0, rows
+    for day, count in per_day.orderBy("day", ascending=not newest_first).collect():
         found += count
-        if found >= limit:
-            edge = F.date_add(F.lit(day), 0 if newest_first else 1)
-            return rows.where(F.col(moment) >= edge if newest_first else F.col(moment) < edge)
-    return rows
+        if found <= offset:
+            skipped, remaining = found, rows.where(~up_to(day) | F.isnull(moment))
+        elif found >= offset + limit:
+            return remaining.where(up_to(day)), skipped
+    return remaining, skipped
 
 
 def first_by_time(
-    rows: DataFrame, moment: str, ties: Sequence[Column], limit: int, newest_first: bool = True
+    rows: DataFrame,
+    moment: str,
+    ties: Sequence[Column],
+    limit: int,
+    newest_first: bool = True,
+    offset: int = 0,
 ) -> DataFrame:
-    """The ``limit`` newest or oldest rows with their ``position`` from 1; ``ties`` settle the rest.
+    """The ``limit`` newest or oldest rows after ``offset``, with their ``position`` from 1.
 
-    Every task sends its own first rows to a single one, which is a lot when there are very many
-    tasks. Large input is therefore first narrowed down to the days that the result comes from.
+    ``ties`` settle the order of equal moments. Every task sends its own first rows to a single
+    one, which is a lot when there are very many tasks or the offset is deep. So the rows are first
+    narrowed down to the days that the result comes from.
     """
-    if not is_small(rows):
-        rows = _on_deciding_days(rows, moment, limit, newest_first)
+    rows, skipped = _on_deciding_days(rows, moment, offset, limit, newest_first)
     order = [F.desc_nulls_last(moment) if newest_first else F.asc_nulls_last(moment), *ties]
-    first = rows.orderBy(*order).limit(limit)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    position = F.row_number().over(Window.orderBy(*order)) + skipped
+    first = rows.orderBy(*order).limit(offset - skipped + limit)
+    return first.select(position.alias("position"), "*").where(F.col("position") > offset)
 
 
-def _cut_points(keyed: DataFrame, slices: int) -> DataFrame:
-    """For each group that exceeds one task's share, sort keys that cut it into such shares.
+def positions_descending(
+    rows: DataFrame, keys: Sequence[str], moment: str, ties: Sequence[Column]
+) -> DataFrame:
+    """Add ``position``: the row's place from 1 in its group, newest first and then by ``ties``.
 
-    They come from about ``_PROBES_PER_SLICE`` probe rows per slice, so there are about ``slices``
-    of them in all. They only balance the work: any cut points give the same positions.
-    """
-    fraction = min(1.0, slices * _PROBES_PER_SLICE / max(keyed.count(), 1))
-    probe_number = F.row_number().over(Window.partitionBy("_group").orderBy("_sort_key"))
-    return materialize(
-        keyed.select("_group", "_sort_key")
-        .sample(fraction, seed=0)
-        .withColumn("_probe", probe_number)
-        .where(f"_probe % {_PROBES_PER_SLICE} = 0")
-        .groupBy("_group")
-        .agg(F.expr("sort_array(collect_list(_sort_key)) AS _cuts"))
-    )
-
-
-def positions_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``: the row's place from 1 in its group, highest ``order`` values first.
-
-    This is ``row_number`` for groups of any size. Large groups are cut into slices of
-    consecutive rows; each slice is numbered on its own and shifted by the rows ahead of it. The
-    rows are shuffled once. ``order`` holds SQL expressions that together identify a row.
+    This is ``row_number`` for groups of any size. Each hour of a group is numbered on its own and
+    shifted by the number of rows in later hours. The rows are scanned twice and shuffled once.
     """
-    if is_small(rows):
-        window = Window.partitionBy(*keys).orderBy(*(F.expr(key).desc() for key in order))
-        return rows.withColumn("position", F.row_number().over(window).cast("bigint"))
-    group = f"struct({', '.join(keys)})" if keys else "_sort_key IS NULL"
-    keyed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _sort_key")
-    keyed = keyed.selectExpr("*", f"{group} AS _group")
-    cuts = _cut_points(keyed, min(4 * task_count(rows.sparkSession), _MAX_SLICES))
-    # Both broadcasts have at most a few entries per slice, whatever the size of the input.
-    sliced = keyed.join(F.broadcast(cuts), "_group", "left")
-    sliced = sliced.selectExpr("*", f"{_SLICE_OF_ROW} AS _slice")
-    rows_ahead = (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy("_group", "_slice")
-        .count()
-        .selectExpr(
-            "_group",
-            "_slice",
-            "sum(count) OVER (PARTITION BY _group ORDER BY _slice DESC) - count AS _ahead",
-        )
-    )
-    in_slice = "row_number() OVER (PARTITION BY _group, _slice ORDER BY _sort_key DESC)"
-    return sliced.join(F.broadcast(rows_ahead), ["_group", "_slice"], "left").selectExpr(
-        *rows.columns, f"coalesce(_ahead, 0) + {in_slice} AS position"
-    )
+    hour = F.struct(F.to_date(moment).alias("day"), F.hour(moment).alias("hour"))
+    sliced = rows.withColumn("_slice", F.struct(*keys, hour.alias("_hour")))
+    group = [F.col("_slice")[key] for key in keys]
+    through_slice = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("_slice._hour")))
+    counts = sliced.groupBy("_slice").count()
+    ahead = counts.select("_slice", (through_slice - F.col("count")).alias("_ahead"))
+    in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(F.desc(moment), *ties))
+    position = (F.col("_ahead") + in_slice).alias("position")
+    return sliced.join(ahead.hint("merge"), "_slice").select(*rows.columns, position)
 
 
 def with_new_ids(rows: DataFrame, identity: Sequence[str], after: int) -> DataFrame:

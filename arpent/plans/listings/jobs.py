@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.moments import as_utc
-from arpent.operators.sizing import spread
 from arpent.plans.collection.cards import raw_adverts
 from arpent.plans.listings import fields, levels, refresh, site_files
 from arpent.plans.listings.loading import PUBLISHED_LISTINGS, load_levels
@@ -38,7 +37,7 @@ def listing_place_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_details_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the amounts that each raw advert mentions in its free text."""
-    texts = spread(_scraped(spark, data_dir).select("id", "details"))
+    texts = _scraped(spark, data_dir)
     amounts = fields.amounts_in_text("details")
     return texts.withColumns(amounts).select("id", *amounts)
 
@@ -111,9 +110,9 @@ def listings_table_load(
 
 def listings_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw advert of each site: dropped at which step, or kept."""
-    return levels.audit(spread(_scraped(spark, data_dir)))
+    return levels.audit(_scraped(spark, data_dir))
 
 
 def listings_postal_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well the collected adverts cover each Paris postal code."""
-    return levels.postal_code_counts(spread(_scraped(spark, data_dir)))
+    return levels.postal_code_counts(_scraped(spark, data_dir))

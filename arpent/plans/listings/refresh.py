@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from arpent.operators.evaluation import observed
 from arpent.operators.rules import breaks_any
-from arpent.operators.sizing import spread
 from arpent.plans.listings import levels
 from arpent.plans.listings.fields import AMOUNTS
 from arpent.plans.quality.anomalies import LISTING_AMOUNT_RULES
@@ -27,7 +26,7 @@ ANOMALY_REPORT = "golden_anomaly_report.json"
 def write_master(changes: Transaction, raw: DataFrame) -> None:
     """Write the typed, distinct adverts whose type is in scope."""
     adverts, totals = observed(
-        levels.collapse(levels.normalize(spread(raw))),
+        levels.collapse(levels.normalize(raw)),
         raw_rows=F.sum("copies"),
         excluded_type=F.expr("sum(if(excluded, copies, 0))"),
         duplicates=F.expr("sum(if(excluded, 0, copies - 1))"),

@@ -8,17 +8,13 @@ from arpent.functions import display
 from arpent.functions.districts import district_last_two, district_strict
 from arpent.operators.histogram import band_counts
 from arpent.operators.quantiles import median, summarize
-from arpent.operators.ranking import first_by_time, positions_descending
+from arpent.operators.ranking import first_by_time
 from arpent.sources.tables import decimals_as_doubles
 
 MAX_PAGE_SIZE = 100
-# Pages that end beyond this row are found by numbering all rows, not by merging the first ones.
-DEEP_PAGE_ROW = 10_000
 
 _BAND_EUROS, _BANDS = 250_000, 13
 _TOP_BAND_LABEL = "3 M€ et plus"
-# Page order, all descending: newest, then cheapest per m², then highest id.
-_PAGE_ORDER = ("date_scraping", "-prix_m2", "id")
 
 
 def filter_options(listings: DataFrame) -> DataFrame:
@@ -37,14 +33,9 @@ def page(listings: DataFrame, size: int, offset: int) -> DataFrame:
     """One page of adverts with display texts, and the numbers of adverts and pages in all."""
     if not 1 <= size <= MAX_PAGE_SIZE or offset < 0:
         raise InvalidOptionError(f"A page has 1 to {MAX_PAGE_SIZE} rows and no negative offset")
-    last = offset + size
-    if last <= DEEP_PAGE_ROW:
-        moment, *ties = _PAGE_ORDER
-        ranked = first_by_time(listings, moment, [F.expr(key).desc() for key in ties], last)
-    else:
-        ranked = positions_descending(listings, [], _PAGE_ORDER)
+    ties = [F.asc_nulls_last("prix_m2"), F.desc("id")]
     total = listings.selectExpr("count(*)").scalar()
-    rows = ranked.where(F.col("position").between(offset + 1, last)).select(
+    rows = first_by_time(listings, "date_scraping", ties, size, offset=offset).select(
         F.expr("CAST(position AS bigint) AS position"),
         "id", "source", "type", "prix", "surface", "nb_pieces", "localisation",
         district_last_two("localisation").alias("arrondissement"),

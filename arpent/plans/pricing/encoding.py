@@ -7,14 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from arpent.errors import MissingInputError
-
 SCALED_COLUMNS = (
     "valeur_fonciere", "prix_m2", "surface_reelle_bati", "nombre_pieces_principales",
     "annee_vente", "longitude", "latitude",
 )
 SCALED_NAMES = tuple(f"{name}_norm" for name in SCALED_COLUMNS)
-MAX_INDICATORS = 1_000
 
 
 def _located(sales: DataFrame) -> DataFrame:
@@ -28,16 +25,10 @@ def _each(aggregate: str) -> str:
 
 
 def _district_summaries(located: DataFrame, *aggregates: str) -> list[Row]:
-    """Per district, in order: each column's ``lowest`` and ``highest`` value, and the aggregates.
-
-    Each district becomes a column, so there can only be a limited number of them.
-    """
+    """Per district, in order: each column's ``lowest`` and ``highest`` value, and aggregates."""
     extremes = (f"{_each('min')} AS lowest", f"{_each('max')} AS highest")
     summaries = located.groupBy("arrondissement").agg(*map(F.expr, (*extremes, *aggregates)))
-    districts = summaries.orderBy("arrondissement").take(MAX_INDICATORS + 1)
-    if len(districts) > MAX_INDICATORS:
-        raise MissingInputError(f"Can't encode more than {MAX_INDICATORS} different districts")
-    return districts
+    return summaries.orderBy("arrondissement").collect()
 
 
 def _extremes(districts: list[Row]) -> tuple[np.ndarray, np.ndarray]:

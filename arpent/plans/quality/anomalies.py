@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.errors import ArpentError
+from arpent.operators.loading import reserve_ids
 from arpent.operators.rules import breaks_any, count_violations, outside, violations
 from arpent.session import concurrently
 from arpent.sources.store import Store
@@ -71,6 +72,7 @@ def delete_suspect_listings(store: Store, table: str) -> DataFrame:
     listings = store.read(table)
     counts = count_violations(listings, LISTING_RULES).drop("first_id")
     with store.transaction() as changes:
+        reserve_ids(changes, table)
         rules, _ = concurrently(
             store.spark,
             counts.collect,

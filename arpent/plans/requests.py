@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.operators.joins import join_where_keyed
+
 # The aggregate that gives the id of the first of several requests to have been received.
 EARLIEST_REQUEST = "min(struct(received_at, request_id)).request_id"
 
@@ -19,7 +21,7 @@ def requests_of(queue: DataFrame, kind: str | tuple[str, ...], *columns: str) ->
 def with_caller_role(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``caller_role``, which is null unless ``user_id`` is an active account."""
     callers = accounts.where("is_active").selectExpr("id AS user_id", "role AS caller_role")
-    return requests.join(callers, "user_id", "left")
+    return join_where_keyed(requests, callers, "user_id")
 
 
 def flag_earliest(requests: DataFrame, eligible: str, *keys: str) -> DataFrame:

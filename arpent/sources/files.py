@@ -1,6 +1,7 @@
 """Small control files (manifests, reports, headers) on any file system that Spark can reach."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,10 @@ class Files:
         """Whether there is a file, not a folder, at the path."""
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """Bytes of a file, or of all that a folder holds."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """Sorted names in a folder, without the hidden ones. An absent folder has none."""
         if not self.exists(folder):
@@ -78,9 +83,21 @@ class Files:
         """Give a file its final name, unless that name is taken."""
         return not self.exists(target) and self._system.rename(self._path(path), self._path(target))
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Make a new folder that disappears when this application ends."""
+    def _create_folder(self, path: str) -> None:
         if self.exists(path):
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
+
+    def create_temporary_folder(self, path: str) -> None:
+        """Make a new folder that disappears when this application ends."""
+        self._create_folder(path)
         self._system.deleteOnExit(self._path(path))
+
+    @contextmanager
+    def folder_for_block(self, path: str) -> Iterator[None]:
+        """Make a new folder that disappears when the block ends."""
+        self._create_folder(path)
+        try:
+            yield
+        finally:
+            self._system.delete(self._path(path), True)

@@ -10,10 +10,10 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.errors import MissingInputError
+from arpent.errors import InvalidOptionError, MissingInputError
 from arpent.sources.files import Files
 from arpent.sources.store import Store
-from arpent.sources.tables import SCHEMAS, table_path
+from arpent.sources.tables import SCHEMAS, small_table, table_path
 
 
 @contextmanager
@@ -32,15 +32,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return Store(spark, data_dir).read_input(name)
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table that a job can do without; an absent one has no rows."""
+    tables = Store(spark, data_dir)
+    if not tables.has_input(name):
+        return small_table(spark, [], SCHEMAS[name])
+    return tables.read_input(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream in which every new file is a delivery."""
+    """Read an input table as a stream in which every new file is a delivery.
+
+    A table that a store has changed is refused: its files are rewritten, not just added to.
+    """
+    tables = Store(spark, data_dir)
+    if tables.has_changed(name):
+        raise InvalidOptionError(f"{data_dir} has changed {name}, so only batch jobs can read it")
     # Left to itself, Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder = Store(spark, data_dir).data_dir
+    folder = tables.data_dir
     path = table_path(folder, name)
     # A stream takes a folder or a pattern, so a table of a single file is named by a pattern.
     is_file = Files(spark, path).is_file(path)

@@ -25,7 +25,11 @@ from arpent.sources.tables import SCHEMAS, table_path
 from arpent.sources.workspace import scratch_folder
 
 _MANIFESTS = "_manifests"
-_UNPARTITIONED = ""
+UNPARTITIONED = ""
+
+
+def _folder_of(root: str, name: str) -> str:
+    return f"{root}/{name.partition('.')[0]}"
 
 
 def _empty_table(schema: StructType, file_format: FileFormat) -> dict[str, Any]:
@@ -40,7 +44,7 @@ def _empty_table(schema: StructType, file_format: FileFormat) -> dict[str, Any]:
 def _input_table(data_dir: str, name: str) -> dict[str, Any]:
     path = table_path(data_dir, name)
     table = _empty_table(StructType.fromDDL(SCHEMAS[name]), PARQUET)
-    return table | {"input": path, "folders": {_UNPARTITIONED: [path]}}
+    return table | {"input": path, "folders": {UNPARTITIONED: [path]}}
 
 
 class Snapshot:
@@ -92,6 +96,12 @@ class Snapshot:
         """Rows of a table, or of only some of its partitions."""
         return self._load(self._entry("tables", name), self.folders(name, partitions))
 
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """Rows in some folders that were written for a table, whether they are current or not."""
+        table = self._entry("tables", name)
+        options = table["options"] | {"recursiveFileLookup": "true"}
+        return self._load(table | {"options": options}, folders)
+
     def path(self, name: str) -> str:
         """Location of a report, model or other file."""
         return self._entry("files", name)
@@ -120,7 +130,7 @@ class Transaction(Snapshot):
         self._root = root
 
     def _new_folder(self, name: str) -> str:
-        return f"{self._root}/{name.partition('.')[0]}/{uuid.uuid4().hex}"
+        return f"{_folder_of(self._root, name)}/{uuid.uuid4().hex}"
 
     def _write(
         self, name: str, rows: DataFrame, file_format: FileFormat, partition_by: str | None
@@ -135,7 +145,7 @@ class Transaction(Snapshot):
             for part in self._files.names_in(folder):
                 table["folders"][part.partition("=")[2]] = [f"{folder}/{part}"]
         else:
-            table["folders"][_UNPARTITIONED] = [folder]
+            table["folders"][UNPARTITIONED] = [folder]
         return table
 
     def replace(
@@ -158,6 +168,11 @@ class Transaction(Snapshot):
         written = self._write(name, rows, file_format, partition_by)
         self._manifest["tables"].setdefault(name, written)["folders"].update(written["folders"])
 
+    def drop_partitions(self, name: str, partitions: Iterable[Any]) -> None:
+        """Take whole partitions out of a table."""
+        for key in partitions:
+            self._entry("tables", name)["folders"].pop(str(key), None)
+
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Start an empty Parquet table, unless there is one of this name."""
         self._manifest["tables"].setdefault(name, _empty_table(schema, PARQUET))
@@ -177,7 +192,7 @@ class Transaction(Snapshot):
                 if len(appended) > 1:
                     rows = self._load(table, appended).hint("rebalance")
                     merged = self._write(name, rows, PARQUET, None)
-                    table["folders"][key] = [first, *merged["folders"][_UNPARTITIONED]]
+                    table["folders"][key] = [first, *merged["folders"][UNPARTITIONED]]
 
     def new_path(self, name: str) -> str:
         """A free location that will be published as ``name``, for a writer of its own."""
@@ -235,6 +250,19 @@ class Store(Snapshot):
         """The data folder that the store started from. A plain data folder gives itself."""
         return self._manifest.get("data_dir", self.root)
 
+    def folder_of(self, name: str) -> str:
+        """The folder that holds all versions of a table or file."""
+        return _folder_of(self.root, name)
+
+    def has_input(self, name: str) -> bool:
+        """Whether the store or its data folder has the input table."""
+        path = table_path(self.data_dir, name)
+        return self.has(name) or Files(self.spark, path).exists(path)
+
+    def has_changed(self, name: str) -> bool:
+        """Whether the store's version of an input table differs from its data folder's."""
+        return self.has(name) and self.folders(name) != [table_path(self.data_dir, name)]
+
     def read_input(self, name: str) -> DataFrame:
         """An input table as it now stands: the store's if it holds one, else its data folder's."""
         if self.has(name):
@@ -246,11 +274,12 @@ class Store(Snapshot):
         """Let tables that the store doesn't hold yet start as copies of input tables.
 
         A copy shares the input's files, which are never changed, so it costs nothing at any size.
+        A table that the input lacks stays absent.
         """
         inputs = Store(self.spark, data_dir)
         self._manifest["data_dir"] = inputs.data_dir
         for name in names:
-            if not self.has(name):
+            if not self.has(name) and inputs.has_input(name):
                 held = inputs._manifest["tables"].get(name)
                 self._manifest["tables"][name] = held or _input_table(inputs.data_dir, name)
         return self
@@ -275,9 +304,9 @@ class Store(Snapshot):
         in_use = {path for paths in self.locations().values() for path in paths}
         partly_in_use = {path.rpartition("/")[0] for path in in_use}
         unused = []
-        for name in {name.partition(".")[0] for name in self.locations()}:
-            for version in self._files.names_in(f"{self.root}/{name}"):
-                folder = f"{self.root}/{name}/{version}"
+        for versions in set(map(self.folder_of, self.locations())):
+            for version in self._files.names_in(versions):
+                folder = f"{versions}/{version}"
                 if folder in partly_in_use:
                     unused += [f"{folder}/{part}" for part in self._files.names_in(folder)]
                 else:

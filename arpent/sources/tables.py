@@ -48,6 +48,9 @@ SCHEMAS = {
             street string, postcode string, city string, lon double, lat double>>,
         email string, first_name string, last_name string, role string,
         target_user_id bigint, prediction_id bigint, address_id bigint""",
+    "profile_requests": """
+        request_id bigint, received_at timestamp_ntz, user_id bigint, sent_fields array<string>,
+        first_name string, last_name string""",
     "map_elements": """
         row_id bigint, type string, id bigint, lat double, lon double,
         center struct<lat double, lon double>, tags map<string, string>""",

@@ -1,8 +1,13 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +17,9 @@ from arpent.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_settings_lock = threading.Lock()
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -53,18 +61,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files when it ends, not at a later garbage collection."""
+    with _settings_lock:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _settings_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block at its end, so that a stream doesn't pile it up."""
+    folder = scratch_folder(spark)
+    outer = _staging_folder.set(folder)
+    try:
+        with Files(spark, folder).folder_for_block(folder):
+            yield
+    finally:
+        _staging_folder.reset(outer)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table: compressed, prunable and of known size.
 
     Spark therefore broadcasts the result in a join only if it really is small. The shuffle files
     behind the table are of no further use and are released as soon as it is written.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    spark, scope = rows.sparkSession, _staging_folder.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark)
+    with _releasing_shuffles(spark):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged_bytes(staged: DataFrame) -> int:
+    """The size on disk of what ``stage`` returned."""
+    folders = {unquote(path).rpartition("/")[0] for path in staged.inputFiles()}
+    return sum(Files(staged.sparkSession, folder).size(folder) for folder in folders)

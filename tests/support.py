@@ -17,16 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from arpent.operators.sizing import BROADCAST_LIMIT_SETTING, SMALL_INPUT_SETTING
+from arpent.operators.joins import BROADCAST_LIMIT_SETTING
 from arpent.sources.tables import SCHEMAS, small_table
 from arpent.sql_statements import statement
 
-# Settings under which even the smallest tables get the plans for large data.
-AS_IF_LARGE = {
-    SMALL_INPUT_SETTING: "0",
-    BROADCAST_LIMIT_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+# Settings under which even the smallest tables are too large to broadcast.
+AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Settings under which a few thousand rows on one key count as skew, and nothing is broadcast.
 SKEW_SENSITIVE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

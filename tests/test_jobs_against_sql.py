@@ -8,29 +8,7 @@ from tests.awkward import TABLES
 from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, deliver
 
 JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
-# The jobs with medians, positions or look-ups, which are planned differently for large data.
-PLANNED_BY_SIZE = (
-    "accounts_register",
-    "admin_newest_accounts",
-    "admin_recent_activity",
-    "asking_vs_sold_district_gaps",
-    "asking_vs_sold_filtered",
-    "district_market_overview",
-    "district_price_map",
-    "history_purge_preview",
-    "listings_by_district",
-    "listings_by_source",
-    "listings_page",
-    "listings_summary",
-    "sale_records_numeric_summary",
-    "sales_by_district",
-    "sales_map_points",
-    "sales_monthly_median",
-    "sales_summary",
-    "stream_sales_monthly_upsert",
-    "user_histories",
-)
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "percentile")
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -43,19 +21,17 @@ def tables(request, tmp_path_factory) -> str:
     return str(folder)
 
 
-def check_job(spark, tables: str, name: str, forbidden: tuple[str, ...]) -> None:
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_statement(spark, tables, name):
     result = JOBS[name](spark, tables)
     assert_matches_sql(result, name, tables)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in forbidden if operator in plan]
-
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, tables, name):
-    check_job(spark, tables, name, UNSCALABLE_OPERATORS)
 
-
-@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
-def test_the_plan_for_large_data_matches_it_too(spark, configure, tables, name):
+@pytest.mark.parametrize(
+    "name", ["accounts_register", "sale_records_numeric_summary", "sales_summary", "user_histories"]
+)
+def test_it_matches_too_when_nothing_is_small_enough_to_broadcast(spark, configure, tables, name):
     configure(AS_IF_LARGE)
-    check_job(spark, tables, name, (*UNSCALABLE_OPERATORS, "percentile"))
+    test_job_matches_its_statement(spark, tables, name)

@@ -72,12 +72,13 @@ def test_a_viewport_reaches_the_scan(spark, configure):
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
-def test_a_deep_page_equals_an_early_one(spark, configure, monkeypatch, settings):
-    configure(settings)
-    monkeypatch.setattr(asking, "DEEP_PAGE_ROW", 0)
+def test_pages_at_any_depth_follow_one_order(spark):
     tables = data_folder("sf0.01")
-    assert_matches_sql(jobs.listings_page(spark, tables), "listings_page", tables)
+    order = "SELECT id FROM published_listings ORDER BY date_scraping DESC, prix_m2, id DESC"
+    expected = [(at, one) for at, (one,) in enumerate(rows_of(run_sql(order, tables)), start=1)]
+    for offset in (len(expected) // 2, len(expected) - 30, len(expected)):
+        page = asking.page(read_table(spark, tables, "published_listings"), 100, offset)
+        assert sorted(rows_of(page, "position", "id")) == expected[offset : offset + 100]
 
 
 @pytest.mark.parametrize(

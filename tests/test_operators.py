@@ -10,15 +10,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from arpent.functions.parsing import dot_decimal
 from arpent.operators.combine import side_by_side
 from arpent.operators.evaluation import cached, evaluate_once
 from arpent.operators.holdout import holdout_condition
-from arpent.operators.joins import look_up, not_yet_stored, possible_matches, radius_join
+from arpent.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    join_where_keyed,
+    look_up,
+    not_yet_stored,
+    possible_matches,
+    radius_join,
+)
 from arpent.operators.loading import fingerprint
-from arpent.operators.quantiles import Quantile, exact_quantiles, median, summarize
+from arpent.operators.quantiles import Quantile, deciding_bands, exact_quantiles, median, summarize
 from arpent.operators.ranking import first_by_time, positions_descending, with_new_ids
 from arpent.operators.rules import breaks_any, count_violations
-from arpent.operators.sizing import BROADCAST_LIMIT_SETTING, SMALL_INPUT_SETTING, is_small, spread
 from arpent.sources.inputs import read_table
 from arpent.sources.tables import small_table
 from tests.support import AS_IF_LARGE, SKEW_SENSITIVE, data_folder, executed_plan, rows_of
@@ -26,7 +33,8 @@ from tests.support import AS_IF_LARGE, SKEW_SENSITIVE, data_folder, executed_pla
 FRACTIONS = {"lowest": 0, "q1": 0.25, "median": 0.5, "p95": 0.95, "highest": 1}
 
 
-def test_exact_quantiles_equal_numpy(spark):
+@pytest.mark.parametrize("sortable_values", [1, 50_000])
+def test_exact_quantiles_equal_numpy(spark, sortable_values):
     draw = random.Random(1)
     groups = {
         "hot": [draw.lognormvariate(9, 0.3) for _ in range(3000)] + [8100.0] * 1500,
@@ -38,65 +46,70 @@ def test_exact_quantiles_equal_numpy(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     table = small_table(spark, [*rows, ("no value", None)], "key string, value double")
-    quantiles = exact_quantiles(table, ["key"], "value", FRACTIONS)
+    quantiles = exact_quantiles(table, ["key"], "value", FRACTIONS, sortable_values)
     found = {key: rest for key, *rest in rows_of(quantiles)}
     assert found.keys() == groups.keys()
     for key, values in groups.items():
         assert found[key] == pytest.approx(np.quantile(values, list(FRACTIONS.values())), rel=1e-14)
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
-def test_quantiles_of_repeated_values_are_the_same_under_both_plans(spark, configure, settings):
-    configure(settings)
+def test_quantiles_of_repeated_values(spark):
     values = np.repeat([1.0, 2.5, 2.5001, 900.0], [3, 1, 4, 2]).tolist()
     wanted = {name: Quantile("value", fraction) for name, fraction in FRACTIONS.items()}
     summary = summarize(small_table(spark, zip(values), "value double"), [], **wanted)
     expected = tuple(np.quantile(values, list(FRACTIONS.values())))
     assert rows_of(summary) == [pytest.approx(expected, rel=1e-14)]
-    assert ("percentile" in executed_plan(summary)) == (not settings)
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
-def test_the_median_of_decimals_has_no_rounding_error(spark, configure, settings):
-    configure(settings)
+def test_the_median_of_decimals_has_no_rounding_error(spark):
     prices = small_table(spark, [(Decimal("0.10"),), (Decimal("0.20"),)], "price decimal(10,2)")
     assert rows_of(summarize(prices, [], middle=median("price"))) == [(0.15,)]
 
 
-def test_only_input_of_a_known_small_size_counts_as_small(spark, configure):
-    records = read_table(spark, data_folder("sf0.1"), "sale_records").where("file_year = 2020")
-    assert is_small(records) and spread(records) is not records
-    assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id int"))
-    configure({SMALL_INPUT_SETTING: "1000000"})
-    assert not is_small(records) and spread(records) is records
+def test_the_bands_of_latitudes_are_cut_until_they_are_small(spark):
+    records = read_table(spark, data_folder("sf0.1"), "sale_records")
+    latitudes = records.select(dot_decimal(F.col("latitude")).alias("latitude"))
+    bands = deciding_bands(latitudes, [], "latitude", [0.25, 0.5, 0.75])
+    assert latitudes.count() > 100_000 and max(rows_of(bands, "_rows"))[0] < 1_000
 
 
 @pytest.mark.parametrize("keys", [["owner"], []])
 def test_positions_equal_a_plain_window_and_split_the_hot_group(spark, configure, keys):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", **AS_IF_LARGE})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(30_000).selectExpr(
         "id",
         "CASE WHEN id % 3 > 0 THEN 0 WHEN id % 2 = 0 THEN NULL ELSE id % 997 END AS owner",
-        "if(id % 3 = 1, 5, hash(id) % 50) AS moment",
+        "TIMESTAMP_NTZ'2026-01-01' + make_dt_interval(0, 0, hash(id) % 2000) AS moment",
     )
-    ranked = positions_descending(rows, keys, ["moment", "id"])
+    ranked = positions_descending(rows, keys, "moment", [F.desc("id")])
     window = f"PARTITION BY {', '.join(keys) or 'id < 0'} ORDER BY moment DESC, id DESC"
     plain = rows.selectExpr("id", f"row_number() OVER ({window})")
     assert dict(rows_of(ranked, "id", "position")) == dict(rows_of(plain))
     tasks = Counter(task for task, _ in rows_of(ranked.select(F.spark_partition_id(), "position")))
     assert max(tasks.values()) < 10_000
+    assert executed_plan(ranked).count("Range (") == 2
 
 
 @pytest.mark.parametrize("newest_first", [True, False])
-@pytest.mark.parametrize("limit", [1, 24, 25, 500])
-def test_narrowing_to_the_deciding_days_keeps_the_first_rows(spark, configure, limit, newest_first):
-    configure(AS_IF_LARGE)
+@pytest.mark.parametrize(
+    ("offset", "limit"), [(0, 1), (0, 24), (0, 25), (0, 500), (23, 2), (24, 30), (146, 5)]
+)
+def test_narrowing_to_the_deciding_days_keeps_the_first_rows(spark, offset, limit, newest_first):
     hours = [datetime(2026, 1, 1) + timedelta(hours=number) for number in range(96)]
     rows = list(enumerate([*hours, *[hours[24]] * 50]))
     table = small_table(spark, [*rows, (-1, None)], "id int, at timestamp_ntz")
-    first = first_by_time(table, "at", [F.asc("id")], limit, newest_first)
+    first = first_by_time(table, "at", [F.asc("id")], limit, newest_first, offset)
     expected = [*sorted(rows, key=lambda row: row[1], reverse=newest_first), (-1, None)]
-    assert rows_of(first.orderBy("position"), "id", "at") == expected[:limit]
+    assert rows_of(first.orderBy("position"), "id", "at") == expected[offset : offset + limit]
+
+
+def test_rows_without_a_key_are_not_shuffled_to_one_task(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 8_000, 1, 8).selectExpr("id", "if(id % 4 = 0, id, NULL) AS key")
+    joined = join_where_keyed(rows, spark.range(100).selectExpr("id AS key", "1 AS known"), "key")
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert (tasks.total(), joined.where("known = 1").count()) == (8_000, 25)
+    assert max(tasks.values()) <= 1_000
 
 
 def test_new_ids_are_unique_and_independent_of_layout(spark):
@@ -166,8 +179,7 @@ def test_radius_join_equals_all_pairs(spark, configure, broadcast, radius):
     assert ("BroadcastHashJoin" in executed_plan(pairs)) == broadcast
 
 
-def test_look_up_leaves_many_rows_unshuffled_when_the_table_fits_a_broadcast(spark, configure):
-    configure(AS_IF_LARGE | {BROADCAST_LIMIT_SETTING: "1000"})
+def test_look_up_leaves_many_rows_unshuffled_when_the_table_fits_a_broadcast(spark):
     rows = spark.range(100).selectExpr("id", "id % 3 AS key")
     joined = look_up(rows, rows.where("key > 0").groupBy("key").count(), ["key"])
     assert "hashpartitioning" not in executed_plan(joined)
@@ -189,7 +201,7 @@ def test_rows_not_yet_stored_are_found_by_value_not_by_hash(spark, configure, se
     batch = small_table(spark, [(1, None), (None, 1), (None, None), (5, 5), (5, 6)], "a int, b int")
     stored = small_table(spark, [(1, None), (None, None), (5, 5), (7, 7)], "a int, b int")
     assert set(rows_of(not_yet_stored(batch, stored, ["a", "b"]))) == {(None, 1), (5, 6)}
-    assert possible_matches(stored, batch, ["a", "b"]).count() == (4 if settings else 3)
+    assert possible_matches(stored, batch, ["a", "b"]).count() == 3
 
 
 def test_a_rule_on_a_missing_value_is_not_broken(spark):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from arpent.errors import ConcurrentWriteError, MissingInputError
+from arpent.session import concurrently
 from arpent.sources import formats, jobs, workspace
 from arpent.sources.inputs import read_table
 from arpent.sources.tables import small_table
@@ -142,3 +143,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
         workspace.shared_folder(spark)
+
+
+def test_what_a_scope_staged_is_removed_at_its_end_and_nothing_else(spark):
+    lasting = workspace.stage(spark.range(3))
+    with workspace.staging_scope(spark):
+        (passing,) = concurrently(spark, lambda: workspace.stage(spark.range(3)))
+        assert workspace.staged_bytes(passing) > 0
+    assert not local_path(passing.inputFiles()[0]).exists() and lasting.count() == 3
