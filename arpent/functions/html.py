@@ -1,26 +1,47 @@
 """Element look-up in HTML as a browser saves it.
 
-Saved pages have lower-case tags and double-quoted attributes. Where, in addition, an element
-doesn't hold another with the same tag, a pattern finds it exactly and pages never leave the JVM.
-On any other markup the functions return what they can find and don't fail.
+Saved pages have lower-case tags and double-quoted attributes, and browsers nest elements no deeper
+than 512 levels. A pattern therefore finds an element and its own closing tag exactly, and pages
+never leave the JVM. On any other markup the functions return what they can find and don't fail.
 """
 
+import json
 import re
+from html import unescape
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from arpent.functions.binding import let
 from arpent.functions.text import empty_to_null, squeeze_space
 
-# The entities that browsers write in text. The ampersand comes last so that none decodes twice.
-_ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
-
+_MAX_DEPTH = 512
 _ATTRIBUTES = r'(?:[^>"]++|"[^"]*+")*+'
 _TAG = f"<{_ATTRIBUTES}>"
+_INVISIBLE = r"(?s)<(?:!--.*?-->|script\b.*?</script>|style\b.*?</style>)"
+
+# Text, other tags, and whole elements with the selected tag (group 1), which hold the same in turn.
+_OTHER_MARKUP = r"[^<]++|<(?!/?\1[\s>])"
+_BALANCED = (
+    rf"(?:{_OTHER_MARKUP}|<\1" * _MAX_DEPTH + f"(?:{_OTHER_MARKUP})*+" + r"</\1)*+" * _MAX_DEPTH
+)
 # A look-ahead, so that elements inside a match are found too. A void element has no content.
-_CONTENT = r"(?=((?s:.)*?)</\1>|)"
+_CONTENT = rf"(?=({_BALANCED})</\1|)"
 _CONTENT_GROUP = 2
-_INVISIBLE = r"(?s)<(?:!--.*?-->|script\b.*?</script>|style\b.*?</style>)"
+
+# What would read as markup is decoded late, and the ampersand last, so that none decodes twice.
+_LATE_ENTITIES = {"&nbsp;": "\xa0", "&quot;": '"', "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+_AS_LATE_ENTITY = str.maketrans({character: name for name, character in _LATE_ENTITIES.items()})
+# The standard's named entities, the numbers that it reads as Windows-1252, and those decoded late.
+_LISTED_ENTITIES = (
+    *(name[:-1] for name in html5 if name.endswith(";")),
+    *(f"#{number}" for number in (*range(128, 160), *_AS_LATE_ENTITY)),
+)
+_ENTITIES = json.dumps(
+    {name: unescape(f"&{name};").translate(_AS_LATE_ENTITY) for name in _LISTED_ENTITIES}
+)
+_ENTITY = r"^&(#[0-9]{1,15}|#[xX]\p{XDigit}{1,15}|\p{Alnum}++);"
 
 
 def of_class(name: str) -> str:
@@ -35,9 +56,44 @@ def of_tag(name: str) -> str:
     return rf"<({re.escape(name)})(?=[\s>]){_ATTRIBUTES}>"
 
 
+def _character(entity: Column) -> Column:
+    """What an entity such as ``euro``, ``#39`` or ``#xE8`` stands for; null for an unknown one."""
+    hexadecimal = F.conv(F.substr(entity, F.lit(3)), 16, 10)
+    digits = F.when(entity.rlike("^#[xX]"), hexadecimal).when(
+        entity.startswith("#"), F.substr(entity, F.lit(2))
+    )
+
+    def decoded(number: Column) -> Column:
+        name = F.coalesce(F.concat(F.lit("#"), number), entity)
+        listed = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string, string>"), name)
+        is_character = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        numbered = F.decode(F.unhex(F.format_string("0000FEFF%08X", number)), "UTF-32")
+        return F.coalesce(listed, F.when(is_character, numbered).when(~is_character, "\ufffd"))
+
+    return let(digits.cast("bigint"), decoded)
+
+
+def _decode_early(markup: Column) -> Column:
+    """The markup with all its entities decoded, apart from the late and the unknown ones."""
+
+    def decode_start(piece: Column) -> Column:
+        def replaced(entity: Column) -> Column:
+            rest = F.substr(piece, F.length(entity) + 3)
+            return F.when(entity != "", F.concat(_character(entity), rest))
+
+        return F.coalesce(let(F.regexp_extract(piece, _ENTITY, 1), replaced), piece)
+
+    pieces = F.split(markup, f"(?=&)(?!{'|'.join(_LATE_ENTITIES)})")
+    return F.array_join(F.transform(pieces, decode_start), "")
+
+
 def visible_markup(html: Column | str) -> Column:
-    """The page without its comments, scripts and styles, which may quote markup."""
-    return F.regexp_replace(html, _INVISIBLE, "<br>")
+    """The page without its comments, scripts and styles, which may quote markup.
+
+    Entities are decoded here, once per page, as far as that can't produce markup. All the other
+    functions take markup that has been through this one.
+    """
+    return _decode_early(F.regexp_replace(html, _INVISIBLE, "<br>"))
 
 
 def has_element(html: Column, selector: str) -> Column:
@@ -53,7 +109,7 @@ def all_elements(html: Column, selector: str) -> Column:
 def text_of(html: Column) -> Column:
     """The text of some markup: tags become spaces, white space is squeezed, empty is null."""
     text = F.regexp_replace(html, _TAG, " ")
-    for entity, character in _ENTITIES.items():
+    for entity, character in _LATE_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return empty_to_null(squeeze_space(text))
 

@@ -15,7 +15,6 @@ from arpent.functions.text import WORD_END, empty_to_null, first_match, shorten
 from arpent.operators.combine import stack
 from arpent.operators.evaluation import observed
 from arpent.operators.ranking import with_new_ids
-from arpent.operators.sizing import spread
 from arpent.sources.formats import COLLECTOR_CSV
 from arpent.sources.store import Store
 
@@ -131,7 +130,7 @@ def extract_cards(pages: DataFrame, site: str) -> DataFrame:
     """One row per card in the site's pages: ``page_id``, ``position`` and the advert's texts."""
     if site not in _LAYOUTS:
         raise InvalidOptionError(f"Unknown site {site!r}; choose from {', '.join(_LAYOUTS)}")
-    own_pages = spread(pages.where(F.col("source") == site).select("page_id", "html"))
+    own_pages = pages.where(F.col("source") == site)
     markup = html.all_elements(html.visible_markup("html"), html.of_class("card"))
     cards = own_pages.select("page_id", F.posexplode(markup).alias("index", "card"))
     fields = (value.alias(name) for name, value in _LAYOUTS[site](F.col("card")).items())

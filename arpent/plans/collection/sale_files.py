@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from arpent.errors import MissingInputError
 from arpent.operators.combine import stack
-from arpent.operators.sizing import spread
 from arpent.plans.collection.status import DRY_RUN, FAILED, OK, overall_status
 from arpent.session import concurrently
 from arpent.sources.files import Files
@@ -62,24 +61,26 @@ def _years_by_layout(records: DataFrame) -> dict[tuple[str, ...], list[int]]:
     return layouts
 
 
-def land(records: DataFrame, store: Store, force: bool = False) -> None:
+def land(records: DataFrame, store: Store, force: bool = False) -> dict[int, str]:
     """Deliver each ``file_year`` as gzip CSV with a header, leaving out columns it never fills.
 
-    A year that is already landed is kept, unless forced.
+    A year that is already landed is kept, unless forced. Returns where the new files are.
     """
     if not force:
         records = records.where(~F.col("file_year").isin(list(landed_files(store))))
     layouts = _years_by_layout(records)
     if not layouts:
-        return
+        return {}
     with store.transaction() as changes:
 
         def write(columns: tuple[str, ...], years: list[int]) -> None:
-            rows = spread(records.where(F.col("file_year").isin(years)), "file_year")
+            rows = records.where(F.col("file_year").isin(years))
             rows = rows.selectExpr(*columns, "file_year", "file_year AS annee")
             changes.replace_partitions(SALE_FILES, rows, "annee", GZIP_CSV)
 
         concurrently(store.spark, *(partial(write, *layout) for layout in layouts.items()))
+    paths = landed_files(store)
+    return {year: paths[year] for years in layouts.values() for year in years}
 
 
 def check_files(

@@ -9,7 +9,6 @@ from arpent.functions.parsing import dot_decimal, iso_date
 from arpent.functions.text import null_token_to_null
 from arpent.operators.combine import stack
 from arpent.operators.evaluation import cached, evaluate_once, observed
-from arpent.operators.sizing import spread
 from arpent.session import concurrently
 from arpent.sources.formats import CSV, read_text_csv
 from arpent.sources.store import Store
@@ -52,7 +51,7 @@ def read_yearly_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFram
 
 def _typed(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The records with numbers, date and price per m²; what can't be read is null."""
-    typed = spread(records).select(
+    typed = records.select(
         iso_date(F.col("date_mutation")).alias("date_mutation"),
         *(dot_decimal(F.col(name)).alias(name) for name in _NUMBERS),
         *(null_token_to_null(F.col(name)).alias(name) for name in _TEXTS),

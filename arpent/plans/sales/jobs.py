@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.plans.collection.sale_files import delivered_files, land, landed_files
+from arpent.plans.collection.sale_files import delivered_files, land
 from arpent.plans.sales import cleaning
 from arpent.plans.sales.loading import SALES_TABLE, load_sales
 from arpent.sources.inputs import read_table
@@ -14,14 +14,14 @@ def sales_clean(
 ) -> DataFrame:
     """Clean the yearly sale files into distinct flat sales.
 
-    The files are those in ``csv_dir``, or else the store's, after landing the years it lacks.
+    The files are those in ``csv_dir``, or else the sale records landed anew, since any year
+    may have grown.
     """
     store = open_store(spark, store_dir)
     if csv_dir:
         files = delivered_files(spark, csv_dir)
     else:
-        land(read_table(spark, data_dir, "sale_records"), store)
-        files = landed_files(store)
+        files = land(read_table(spark, data_dir, "sale_records"), store, force=True)
     cleaning.publish_clean_sales(cleaning.read_yearly_files(spark, files), files.keys(), store)
     return store.read(cleaning.CLEAN_SALES)
 

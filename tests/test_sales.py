@@ -37,6 +37,12 @@ def test_outputs_have_no_duplicates_and_a_rerun_replaces_them(spark, published):
     assert published().read(cleaning.CLEAN_SALES).count() == 1
 
 
+def test_a_rerun_takes_in_a_new_sale_of_a_year_that_has_landed(spark, data_dir, store_dir):
+    for number in (1, 2):
+        deliver(data_dir, "sale_records", [sale_record(id_mutation=f"2023-{number}")])
+        assert jobs.sales_clean(spark, data_dir, store_dir=store_dir).count() == number
+
+
 def test_a_load_can_take_the_sales_that_were_last_cleaned(spark, data_dir, store_dir):
     deliver(data_dir, "flat_sales", [])
     deliver(data_dir, "sale_records", [sale_record()])
