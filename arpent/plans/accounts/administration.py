@@ -4,17 +4,16 @@ All requests are judged against the accounts as they were before the batch. The
 appended to an audit table in the same transaction as the changes they cause.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.moments import wall_clock
-from arpent.plans.accounts.tables import ACCOUNTS, ADDRESSES, PREDICTIONS
+from arpent.plans.accounts.tables import ACCOUNTS, ADDRESSES, HISTORIES, PREDICTIONS, delete_listed
 from arpent.plans.requests import flag_earliest, requests_of, with_caller_role
-from arpent.session import concurrently
-from arpent.sources.store import Store
+from arpent.sources.store import Transaction
 from arpent.sources.workspace import materialize
 
 ROLE_OUTCOMES = "role_change_outcomes"
@@ -48,30 +47,31 @@ def promote_owner(accounts: DataFrame, owner_email: str, now: datetime) -> DataF
     )
 
 
-def change_roles(queue: DataFrame, store: Store, owner_email: str, now: datetime) -> DataFrame:
+def change_roles(
+    queue: DataFrame, changes: Transaction, owner_email: str, now: datetime
+) -> DataFrame:
     """Promote the owner, apply the permitted role changes, and return each request's outcome.
 
     Of several changes to one account, the latest counts.
     """
-    accounts = promote_owner(store.read(ACCOUNTS), owner_email, now)
+    accounts = promote_owner(changes.read(ACCOUNTS), owner_email, now)
     requests = requests_of(queue, "set_role", "received_at", "user_id", "target_user_id", "role")
     judged = _with_refusal(requests, accounts, is_valid="role IN ('user', 'admin')")
     judged = judged.selectExpr(*requests.columns, "coalesce(refusal, 'applied') AS outcome")
-    with store.transaction() as changes:
-        outcomes = changes.append(ROLE_OUTCOMES, judged)
-        latest = (
-            outcomes.where("outcome = 'applied'")
-            .groupBy(F.expr("target_user_id AS id"))
-            .agg(F.expr("max_by(role, struct(received_at, request_id)) AS new_role"))
-        )
-        merged = accounts.join(latest, "id", "left").withColumns(
-            {
-                "role": F.coalesce("new_role", "role"),
-                "updated_at": F.nvl2("new_role", wall_clock(now), "updated_at"),
-            }
-        )
-        changes.replace(ACCOUNTS, merged.select(*accounts.columns))
-    final_roles = store.read(ACCOUNTS).selectExpr("id AS target_user_id", "role AS final_role")
+    outcomes = changes.append(ROLE_OUTCOMES, judged)
+    latest = (
+        outcomes.where("outcome = 'applied'")
+        .groupBy(F.expr("target_user_id AS id"))
+        .agg(F.expr("max_by(role, struct(received_at, request_id)) AS new_role"))
+    )
+    merged = accounts.join(latest, "id", "left").withColumns(
+        {
+            "role": F.coalesce("new_role", "role"),
+            "updated_at": F.nvl2("new_role", wall_clock(now), "updated_at"),
+        }
+    )
+    changes.replace(ACCOUNTS, merged.select(*accounts.columns))
+    final_roles = changes.read(ACCOUNTS).selectExpr("id AS target_user_id", "role AS final_role")
     return outcomes.join(final_roles, "target_user_id", "left").select(
         "request_id", "target_user_id", "outcome", "final_role"
     )
@@ -86,20 +86,18 @@ def judge_deletions(queue: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def delete_accounts(queue: DataFrame, store: Store) -> DataFrame:
-    """Delete the permitted accounts with their histories, all together, and return the outcomes."""
-    owner_column = {ACCOUNTS: "id", PREDICTIONS: "user_id", ADDRESSES: "user_id"}
-    before = {table: store.read(table) for table in owner_column}
-    with store.transaction() as changes:
-        outcomes = changes.append(DELETION_OUTCOMES, judge_deletions(queue, before[ACCOUNTS]))
-        deleted = outcomes.where("outcome = 'deleted'").select("request_id", "target_user_id")
-
-        def remove_rows(table: str) -> None:
-            owned = F.expr(f"{owner_column[table]} = target_user_id")
-            changes.replace(table, before[table].join(deleted, owned, "left_anti"))
+def delete_accounts(queue: DataFrame, changes: Transaction) -> DataFrame:
+    """Delete the permitted accounts with their histories, and return the outcomes."""
+    outcomes = changes.append(DELETION_OUTCOMES, judge_deletions(queue, changes.read(ACCOUNTS)))
+    ids = outcomes.where("outcome = 'deleted'").select("target_user_id")
+    owned = dict.fromkeys(HISTORIES, ids.toDF("user_id"))
+    delete_listed(changes, {ACCOUNTS: ids.toDF("id"), **owned})
+    return outcomes
 
-        concurrently(store.spark, *(partial(remove_rows, table) for table in before))
 
+def with_deleted_history(outcomes: DataFrame, before: Mapping[str, DataFrame]) -> DataFrame:
+    """The outcomes, each with the number of rows that it took from the histories as they were."""
+    deleted = outcomes.where("outcome = 'deleted'").select("request_id", "target_user_id")
     report = outcomes.select("request_id", "target_user_id", "outcome")
     for table, column in ((PREDICTIONS, "predictions_deleted"), (ADDRESSES, "addresses_deleted")):
         per_user = before[table].groupBy(F.expr("user_id AS target_user_id")).count()

@@ -1,20 +1,16 @@
 """Deleting single history rows at their owner's request."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arpent.operators.combine import stack
-from arpent.plans.accounts.tables import ACCOUNTS, ADDRESSES, PREDICTIONS
+from arpent.plans.accounts.tables import ACCOUNTS, ADDRESSES, PREDICTIONS, delete_listed
 from arpent.plans.requests import flag_earliest, requests_of, with_caller_role
-from arpent.session import concurrently
-from arpent.sources.store import Snapshot, Store
+from arpent.sources.store import Snapshot, Transaction
 from arpent.sources.workspace import materialize
 
 OUTCOMES = "history_deletion_outcomes"
 
-_TABLE_OF_KIND = {"delete_prediction": PREDICTIONS, "delete_address": ADDRESSES}
+TABLE_OF_KIND = {"delete_prediction": PREDICTIONS, "delete_address": ADDRESSES}
 _OUTCOME = """
     CASE WHEN caller_role IS NULL THEN 'forbidden' WHEN is_earliest THEN 'deleted'
     ELSE 'not_found' END
@@ -24,12 +20,12 @@ _OUTCOME = """
 def judge_row_deletions(queue: DataFrame, tables: Snapshot) -> DataFrame:
     """Each request with its outcome. Someone else's row is 'not_found', so ids can't be probed."""
     requests = requests_of(
-        queue, tuple(_TABLE_OF_KIND), "received_at", "kind", "user_id",
+        queue, tuple(TABLE_OF_KIND), "received_at", "kind", "user_id",
         "if(kind = 'delete_prediction', prediction_id, address_id) AS target_id",
     )
     owners = stack(
         tables.read(table).selectExpr(f"'{kind}' AS kind", "id AS target_id", "user_id AS owner_id")
-        for kind, table in _TABLE_OF_KIND.items()
+        for kind, table in TABLE_OF_KIND.items()
     )
     known = with_caller_role(requests, tables.read(ACCOUNTS))
     known = materialize(known.join(owners, ["kind", "target_id"], "left"))
@@ -39,15 +35,10 @@ def judge_row_deletions(queue: DataFrame, tables: Snapshot) -> DataFrame:
     )
 
 
-def delete_own_rows(queue: DataFrame, store: Store) -> DataFrame:
-    """Delete the requested rows from both histories together, and return the outcomes."""
-    with store.transaction() as changes:
-        outcomes = changes.append(OUTCOMES, judge_row_deletions(queue, store))
-
-        def remove_rows(kind: str, table: str) -> None:
-            deleted = outcomes.where(f"outcome = 'deleted' AND kind = '{kind}'").select("target_id")
-            kept = store.read(table).join(deleted, F.expr("id = target_id"), "left_anti")
-            changes.replace(table, kept)
-
-        concurrently(store.spark, *(partial(remove_rows, *item) for item in _TABLE_OF_KIND.items()))
+def delete_own_rows(queue: DataFrame, changes: Transaction) -> DataFrame:
+    """Delete the requested rows from both histories, and return the outcomes."""
+    outcomes = changes.append(OUTCOMES, judge_row_deletions(queue, changes))
+    deleted = outcomes.where("outcome = 'deleted'").withColumnRenamed("target_id", "id")
+    ids = {table: deleted.where(deleted.kind == kind) for kind, table in TABLE_OF_KIND.items()}
+    delete_listed(changes, {table: rows.select("id") for table, rows in ids.items()})
     return outcomes.select("request_id", "kind", "target_id", "outcome")

@@ -5,13 +5,24 @@ table, and later runs on the same store continue from the changed one.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.moments import as_utc
-from arpent.plans.accounts import administration, history_deletion, registration, retention, views
+from arpent.plans.accounts import (
+    administration,
+    day_batch,
+    erasure,
+    history_deletion,
+    profiles,
+    registration,
+    retention,
+    views,
+)
 from arpent.plans.accounts.retention import PREVIEW_ROWS, RETENTION_DAYS
 from arpent.plans.accounts.tables import ACCOUNTS, HISTORIES
+from arpent.plans.pricing.service import model_in_service
 from arpent.sources.inputs import read_table
 from arpent.sources.store import Store, open_store
 from arpent.sources.tables import small_table
@@ -39,7 +50,17 @@ def accounts_register(
 ) -> DataFrame:
     """Create accounts for the valid registrations whose e-mail is new, and answer each request."""
     queue = read_table(spark, data_dir, "app_requests")
-    return registration.register(queue, _store(spark, data_dir, store_dir))
+    with _store(spark, data_dir, store_dir).transaction() as changes:
+        return registration.register(queue, changes)
+
+
+def accounts_profile_update(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Change the names that callers sent for their own accounts, and answer each request."""
+    requests = read_table(spark, data_dir, "profile_requests")
+    with _store(spark, data_dir, store_dir).transaction() as changes:
+        return profiles.change_names(requests, changes, now=as_utc())
 
 
 def accounts_role_merge(
@@ -51,8 +72,8 @@ def accounts_role_merge(
 ) -> DataFrame:
     """Make the owner a super admin, apply the permitted role changes, and answer each request."""
     queue = read_table(spark, data_dir, "app_requests")
-    store = _store(spark, data_dir, store_dir)
-    return administration.change_roles(queue, store, owner_email, now=as_utc())
+    with _store(spark, data_dir, store_dir).transaction() as changes:
+        return administration.change_roles(queue, changes, owner_email, now=as_utc())
 
 
 def accounts_delete_cascade(
@@ -60,7 +81,10 @@ def accounts_delete_cascade(
 ) -> DataFrame:
     """Delete accounts and their histories at administrators' request, and answer each request."""
     queue = read_table(spark, data_dir, "app_requests")
-    return administration.delete_accounts(queue, _store(spark, data_dir, store_dir))
+    with _store(spark, data_dir, store_dir).transaction() as changes:
+        before = {table: changes.read(table) for table in HISTORIES}
+        outcomes = administration.delete_accounts(queue, changes)
+    return administration.with_deleted_history(outcomes, before)
 
 
 def history_owner_delete(
@@ -68,7 +92,52 @@ def history_owner_delete(
 ) -> DataFrame:
     """Delete history rows at their owners' request, and answer each request."""
     queue = read_table(spark, data_dir, "app_requests")
-    return history_deletion.delete_own_rows(queue, _store(spark, data_dir, store_dir))
+    with _store(spark, data_dir, store_dir).transaction() as changes:
+        return history_deletion.delete_own_rows(queue, changes)
+
+
+def app_requests_apply(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    owner_email: str = OWNER_EMAIL,
+) -> DataFrame:
+    """Apply all queued requests of every kind as one change, and give the resulting accounts."""
+    queues = _tables(spark, data_dir, "app_requests", "profile_requests")
+    store = _store(spark, data_dir, store_dir)
+    load_model = partial(model_in_service, spark, data_dir, store_dir)
+    day_batch.apply_requests(*queues, store, load_model, owner_email, now=as_utc())
+    return day_batch.accounts_with_origin(store)
+
+
+def personal_data_erase(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    now: datetime | None = None,
+    address_days: int = RETENTION_DAYS,
+    prediction_days: int = RETENTION_DAYS,
+    execute: bool = False,
+) -> DataFrame:
+    """Erase the deleted, ownerless and expired rows. Without ``execute`` it only lists them."""
+    limits = retention.retention_limits(now, address_days, prediction_days)
+    queue = read_table(spark, data_dir, "app_requests")
+    return erasure.erase(queue, _store(spark, data_dir, store_dir), limits, execute)
+
+
+def personal_data_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = REPORTING_DATE,
+    address_days: int = RETENTION_DAYS,
+    prediction_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Carry out a whole erasure on temporary copies of the tables, and list what went and why."""
+    days = {"address_days": address_days, "prediction_days": prediction_days}
+    return personal_data_erase(spark, data_dir, now=now, execute=True, **days)
 
 
 def history_purge(
@@ -132,6 +201,9 @@ def admin_newest_accounts(spark: SparkSession, data_dir: str, *, limit: int = 10
     return views.newest_accounts(read_table(spark, data_dir, ACCOUNTS), limit)
 
 
-def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user's complete histories in the order in which they are shown."""
-    return views.numbered_histories(*_tables(spark, data_dir, *HISTORIES))
+def user_histories(spark: SparkSession, data_dir: str, *, user_id: int | None = None) -> DataFrame:
+    """Give the complete histories of all users, or of one, in the order in which they are shown."""
+    histories = _tables(spark, data_dir, *HISTORIES)
+    if user_id is not None:
+        histories = [rows.where(rows.user_id == user_id) for rows in histories]
+    return views.numbered_histories(*histories)

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.text import SPACE, empty_to_null, fold, trim_space
-from arpent.operators.joins import look_up
+from arpent.operators.joins import join_where_keyed
 from arpent.operators.loading import append_with_new_ids
-from arpent.plans.accounts.tables import ACCOUNTS
+from arpent.plans.accounts.tables import ACCOUNTS, reserve_all_ids
 from arpent.plans.requests import EARLIEST_REQUEST, requests_of
-from arpent.sources.store import Store
+from arpent.sources.store import Transaction
+from arpent.sources.workspace import stage
 
 OUTCOMES = "registration_outcomes"
+CREATED = "registered_accounts"
 
 _EMAIL = rf"^[^@{SPACE}]+@[^@{SPACE}]+\.[^@{SPACE}]+\z"
 # Limits on the fields as they were sent. Nobody may choose their own role.
@@ -53,21 +55,25 @@ def judge_registrations(queue: DataFrame, accounts: DataFrame) -> DataFrame:
             "last_name": empty_to_null(trim_space("last_name")),
         }
     )
-    return look_up(requests, _wanted_emails(requests, accounts), ["valid_email"]).selectExpr(
+    wanted = stage(_wanted_emails(requests, accounts))
+    return join_where_keyed(requests, wanted, "valid_email").selectExpr(
         "request_id", "received_at", "email", "first_name", "last_name", f"{_OUTCOME} AS outcome"
     )
 
 
-def register(queue: DataFrame, store: Store) -> DataFrame:
+def register(queue: DataFrame, changes: Transaction) -> DataFrame:
     """Add an active user account for each successful registration, and return the outcomes.
 
-    Applying a batch again adds nothing, since its e-mails then exist.
+    No new account gets an id that was in use, be it only in a history. Applying a batch again adds
+    nothing, since its e-mails then exist. Only the accounts keep e-mails and names.
     """
-    with store.transaction() as changes:
-        outcomes = changes.append(OUTCOMES, judge_registrations(queue, store.read(ACCOUNTS)))
-        created = outcomes.where("outcome = 'created'").selectExpr(
-            "*", "'user' AS role", "true AS is_active", "received_at AS created_at",
-            "received_at AS updated_at",
-        )
-        append_with_new_ids(changes, ACCOUNTS, created, identity=["request_id"])
-    return outcomes.drop("received_at")
+    judged = stage(judge_registrations(queue, changes.read(ACCOUNTS)))
+    changes.append(OUTCOMES, judged.select("request_id", "received_at", "outcome"))
+    created = judged.where("outcome = 'created'").selectExpr(
+        "*", "'user' AS role", "true AS is_active", "received_at AS created_at",
+        "received_at AS updated_at",
+    )
+    reserve_all_ids(changes)
+    created = append_with_new_ids(changes, ACCOUNTS, created, identity=["request_id"])
+    changes.append(CREATED, created.select("request_id", "id"))
+    return judged.drop("received_at")

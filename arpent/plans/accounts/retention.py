@@ -13,7 +13,13 @@ from arpent.functions.moments import as_utc, wall_clock
 from arpent.functions.text import mask
 from arpent.operators.combine import stack
 from arpent.operators.ranking import first_by_time
-from arpent.plans.accounts.tables import ADDRESSES, PREDICTIONS
+from arpent.plans.accounts.tables import (
+    ADDRESSES,
+    PREDICTIONS,
+    delete_where,
+    expire_answers,
+    reserve_all_ids,
+)
 from arpent.session import concurrently
 from arpent.sources.store import Store
 from arpent.sources.tables import decimals_as_doubles
@@ -48,7 +54,8 @@ def retention_limits(
     }
 
 
-def _is_expired(limit: datetime) -> Column:
+def is_expired(limit: datetime) -> Column:
+    """Whether a history row is older than the limit; one exactly at it stays."""
     return F.col("created_at") < wall_clock(limit)
 
 
@@ -62,7 +69,7 @@ def preview(
     }
 
     def oldest(table: str) -> DataFrame:
-        expired = histories[table].where(_is_expired(limits[table]))
+        expired = histories[table].where(is_expired(limits[table]))
         return first_by_time(expired, "created_at", [F.asc("id")], rows, newest_first=False).select(
             F.lit(table).alias("table_name"), "position", "id", "user_id", "created_at",
             *shown[table],
@@ -74,22 +81,25 @@ def preview(
 def purge(store: Store, limits: Mapping[str, datetime], execute: bool = False) -> list[PurgeResult]:
     """Count the expired rows and publish a report; with ``execute``, also delete them.
 
-    Both tables and the report are published together. A table with nothing to delete isn't
+    Both tables and the report are published together. A month with nothing to delete isn't
     rewritten.
     """
     mode = "execution" if execute else "simulation"
     histories = {table: store.read(table) for table in limits}
     with store.transaction() as changes:
+        if execute:
+            reserve_all_ids(changes)
+            expire_answers(changes, is_expired(limits[ADDRESSES]))
 
         def purge_table(table: str, limit: datetime) -> PurgeResult:
-            expired = _is_expired(limit)
+            expired = is_expired(limit)
             stays = ~expired if execute else F.lit(True)
             found, remaining, oldest = histories[table].agg(
                 F.count_if(expired), F.count_if(stays), F.min(F.when(stays, F.col("created_at")))
             ).first()
             deleted = found if execute else 0
             if deleted:
-                changes.replace(table, histories[table].where(stays))
+                delete_where(changes, table, expired)
             return PurgeResult(mode, table, limit, found, deleted, remaining, oldest)
 
         oldest_rows, *results = concurrently(

@@ -1,6 +1,106 @@
-"""Names of the account tables in the store."""
+"""The account tables in the store, and the ways in which rows enter and leave them.
+
+The histories are kept by month, so a deletion rewrites only the months that it touches. An id is
+never handed out twice. A ledger of recorded requests holds ids alone, and the stored answers to an
+address request go when its history row does.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from arpent.operators.loading import append_with_new_ids, reserve_ids
+from arpent.session import concurrently
+from arpent.sources.formats import JSON_LINES
+from arpent.sources.store import UNPARTITIONED, Transaction
+from arpent.sources.workspace import stage
 
 ACCOUNTS = "accounts"
 PREDICTIONS = "prediction_history"
 ADDRESSES = "address_history"
 HISTORIES = (PREDICTIONS, ADDRESSES)
+LEDGERS = {history: f"{history}_requests" for history in HISTORIES}
+SURROUNDINGS = "address_surroundings"
+LOOKUPS = "address_lookups"
+
+MONTH = "coalesce(year(created_at) * 100 + month(created_at), 0)"
+
+
+def reserve_all_ids(changes: Transaction) -> None:
+    """Put the ids of the tables at hand out of use, and those of history owners without account."""
+    histories = [table for table in HISTORIES if changes.has(table)]
+    actions = [partial(reserve_ids, changes, table) for table in histories]
+    if changes.has(ACCOUNTS):
+        owners = [changes.read(table).select("user_id") for table in histories]
+        actions.append(partial(reserve_ids, changes, ACCOUNTS, *owners))
+    concurrently(changes.spark, *actions)
+
+
+def append_history(changes: Transaction, table: str, requests: DataFrame) -> DataFrame:
+    """Add a row for each of the staged requests, and return them with their new ``id``."""
+    return append_with_new_ids(changes, table, requests, ["request_id"], F.expr(MONTH))
+
+
+def _rewrite_months(
+    changes: Transaction, table: str, doomed: DataFrame, remaining: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep what remains in the months of the doomed rows. A copy of the input is split up then."""
+    months = [month for (month,) in doomed.selectExpr(MONTH).distinct().collect()]
+    if months:
+        touched = [*months, UNPARTITIONED]
+        kept = remaining(changes.read(table, touched)).select(*changes.schema(table).names)
+        changes.drop_partitions(table, touched)
+        changes.append(table, kept.withColumn("month", F.expr(MONTH)), partition_by="month")
+
+
+def _delete_answers(changes: Transaction, addresses: DataFrame) -> None:
+    """Delete the stored answers to the requests that these history rows came from."""
+    if not (changes.has(LEDGERS[ADDRESSES]) and any(map(changes.has, (LOOKUPS, SURROUNDINGS)))):
+        return
+    recorded = changes.read(LEDGERS[ADDRESSES]).join(addresses, "id")
+    requests = stage(recorded.select("request_id", "created_at"))
+
+    def others(answers: DataFrame) -> DataFrame:
+        return answers.join(requests, "request_id", "left_anti")
+
+    if changes.has(LOOKUPS):
+        _rewrite_months(changes, LOOKUPS, requests, others)
+    if changes.has(SURROUNDINGS) and not requests.isEmpty():
+        changes.replace(SURROUNDINGS, others(changes.read(SURROUNDINGS)), JSON_LINES)
+
+
+def _delete(
+    changes: Transaction, table: str, doomed: DataFrame, remaining: Callable[[DataFrame], DataFrame]
+) -> None:
+    if table == ADDRESSES:
+        _delete_answers(changes, doomed)
+    if table in HISTORIES:
+        _rewrite_months(changes, table, doomed, remaining)
+    elif not doomed.isEmpty():
+        changes.replace(table, remaining(changes.read(table)))
+
+
+def expire_answers(changes: Transaction, expired: Column) -> None:
+    """Delete the expired answers to address requests, also those that no history row leads to."""
+    if changes.has(LOOKUPS):
+        doomed = changes.read(LOOKUPS).where(expired)
+        _rewrite_months(changes, LOOKUPS, doomed, lambda answers: answers.where(~expired))
+
+
+def delete_where(changes: Transaction, table: str, condition: Column) -> None:
+    """Delete the rows for which the condition holds. Call ``reserve_all_ids`` first."""
+    stays = ~condition.eqNullSafe(True)
+    _delete(changes, table, changes.read(table).where(condition), lambda rows: rows.where(stays))
+
+
+def delete_listed(changes: Transaction, listed: dict[str, DataFrame]) -> None:
+    """Delete from each table the rows whose value is in its list: a frame of one of its columns."""
+
+    def delete(table: str, values: DataFrame) -> None:
+        doomed = changes.read(table).join(values, values.columns, "left_semi")
+        _delete(changes, table, doomed, lambda rows: rows.join(values, values.columns, "left_anti"))
+
+    reserve_all_ids(changes)
+    concurrently(changes.spark, *(partial(delete, *item) for item in listed.items()))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from arpent.errors import InvalidOptionError
 from arpent.operators.combine import side_by_side, stack
 from arpent.operators.ranking import first_by_time, positions_descending
-from arpent.operators.sizing import is_small
 from arpent.session import concurrently
 from arpent.sources.tables import decimals_as_doubles
 from arpent.sources.workspace import materialize
@@ -49,15 +48,14 @@ def newest_accounts(accounts: DataFrame, limit: int) -> DataFrame:
 def _newest_with_owner(history: DataFrame, accounts: DataFrame, limit: int) -> DataFrame:
     """The newest history rows that have an account, with that account's identity.
 
-    Nearly all rows have one, so of a large history a shortlist of the newest rows is tried first,
-    which needs no shuffle. If too few of those have an account, the whole history is joined.
+    Nearly all rows have one, so a shortlist of the newest rows is tried first, which needs no
+    shuffle. If too few of those have an account, the whole history is joined.
     """
     owners = accounts.selectExpr("id AS user_id", "email AS user_email", "first_name", "last_name")
-    if not is_small(history):
-        shortlist = _newest(history, limit * _SHORTLIST_FACTOR).drop("position")
-        found = materialize(owners.join(F.broadcast(shortlist), "user_id"))
-        if found.count() >= limit:
-            return _newest(found, limit)
+    shortlist = _newest(history, limit * _SHORTLIST_FACTOR).drop("position")
+    found = materialize(owners.join(F.broadcast(shortlist), "user_id"))
+    if found.count() >= limit:
+        return _newest(found, limit)
     return _newest(owners.join(history, "user_id"), limit)
 
 
@@ -91,6 +89,6 @@ def numbered_histories(predictions: DataFrame, addresses: DataFrame) -> DataFram
     )
     look_ups = addresses.selectExpr("'address' AS kind", *common, "address")
     rows = stack([estimates, look_ups])
-    return positions_descending(rows, ["user_id", "kind"], ["created_at", "id"]).select(
+    return positions_descending(rows, ["user_id", "kind"], "created_at", [F.desc("id")]).select(
         "kind", "id", "user_id", "position", "created_at", "predicted_price", "prix_m2", "address"
     )

@@ -1,21 +1,6 @@
 -- Shop totals and densities per record of the best available census.
-WITH latest AS (
-    SELECT origin, [entry FOR entry IN
-               CASE WHEN json_type(document, '$.data.results') = 'ARRAY'
-                        THEN json_extract(document, '$.data.results[*]')
-                    WHEN json_type(document, '$.results') = 'ARRAY'
-                        THEN json_extract(document, '$.results[*]')
-                    ELSE json_extract(document, '$[*]') END
-               IF json_type(entry) = 'OBJECT'] AS records,
-           list_position(['open_data', 'cache_local', 'snapshot_local'], origin) AS preference
-    FROM {{valid_documents}} WHERE dataset = 'shop_census'
-    QUALIFY row_number() OVER (PARTITION BY origin ORDER BY fetched_at DESC, file_id DESC) = 1
-), chosen AS (
-    SELECT origin, unnest(records) AS record
-    FROM (FROM latest WHERE len(records) > 0 AND preference > 0 ORDER BY preference LIMIT 1)
-), counted AS (
-    SELECT origin, record, try_cast(record ->> 'departement_commune' AS INT) - 75100 AS district,
-           coalesce((record ->> 'population_2010')::BIGINT, 0) AS people,
+WITH counted AS (
+    SELECT *, coalesce((record ->> 'population_2010')::BIGINT, 0) AS people,
            coalesce(list_sum((record ->> [
                'hypermarche', 'supermarche', 'grande_surface_de_bricolage'
            ])::BIGINT[]), 0)::BIGINT AS large,
@@ -31,15 +16,9 @@ WITH latest AS (
                'droguerie_quincaillerie_bricolage', 'parfumerie', 'horlogerie_bijouterie',
                'fleuriste', 'magasin_d_optique', 'station_service'
            ])::BIGINT[]), 0)::BIGINT AS special
-    FROM chosen
+    FROM {{census_records}}
 )
-SELECT district AS arrondissement,
-       coalesce(nullif(if(json_type(record, 'libelle_de_commune') = 'ARRAY',
-                          record ->> '$.libelle_de_commune[0]', record ->> 'libelle_de_commune'),
-                       ''),
-                'Paris ' || district || if(district = 1, 'er', 'e') || ' Arrondissement')
-           AS nom_arrondissement,
-       origin AS source_donnees, people AS population_2010,
+SELECT arrondissement, nom_arrondissement, source_donnees, people AS population_2010,
        large + food + special AS total_commerces, large AS grandes_surfaces,
        food AS commerces_alimentaires, special AS commerces_specialises,
        round_even(100000 * total_commerces / nullif(people, 0), 0) / 10 AS densite_total,
@@ -48,4 +27,4 @@ SELECT district AS arrondissement,
        round_even(100000 * special / nullif(people, 0), 0) / 10 AS densite_specialises,
        (record ->> '$.geo_point_2d.lat')::DOUBLE AS lat,
        (record ->> '$.geo_point_2d.lon')::DOUBLE AS lon
-FROM counted WHERE district IS NOT NULL
+FROM counted

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from arpent.functions.districts import district_strict
 from arpent.functions.text import squeeze_space
-from arpent.operators.loading import append_checked, claim_new_requests, fits_type
+from arpent.operators.combine import stack
+from arpent.operators.loading import claim, fits_type, unclaimed
+from arpent.operators.rules import breaks_any, broken_rules
+from arpent.plans.accounts.tables import ADDRESSES, LEDGERS, append_history
 from arpent.plans.requests import requests_of, with_caller_role
-from arpent.sources.store import Store
+from arpent.sources.store import Transaction
 
-ADDRESS_HISTORY = "address_history"
-RECORDED_REQUESTS = "address_history_requests"
+REJECTED_ADDRESSES = "address_history_rejected"
 
 _STATUS = """
     CASE
@@ -61,13 +63,15 @@ def flag_saved(resolved: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_caller_role(resolved, accounts).selectExpr(*resolved.columns, f"{saved} AS saved")
 
 
-def record_addresses(flagged: DataFrame, store: Store) -> None:
+def record_addresses(flagged: DataFrame, changes: Transaction) -> None:
     """Append the saved addresses to the address history, each request at most once ever."""
     saved = flagged.where("saved").selectExpr(
         "request_id", "user_id", "adresse_normalisee AS address", "latitude", "longitude",
         "received_at AS created_at",
     )
     constraints = fits_type("decimal(9, 6)", "latitude", "longitude")
-    with store.transaction() as changes:
-        new = claim_new_requests(changes, RECORDED_REQUESTS, saved)
-        append_checked(changes, ADDRESS_HISTORY, new, constraints, identity=["request_id"])
+    new = unclaimed(changes, LEDGERS[ADDRESSES], saved, "created_at")
+    recorded = append_history(changes, ADDRESSES, new.where(~breaks_any(constraints)))
+    refused = new.where(breaks_any(constraints)).withColumn("reasons", broken_rules(constraints))
+    changes.append(REJECTED_ADDRESSES, refused.select("request_id", "reasons"))
+    claim(changes, LEDGERS[ADDRESSES], stack([recorded, refused]), "created_at", "id")

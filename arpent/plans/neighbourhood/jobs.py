@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.plans.accounts.tables import ACCOUNTS, ADDRESSES, SURROUNDINGS
 from arpent.plans.neighbourhood import geocoding, places, proximity, shops
 from arpent.plans.neighbourhood.description import describe_surroundings
 from arpent.plans.neighbourhood.proximity import LISTS, NEAREST, RADIUS_METRES, TOTALS
 from arpent.sources.formats import JSON_LINES
-from arpent.sources.inputs import read_table
+from arpent.sources.inputs import read_table, read_table_or_empty
 from arpent.sources.store import open_store
 from arpent.sources.tables import decimals_as_doubles
 
-SURROUNDINGS = "address_surroundings"
-
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places.catalogue(
-        read_table(spark, data_dir, "map_elements"), read_table(spark, data_dir, "open_data_files")
-    )
+    return places.catalogue(*(read_table(spark, data_dir, name) for name in places.SOURCE_TABLES))
+
+
+def _available_catalogue(spark: SparkSession, data_dir: str) -> places.Catalogue:
+    tables = (read_table_or_empty(spark, data_dir, name) for name in places.SOURCE_TABLES)
+    return places.available_catalogue(*tables, ["stop_lines"])
+
+
+def _of_district(rows: DataFrame, district: int | None) -> DataFrame:
+    return rows if district is None else rows.where(F.col("arrondissement") == district)
 
 
 def _stored_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +61,25 @@ def district_shop_scores(
     spark: SparkSession, data_dir: str, *, district: int | None = None
 ) -> DataFrame:
     """Score the districts' shops against each other; then show all of them, or just one."""
-    scores = shops.shop_scores(district_shop_indicators(spark, data_dir))
-    return scores if district is None else scores.where(F.col("arrondissement") == district)
+    return _of_district(shops.shop_scores(district_shop_indicators(spark, data_dir)), district)
+
+
+def district_shop_counts(
+    spark: SparkSession, data_dir: str, *, district: int | None = None
+) -> DataFrame:
+    """Count the bakeries, supermarkets and other everyday shops of all districts, or of one."""
+    return _of_district(shops.shop_counts(read_table(spark, data_dir, "open_data_files")), district)
 
 
 def address_geocode(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Answer the address requests, and add accepted addresses to their users' history."""
-    store = open_store(spark, store_dir).start_from(data_dir, "accounts", geocoding.ADDRESS_HISTORY)
+    store = open_store(spark, store_dir).start_from(data_dir, ACCOUNTS, ADDRESSES)
     resolved = geocoding.resolve_addresses(read_table(spark, data_dir, "app_requests"))
-    answers = geocoding.flag_saved(resolved, store.read("accounts"))
-    geocoding.record_addresses(answers, store)
+    answers = geocoding.flag_saved(resolved, store.read(ACCOUNTS))
+    with store.transaction() as changes:
+        geocoding.record_addresses(answers, changes)
     return answers.drop("user_id", "received_at")
 
 
@@ -95,15 +108,19 @@ def address_surroundings_report(
     radius_metres: float = RADIUS_METRES,
     nearest: int = NEAREST,
 ) -> DataFrame:
-    """Write, for each accepted address request, a JSON document on what is around it."""
-    addresses = _requested_addresses(spark, data_dir)
-    around = proximity.surroundings(addresses, _catalogue(spark, data_dir), radius_metres, nearest)
+    """Write, for each accepted address request, a JSON document on what is around it.
+
+    Without one of the sources of places the job goes on, and the documents name it in ``erreurs``.
+    """
+    addresses, known = _requested_addresses(spark, data_dir), _available_catalogue(spark, data_dir)
+    around = proximity.surroundings(addresses, known.places, radius_metres, nearest)
     documents = around.select(
         "request_id",
         "adresse_normalisee",
         F.lit(radius_metres).alias("rayon_metres"),
         F.struct(*TOTALS).alias("totaux"),
         *LISTS,
+        F.lit(known.unavailable).cast("array<string>").alias("erreurs"),
     )
     store = open_store(spark, store_dir)
     with store.transaction() as changes:

@@ -1,5 +1,8 @@
 """The catalogue of places: map objects and transit stops, each named, located and listed once."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,9 @@ from arpent.functions.json_values import integer_at, list_at, number_at, parse_d
 from arpent.functions.text import empty_to_null
 from arpent.operators.combine import stack
 from arpent.operators.evaluation import evaluate_once
+from arpent.sources.workspace import stage
+
+SOURCE_TABLES = ("map_elements", "open_data_files")
 
 # Values of the amenity tag that make a place a school or a health service.
 _EDUCATION = ("school", "college", "university", "kindergarten", "childcare")
@@ -129,7 +135,47 @@ def stop_areas(files: DataFrame) -> DataFrame:
     ).where("latitude IS NOT NULL AND longitude IS NOT NULL")
 
 
+def distinct_stop_areas(files: DataFrame) -> DataFrame:
+    """The ``stop_areas``, those that share an id only once and as the first answer gave them."""
+    stops = stop_areas(files)
+    details = stops.drop("file_id", "position", "place_id", "distance_metres").columns
+    unnamed = F.when(F.isnull("place_id"), F.struct("file_id", "position"))
+    first = F.min_by(F.struct(*details), F.struct("file_id", "position")).alias("first")
+    return stops.groupBy("place_id", unnamed).agg(first).select("place_id", "first.*")
+
+
+def _with_stops(places: DataFrame, stops: DataFrame) -> DataFrame:
+    return stack([places, stops.withColumn("categorie", F.lit("transport"))])
+
+
 def catalogue(elements: DataFrame, files: DataFrame) -> DataFrame:
     """All places. Stops have the category 'transport', and only they have modes and lines."""
-    stops = transit_stops(files).withColumn("categorie", F.lit("transport"))
-    return stack([map_places(elements), stops])
+    return _with_stops(map_places(elements), transit_stops(files))
+
+
+class Catalogue(NamedTuple):
+    """The places that could be had, where the stops are from, and what is missing."""
+
+    places: DataFrame
+    transport_source: str | None
+    unavailable: list[str]
+
+
+def available_catalogue(
+    elements: DataFrame, files: DataFrame, stop_sources: Sequence[str]
+) -> Catalogue:
+    """Like ``catalogue``, with the stops of the first source that has any.
+
+    A kind of place that no source yields is named, as 'transports' or 'equipements'.
+    """
+    readers = {"stop_areas": distinct_stop_areas, "stop_lines": transit_stops}
+    for source in stop_sources:
+        stops = stage(readers[source](files))
+        if not stops.isEmpty():
+            break
+    else:
+        source = None
+    places = stage(map_places(elements))
+    missing = {"transports": source is None, "equipements": places.isEmpty()}
+    unavailable = [name for name, is_missing in missing.items() if is_missing]
+    return Catalogue(_with_stops(places, stops), source, unavailable)

@@ -21,6 +21,7 @@ LISTS = [listed for _, listed in CATEGORIES.values()]
 
 _POINT = ["latitude", "longitude"]
 _HASHED_POINT = ["point_hash", *_POINT]
+_WHOLE_METRES = "CAST(distance + 0.5D AS int)"
 
 
 def _pairs_per_point(addresses: DataFrame, places: DataFrame, radius_metres: float) -> DataFrame:
@@ -35,7 +36,7 @@ def _pairs_per_point(addresses: DataFrame, places: DataFrame, radius_metres: flo
 def _ranked(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Add whole ``distance_metres`` and the place's ``position`` in its category, nearest first."""
     order = Window.partitionBy(*keys, "categorie").orderBy("distance_metres", "place_id")
-    in_metres = pairs.withColumn("distance_metres", F.expr("CAST(distance + 0.5D AS int)"))
+    in_metres = pairs.withColumn("distance_metres", F.expr(_WHOLE_METRES))
     return in_metres.withColumn("position", F.row_number().over(order))
 
 
@@ -76,6 +77,21 @@ def nearby_totals(
     return totals.select(*addresses.columns, *TOTALS)
 
 
+def all_nearby(
+    addresses: DataFrame, places: DataFrame, radius_metres: float = RADIUS_METRES
+) -> DataFrame:
+    """The addresses, each with its totals and, as ``lieux``, all near places by distance."""
+    entry = f"struct({_WHOLE_METRES} AS distance_metres, place_id, nom, categorie, sous_categorie)"
+    per_point = (
+        _pairs_per_point(addresses, places.drop("modes", "lignes"), radius_metres)
+        .groupBy(*_HASHED_POINT)
+        .agg(*_category_counts(), F.expr(f"sort_array(collect_list({entry})) AS lieux"))
+        .drop("point_hash")
+    )
+    found = look_up(addresses, per_point, _POINT).fillna(0, TOTALS)
+    return found.selectExpr(*addresses.columns, *TOTALS, "coalesce(lieux, array()) AS lieux")
+
+
 def surroundings(
     addresses: DataFrame,
     places: DataFrame,

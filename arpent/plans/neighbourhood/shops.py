@@ -31,6 +31,11 @@ SHOP_FAMILIES = {
         "horlogerie_bijouterie", "fleuriste", "magasin_d_optique", "station_service",
     ),
 }
+# The counts that are shown one by one.
+EVERYDAY_SHOPS = (
+    "hypermarche", "supermarche", "superette", "epicerie", "boulangerie", "boucherie_charcuterie",
+    "poissonnerie", "fleuriste", "magasin_d_optique", "station_service",
+)
 _DENSITIES = {
     "densite_total": "total_commerces",
     "densite_grandes_surfaces": "grandes_surfaces",
@@ -66,27 +71,33 @@ def _total(*counts: str) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def shop_indicators(files: DataFrame) -> DataFrame:
-    """Per census record: its district, shops by family, and shops per 10,000 inhabitants."""
+def _district_records(files: DataFrame) -> DataFrame:
+    """The census records that name a district, with its number and name."""
     district = integer_at("record", "$.departement_commune") - COMMUNE_CODE_BASE
     label = "$.libelle_de_commune"
     name = F.when(list_at("record", label).isNull(), text_at("record", label))
     default_name = F.concat(district_label(F.col("arrondissement")), F.lit(" Arrondissement"))
     name = F.coalesce(name, text_at("record", f"{label}[0]"), default_name)
-    counted = (
-        census_records(files)
-        .withColumn("arrondissement", district)
-        .where("arrondissement IS NOT NULL")
-        .withColumns(
-            {
-                "nom_arrondissement": name,
-                "population_2010": _total("population_2010"),
-                **{family: _total(*counts) for family, counts in SHOP_FAMILIES.items()},
-                **{axis: number_at("record", f"$.geo_point_2d.{axis}") for axis in ("lat", "lon")},
-            }
-        )
-        .withColumn("total_commerces", F.expr(" + ".join(SHOP_FAMILIES)))
-    )
+    numbered = census_records(files).withColumn("arrondissement", district)
+    return numbered.where("arrondissement IS NOT NULL").withColumn("nom_arrondissement", name)
+
+
+def shop_counts(files: DataFrame) -> DataFrame:
+    """Per census record: its district and its shops of each everyday kind; 0 if it doesn't say."""
+    counts = (_total(kind).alias(kind) for kind in EVERYDAY_SHOPS)
+    district = ("arrondissement", "nom_arrondissement", "source_donnees")
+    return _district_records(files).select(*district, *counts)
+
+
+def shop_indicators(files: DataFrame) -> DataFrame:
+    """Per census record: its district, shops by family, and shops per 10,000 inhabitants."""
+    figures = {
+        "population_2010": _total("population_2010"),
+        **{family: _total(*counts) for family, counts in SHOP_FAMILIES.items()},
+        **{axis: number_at("record", f"$.geo_point_2d.{axis}") for axis in ("lat", "lon")},
+    }
+    counted = _district_records(files).withColumns(figures)
+    counted = counted.withColumn("total_commerces", F.expr(" + ".join(SHOP_FAMILIES)))
     densities = (
         f"bround(try_divide(10000 * {count}, population_2010), 1) AS {density}"
         for density, count in _DENSITIES.items()

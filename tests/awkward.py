@@ -77,6 +77,17 @@ def request(kind: str, user_id: int | None = None, minute: int = 0, **fields) ->
     return {"kind": kind, "user_id": user_id, "received_at": received_at, **fields}
 
 
+def name_change(
+    user_id: int | None,
+    sent_fields: list | None,
+    first_name: str | None = None,
+    last_name: str | None = None,
+    minute: int = 0,
+) -> dict:
+    names = {"sent_fields": sent_fields, "first_name": first_name, "last_name": last_name}
+    return {"user_id": user_id, "received_at": NOON + timedelta(minutes=minute), **names}
+
+
 def candidate(**changes) -> dict:
     return {
         "label": "1 Rue des Essais 75004 Paris", "score": 0.979341818, "type": "housenumber",
@@ -286,6 +297,20 @@ def _app_requests() -> list[dict]:
     return queue + queue[::3]
 
 
+def _profile_requests() -> list[dict]:
+    both = ["first_name", "last_name"]
+    rows = [name_change(caller, both, "A", "B") for caller in (7, 3, 99, None)]
+    rows += [name_change(5, fields, "C") for fields in (None, [], [None], ["role"], ["First_Name"])]
+    rows += [
+        name_change(7, ["last_name"] * 2, "x" * 101, "\u202f😀 \n"),
+        name_change(7, both, "early", "early", minute=-1),
+        name_change(4, ["last_name"], last_name=" "),
+        name_change(1, both, "😀" * 100),
+        name_change(2, both, "x" * 100 + " "),
+    ]
+    return numbered("request_id", rows) * 2
+
+
 def _map_elements() -> list[dict]:
     ids = count(1)
 
@@ -405,6 +430,7 @@ TABLES = {
     "prediction_history": _prediction_history(),
     "address_history": _address_history(),
     "app_requests": _app_requests(),
+    "profile_requests": _profile_requests(),
     "map_elements": _map_elements(),
     "open_data_files": _open_data_files(),
     "api_log": _api_log(),

@@ -8,11 +8,19 @@ from datetime import datetime
 import pytest
 
 from arpent.errors import InvalidOptionError
-from arpent.plans.accounts import jobs, retention, views
+from arpent.plans.accounts import jobs, registration, retention, views
 from arpent.plans.requests import with_caller_role
 from arpent.sources.store import Transaction
-from tests.awkward import NOON, account, address, numbered, prediction, request
-from tests.support import AS_IF_LARGE, SKEW_SENSITIVE, deliver, executed_plan, frame, rows_of
+from tests.awkward import NOON, account, address, name_change, numbered, prediction, request
+from tests.support import (
+    AS_IF_LARGE,
+    SKEW_SENSITIVE,
+    data_folder,
+    deliver,
+    executed_plan,
+    frame,
+    rows_of,
+)
 
 LONG_AGO = datetime(2024, 1, 1)
 ACCOUNTS = [account(1, "admin"), account(2), account(3), account(4, is_active=False)]
@@ -61,6 +69,65 @@ def test_registration_adds_each_email_once(apply, stored):
     assert (new["email"], new["role"], new["is_active"]) == ("new@mail.example", "user", True)
 
 
+def test_a_new_account_gets_no_id_of_a_deleted_one_or_of_a_vanished_owner(apply, stored, data_dir):
+    deliver(data_dir, "accounts", [account(5_000)])
+    deliver(data_dir, "address_history", [address(9_000, LONG_AGO, id=5)])
+    apply(jobs.accounts_delete_cascade, request("delete_account", 1, target_user_id=5_000))
+    apply(jobs.history_purge, now=NOON, execute=True)
+    apply(jobs.accounts_register, request("register", email="new@mail.example"))
+    assert len(stored("accounts")) == 5 and max(stored("accounts")) > 9_000
+
+
+def test_no_registered_account_owns_history_in_the_sample(spark, store_dir, published):
+    jobs.accounts_register(spark, data_folder("sf0.1"), store_dir=store_dir)
+    created = published().read(registration.CREATED).selectExpr("id AS user_id")
+    assert not created.isEmpty()
+    for history in ("prediction_history", "address_history"):
+        assert created.join(published().read(history), "user_id").isEmpty()
+
+
+def test_name_changes_touch_only_the_sent_names_of_their_callers(apply, stored, data_dir):
+    before = stored("accounts")
+    changes = [
+        name_change(2, ["first_name", "last_name"], "Old", " Kept\xa0"),
+        name_change(2, ["first_name"], " ", "Unsent"),
+        name_change(3, ["role"], "No"),
+        name_change(3, []),
+        name_change(4, ["first_name"], "No"),
+    ]
+    deliver(data_dir, "profile_requests", numbered("request_id", changes))
+    for _ in range(2):
+        result = apply(jobs.accounts_profile_update)
+        assert outcomes(result) == ["applied", "applied", "invalid", "empty", "forbidden"]
+        after = stored("accounts")
+        assert after[2]["updated_at"] > before[2]["updated_at"]
+        changed = {"last_name": "Kept", "updated_at": after[2]["updated_at"]}
+        assert after == before | {2: before[2] | changed}
+
+
+def test_a_deletion_rewrites_only_the_months_that_it_touches(apply, published):
+    def months() -> dict[str, list[str]]:
+        store, table = published(), "address_history"
+        return {key: store.folders(table, [key]) for key in store.partitions(table)}
+
+    apply(jobs.history_owner_delete, request("delete_address", 2, address_id=1))
+    before = months()
+    assert before.keys() == {"202401", "202606"}
+    assert not published().has_changed("prediction_history")
+    apply(jobs.accounts_delete_cascade, request("delete_account", 1, target_user_id=2))
+    assert months()["202401"] == before["202401"] and months()["202606"] != before["202606"]
+    before = months()
+    apply(jobs.history_purge, now=NOON, execute=True)
+    assert months() == {"202606": before["202606"]}
+
+
+def test_the_history_of_one_user_is_chosen_in_the_scan(spark, apply, data_dir):
+    history = jobs.user_histories(spark, data_dir, user_id=3)
+    found = rows_of(history, "kind", "id", "position")
+    assert sorted(found) == [("address", 3, 1), ("prediction", 3, 1)]
+    assert "EqualTo(user_id,3)" in executed_plan(history)
+
+
 def test_role_changes_touch_only_their_targets_and_the_owner(apply, stored):
     before = stored("accounts")
     apply(
@@ -81,15 +148,15 @@ def test_role_changes_touch_only_their_targets_and_the_owner(apply, stored):
 
 def test_a_deletion_takes_all_three_tables_or_none(apply, stored, monkeypatch):
     tables = ("accounts", "prediction_history", "address_history")
-    replace = Transaction.replace
+    append = Transaction.append
 
-    def fail_on_addresses(changes, name, rows):
+    def fail_on_addresses(changes, name, rows, **options):
         if name == "address_history":
             raise InterruptedError
-        replace(changes, name, rows)
+        return append(changes, name, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Transaction, "replace", fail_on_addresses)
+        patch.setattr(Transaction, "append", fail_on_addresses)
         apply(jobs.accounts_delete_cascade, request("delete_account", 1, target_user_id=2))
     assert [sorted(stored(table)) for table in tables] == [[1, 2, 3, 4]] * 3
     assert rows_of(apply(jobs.accounts_delete_cascade)) == [(1, 2, "deleted", 2, 2)]
