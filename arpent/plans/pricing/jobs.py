@@ -5,12 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.plans.pricing import encoding, model, release, scoring, service, training_data
+from arpent.plans.pricing import encoding, model, refresh, release, scoring, service, training_data
 from arpent.plans.requests import requests_of
+from arpent.plans.sales import jobs as sales_jobs
 from arpent.sources.formats import CSV
 from arpent.sources.inputs import read_table
 from arpent.sources.store import open_store
 from arpent.sources.tables import small_table
+from arpent.sources.workspace import stage
 
 ENCODED_SALES = "encoded_sales"
 CORRELATION_MATRIX = "sales_correlations.csv"
@@ -72,7 +74,7 @@ def price_model_train(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Train and save the price model; give each usable sale's estimate and the test scores."""
-    split = training_split(spark, data_dir)
+    split = stage(training_split(spark, data_dir))
     store = service.model_store(spark, data_dir, store_dir)
     service.put_in_service(service.train_price_model(split), store)
     saved = model.PriceModel.load(store, release.PRICE_MODEL)
@@ -85,15 +87,19 @@ def price_model_train(
 
 
 def price_model_compare(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    forest_depth: int = model.FOREST_DEPTH,
 ) -> DataFrame:
     """Let a random forest compete with the boosted trees, and publish the leaderboard."""
     learners = {
-        model.RANDOM_FOREST: model.random_forest(),
+        model.RANDOM_FOREST: model.random_forest(depth=forest_depth),
         model.BOOSTED_TREES: model.boosted_trees(),
     }
     store = open_store(spark, store_dir)
-    board = release.compare_learners(training_split(spark, data_dir), learners, store)
+    board = release.compare_learners(stage(training_split(spark, data_dir)), learners, store)
     rows = (entry.values() for entry in board)
     return small_table(spark, rows, f"modele string, {_FIGURE_COLUMNS}, best boolean")
 
@@ -106,12 +112,34 @@ def price_model_delivery(
     minimum_r2: float = release.MINIMUM_R2,
 ) -> DataFrame:
     """Train a candidate and put it in service only if it explains enough of the test prices."""
-    candidate = service.train_price_model(training_split(spark, data_dir))
+    candidate = service.train_price_model(stage(training_split(spark, data_dir)))
     verdict = release.deliver(candidate, open_store(spark, store_dir), minimum_r2)
     row = [verdict[name] for name in (*release.FIGURES, "minimum_r2", "decision")]
     return small_table(spark, [row], f"{_FIGURE_COLUMNS}, minimum_r2 double, decision string")
 
 
+def sales_model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    minimum_rows: int = training_data.MINIMUM_ROWS,
+    minimum_r2: float = release.MINIMUM_R2,
+    continue_on_error: bool = True,
+) -> DataFrame:
+    """Clean the sale files, check the data, train a candidate and release it if all is well."""
+    store = open_store(spark, store_dir)
+    clean_sales = sales_jobs.sales_clean(spark, data_dir, store_dir=store.root)
+    store.refresh()
+    result = refresh.refresh_model(clean_sales, store, minimum_rows, minimum_r2, continue_on_error)
+    return small_table(
+        spark,
+        [(read_table(spark, data_dir, "sale_records").count(), *result.values())],
+        f"""lignes_brutes bigint, lignes_propres bigint, failed_checks array<string>,
+        {_FIGURE_COLUMNS}, decision string""",
+    )
+
+
 def price_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each price request whether the model covers it, and if not, why."""
     validated = scoring.validate_requests(_price_requests(spark, data_dir))

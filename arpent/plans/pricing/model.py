@@ -1,10 +1,7 @@
 """Fitting, evaluating, saving and loading the models that estimate a flat's price.
 
-Tree learners pass over their input once per level of every tree, 1,500 times for the boosted
-model. Under squared error, though, all sales with the same features act as one example with their
-mean price and their number as weight. So the sales are aggregated once, and the learner's passes
-cost as much as the number of distinct kinds of flat, not as the number of sales. Scoring, too,
-walks the trees once per kind of flat.
+The learners see every training sale as a row of its own, so sampling, the bootstrap and leaf sizes
+all count sales. Scoring walks the trees only once per kind of flat.
 """
 
 import math
@@ -36,14 +33,16 @@ BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
 ESTIMATE = "prix_estime"
 
-_EXAMPLES_PER_TASK = 100_000
-_SHARED_SETTINGS = {
-    "labelCol": PRICE,
-    "weightCol": "sales",
-    "predictionCol": ESTIMATE,
-    "maxBins": 256,
-    "seed": SEED,
-}
+METRICS = (
+    "modele", "type_probleme", "cible", "features", "lignes_total", "lignes_train", "lignes_test",
+    "r2_score", "mae_euros", "rmse_euros", "test_size", "random_state",
+)
+# With three features, deeper trees only fit noise: MLlib's deepest, 30, have no lower test error.
+FOREST_DEPTH = 10
+
+_SALES_PER_TASK = 500_000
+_LEAST_TASKS = 4
+_SHARED_SETTINGS = {"labelCol": PRICE, "predictionCol": ESTIMATE, "maxBins": 256, "seed": SEED}
 
 
 def boosted_trees(trees: int = 300) -> Estimator:
@@ -55,17 +54,15 @@ def boosted_trees(trees: int = 300) -> Estimator:
         stepSize=0.05,
         subsamplingRate=0.9,
         featureSubsetStrategy="0.9",
-        # MLlib has no penalty on leaf values, so only this keeps a leaf from fitting one odd sale.
-        minInstancesPerNode=20,
         **_SHARED_SETTINGS,
     )
 
 
-def random_forest(trees: int = 200) -> Estimator:
+def random_forest(trees: int = 200, depth: int = FOREST_DEPTH) -> Estimator:
     """The learner that the price model is compared with."""
     return RandomForestRegressor(
         numTrees=trees,
-        maxDepth=10,
+        maxDepth=depth,
         minInstancesPerNode=2,
         featureSubsetStrategy="all",
         **_SHARED_SETTINGS,
@@ -73,21 +70,17 @@ def random_forest(trees: int = 200) -> Estimator:
 
 
 def training_examples(split: DataFrame) -> DataFrame:
-    """One weighted example per distinct features among the training sales.
+    """The training sales of a staged split, dealt out over the tasks.
 
-    Their order and partitioning depend only on their values, and prices are summed exactly, so
-    the same sales give the same model on any cluster and from any file layout.
+    Their order and partitioning depend only on their ids, so the same sales give the same model on
+    any cluster and from any file layout.
     """
-    mean_price = f"CAST(sum(CAST({PRICE} AS decimal(18, 2))) AS double) / count(*) AS {PRICE}"
-    examples = materialize(
-        split.where("split = 'train'")
-        .groupBy(*FEATURES)
-        .agg(F.expr(mean_price), F.expr("count(*) AS sales"))
-    )
-    tasks = math.ceil(examples.count() / _EXAMPLES_PER_TASK)
-    if not tasks:
+    sales = split.where("split = 'train'").select("id", *FEATURES, PRICE)
+    count = sales.count()
+    if not count:
         raise MissingInputError("There are no usable sales to train on")
-    return materialize(examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES))
+    tasks = max(math.ceil(count / _SALES_PER_TASK), _LEAST_TASKS)
+    return materialize(sales.repartition(tasks, "id").sortWithinPartitions("id").drop("id"))
 
 
 def fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
@@ -137,7 +130,7 @@ class PriceModel:
         pipeline = fit(learner, examples)
         test_sales = split.where("split = 'test'")
         tested = regression_metrics(_with_estimates(test_sales, pipeline)).first()
-        training_rows = examples.selectExpr("sum(sales)").first()[0]
+        training_rows = examples.count()
         metrics = {
             "modele": name,
             "type_probleme": "regression",

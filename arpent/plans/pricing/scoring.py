@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.districts import FIRST_DISTRICT, LAST_DISTRICT, district_strict
+from arpent.operators.loading import claim, unclaimed
 from arpent.operators.rules import breaks_any, broken_rules
+from arpent.plans.accounts.tables import LEDGERS, PREDICTIONS, append_history
 from arpent.plans.pricing.model import ESTIMATE, PriceModel
+from arpent.plans.requests import with_caller_role
+from arpent.sources.store import Transaction
 
 # The flats that the model may be asked about: inclusive limits per request field.
 _LIMITS = {
@@ -33,6 +37,28 @@ def estimate_valid(requests: DataFrame, model: PriceModel) -> DataFrame:
     return model.estimate(valid, area="surface", rooms="nombre_pieces")
 
 
+def judge_for_history(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the ``outcome``: only the valid requests of active accounts are 'recorded'."""
+    outcome = (
+        F.when(breaks_any(_REQUEST_RULES), "invalid")
+        .when(F.isnull("caller_role"), "not_signed_in")
+        .otherwise("recorded")
+    )
+    return with_caller_role(requests, accounts).select(*requests.columns, outcome.alias("outcome"))
+
+
+def record_estimates(judged: DataFrame, changes: Transaction, model: PriceModel) -> None:
+    """Append to the history an estimate for each request to be recorded, at most once ever."""
+    wanted = judged.where("outcome = 'recorded'")
+    new = unclaimed(changes, LEDGERS[PREDICTIONS], wanted, "received_at")
+    rows = estimate_valid(new, model).selectExpr(
+        "request_id", "user_id", "surface", "nombre_pieces AS nb_pieces", "arrondissement",
+        f"greatest({ESTIMATE}, 0) AS predicted_price", "received_at AS created_at",
+    )
+    recorded = append_history(changes, PREDICTIONS, rows)
+    claim(changes, LEDGERS[PREDICTIONS], recorded, "created_at", "id")
+
+
 def quote(requests: DataFrame, model: PriceModel) -> DataFrame:
     """The valid requests with an estimate and a range of one typical error on each side."""
     error = f"{model.typical_error}D"

@@ -8,7 +8,7 @@ from arpent.plans.pricing.release import PRICE_MODEL
 from arpent.plans.pricing.training_data import split_sales, usable_sales
 from arpent.sources.inputs import read_table
 from arpent.sources.store import Store
-from arpent.sources.workspace import scratch_folder
+from arpent.sources.workspace import scratch_folder, stage
 
 
 def train_price_model(split: DataFrame) -> PriceModel:
@@ -38,6 +38,6 @@ def model_in_service(spark: SparkSession, data_dir: str, store_dir: str | None)
     """Load the saved model. A named store must have one; a temporary store gets one trained."""
     store = model_store(spark, data_dir, store_dir)
     if store_dir is None and not store.has(PRICE_MODEL):
-        split = split_sales(read_table(spark, data_dir, "flat_sales"))
+        split = stage(split_sales(read_table(spark, data_dir, "flat_sales")))
         put_in_service(train_price_model(split), store)
     return PriceModel.load(store, PRICE_MODEL)

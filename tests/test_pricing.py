@@ -7,12 +7,24 @@ import numpy as np
 import pytest
 
 from arpent.errors import MissingInputError
+from arpent.plans.accounts import day_batch, registration
+from arpent.plans.accounts.jobs import app_requests_apply
 from arpent.plans.pricing import encoding, jobs, model, release, scoring, service, training_data
 from arpent.plans.pricing.model import PriceModel
 from arpent.sources.inputs import read_table
 from arpent.sources.tables import small_table
 from arpent.streaming.jobs import stream_price_history_append
-from tests.awkward import account, flat_sale, numbered, prediction, published_advert, request
+from tests.awkward import (
+    account,
+    candidate,
+    flat_sale,
+    name_change,
+    numbered,
+    prediction,
+    published_advert,
+    request,
+    sale_record,
+)
 from tests.support import (
     AS_IF_LARGE,
     assert_same_rows,
@@ -101,6 +113,64 @@ def test_a_known_price_rule_is_learned_from_the_usable_sales_only(spark, data_di
     assert sales.r2_score.unique() == pytest.approx([r2], abs=1e-4)
 
 
+@pytest.mark.parametrize("learner", [model.boosted_trees, model.random_forest])
+def test_many_sales_of_few_kinds_beat_a_flat_price_per_square_metre(spark, learner):
+    sales = spark.range(6_000).selectExpr(
+        "id",
+        "20D + id % 10 * 15 AS surface_reelle_bati",
+        "2 AS nombre_pieces_principales",
+        "CAST(1 + id % 3 AS int) AS arrondissement",
+        "surface_reelle_bati * (6000 + 3000 * arrondissement + hash(id) % 300) AS valeur_fonciere",
+    )
+    split = training_data.split_sales(sales)
+    examples = model.training_examples(split)
+    errors = split.selectExpr("avg(abs(valeur_fonciere - 12000 * surface_reelle_bati))")
+    trained = PriceModel.train("few kinds", learner(5), split, examples)
+    assert trained.typical_error < errors.first()[0] / 4
+    assert examples.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_a_refresh_releases_a_model_only_if_data_and_score_allow(
+    spark, data_dir, store_dir, published, monkeypatch
+):
+    monkeypatch.setattr(service, "boosted_trees", lambda: model.boosted_trees(2))
+
+    def refresh(**options) -> dict:
+        result = jobs.sales_model_refresh(spark, data_dir, store_dir=store_dir, **options)
+        return result.first().asDict()
+
+    deliver(data_dir, "sale_records", [sale_record()] * 2)
+    closed = ["all_districts", "enough_rows"]
+    assert [*refresh().values()] == [2, 1, closed, 1, 0, 1, None, None, None, "data_refused"]
+    records = [
+        sale_record(
+            code_postal=str(75_000 + district),
+            surface_reelle_bati=str(area),
+            valeur_fonciere=str(10_000 * area),
+        )
+        for district in range(1, 21)
+        for area in range(21, 121, 10)
+    ]
+    deliver(data_dir, "sale_records", records)
+    assert refresh(continue_on_error=False)["lignes_total"] is None
+    assert not published().has(release.CANDIDATE_MODEL)
+    for options, decision in (
+        ({}, "data_refused"),
+        ({"minimum_rows": 201, "minimum_r2": 1.1}, "model_refused"),
+        ({"minimum_rows": 201}, "accepted"),
+    ):
+        result = refresh(**options)
+        assert (result["lignes_test"], result["decision"]) == (41, decision)
+        assert result["r2_score"] > 0.99 and published().has(release.CANDIDATE_MODEL)
+        assert published().has(release.PRICE_MODEL) == (decision == "accepted")
+
+
+def test_every_district_gets_its_indicator_however_many_there_are(spark):
+    rows = numbered("id", [flat_sale(arrondissement=district) for district in range(1_001)])
+    encoded = encoding.encode(frame(spark, "flat_sales", rows))
+    assert len(encoded.columns) == 1 + len(encoding.SCALED_NAMES) + 1_001
+
+
 def test_metrics_equal_their_definitions(spark):
     def measured(*pairs):
         estimated = small_table(spark, pairs, "valeur_fonciere double, prix_estime double")
@@ -110,9 +180,9 @@ def test_metrics_equal_their_definitions(spark):
     assert measured((100, 110)) == [(1, None, 10.0, 10.0)]
 
 
-def test_examples_stand_for_exactly_the_training_sales(sales):
+def test_examples_are_exactly_the_training_sales(sales):
     split = training_data.split_sales(sales)
-    totals = model.training_examples(split).selectExpr("sum(sales)", "sum(sales * valeur_fonciere)")
+    totals = model.training_examples(split).selectExpr("count(*)", "sum(valeur_fonciere)")
     training = split.where("split = 'train'").selectExpr("count(*)", "sum(valeur_fonciere)")
     assert rows_of(totals)[0] == pytest.approx(rows_of(training)[0], rel=1e-12)
     with pytest.raises(MissingInputError):
@@ -210,3 +280,47 @@ def test_streamed_requests_enter_the_history_once(
     assert recorded_after(ask(1), ask(5, minute=-99_999)) == [(1, 40.13), (5, 40.13)]
     ids = [number for (number,) in rows_of(published().read("prediction_history"), "id")]
     assert len(set(ids)) == len(ids) == 3 and min(ids) == 50
+
+
+def test_a_days_requests_apply_in_order_together_and_once(
+    spark, small_model, data_dir, store_dir, published, monkeypatch
+):
+    # The accounts and requests are made up.
+    service.put_in_service(small_model, published())
+    flat = {"surface": 40.0, "nombre_pieces": 2, "arrondissement": 11}
+    queue = [
+        request("register", email="USER3@mail.example"),
+        request("delete_account", 1, target_user_id=3),
+        request("delete_account", 2, target_user_id=4),
+        request("set_role", 1, target_user_id=2, role="user"),
+        request("predict", 3, **flat),
+        request("predict", 4, **flat),
+        request("geocode", 4, adresse="1 rue", candidates=[candidate()]),
+        request("delete_prediction", 4, prediction_id=900),
+        request("dance", 4),
+    ]
+    tables = {
+        "accounts": [account(1, "admin"), account(2, "admin"), account(3), account(4)],
+        "prediction_history": [prediction(4, id=900), prediction(700, id=1)],
+        "address_history": [],
+        "app_requests": numbered("request_id", queue) * 2,
+        "profile_requests": numbered("request_id", [name_change(4, ["last_name"], None, "New")]),
+    }
+    for name, rows in tables.items():
+        deliver(data_dir, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(registration, "register", lambda *_: 1 / 0)
+        app_requests_apply(spark, data_dir, store_dir=store_dir)
+    assert not published().has("accounts")
+    for applied in (10, 0):
+        accounts = app_requests_apply(spark, data_dir, store_dir=store_dir)
+        assert sorted(rows_of(accounts.drop("first_name", "is_active"))) == [
+            ("registered", 1, "user3@mail.example", None, "user", 0, 0),
+            ("stored", 1, "user1@mail.example", None, "admin", 0, 0),
+            ("stored", 2, "user2@mail.example", None, "user", 0, 0),
+            ("stored", 4, "user4@mail.example", "New", "user", 1, 1),
+        ]
+        assert sum(line["count"] for line in published().read_json(day_batch.REPORT)) == applied
+    assert max(rows_of(published().read("prediction_history"), "id")) > (900,)
+    assert max(rows_of(published().read("accounts"), "id")) > (700,)
