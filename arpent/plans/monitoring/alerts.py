@@ -30,15 +30,14 @@ def _breaches(scope_windows: DataFrame) -> DataFrame:
     return judged.where("breach")
 
 
-def alert_episodes(scope_windows: DataFrame) -> DataFrame:
-    """From ``scope_sums``: when each alert that fired was first pending, fired and was resolved.
+def episodes_of(stretches: DataFrame) -> DataFrame:
+    """Join an ``alert``'s stretches of breach that touch; keep those that outlast its ``hold``.
 
-    Each breaching minute counts +1 at its own time and -1 a minute later. Inside a run these
+    Each stretch counts +1 at ``since`` and -1 at ``until``, both in seconds. Inside a run these
     cancel out, so only the first minute of each run and the first one after it are left to sort.
     """
     edges = (
-        _breaches(scope_windows)
-        .selectExpr("alert", "hold", "stack(2, at, 1, at + 60, -1) AS (at, step)")
+        stretches.selectExpr("alert", "hold", "stack(2, since, 1, until, -1) AS (at, step)")
         .groupBy("alert", "hold", "at")
         .agg(F.expr("sum(step) AS step"))
         .where("step != 0")
@@ -53,13 +52,6 @@ def alert_episodes(scope_windows: DataFrame) -> DataFrame:
     )
 
 
-def incidents(episodes: DataFrame, outages: DataFrame) -> DataFrame:
-    """The alert episodes, and the outages as episodes that fire a minute after the last success."""
-    return episodes.unionByName(
-        outages.selectExpr(
-            "if(cause = 'database', 'database_down', 'service_down') AS alert",
-            "last_ok AS pending_at",
-            "last_ok + INTERVAL 1 MINUTE AS firing_at",
-            "next_ok AS resolved_at",
-        )
-    )
+def alert_episodes(scope_windows: DataFrame) -> DataFrame:
+    """From ``scope_sums``: when each alert that fired was first pending, fired and was resolved."""
+    return episodes_of(_breaches(scope_windows).selectExpr("*", "at AS since", "at + 60 AS until"))

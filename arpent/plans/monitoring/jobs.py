@@ -5,7 +5,6 @@ Each covers all that is on record, unless ``during`` narrows it to a range of ti
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.operators.sizing import spread
 from arpent.plans.monitoring import estimates, reports
 from arpent.plans.monitoring.request_log import EXCEPTION_EVENT, may_mention, requests_in
 from arpent.plans.monitoring.time_range import ALL_TIME, TimeRange
@@ -17,7 +16,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str, during: TimeRange) -> DataFrame:
-    return during.apply(requests_in(spread(_log(spark, data_dir))), "ts")
+    return during.apply(requests_in(_log(spark, data_dir)), "ts")
 
 
 def request_latency_buckets(
@@ -47,7 +46,7 @@ def requests_in_flight(
     """Give the service's concurrency over time, as a gauge read at each tick would have."""
     # A request that ended after the range may have been running during it.
     requests = _requests(spark, data_dir, TimeRange(since=during.since))
-    return during.apply(reports.in_flight(requests, tick_seconds), "tick")
+    return reports.in_flight(requests, tick_seconds, during)
 
 
 def request_exceptions_by_type(

@@ -7,7 +7,7 @@ from arpent.functions.moments import MICROS_PER_SECOND, start_of_period, utc_day
 from arpent.operators.combine import stack
 from arpent.plans.monitoring.request_log import IS_SERVER_ERROR
 
-_HEALTH_ROUTE = "/health"
+IS_CHECK = f"http_route = '/health' AND (http_status_code = 200 OR {IS_SERVER_ERROR})"
 
 
 def check_summary(requests: DataFrame) -> DataFrame:
@@ -17,9 +17,7 @@ def check_summary(requests: DataFrame) -> DataFrame:
     ``last_ok`` matter; that row has no ``failed_at``. ``failures`` are counted per instant, since
     a late success may yet fall between any two of them.
     """
-    checks = requests.where(
-        f"http_route = '{_HEALTH_ROUTE}' AND (http_status_code = 200 OR {IS_SERVER_ERROR})"
-    )
+    checks = requests.where(IS_CHECK)
     failed_at = F.expr("if(http_status_code = 200, NULL, ts) AS failed_at")
     return checks.groupBy(F.expr(start_of_period("ts", 60)).alias("minute"), failed_at).agg(
         F.expr("min(if(http_status_code = 200, ts, NULL)) AS first_ok"),
@@ -42,8 +40,8 @@ def _timeline(summary: DataFrame) -> DataFrame:
     return stack([successes.withColumn("at", F.col("first_ok")), failures.select("at", "failures")])
 
 
-def _with_previous_success(timeline: DataFrame) -> DataFrame:
-    """Add ``previous_ok``, the latest success before the row.
+def with_earlier_maxima(timeline: DataFrame, **columns: str) -> DataFrame:
+    """Add, under each given name, a column's highest value among the rows ``at`` earlier times.
 
     Days are sorted independently. What a day inherits comes from a list of one row per day.
     """
@@ -52,16 +50,17 @@ def _with_previous_success(timeline: DataFrame) -> DataFrame:
     earlier_today = Window.partitionBy("day").orderBy("at")
     earlier_today = earlier_today.rowsBetween(Window.unboundedPreceding, -1)
     inherited = dated.groupBy("day").agg(
-        F.max(F.max("last_ok")).over(earlier_days).alias("inherited_ok")
+        *(F.max(F.max(column)).over(earlier_days).alias(name) for name, column in columns.items())
+    )
+    return dated.join(inherited, "day").withColumns(
+        {name: F.coalesce(F.max(columns[name]).over(earlier_today), name) for name in columns}
     )
-    previous = F.coalesce(F.max("last_ok").over(earlier_today), F.col("inherited_ok"))
-    return dated.join(inherited, "day").withColumn("previous_ok", previous)
 
 
 def health_outages(summary: DataFrame) -> DataFrame:
     """From ``check_summary``: each outage, blamed on the database if checks failed during it."""
     gaps = (
-        _with_previous_success(_timeline(summary))
+        with_earlier_maxima(_timeline(summary), previous_ok="last_ok")
         .groupBy("previous_ok")
         .agg(F.expr("min(first_ok) AS next_ok"), F.expr("sum(failures) AS failures"))
     )

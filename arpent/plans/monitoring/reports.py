@@ -1,10 +1,12 @@
 """Reports over all the requests in a log."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.errors import require_positive
-from arpent.functions.moments import MICROS_PER_SECOND, period_number, start_of_period
+from arpent.functions.moments import MICROS_PER_SECOND, as_utc, period_number, start_of_period
 from arpent.functions.text import empty_to_null, trim_space
 from arpent.plans.monitoring.request_log import IS_EXCEPTION, IS_SERVER_ERROR
 from arpent.plans.monitoring.scopes import (
@@ -17,6 +19,10 @@ from arpent.plans.monitoring.scopes import (
     with_p95,
     with_scopes,
 )
+from arpent.plans.monitoring.time_range import ALL_TIME, TimeRange
+from arpent.session import task_count
+
+_TICKS_PER_BLOCK = 65_536
 
 
 def _api_buckets() -> list[str]:
@@ -64,26 +70,38 @@ def traffic_series(requests: DataFrame, period_minutes: int) -> DataFrame:
     )
 
 
-def in_flight(requests: DataFrame, tick_seconds: int) -> DataFrame:
-    """Per method, the requests that had started but not ended at each tick of the clock.
+def _first_tick_from(moment: datetime, tick_seconds: int) -> int:
+    return -((datetime(1970, 1, 1) - as_utc(moment)) // timedelta(seconds=tick_seconds))
+
+
+def in_flight(requests: DataFrame, tick_seconds: int, during: TimeRange = ALL_TIME) -> DataFrame:
+    """Per method, the requests that had started but not ended at each tick of the range.
 
-    Requests that span the same ticks are counted together before the ticks are listed.
+    Spans are cut to the range first, and those over the same ticks are counted together. A long
+    span is split into blocks, which are spread over the tasks before their ticks are listed.
     """
     require_positive(tick_seconds=tick_seconds)
+    earliest = _first_tick_from(during.since or datetime.min, tick_seconds)
+    latest = _first_tick_from(during.until or datetime.max, tick_seconds) - 1
     # The ticks before an instant are those at or before the microsecond that precedes it.
     just_before = "timestamp_micros(unix_micros(ts) - 1 - {})"
-    duration = "CAST(duration_ms * 1000 + 0.5D AS bigint)"
+    # A duration that would overflow began before any range, so its null yields to the range.
+    duration = "if(duration_ms < 1e15, CAST(duration_ms * 1000 + 0.5D AS bigint), NULL)"
+    first_tick = f"{period_number(just_before.format(duration), tick_seconds)} + 1"
     spans = requests.selectExpr(
         "http_method",
-        f"{period_number(just_before.format(duration), tick_seconds)} + 1 AS first_tick",
-        f"{period_number(just_before.format(0), tick_seconds)} AS last_tick",
+        f"greatest({first_tick}, {earliest}) AS first_tick",
+        f"least({period_number(just_before.format(0), tick_seconds)}, {latest}) AS last_tick",
     )
+    block_end = f"least(block + {_TICKS_PER_BLOCK - 1}, last_tick)"
     tick = F.expr(f"timestamp_micros(number * {tick_seconds * MICROS_PER_SECOND}) AS tick")
     return (
         spans.where("first_tick <= last_tick")
         .groupBy(*spans.columns)
         .count()
-        .selectExpr("*", "explode(sequence(first_tick, last_tick)) AS number")
+        .selectExpr("*", f"explode(sequence(first_tick, last_tick, {_TICKS_PER_BLOCK})) AS block")
+        .repartition(task_count(requests.sparkSession), "block")
+        .selectExpr("*", f"explode(sequence(block, {block_end})) AS number")
         .groupBy(tick, "http_method")
         .agg(F.expr("sum(count) AS in_flight"))
     )

@@ -59,5 +59,5 @@ def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
 
 def requests_in(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """The served requests in the log. ``ts`` is the instant at which a request ended."""
-    parsed = parse_lines(lines.select("line"), extra_fields).drop("line")
+    parsed = parse_lines(lines, extra_fields).drop("line")
     return evaluate_once(parsed).where("status = 'request'").drop("status")

@@ -4,17 +4,24 @@ Each reads the files of its input table as a stream, catches up, and returns its
 stands. Run again on the same ``store_dir``, it reads only the files that have arrived since.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.plans.accounts.tables import ACCOUNTS, PREDICTIONS
+from arpent.functions.moments import as_utc
+from arpent.plans.accounts.tables import ACCOUNTS, ADDRESSES, PREDICTIONS
 from arpent.plans.monitoring import windows
 from arpent.plans.monitoring.request_log import REQUEST_COLUMNS, may_mention
+from arpent.plans.neighbourhood import places
 from arpent.plans.pricing.service import model_in_service
-from arpent.sources.inputs import stream_table
+from arpent.sources.inputs import read_table_or_empty, stream_table
 from arpent.sources.store import open_store
-from arpent.streaming import listings, predictions, request_log, sales
+from arpent.streaming import addresses, listings, predictions, request_log, sales
 from arpent.streaming.runner import CATCH_UP, Pace
 
+# The moment up to which the critical alerts are judged, unless they are given another.
+REPORTING_MOMENT = datetime(2026, 6, 15, 2, 5)
+
 
 def _follow_log(
     monitor: request_log.Monitor,
@@ -91,6 +98,23 @@ def stream_health_outages(
     return request_log.HEALTH.follow(checks, open_store(spark, store_dir), pace)
 
 
+def stream_availability_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    now: datetime = REPORTING_MOMENT,
+) -> DataFrame:
+    """Keep the record of when the service or its database was down, also while it still is.
+
+    A run that catches up judges up to ``now``; one that keeps polling follows the clock.
+    """
+    lines = stream_table(spark, data_dir, "api_log", pace.files_per_batch)
+    clock = as_utc if pace.poll_seconds else lambda: now
+    return request_log.follow_availability(lines, open_store(spark, store_dir), clock, pace)
+
+
 def stream_service_incidents(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -125,6 +149,20 @@ def stream_price_history_append(
     return predictions.record_estimates(queue, model, store, pace)
 
 
+def stream_address_lookups(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Answer address requests as they arrive, with whichever sources of places are available."""
+
+    def read_catalogue() -> places.Catalogue:
+        tables = (read_table_or_empty(spark, data_dir, name) for name in places.SOURCE_TABLES)
+        return places.available_catalogue(*tables, ["stop_areas", "stop_lines"])
+
+    store = open_store(spark, store_dir).start_from(data_dir, ACCOUNTS, ADDRESSES)
+    queue = stream_table(spark, data_dir, "app_requests", pace.files_per_batch)
+    return addresses.answer_requests(queue, read_catalogue, store, pace)
+
+
 def stream_district_predictions(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

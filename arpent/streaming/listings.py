@@ -1,29 +1,22 @@
 """Merging newly collected adverts into a stored golden table.
 
-The table is partitioned by the delivery in which an advert was first seen. A delivery adds one
-partition, and rewrites only those that hold an advert it changes, typically the latest few.
+A delivery only appends its sightings, one per advert, so its cost doesn't grow with the table and
+nothing stored is rewritten. Sightings merge by minimum and maximum when the table is read, which
+makes the result the same in any order and after any replay.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.evaluation import cached
-from arpent.operators.joins import possible_matches
 from arpent.operators.rules import breaks_any
-from arpent.operators.sizing import spread
 from arpent.plans.listings.levels import GOLDEN_COLUMNS, IS_GOLDEN, keyed_candidates
 from arpent.plans.quality.anomalies import LISTING_AMOUNT_RULES
-from arpent.sources.store import Store, Transaction
+from arpent.sources.store import Snapshot, Store, Transaction
 from arpent.streaming.runner import CATCH_UP, Pace, apply_batches
 
 STREAMED_LISTINGS = "streamed_listings"
 
 _SIGHTING = ("advert_key", *GOLDEN_COLUMNS, "id", "date_scraping")
-_CHANGES_ADVERT = """
-    new.advert_key = stored.advert_key
-    AND (new.id < stored.id
-        OR greatest(new.date_scraping, stored.date_scraping) IS DISTINCT FROM stored.date_scraping)
-"""
 
 
 def golden_sightings(raw: DataFrame) -> DataFrame:
@@ -34,37 +27,24 @@ def golden_sightings(raw: DataFrame) -> DataFrame:
 
 
 def _one_per_advert(sightings: DataFrame) -> DataFrame:
+    """Each advert with its smallest id and its latest capture time."""
     return sightings.groupBy("advert_key", *GOLDEN_COLUMNS).agg(
-        F.expr("min(id) AS id"),
-        F.expr("max(date_scraping) AS date_scraping"),
-        F.expr("min(first_delivery) AS first_delivery"),
+        F.expr("min(id) AS id"), F.expr("max(date_scraping) AS date_scraping")
     )
 
 
-def _write(changes: Transaction, adverts: DataFrame) -> None:
-    partitioned = adverts.withColumn("delivery", F.col("first_delivery"))
-    changes.replace_partitions(STREAMED_LISTINGS, partitioned, "delivery")
+def absorb_adverts(changes: Transaction, raw: DataFrame) -> None:
+    """Append what a delivery says about new and known adverts."""
+    changes.append(STREAMED_LISTINGS, _one_per_advert(golden_sightings(raw)))
 
 
-def absorb_adverts(changes: Transaction, raw: DataFrame) -> None:
-    """Insert new adverts; give known ones their smallest id and their latest capture time."""
-    number = max(map(int, changes.partitions(STREAMED_LISTINGS)), default=0) + 1
-    sightings = golden_sightings(spread(raw))
-    delivered = _one_per_advert(sightings.withColumn("first_delivery", F.lit(number)))
-    if number == 1:
-        _write(changes, delivered)
-        return
-    known = changes.read(STREAMED_LISTINGS).drop(*GOLDEN_COLUMNS)
-    with cached(delivered), cached(possible_matches(known, delivered, ["advert_key"])) as stored:
-        changed = delivered.alias("new").join(stored.alias("stored"), F.expr(_CHANGES_ADVERT))
-        touched = [row[0] for row in changed.select("stored.first_delivery").distinct().collect()]
-        untouched = stored.where(~F.col("first_delivery").isin(touched))
-        to_merge = delivered.join(untouched, "advert_key", "left_anti")
-        rewritten = changes.read(STREAMED_LISTINGS, touched)
-        _write(changes, _one_per_advert(to_merge.unionByName(rewritten)))
+def streamed_adverts(tables: Snapshot) -> DataFrame:
+    """The golden table as all deliveries so far make it."""
+    adverts = _one_per_advert(tables.read(STREAMED_LISTINGS))
+    return adverts.select("id", *GOLDEN_COLUMNS, "date_scraping")
 
 
 def follow_listings(raw: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Take in the new deliveries of a stream of raw adverts, and return the golden table."""
     apply_batches(raw, store, STREAMED_LISTINGS, absorb_adverts, pace)
-    return store.read(STREAMED_LISTINGS).select("id", *GOLDEN_COLUMNS, "date_scraping")
+    return streamed_adverts(store)

@@ -3,19 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.loading import append_with_new_ids, claim_new_requests
-from arpent.plans.accounts.tables import ACCOUNTS, PREDICTIONS
+from arpent.plans.accounts.tables import ACCOUNTS, LEDGERS, PREDICTIONS
 from arpent.plans.monitoring.estimates import estimate_sums, with_last_estimate
-from arpent.plans.pricing.model import ESTIMATE, PriceModel
-from arpent.plans.pricing.scoring import REQUEST_FIELDS, estimate_valid
-from arpent.plans.requests import with_caller_role
+from arpent.plans.pricing import scoring
+from arpent.plans.pricing.model import PriceModel
 from arpent.sources.store import Store, Transaction
 from arpent.sources.tables import decimals_as_doubles
 from arpent.streaming.rollups import Rollup
 from arpent.streaming.runner import CATCH_UP, Pace, apply_batches
 
-RECORDED_REQUESTS = "prediction_history_requests"
-
 DISTRICT_DAYS = Rollup(
     "district_prediction_days", ["jour", "arrondissement"], "year(jour)", combine={"latest": "max"}
 )
@@ -26,28 +22,19 @@ def record_estimates(
 ) -> DataFrame:
     """Append an estimate to the history for each valid price request of an active account.
 
-    A request is recorded once, however often and late it is delivered. Returns all rows recorded
-    so far, with their request ids.
+    A request is recorded once, however often and late it is delivered. Returns the rows recorded
+    so far that haven't been deleted since, with their request ids.
     """
 
     def record(changes: Transaction, batch: DataFrame) -> None:
-        callers = with_caller_role(batch.distinct(), changes.read(ACCOUNTS))
-        rows = estimate_valid(callers.where("caller_role IS NOT NULL"), model).selectExpr(
-            "request_id",
-            "user_id",
-            "CAST(surface AS decimal(10, 2)) AS surface",
-            "nombre_pieces AS nb_pieces",
-            "arrondissement",
-            f"CAST(greatest({ESTIMATE}, 0) AS decimal(14, 2)) AS predicted_price",
-            "received_at AS created_at",
-        )
-        new = claim_new_requests(changes, RECORDED_REQUESTS, rows)
-        append_with_new_ids(changes, PREDICTIONS, new, identity=["request_id"])
+        judged = scoring.judge_for_history(batch.distinct(), changes.read(ACCOUNTS))
+        scoring.record_estimates(judged, changes, model)
 
     signed_in = queue.where("kind = 'predict' AND user_id IS NOT NULL")
-    requests = signed_in.select("request_id", "received_at", "user_id", *REQUEST_FIELDS)
-    apply_batches(requests, store, RECORDED_REQUESTS, record, pace)
-    return decimals_as_doubles(store.read(RECORDED_REQUESTS))
+    requests = signed_in.select("request_id", "received_at", "user_id", *scoring.REQUEST_FIELDS)
+    apply_batches(requests, store, LEDGERS[PREDICTIONS], record, pace)
+    recorded = store.read(LEDGERS[PREDICTIONS]).join(store.read(PREDICTIONS), "id")
+    return decimals_as_doubles(recorded.drop("id"))
 
 
 def _absorb_predictions(changes: Transaction, batch: DataFrame) -> None:

@@ -1,15 +1,16 @@
 """Following the service's log: the typed request table and the monitoring figures."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from arpent.functions.moments import utc_day
 from arpent.operators.evaluation import cached
-from arpent.operators.sizing import spread
-from arpent.plans.monitoring import alerts, outages, windows
+from arpent.plans.monitoring import alerts, availability, outages, windows
 from arpent.plans.monitoring.request_log import REQUEST_COLUMNS, parse_lines, requests_in
 from arpent.session import concurrently
 from arpent.sources.store import Store, Transaction
@@ -67,8 +68,12 @@ class Monitor:
         """Bring the summary and the findings up to date with a batch of requests."""
         self.summary.absorb(changes, self.summarize(requests))
         if self.findings:
-            table, find = self.findings
-            changes.replace(table, find(changes.read(self.summary.table)))
+            self.draw_findings(changes)
+
+    def draw_findings(self, changes: Transaction) -> None:
+        """Replace the findings by those of the summary as it stands."""
+        table, find = self.findings
+        changes.replace(table, find(changes.read(self.summary.table)))
 
     def read(self, store: Store) -> DataFrame:
         """The findings as they stand, or else the summary."""
@@ -78,9 +83,9 @@ class Monitor:
         """Take in the new lines of a log stream, and ``read`` the result."""
 
         def absorb_lines(changes: Transaction, batch: DataFrame) -> None:
-            self.absorb(changes, requests_in(spread(batch)))
+            self.absorb(changes, requests_in(batch))
 
-        apply_batches(lines.select("line"), store, self.summary.table, absorb_lines, pace)
+        apply_batches(lines, store, self.summary.table, absorb_lines, pace)
         return self.read(store)
 
 
@@ -116,17 +121,46 @@ HEALTH = Monitor(
 )
 
 
+def availability_monitor(now: Callable[[], datetime | None]) -> Monitor:
+    """The monitor of the two critical alerts, which are judged up to what ``now`` then says."""
+    return Monitor(
+        Rollup("active_minutes", ["at"], utc_day("at"), combine={"check": "max"}),
+        availability.minute_summary,
+        ("availability_alerts", lambda minutes: availability.availability_episodes(minutes, now())),
+    )
+
+
+def follow_availability(
+    lines: DataFrame, store: Store, now: Callable[[], datetime], pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the critical alerts current, and return their episodes.
+
+    A service that is down logs nothing and so starts no batch. The alerts are therefore judged
+    after every poll, whether it brought lines or not.
+    """
+    monitor = availability_monitor(now)
+    while True:
+        replace(monitor, findings=None).follow(lines, store, replace(pace, poll_seconds=None))
+        with store.transaction() as changes:
+            monitor.draw_findings(changes)
+        if not pace.poll_seconds:
+            return monitor.read(store)
+        time.sleep(pace.poll_seconds)
+
+
 def follow_service(lines: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep all monitors current together, in tables named ``service_...``; return the incidents.
 
     Parsing is most of a monitor's work, and here each line is parsed only once for all of them.
+    The critical alerts are judged up to the log's last minute.
     """
-    monitors = [one.renamed("service_") for one in (ALERTS, HEALTH, REQUEST_COUNTS, ROUTE_WINDOWS)]
+    watched = (ALERTS, availability_monitor(lambda: None), HEALTH, REQUEST_COUNTS, ROUTE_WINDOWS)
+    monitors = [one.renamed("service_") for one in watched]
 
     def absorb_lines(changes: Transaction, batch: DataFrame) -> None:
-        with cached(requests_in(spread(batch))) as requests:
+        with cached(requests_in(batch)) as requests:
             concurrently(store.spark, *(partial(one.absorb, changes, requests) for one in monitors))
 
-    apply_batches(lines.select("line"), store, "service_monitors", absorb_lines, pace)
-    episodes, health_outages = (one.read(store) for one in monitors if one.findings)
-    return alerts.incidents(episodes, health_outages)
+    apply_batches(lines, store, "service_monitors", absorb_lines, pace)
+    warnings, critical, *_ = monitors
+    return warnings.read(store).unionByName(critical.read(store))

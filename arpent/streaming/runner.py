@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from arpent.sources.store import Store, Transaction
+from arpent.sources.workspace import staging_scope
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def apply_batches(
         store.refresh()
         last_applied = store.mark(progress)
         if last_applied is None or number > last_applied:
-            with store.transaction() as changes:
+            with staging_scope(store.spark), store.transaction() as changes:
                 apply(changes, batch)
                 changes.set_mark(progress, number)
 

@@ -1,6 +1,4 @@
--- Every alert episode and every outage of the service.
+-- The episodes of all alerts; the critical ones up to the end of the log's last minute.
+WITH clock AS (SELECT date_trunc('minute', max(ts)) + INTERVAL 1 MINUTE FROM {{served_requests}})
 SELECT alert, pending_at, firing_at, resolved_at FROM {{stream_alert_episodes}}
-UNION ALL
-SELECT CASE WHEN failed_checks > 0 THEN 'database_down' ELSE 'service_down' END, last_ok,
-       last_ok + INTERVAL 60 SECONDS, next_ok
-FROM {{stream_health_outages}}
+UNION ALL FROM {{availability_episodes}}

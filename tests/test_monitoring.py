@@ -2,6 +2,8 @@
 
 from datetime import timedelta, timezone
 
+import pytest
+
 from arpent.plans.monitoring import jobs
 from arpent.plans.monitoring.time_range import TimeRange
 from tests.awkward import NOON, log_line, numbered, prediction
@@ -29,6 +31,19 @@ def test_a_request_that_ends_after_the_range_was_in_flight_during_it(spark, data
     assert sorted(rows_of(gauge, "tick", "in_flight")) == [(NOON, 1), (NOON + 5 * SECOND, 1)]
 
 
+@pytest.mark.parametrize("duration_ms", [2e13, 1e300])
+def test_an_endless_request_gives_just_the_ticks_of_the_range(spark, data_dir, duration_ms):
+    deliver_log(data_dir, log_line(3_600, duration_ms=duration_ms))
+    gauge = jobs.requests_in_flight(spark, data_dir, during=TimeRange(NOON, NOON + 60 * SECOND))
+    assert sorted(rows_of(gauge, "tick")) == [(NOON + at * SECOND,) for at in range(0, 60, 5)]
+
+
+def test_a_request_of_many_blocks_is_at_each_of_its_ticks_once(spark, data_dir):
+    deliver_log(data_dir, log_line(duration_ms=1e9))
+    gauge = jobs.requests_in_flight(spark, data_dir)
+    assert rows_of(gauge.selectExpr("count(*)", "max(in_flight)")) == [(200_000, 1)]
+
+
 def test_only_districts_with_an_estimate_in_the_range_show_their_last_one(spark, data_dir):
     history = [
         prediction(1, NOON, predicted_price=1),

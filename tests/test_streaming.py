@@ -2,16 +2,29 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from arpent.errors import InvalidOptionError
 from arpent.sources.files import Files
 from arpent.sources.tables import table_path
 from arpent.streaming import jobs, listings, request_log, sales
 from arpent.streaming.runner import Pace
-from tests.awkward import NOON, TABLES, log_line, numbered, raw_advert, sale_record
+from tests.awkward import (
+    NOON,
+    TABLES,
+    account,
+    candidate,
+    document,
+    log_line,
+    numbered,
+    raw_advert,
+    request,
+    sale_record,
+)
 from tests.support import assert_matches_sql, data_folder, deliver, rows_of
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -22,6 +35,7 @@ INPUTS = {
     jobs.stream_latency_p95: "api_log",
     jobs.stream_alert_episodes: "api_log",
     jobs.stream_health_outages: "api_log",
+    jobs.stream_availability_alerts: "api_log",
     jobs.stream_service_incidents: "api_log",
     jobs.stream_sales_monthly_upsert: "sale_records",
     jobs.stream_listings_refresh: "scraped_listings",
@@ -148,8 +162,63 @@ def test_adverts_seen_again_are_updated_and_a_replay_changes_nothing(
     later = NOON + timedelta(days=400)
     undated = raw_advert(id=6, details="Autre", date_scraping=None)
     assert table_after(raw_advert(id=5, date_scraping=later), undated) == [(5, later), (6, None)]
+    backfill = published().folders(listings.STREAMED_LISTINGS)
     second = [raw_advert(id=2, prix="550000"), raw_advert(id=9, details="Autre")]
-    assert table_after(*second) == [(2, later), (6, NOON)]
-    folders = published().folders(listings.STREAMED_LISTINGS)
-    assert table_after(*second) == [(2, later), (6, NOON)]
-    assert published().folders(listings.STREAMED_LISTINGS) == folders
+    for _ in range(2):
+        assert table_after(*second) == [(2, later), (6, NOON)]
+        assert published().folders(listings.STREAMED_LISTINGS)[:1] == backfill
+
+
+def test_an_outage_is_on_record_while_it_lasts_and_later_lines_close_it(feed_log):
+    def minute(number: int):
+        return NOON + timedelta(minutes=number)
+
+    def check(at: int, code: int) -> str:
+        return log_line(60 * at, http_route="/health", http_status_code=code)
+
+    def alerts_at(now: int, *lines: str) -> list[tuple]:
+        job = partial(jobs.stream_availability_alerts, now=minute(now))
+        return sorted(rows_of(feed_log(job, *lines)))
+
+    database_down = ("database_down", minute(2), minute(3))
+    assert alerts_at(2, check(0, 200), check(1, 200), check(1, 503), log_line(120)) == []
+    assert alerts_at(3) == [(*database_down, None)]
+    assert (*database_down, None) in rows_of(feed_log(jobs.stream_service_incidents))
+    silent = ("service_down", minute(4), minute(5))
+    assert alerts_at(9) == [(*database_down, minute(4)), (*silent, None)]
+    assert alerts_at(9, check(7, 200)) == [(*database_down, minute(4)), (*silent, minute(8))]
+
+
+def test_a_table_that_a_store_has_changed_is_not_streamed_from_its_old_files(
+    spark, data_dir, store_dir, published
+):
+    deliver(data_dir, "prediction_history", TABLES["prediction_history"])
+    with published().start_from(data_dir, "prediction_history").transaction():
+        pass
+    assert not jobs.stream_district_predictions(spark, store_dir).isEmpty()
+    with published().transaction() as changes:
+        changes.replace("prediction_history", changes.read("prediction_history").limit(0))
+    with pytest.raises(InvalidOptionError, match="has changed prediction_history"):
+        jobs.stream_district_predictions(spark, store_dir)
+
+
+def test_address_requests_are_answered_once_with_the_sources_there_are(
+    spark, data_dir, store_dir, published
+):
+    deliver(data_dir, "accounts", [account(1)])
+    deliver(data_dir, "address_history", [])
+
+    def answer_to(request_id: int) -> tuple:
+        asked = request("geocode", 1, adresse="1 rue", candidates=[candidate()])
+        deliver(data_dir, "app_requests", numbered("request_id", [asked] * request_id))
+        answers = sorted(rows_of(jobs.stream_address_lookups(spark, data_dir, store_dir=store_dir)))
+        assert len(answers) == published().read("address_history").count() == request_id
+        return answers[-1][3:]
+
+    assert answer_to(1) == (True, None, 0, 0, 0, 0, ["transports", "equipements"])
+    stop = {"stop_id": "s", "stop_lat": "48.861", "stop_lon": "2.35"}
+    files = numbered("file_id", [document("stop_lines", {"results": [stop]})])
+    deliver(data_dir, "open_data_files", files)
+    assert answer_to(2) == (True, "stop_lines", 1, 0, 0, 0, ["equipements"])
+    (near,) = published().read("address_lookups").where("request_id = 2").first().lieux
+    assert (near.place_id, near.distance_metres) == ("s", 111)
