@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,12 +24,16 @@ _PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     """Each job takes ``(spark, data_dir)`` and keyword options, and returns a DataFrame."""
-    modules = (import_module(f"arpent.{package}.jobs") for package in _PACKAGES)
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs on the property market and on its service."""
+    return jobs_in(*(import_module(f"arpent.{package}.jobs") for package in _PACKAGES))

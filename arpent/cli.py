@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 import sys
 import traceback
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -28,6 +28,7 @@ _VERDICTS = {
     "shop_census_snapshot": "count_if(published) > 0",
     "training_data_gate": "every(gate_open)",
     "price_model_delivery": "every(decision = 'accepted')",
+    "sales_model_refresh": "every(decision = 'accepted')",
 }
 
 
@@ -78,11 +79,11 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="arpent", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         _add_job(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
@@ -114,9 +115,8 @@ def _outputs(spark: SparkSession, store_dir: str | None) -> set[tuple[str, str]]
     return {(name, path) for name, path in held if path.startswith(f"{store.root}/")}
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> bool:
     """Run the job, hand out its result, say where it published, and return its verdict."""
-    job = all_jobs()[arguments.job]
     options = job_options(job, vars(arguments))
     earlier_outputs = _outputs(spark, options.get("store_dir"))
     result = job(spark, arguments.data, **options)
@@ -129,11 +129,16 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _succeeded(arguments.job, result)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> int:
+    """Run one job, by default from the catalogue, and return the exit status."""
+    jobs = jobs or all_jobs()
+    arguments = build_parser(jobs).parse_args(argv)
     try:
-        return 0 if _run(spark or build_session(), arguments) else 1
+        return 0 if _run(spark or build_session(), jobs[arguments.job], arguments) else 1
     except ArpentError as error:
         print(f"{arguments.job}: {error}", file=sys.stderr)
     except Exception:

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, data_folder, deliver, rows_of
 
 
 def options_for(command: str) -> dict:
-    arguments = cli.build_parser().parse_args([*command.split(), "--data", "tables"])
+    arguments = cli.build_parser(all_jobs()).parse_args([*command.split(), "--data", "tables"])
     return cli.job_options(all_jobs()[arguments.job], vars(arguments))
 
 
@@ -36,7 +36,7 @@ def test_flags_become_job_options():
 
 
 def test_every_job_is_listed_with_a_description():
-    listing = cli.build_parser().format_help()
+    listing = cli.build_parser(all_jobs()).format_help()
     assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
 
 
