@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError
 from arpent.llm.corpus import WORD, document_key, text_or_empty
+from arpent.operators.evaluation import evaluate_once
 from arpent.sources.workspace import stage
 
 # Segment widths are rounded down to this, so that lines of similar length mostly use the same one.
@@ -79,8 +80,9 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     """``place`` and ``line`` for each of the places."""
+    # The places grow with the corpus, so they are never broadcast; nor need the texts be sorted.
     return (
-        texts.join(stage(_numbers_by_document(places)), "key")
+        texts.join(stage(_numbers_by_document(places)).hint("shuffle_hash"), "key")
         .select("key", "numbers", F.split("text", "\n").alias("lines"))
         .select("key", "lines", F.explode("numbers").alias("number"))
         .select(F.struct("key", "number").alias("place"), F.get("lines", "number").alias("line"))
@@ -145,6 +147,24 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     return pieces.select("place", F.xxhash64("variant", "rest").alias("variant"))
 
 
+def _cut_common_start(pairs: DataFrame) -> DataFrame:
+    """``line`` and ``original`` without the start that they share, found by bisection, reversed."""
+
+    def extend(known: Column, step: Column) -> Column:
+        alike = F.left("line", known + step) == F.left("original", known + step)
+        return F.when((step <= F.col("length") - known) & alike, known + step).otherwise(known)
+
+    steps = F.lit([2**power for power in reversed(range(31))])
+    after = F.col("same") + 1
+    rests = (F.reverse(F.substr(name, after)).alias(name) for name in ("line", "original"))
+    return (
+        pairs.withColumn("length", F.length("line"))
+        .transform(evaluate_once)
+        .withColumn("same", F.aggregate(steps, F.lit(0), extend))
+        .select("place", *rests)
+    )
+
+
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each of the distinct lines that is within the bound of an earlier one."""
     variants = _variants(lines, max_edits)
@@ -160,6 +180,10 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     return (
         candidates.join(lines, "place")
         .join(originals, "earliest")
+        # Shared ends don't change the distance, whose cost grows with the square of the length.
+        .transform(_cut_common_start)
+        .transform(_cut_common_start)
+        .transform(evaluate_once)
         .where(F.levenshtein("line", "original", max_edits) >= 0)
         .select("place")
     )
