@@ -11,7 +11,6 @@ from arpent.sources.inputs import read_table
 from tests.awkward import TABLES, TRICKY_TEXT
 from tests.support import (
     AS_IF_LARGE,
-    assert_matches_sql,
     csv_records,
     data_folder,
     deliver,

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from arpent.catalogue import Job
-from arpent.plans.pricing import jobs, release
+from arpent.plans.pricing import jobs, model, release
 from arpent.session import concurrently
 from arpent.sources.store import Store
+from arpent.sources.workspace import stage
 from arpent.streaming.jobs import stream_price_history_append
 from tests.support import data_folder, rows_of, run_sql
 
@@ -70,3 +71,13 @@ def test_estimates_follow_the_median_prices_of_the_districts(spark, stores, trai
     ):
         typical = flats.surface * flats.arrondissement.map(medians)
         assert ((flats.prix_estime / typical - 1).abs() <= 0.08).mean() >= 0.5
+
+
+def test_the_deepest_forest_is_no_better_than_the_one_in_use(spark):
+    split = stage(jobs.training_split(spark, data_folder("sf0.01")))
+    examples = model.training_examples(split)
+    usual, deepest = (
+        model.PriceModel.train("forest", model.random_forest(10, depth), split, examples)
+        for depth in (model.FOREST_DEPTH, 30)
+    )
+    assert usual.metrics["rmse_euros"] <= deepest.metrics["rmse_euros"]
