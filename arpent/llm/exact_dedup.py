@@ -76,10 +76,13 @@ def exact_duplicates(
         ).alias("rank"),
         F.struct(*carried, document_key().alias("key")).alias("carried"),
     )
-    rows = with_salt(rows, F.col("rank.key")).withColumn("digest", digest(F.col("content")))
+    # Known not to be null, the digest isn't computed once more for the join's null test.
+    never_null = F.coalesce(digest(F.col("content")), F.lit(b""))
+    rows = with_salt(rows, F.col("rank.key")).withColumn("digest", never_null)
 
     hashed = stage(rows.drop("content"))
-    shared = stage(_shared_digests(hashed))
+    # The shared digests grow with the corpus, so they are never broadcast.
+    shared = stage(_shared_digests(hashed)).hint("shuffle_hash")
     unique = hashed.join(shared, ["digest", "salt"], "left_anti").select(
         "rank", "carried", F.col("rank").alias("best"), F.lit(1).cast("long").alias("group_size")
     )
