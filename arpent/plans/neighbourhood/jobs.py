@@ -11,6 +11,7 @@ from arpent.sources.formats import JSON_LINES
 from arpent.sources.inputs import read_table, read_table_or_empty
 from arpent.sources.store import open_store
 from arpent.sources.tables import decimals_as_doubles
+from arpent.sources.workspace import stage
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def address_geocode(
     """Answer the address requests, and add accepted addresses to their users' history."""
     store = open_store(spark, store_dir).start_from(data_dir, ACCOUNTS, ADDRESSES)
     resolved = geocoding.resolve_addresses(read_table(spark, data_dir, "app_requests"))
-    answers = geocoding.flag_saved(resolved, store.read(ACCOUNTS))
+    answers = stage(geocoding.flag_saved(resolved, store.read(ACCOUNTS)))
     with store.transaction() as changes:
         geocoding.record_addresses(answers, changes)
     return answers.drop("user_id", "received_at")

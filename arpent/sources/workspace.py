@@ -34,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
             raise MissingInputError(
                 f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
             )
-        folder = tempfile.mkdtemp(prefix="arpent-")
+        folder = f"{tempfile.gettempdir()}/arpent-{uuid.uuid4().hex}"
+        Files(spark, folder).create_temporary_folder(folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
