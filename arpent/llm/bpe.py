@@ -75,13 +75,19 @@ class Codec:
         while self._words.nbytes + self._word_ids.nbytes > _WORD_MEMORY_BYTES:
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        coded = words.cast(pa.string()).dictionary_encode()
+        # Searching the few words of the batch for the many known ones needs only a small table.
+        in_batch = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+
+        new = coded.dictionary.take(missing)
+        calls = np.array_split(new.to_numpy(zero_copy_only=False), len(new) // _WORDS_PER_CALL + 1)
         word_ids = pa.concat_arrays([self._word_ids, *map(self._in_one_call, calls)])
-        self._words, self._word_ids = coded.dictionary, word_ids
-        return word_ids.take(coded.indices[known:])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(places).take(coded.indices)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
@@ -187,41 +193,39 @@ def _join_leaves(definition: str, documents: pa.ListArray) -> pa.Array:
     return pa.array(map(joined, documents.to_pylist()), pa.binary())
 
 
-def encode(documents: DataFrame, tokenizer: str, *, leaf_chars: int = 32_768) -> DataFrame:
+def encode(documents: DataFrame, tokenizer: str, *, leaf_bytes: int = 32_768) -> DataFrame:
     """For every row: ``doc_id`` and its ``token_ids``. ``tokenizer`` is from ``read_tokenizer``.
 
-    A text of up to ``leaf_chars`` is a tree of one leaf, which is encoded where it is read; the
+    A text of up to ``leaf_bytes`` is a tree of one leaf, which is encoded where it is read; the
     ids don't depend on that size. A null or empty text has no ids. Null ids and repeated rows pass
     through, each with its own result. An empty table gives no rows.
     """
-    require_positive(leaf_chars=leaf_chars)
-    spark, text = documents.sparkSession, F.col("text")
+    require_positive(leaf_bytes=leaf_bytes)
+    spark, text = documents.sparkSession, F.make_valid_utf8(text_or_empty())
     encode_leaves = column_function(
         spark, lambda texts: _codec(tokenizer).encode(texts), "binary", 2 * BATCH_BYTES
     )
     join_leaves = column_function(spark, partial(_join_leaves, tokenizer), "binary")
 
-    texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    is_leaf = F.length(text) <= leaf_chars
-    single = texts.where(is_leaf).select("doc_id", encode_leaves(text).alias("token_ids"))
+    size = F.octet_length(text_or_empty())
+    single = documents.where(size <= leaf_bytes).select("doc_id", encode_leaves(text))
 
-    halvings = F.ceil(F.log2(F.length(text) / leaf_chars))
+    halvings = F.ceil(F.log2(size / leaf_bytes))
     leaves = chunks_of(text, F.ceil(F.length(text) / F.pow(F.lit(2), halvings)))
     in_order = F.sort_array(F.collect_list(F.struct("index", "leaf", "token_ids")))
     trees = (
-        texts.where(~is_leaf)
-        .select(document_key().alias("key"), leaves.alias("leaves"))
-        .select("key", F.posexplode("leaves").alias("index", "leaf"))
+        documents.where(size > leaf_bytes)
+        .select(document_key().alias("key"), "text")
+        .select("key", F.posexplode(leaves).alias("index", "leaf"))
         # This shuffle deals the leaves of a text out over the tasks, and folds repeated rows.
         .groupBy("key", "index", "leaf")
         .agg(F.count("*").cast("int").alias("repeats"))
         .withColumn("token_ids", encode_leaves("leaf"))
         .groupBy("key", "repeats")
         .agg(in_order.alias("leaves"))
-        .select("key.doc_id", "repeats", join_leaves("leaves").alias("token_ids"))
-        .select(F.explode(F.array_repeat("doc_id", "repeats")).alias("doc_id"), "token_ids")
+        .select(F.explode(F.array_repeat("key.doc_id", "repeats")), join_leaves("leaves"))
     )
-    return single.unionByName(trees)
+    return single.union(trees).toDF("doc_id", "token_ids")
 
 
 def decode(spark: SparkSession, token_ids: Column, tokenizer: str) -> Column:
