@@ -2,9 +2,9 @@
 
 posterior ∝ P(text | language) · P(declared language | language) · P(language | host)
 
-The text model counts letter trigrams. The host prior is what the texts of the host's other documents
-suggest, smoothed towards its domain, then its address suffix, then the whole corpus. A long text
-speaks for itself; a short one leans on its neighbours.
+The text model counts letter trigrams. The host prior is what the texts of the host's other
+documents suggest, smoothed towards its domain, then its address suffix, then the whole corpus. A
+long text speaks for itself; a short one leans on its neighbours.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError
 from arpent.functions import html
+from arpent.functions.binding import let
 from arpent.llm.characters import LETTER, Characters
-from arpent.llm.corpus import document_key, drop_documents, let, text_or_empty
+from arpent.llm.corpus import document_key, drop_documents, text_or_empty
 from arpent.llm.salting import salted_lookup
 from arpent.llm.workers import column_function, list_array, map_batches
+from arpent.operators.evaluation import evaluate_once
 from arpent.sources.workspace import stage
 
 UNDETERMINED = "und"
@@ -126,7 +128,8 @@ def train_text_model(examples: DataFrame, label: Column, *, max_languages: int =
     index = F.array_position(F.lit([*languages, UNDETERMINED]), F.col("code")) - 1
     indexed = labelled.select(index.alias("language"), "text").where(F.col("language") >= 0)
     count = partial(_count_trigrams, languages=len(languages))
-    cells = map_batches(indexed, count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    by_task = map_batches(indexed, count, "cell long, count long")
+    cells = by_task.groupBy("cell").sum("count").toArrow()
 
     counts = np.zeros((len(languages), _BUCKETS + 1))
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
@@ -208,11 +211,13 @@ def identify_languages(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``language``, its ``confidence``, ``accepted`` and the ``key``.
 
-    A row is accepted if its language is known, wanted and probable enough. A text that is null,
-    empty or without letters is ``und``, as is any text if the model has learned no language; long
-    texts are read whole. A null or unknown declaration is no evidence, and rows without a host
-    count as one host. Ties go to the first language of the alphabet. A repeated row gets the same
-    answer each time, and an empty table gives no rows.
+    A row is accepted if its language is known, wanted and probable enough. A model that has learned
+    no language can't judge: it calls every text ``und`` and rejects none.
+
+    A text that is null, empty or without letters is ``und``; long texts are read whole. A null or
+    unknown declaration is no evidence, and rows without a host count as one host. Ties go to the
+    first language of the alphabet. A repeated row gets the same answer each time, and an empty
+    table gives no rows.
     """
     languages = model.languages
     evidence = stage(_text_evidence(documents, model, declared, host))
@@ -229,6 +234,7 @@ def identify_languages(
     best = F.array_position("posterior", F.array_max("posterior")).cast("int")
     wanted = [code for code in languages[:-1] if not fusion.languages or code in fusion.languages]
     accepted = F.col("language").isin(wanted) & (F.col("confidence") >= fusion.min_confidence)
+    accepted |= F.lit(languages == [UNDETERMINED])
     hosts = hosts.withColumn("national", F.try_element_at(countries, "suffix"))
     return (
         salted_lookup(evidence, hosts, "host", F.col("key"))
@@ -256,4 +262,4 @@ def pages_as_documents(pages: DataFrame) -> DataFrame:
         html.text_of(html.visible_markup(markup)).alias("text"),
         F.regexp_extract(markup, declaration, 1).alias("declared"),
         F.regexp_extract(text_or_empty("url"), r"//(?:[^/?#@]*@)?([^/?#:]+)", 1).alias("host"),
-    )
+    ).transform(evaluate_once)

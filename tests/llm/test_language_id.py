@@ -48,7 +48,8 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spa
         (EITHER, None, "new.second.example", "de"),
         (GERMAN * 3, "fr", "www.first.example", "de"),
     ]
-    neighbours = [(FRENCH, None, "www.first.example")] * 60 + [(GERMAN, None, "de.first.example")] * 20
+    neighbours = [(FRENCH, None, "www.first.example")] * 60
+    neighbours += [(GERMAN, None, "de.first.example")] * 20
     neighbours += [(GERMAN, None, "WWW.Second.example")] * 40
     rows = [(key, *row[:3]) for key, row in enumerate(cases + neighbours)]
     table = small_table(spark, rows, "doc_id bigint, text string, declared string, host string")
@@ -65,8 +66,8 @@ def test_a_tie_goes_to_the_first_language_and_is_not_accepted(spark, model):
 
 def test_odd_rows_and_unwanted_languages(spark, model):
     rows = [
-        (1, None), (2, ""), (3, "12 + 34"), (4, "совсем другой язык " * 9), (5, FRENCH), (6, GERMAN),
-        (6, GERMAN), (None, f"{FRENCH} " * 500 + f"{GERMAN} " * 50_000),
+        (1, None), (2, ""), (3, "12 + 34"), (4, "совсем другой язык " * 9), (5, FRENCH),
+        (6, GERMAN), (6, GERMAN), (None, f"{FRENCH} " * 500 + f"{GERMAN} " * 50_000),
     ]
     documents, only_german = corpus(spark, rows), Fusion(languages=["de"])
     verdicts = identify_languages(
@@ -78,11 +79,10 @@ def test_odd_rows_and_unwanted_languages(spark, model):
 
 
 def test_markup_and_address_of_a_page(spark):
-    rows = [
-        (1, "https://me@Site.example:80/a?b", "<HTML Lang='fr-CA'><script>x</script><p>a &amp; b</p>"),
-        (2, None, None),
-    ]
-    pages = language_id.pages_as_documents(small_table(spark, rows, "page_id long, url string, html string"))
+    markup = "<HTML Lang='fr-CA'><script>x</script><p>a &amp; b</p>"
+    rows = [(1, "https://me@Site.example:80/a?b", markup), (2, None, None)]
+    table = small_table(spark, rows, "page_id long, url string, html string")
+    pages = language_id.pages_as_documents(table)
     assert rows_of(pages) == [(1, "a & b", "fr", "Site.example"), (2, None, "", "")]
 
 
@@ -90,5 +90,5 @@ def test_without_examples_or_documents(spark):
     evidence = {"declared": F.col("lang"), "host": F.col("source")}
     untaught = train_text_model(corpus(spark, []), F.col("lang"))
     verdicts = identify_languages(corpus(spark, [(1, GERMAN)]), untaught, **evidence)
-    assert rows_of(verdicts, "language", "accepted") == [("und", False)]
+    assert rows_of(verdicts, "language", "accepted") == [("und", True)]
     assert identify_languages(corpus(spark, []), untaught, **evidence).isEmpty()
