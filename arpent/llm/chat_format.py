@@ -144,7 +144,7 @@ def format_conversations(
         (text_or_empty("role") == template.trained_role).alias("trained"),
     )
     return (
-        turns.select("conv_id", F.floor(turns.turn / turns_per_part).alias("part"), turn.alias("row"))
+        turns.withColumns({"part": F.floor(F.col("turn") / turns_per_part), "row": turn})
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("row")).alias("turns"))
         .select("conv_id", "part", assemble("turns").alias("formatted"))
@@ -173,7 +173,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     text = F.col("text")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     masked = F.transform(
-        "loss_spans", lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start))
+        "loss_spans",
+        lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)),
     )
     parts = (
         formatted.repartition("conv_id")

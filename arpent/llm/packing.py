@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences, cutting only those that exceed one.
 
-Pieces are dealt into shards by a hash, so each shard is a fair sample of the lengths and packs about
-as tightly as the whole would. A task packs one shard at a time by bin completion.
+Pieces are dealt into shards by a hash, so each shard is a fair sample of the lengths and packs
+about as tightly as the whole would. A task packs one shard at a time by bin completion.
 """
 
 import math
@@ -69,7 +69,8 @@ def pack(
     require_positive(capacity=capacity, shard_pieces=shard_pieces)
     spark = pieces.sparkSession
     pieces = stage(pieces.drop("sequence_id", "offset"))
-    total, fitting = pieces.agg(F.count("*"), F.count_if(pieces.length.between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    total, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise InvalidOptionError(f"Every length must be between 1 and {capacity}")
 

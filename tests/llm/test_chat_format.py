@@ -24,7 +24,8 @@ def turns_table(spark, rows):
 
 def plain_digests(rows) -> list[tuple]:
     digests = []
-    for conv_id, own in groupby(ordered((c, n, r or "", t or "") for c, n, r, t in rows), lambda r: r[0]):
+    filled = ordered((*place, role or "", text or "") for *place, role, text in rows)
+    for conv_id, own in groupby(filled, lambda row: row[0]):
         turns = [row[2:] for row in own]
         transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
@@ -42,7 +43,8 @@ def test_the_text_and_mask_of_one_conversation(spark):
 
 def test_the_sample_conversations_read_back_unchanged(spark):
     found = read_back(jobs.formatted_conversations(spark, data_folder("sf0.01")))
-    assert ordered(rows_of(found, *DIGESTS)) == plain_digests(rows_of(sample_table("conversations")))
+    turns = rows_of(sample_table("conversations"))
+    assert ordered(rows_of(found, *DIGESTS)) == plain_digests(turns)
 
 
 def test_hostile_and_odd_rows_read_back_unchanged_from_several_parts(spark):

@@ -44,7 +44,8 @@ def test_dropping_leaves_one_whole_row_per_group_by_priority(spark):
 def test_a_hot_group_is_spread_over_the_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     copies = spark.range(4_000).selectExpr("id AS doc_id", "'copy' AS text")
-    groups = exact_duplicates(copies).groupBy(F.spark_partition_id(), "keep_id", "group_size").count()
+    task = F.spark_partition_id()
+    groups = exact_duplicates(copies).groupBy(task, "keep_id", "group_size").count()
     assert {row[1:3] for row in rows_of(groups)} == {(0, 4_000)}
     assert max(row[3] for row in rows_of(groups)) <= 2_000
 

@@ -20,8 +20,12 @@ def optimum(sizes: list[int], capacity: int) -> int:
     """For every subset, the fewest bins and then the emptiest last one."""
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
-        lasts = ((best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1)
-        best.append(min((n, used + s) if used + s <= capacity else (n + 1, s) for (n, used), s in lasts))
+        options = []
+        for at, size in enumerate(sizes):
+            if subset >> at & 1:
+                bins, used = best[subset ^ 1 << at]
+                options.append((bins, used + size) if used + size <= capacity else (bins + 1, size))
+        best.append(min(options))
     return best[-1][0]
 
 
@@ -72,9 +76,10 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (5, prose(1, 3_000)), (6, "twice")]
     rows += [(6, "twice"), (None, "no id")]
     pieces = packing.cut_into_pieces(bpe.encode(corpus(spark, rows), definition), 16)
+    sequences = packing.assemble_sequences(packing.pack(pieces, 16))
     found = [
         (doc_id, ids.tolist())
-        for _, tokens, doc_ids, offsets in rows_of(packing.assemble_sequences(packing.pack(pieces, 16)))
+        for _, tokens, doc_ids, offsets in rows_of(sequences)
         for doc_id, ids in zip(doc_ids, np.split(np.frombuffer(tokens, "<u4"), offsets[1:]))
     ]
     encode = Tokenizer.from_str(definition).encode
@@ -85,7 +90,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
 
 
 def test_shards_lose_little_and_follow_no_layout(spark):
-    pieces = spark.range(6_000).selectExpr("id AS row", "1 + pmod(hash(id), 600) AS length", "0 AS shard")
+    columns = ("id AS row", "1 + pmod(hash(id), 600) AS length", "0 AS shard")
+    pieces = spark.range(6_000).selectExpr(*columns)
     packed = packing.pack(pieces, 2048, shard_pieces=1_000).toArrow()
     lengths = sequence_lengths(packed)
     assert len(packed) == 6_000 and max(lengths) <= 2048 and len(lengths) <= sum(lengths) / 2048 + 6

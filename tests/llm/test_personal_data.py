@@ -23,7 +23,7 @@ from arpent.llm.personal_data import (
 )
 from arpent.llm.skip_chain import pass_messages
 from arpent.llm.weak_labels import planted_examples
-from tests.llm.support import corpus, ordered, prose, sample_table
+from tests.llm.support import corpus, prose, sample_table
 from tests.support import assert_same_rows, data_folder, rows_of
 
 PLAIN_PATTERNS = {
@@ -71,7 +71,8 @@ def test_long_runs_neither_hang_nor_overflow():
 
 
 def test_the_job_keeps_the_pattern_spans_and_leaves_prose_alone(spark):
-    found = {row[0]: row[1:] for row in rows_of(jobs.personal_data_spans(spark, data_folder("sf0.01")))}
+    report = jobs.personal_data_spans(spark, data_folder("sf0.01"))
+    found = {row[0]: row[1:] for row in rows_of(report)}
     for doc_id, text in rows_of(sample_table("documents"), "doc_id", "text"):
         *counts, digest, listed = found.pop(doc_id)
         spans = plain_spans(text)
@@ -85,7 +86,8 @@ def test_the_job_keeps_the_pattern_spans_and_leaves_prose_alone(spark):
 def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
     random = np.random.default_rng(1)
     unary = random.normal(size=(3, 4))
-    for edges, tolerance in (([(0, 1), (1, 2), (1, 3)], 1e-9), ([(0, 1), (1, 2), (2, 3), (0, 3)], 0.02)):
+    tree, loop = [(0, 1), (1, 2), (1, 3)], [(0, 1), (1, 2), (2, 3), (0, 3)]
+    for edges, tolerance in ((tree, 1e-9), (loop, 0.02)):
         potentials = np.exp(random.normal(scale=0.5, size=(3, 3, len(edges))))
         exact = np.zeros_like(unary)
         for labels in product(range(3), repeat=4):
@@ -119,7 +121,8 @@ def test_odd_rows_are_found_and_masked(spark, tagger):
     long = prose(3, 100_000)
     rows = [
         (1, None), (2, ""), (3, "😀 me@mail.example"), (3, "😀 me@mail.example"),
-        (None, "at 10.0.0.1@mail.example now"), (4, f"{long} +1 (202) 555-0100"), (5, "plain words"),
+        (None, "at 10.0.0.1@mail.example now"), (4, f"{long} +1 (202) 555-0100"),
+        (5, "plain words"),
     ]
     spans = dict(rows_of(find_personal_data(corpus(spark, rows), tagger)))
     assert spans[1] == spans[2] == spans[5] == []

@@ -18,7 +18,8 @@ def run_stages(spark, docs) -> list:
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark):
     texts = dict(rows_of(sample_table("documents"), "doc_id", "text"))
     labelled = rows_of(sample_table("labels"), "doc_id", "quality")
-    good = {texts[key] for key, quality in labelled if quality and not set(texts[key]) & set("0123456789")}
+    good = {texts[key] for key, quality in labelled if quality}
+    good = {text for text in good if set(text).isdisjoint("0123456789")}
     long, *others = sorted(good, key=lambda text: (-len(text), text))[:61:20]
     rows = [
         (1, long), (2, long + " the"), (3, others[0]), (4, others[0] + "\n"), (5, None), (6, ""),

@@ -52,7 +52,7 @@ def test_the_gradient_equals_finite_differences():
     def loss() -> float:
         read = [model.read(bag) for bag in bags]
         logits = [np.average(one.field("logit"), weights=one.field("weight")) for one in read]
-        return np.mean([np.logaddexp(0, logit) - target * logit for logit, target in zip(logits, targets)])
+        return np.mean(np.logaddexp(0, logits) - np.multiply(targets, logits))
 
     gradients = model.gradients([passage_features(bag) for bag in bags], np.array(targets))
     for weights, gradient in zip(model, gradients, strict=True):

@@ -72,7 +72,8 @@ def test_each_stratum_needs_its_own_corrected_evidence(spark):
     clean, marked = prose(1, 40), prose(1, 40).replace(" ", "# ")
     groups = [
         ("enough", clean, 1, 80), ("enough", marked, 0, 5), ("too few", clean, 1, 79),
-        ("too few", marked, 0, 5), ("code", marked, 1, 200), ("code", marked.replace("#", "#$"), 0, 5),
+        ("too few", marked, 0, 5), ("code", marked, 1, 200),
+        ("code", marked.replace("#", "#$"), 0, 5),
     ]
     rows = [group[:3] for group in groups for _ in range(group[3])]
     table = small_table(
@@ -89,5 +90,6 @@ def test_each_stratum_needs_its_own_corrected_evidence(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    verdicts = apply_quality_rules(corpus(spark, []), labels(spark, [(1, 1)]), stratum=F.col("lang"))
+    holdout = labels(spark, [(1, 1)])
+    verdicts = apply_quality_rules(corpus(spark, []), holdout, stratum=F.col("lang"))
     assert verdicts.isEmpty()
