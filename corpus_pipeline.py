@@ -1,13 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its result is written
-as Parquet and read again, so no stage is repeated when a later one loses an executor. All stages but
-the last return whole rows of the documents, with any further columns, and an empty table stays empty.
+as Parquet and read again, so no stage is repeated when a later one loses an executor. All stages
+but the last return whole rows of the documents, with any further columns. Texts of any length are
+processed whole, and an empty table stays empty.
+
+    python corpus_pipeline.py run --data DIR --output DIR
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent import cli
 from arpent.llm import language_id
 from arpent.llm.bpe import read_tokenizer
 from arpent.llm.corpus import read_corpus_table, text_or_empty, without_white_space
@@ -21,10 +25,11 @@ from arpent.sources.workspace import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, or in no certain one.
 
-    The languages are learned from the data folder's documents. ``lang`` counts as the declared
-    language and ``source`` as the host; either may be null. Null and empty texts go.
+    ``lang`` counts as the declared language, from which the languages are also learned, and
+    ``source`` as the host; either may be null. Null and empty texts go, and so does a tie between
+    languages. Repeated rows stay or go together. If no row has a ``lang``, all stay.
     """
-    model = language_id.train_text_model(read_corpus_table(spark, sf_dir, "documents"), F.col("lang"))
+    model = language_id.train_text_model(docs, F.col("lang"))
     verdicts = language_id.identify_languages(
         docs, model, declared=F.col("lang"), host=F.col("source")
     )
@@ -34,24 +39,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts equal but for white space, keep one row: the longest, then the smallest id.
 
-    Null, empty and blank texts are one such group.
+    Null, empty and blank texts are one such group. Null ids rank last; a repeated row stays once.
     """
     text = text_or_empty()
     return drop_exact_duplicates(docs, content=without_white_space(text), priority=F.length(text))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by close fingerprints, keep one row: that of the smallest id."""
+    """Of documents linked by close fingerprints, keep one row: that of the smallest id.
+
+    Texts without words are one such group. Null ids rank last; a repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and secrets, and bring ``n_chars`` up to date. Every row stays."""
+    """Mask personal data and secrets, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one. Null and empty texts are unchanged.
+    """
     return mask_personal_data(docs, train_tagger(docs), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2048 tokens."""
+    """Place every piece of every row in a sequence of at most 2048 tokens.
+
+    A null or empty text is just the end token. Repeated rows and null ids are packed as well, and
+    pieces of equal length are ordered by a hash.
+    """
     return layout_of(docs, read_tokenizer(spark), capacity=2048)
 
 
@@ -70,3 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(cli.main(jobs={"run": run}))
