@@ -27,7 +27,7 @@ def near_duplicate_components(
     return components.select("doc_id", in_hex.alias("fingerprint"), "component_id", "kept")
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str, *, examples: int = 500) -> DataFrame:
+def personal_data_spans(spark: SparkSession, data_dir: str, *, examples: int = 1_000) -> DataFrame:
     """List each document's personal data, and count and digest what the patterns found."""
     documents = read_corpus_table(spark, data_dir, "documents")
 

@@ -43,7 +43,11 @@ PATTERNS: dict[str, tuple[str, regex.Pattern, Callable[[str], bool]]] = {
         regex.compile(_run_of("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
         bool,
     ),
-    "ip": ("0123456789", regex.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ip_address),
+    "ip": (
+        "0123456789",
+        regex.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
+        _is_ip_address,
+    ),
     "card": ("0123456789", regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card_number),
     "phone": (
         "+",
@@ -89,7 +93,7 @@ def _mask(tagger: SkipChainTagger, texts: pa.Array) -> pa.Array:
     return pa.array([_masked(text, spans) if spans else None for text, spans in found], pa.string())
 
 
-def train_tagger(documents: DataFrame, *, examples: int = 500) -> SkipChainTagger:
+def train_tagger(documents: DataFrame, *, examples: int = 1_000) -> SkipChainTagger:
     """A tagger of names, street addresses and secrets, fitted to ``examples`` planted texts.
 
     With annotated texts at hand, call ``SkipChainTagger.fit`` on those instead.
@@ -117,7 +121,7 @@ def mask_personal_data(
     """All rows and columns, with each span of ``find_personal_data`` replaced by its ``[KIND]``.
 
     Overlapping spans become one mask, named after the first. ``length_column``, if there is one,
-    gets the new length of a masked text. A row without spans, also with a null text, stays as it is.
+    gets the new length of a masked text. A row without spans or without a text stays as it is.
     """
     mask = column_function(documents.sparkSession, partial(_mask, tagger), "string")
     masked, row = F.col("masked"), F.col("row")

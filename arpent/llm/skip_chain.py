@@ -18,6 +18,8 @@ from arpent.llm.optimisation import descend
 _NEIGHBOUR, _REPEATED, _SIMILAR = range(3)
 STEM_CHARS = 5
 _SWEEPS = 8
+# Masking clean text does harm too, so a narrow majority for an entity isn't enough.
+_MIN_BELIEF = 0.7
 _MIN_FEATURE_DOCUMENTS = 3
 # Two filler tokens around each text keep the context of a token inside its own document.
 _SEPARATOR = "\nø ø\n"
@@ -49,7 +51,7 @@ class Graph:
         shapes = initials + 8 * kinds + 64 * np.digitize(ends - starts, [2, 16])
         at = np.flatnonzero((initials == UPPER) | (kinds & DIGIT != 0))
 
-        word = {step: characters.hashes(starts[at + step], ends[at + step]) for step in range(-2, 3)}
+        word = {by: characters.hashes(starts[at + by], ends[at + by]) for by in range(-2, 3)}
         gap_before = characters.hashes(ends[at - 1], starts[at])
         gap_after = characters.hashes(ends[at], starts[at + 1])
         shape = shapes[at]
@@ -84,7 +86,8 @@ class Graph:
         self.edges = np.concatenate([[chained, chained + 1], [hubs[skipping], skipping]], axis=1)
         self.edge_types = np.concatenate([np.full(len(chained), _NEIGHBOUR), skip_types])
         # Linked mentions share a feature they have in common, so mere repetition is no evidence.
-        shared_by = [_first_and_count(combine_hashes(one, first_of_stem))[1] for one in self.features]
+        per_stem = (combine_hashes(feature, first_of_stem) for feature in self.features)
+        shared_by = [_first_and_count(keys)[1] for keys in per_stem]
         self.values = 1 / np.array(shared_by)
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
@@ -94,7 +97,8 @@ class Graph:
         for row, own_spans in enumerate(spans):
             for kind, start, end in own_spans:
                 first = np.searchsorted(starts, row << 32 | start)
-                labels[first : np.searchsorted(ends, row << 32 | end, "right")] = kinds.index(kind) + 1
+                beyond = np.searchsorted(ends, row << 32 | end, "right")
+                labels[first:beyond] = kinds.index(kind) + 1
         return labels
 
 
@@ -175,7 +179,7 @@ class SkipChainTagger:
             by_pair[np.diag_indices(size)] = agreement
             return [by_weight, by_pair]
 
-        descend([tagger.weights, tagger.pairwise], gradients, steps=steps, rate=0.4, penalty=0.05)
+        descend([tagger.weights, tagger.pairwise], gradients, steps=steps, rate=0.4, penalty=0.1)
         return tagger
 
     def _columns(self, graph: Graph) -> np.ndarray:
@@ -192,12 +196,13 @@ class SkipChainTagger:
         graph = Graph(texts)
         beliefs, _ = self._beliefs(graph, self._columns(graph))
         covered = graph.labels(known, list({span.kind for spans in known for span in spans})) > 0
-        labels = np.where(covered, 0, beliefs.argmax(axis=0))
+        labels = np.where(covered | (beliefs.max(axis=0) < _MIN_BELIEF), 0, beliefs.argmax(axis=0))
         continued = graph.joins_next & (labels[1:] == labels[:-1])
         firsts = np.flatnonzero((labels > 0) & np.append(True, ~continued))
         lasts = np.flatnonzero((labels > 0) & np.append(~continued, True))
         found: list[list[Span]] = [[] for _ in texts]
         for first, last in zip(firsts, lasts):
-            span = Span(self.kinds[labels[first] - 1], int(graph.starts[first]), int(graph.ends[last]))
+            kind = self.kinds[labels[first] - 1]
+            span = Span(kind, int(graph.starts[first]), int(graph.ends[last]))
             found[graph.rows[first]].append(span)
         return found

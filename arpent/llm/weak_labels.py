@@ -78,7 +78,7 @@ def _plant(prose: str, draw: random.Random) -> tuple[str, list[Span]]:
 
 
 def planted_examples(
-    documents: DataFrame, *, examples: int = 500, prose_chars: int = 1_000, seed: int = 42
+    documents: DataFrame, *, examples: int = 1_000, prose_chars: int = 500, seed: int = 42
 ) -> tuple[list[str], list[list[Span]]]:
     """Texts and their spans, for ``SkipChainTagger.fit``.
 
