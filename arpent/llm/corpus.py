@@ -1,7 +1,5 @@
 """What all operators mean by a document, its words and its identity."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,11 +43,6 @@ def chunks_of(text: Column, length: Column) -> Column:
     return F.regexp_extract_all(text, F.format_string("(?s).{1,%d}+", length), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even where the body uses it in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def document_key() -> Column:
     """Identity and order of documents: by id, null ids last, then by a hash of the text.
 
@@ -63,6 +56,16 @@ def document_key() -> Column:
     )
 
 
+def hash_sample(rows: DataFrame, identity: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``draw``, a hash of their identity.
+
+    Draws far above the expected cut are left out first, so that each task doesn't offer that many.
+    """
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(identity), 1))
+    generous_share = (2 * size + 50) / max(rows.count(), 1)
+    return drawn.where(F.col("draw") <= generous_share * 2.0**63).orderBy("draw").limit(size)
+
+
 def _keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
 

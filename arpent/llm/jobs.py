@@ -93,9 +93,9 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    predicted = (F.col("score") >= threshold).cast("int")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     scores = score_quality(documents, train_quality_model(documents, labels))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_rule_verdicts(
@@ -127,7 +127,9 @@ def token_round_trip(
     )
 
 
-def language_verdicts(spark: SparkSession, data_dir: str, *, fusion: Fusion = Fusion()) -> DataFrame:
+def language_verdicts(
+    spark: SparkSession, data_dir: str, *, fusion: Fusion = Fusion()
+) -> DataFrame:
     """Identify the language of every document and every web page.
 
     A row has either a ``doc_id`` or a ``page_id``. The text model is learned from the documents.

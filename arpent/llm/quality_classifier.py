@@ -1,8 +1,8 @@
 """Document quality by multiple-instance learning with gated attention (Ilse et al., 2018).
 
 A document is a bag of passages, and only the bag has a label. Every passage is encoded, a gate
-learns how much each should count, and a linear classifier scores their weighted mean. Spark cuts the
-passages and pools them, so a long document never has to fit into a Python worker.
+learns how much each should count, and a linear classifier scores their weighted mean. Spark cuts
+the passages and pools them, so a long document never has to fit into a Python worker.
 """
 
 import string
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arpent.errors import require_positive
 from arpent.llm.characters import DIGIT, LETTER, OTHER, Characters, combine_hashes
-from arpent.llm.corpus import document_key, text_or_empty
+from arpent.llm.corpus import document_key, hash_sample, text_or_empty
 from arpent.llm.optimisation import descend
 from arpent.llm.workers import column_function, list_array, offsets_of
 from arpent.sources.workspace import stage
@@ -150,16 +150,13 @@ def _sample_bags(
         return list_array(np.full(len(features), _FEATURES), features.ravel())
 
     encode = column_function(documents.sparkSession, as_lists, "array<float>")
-    draw = F.xxhash64("doc_id").alias("draw")
-    chosen = (
+    labelled = stage(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .select("*", draw)
-        .orderBy("draw")
-        .limit(max_documents)
     )
+    chosen = hash_sample(labelled, F.col("doc_id"), max_documents)
     passages = stage(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -1,7 +1,8 @@
 """Annotated text for a corpus that has none: invented entities, planted in its own prose.
 
-An entity is introduced once by a cue and then mentioned bare, as real ones are. Decoys look the same
-but are never introduced, so the tagger can only tell them apart by context and by its skip edges.
+An entity is introduced once by a cue and then mentioned bare, as real ones are. Decoys look the
+same but are never introduced, so the tagger can only tell them apart by context and by its skip
+edges.
 """
 
 import random
@@ -10,7 +11,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.llm.corpus import document_key, text_or_empty
+from arpent.llm.corpus import document_key, hash_sample, text_or_empty
 from arpent.llm.skip_chain import STEM_CHARS, Span
 
 # Phrases that introduce an entity, which stands at the braces.
@@ -85,11 +86,9 @@ def planted_examples(
     The prose is a sample, drawn by a hash, of at most ``examples`` excerpts of ``prose_chars``.
     Entities that it holds already go unlabelled, so real annotations are better where they exist.
     """
-    excerpts = documents.select(
-        F.make_valid_utf8(F.left(text_or_empty(), F.lit(prose_chars))).alias("prose"),
-        F.xxhash64(document_key()).alias("draw"),
-    )
-    sample = [row.prose for row in excerpts.orderBy("draw").limit(examples).collect()] or [""]
+    chosen = hash_sample(documents.select("doc_id", "text"), document_key(), examples)
+    excerpts = chosen.select(F.make_valid_utf8(F.left(text_or_empty(), F.lit(prose_chars))))
+    sample = [prose for (prose,) in excerpts.collect()] or [""]
     draw = random.Random(seed)
     texts, spans = zip(*(_plant(sample[index % len(sample)], draw) for index in range(examples)))
     return list(texts), list(spans)
