@@ -30,7 +30,7 @@ ID_TYPE = np.dtype("<u4")
 FIRST_WINDOW_CHARS = 128
 AGREEING_TOKENS = 8
 _WORD_MEMORY_BYTES = 40 * 2**20
-_WORDS_PER_CALL = 256
+_BYTES_PER_CALL = 4096
 _DIVIDER = " ~ "
 
 
@@ -84,7 +84,8 @@ class Codec:
         places[missing] = len(self._words) + np.arange(len(missing))
 
         new = coded.dictionary.take(missing)
-        calls = np.array_split(new.to_numpy(zero_copy_only=False), len(new) // _WORDS_PER_CALL + 1)
+        call_count = min(new.nbytes // _BYTES_PER_CALL, len(new)) + 1
+        calls = np.array_split(new.to_numpy(zero_copy_only=False), call_count)
         word_ids = pa.concat_arrays([self._word_ids, *map(self._in_one_call, calls)])
         self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return word_ids.take(places).take(coded.indices)
@@ -228,10 +229,21 @@ def encode(documents: DataFrame, tokenizer: str, *, leaf_bytes: int = 32_768) ->
     return single.union(trees).toDF("doc_id", "token_ids")
 
 
-def decode(spark: SparkSession, token_ids: Column, tokenizer: str) -> Column:
-    """The text of ids as ``encode`` gives them, special tokens included. Null gives the empty one."""
-    decode_all = column_function(spark, lambda encoded: _codec(tokenizer).decode(encoded), "string")
-    return decode_all(F.coalesce(token_ids, F.lit(b"")))
+def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """For every row of ``doc_id`` and ``token_ids``: both, and their ``text``.
+
+    Special tokens are written out. Null ids count as none and give the empty text.
+    """
+
+    def with_text(token_ids: pa.Array) -> pa.Array:
+        token_ids = token_ids.fill_null(b"")
+        text = _codec(tokenizer).decode(token_ids)
+        return pa.StructArray.from_arrays([token_ids, text], ["token_ids", "text"])
+
+    # Handing the ids back lets Spark run this in the same Python worker as an encoding before it.
+    decode_all = column_function(encoded.sparkSession, with_text, "token_ids binary, text string")
+    decoded = encoded.select("doc_id", decode_all("token_ids").alias("both"))
+    return decoded.select("doc_id", "both.*")
 
 
 def token_count(token_ids: Column | str) -> Column:

@@ -119,11 +119,11 @@ def token_round_trip(
     """Encode and decode every document, and give the number of tokens and digests of both."""
     tokenizer = bpe.read_tokenizer(spark, tokenizer_path)
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer)
-    return encoded.select(
+    return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         bpe.token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("token_ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -70,7 +70,7 @@ def test_odd_rows_encode_and_decode_like_the_library(spark, definition):
     tokenizer, long = Tokenizer.from_str(definition), prose(3, 30_000)
     rows = [*enumerate([None, "", " ", long, *hard_texts()[-8:]]), (3, long), (None, long + "😀")]
     encoded = bpe.encode(corpus(spark, rows), definition, leaf_bytes=1_000)
-    found = rows_of(encoded.select("*", bpe.decode(spark, encoded.token_ids, definition)))
+    found = rows_of(bpe.decode(encoded, definition))
     expected = [(key, plain_ids(tokenizer, text)) for key, text in rows]
     assert ordered((key, unpacked(ids), text) for key, ids, text in found) == ordered(
         (key, ids, tokenizer.decode(ids, skip_special_tokens=False)) for key, ids in expected
