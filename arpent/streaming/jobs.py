@@ -132,11 +132,19 @@ def stream_sales_monthly_upsert(
 
 
 def stream_listings_refresh(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    compact: bool = False,
 ) -> DataFrame:
-    """Keep the final golden adverts as the collectors deliver raw ones."""
+    """Keep the final golden adverts as the collectors deliver raw ones.
+
+    Run it with ``compact`` now and then, to fold repeated sightings into their adverts.
+    """
     raw = stream_table(spark, data_dir, "scraped_listings", pace.files_per_batch)
-    return listings.follow_listings(raw, open_store(spark, store_dir), pace)
+    return listings.follow_listings(raw, open_store(spark, store_dir), pace, compact)
 
 
 def stream_price_history_append(

@@ -44,7 +44,15 @@ def streamed_adverts(tables: Snapshot) -> DataFrame:
     return adverts.select("id", *GOLDEN_COLUMNS, "date_scraping")
 
 
-def follow_listings(raw: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
-    """Take in the new deliveries of a stream of raw adverts, and return the golden table."""
+def follow_listings(
+    raw: DataFrame, store: Store, pace: Pace = CATCH_UP, compact: bool = False
+) -> DataFrame:
+    """Take in the new deliveries of a stream of raw adverts, and return the golden table.
+
+    With ``compact``, all sightings are then stored merged, as one row per advert.
+    """
     apply_batches(raw, store, STREAMED_LISTINGS, absorb_adverts, pace)
+    if compact:
+        with store.transaction() as changes:
+            changes.replace(STREAMED_LISTINGS, _one_per_advert(changes.read(STREAMED_LISTINGS)))
     return streamed_adverts(store)

@@ -154,9 +154,9 @@ def test_a_sale_file_changes_only_the_years_it_adds_to(spark, data_dir, store_di
 def test_adverts_seen_again_are_updated_and_a_replay_changes_nothing(
     spark, data_dir, store_dir, published
 ):
-    def table_after(*adverts):
+    def table_after(*adverts, **options):
         deliver(data_dir, "scraped_listings", adverts)
-        golden = jobs.stream_listings_refresh(spark, data_dir, store_dir=store_dir)
+        golden = jobs.stream_listings_refresh(spark, data_dir, store_dir=store_dir, **options)
         return sorted(rows_of(golden, "id", "date_scraping"))
 
     later = NOON + timedelta(days=400)
@@ -167,6 +167,8 @@ def test_adverts_seen_again_are_updated_and_a_replay_changes_nothing(
     for _ in range(2):
         assert table_after(*second) == [(2, later), (6, NOON)]
         assert published().folders(listings.STREAMED_LISTINGS)[:1] == backfill
+    assert table_after(compact=True) == [(2, later), (6, NOON)]
+    assert published().read(listings.STREAMED_LISTINGS).count() == 2
 
 
 def test_an_outage_is_on_record_while_it_lasts_and_later_lines_close_it(feed_log):
