@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError
-from arpent.llm.corpus import WORD, let, text_or_empty, words_of
+from arpent.functions.binding import let
+from arpent.llm.corpus import WORD, text_or_empty, words_of
 from arpent.sources.workspace import stage
 
 MIN_WORDS = 20
