@@ -6,6 +6,7 @@ edges.
 """
 
 import random
+import re
 import string
 
 from pyspark.sql import DataFrame
@@ -84,11 +85,14 @@ def planted_examples(
     """Texts and their spans, for ``SkipChainTagger.fit``.
 
     The prose is a sample, drawn by a hash, of at most ``examples`` excerpts of ``prose_chars``.
-    Entities that it holds already go unlabelled, so real annotations are better where they exist.
+    Those with a cue are left out, since the entity after it would be taught as plain text. Other
+    entities in the prose go unlabelled, so real annotations are better where they exist.
     """
     chosen = hash_sample(documents.select("doc_id", "text"), document_key(), examples)
     excerpts = chosen.select(F.make_valid_utf8(F.left(text_or_empty(), F.lit(prose_chars))))
-    sample = [prose for (prose,) in excerpts.collect()] or [""]
+    lead_ins = {cue.partition("{}")[0] for cues in CUES.values() for cue in cues} - {""}
+    has_cue = re.compile(rf"(?i)\b(?:{'|'.join(map(re.escape, lead_ins))})").search
+    sample = [prose for (prose,) in excerpts.collect() if not has_cue(prose)] or [""]
     draw = random.Random(seed)
     texts, spans = zip(*(_plant(sample[index % len(sample)], draw) for index in range(examples)))
     return list(texts), list(spans)

@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage. The planted documents and their details are made up."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from arpent.llm.corpus import read_corpus_table
 from arpent.sources.workspace import stage
@@ -25,14 +27,15 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark):
         (1, long), (2, long + " the"), (3, others[0]), (4, others[0] + "\n"), (5, None), (6, ""),
         (7, others[1] + " me@mail.example"), (7, others[1] + " me@mail.example"), (None, others[2]),
     ]
-    documents = corpus(spark, rows)
+    declared = F.when(F.col("doc_id").isNull() | (F.col("doc_id") != 2), "en")
+    documents = corpus(spark, rows).withColumn("lang", declared)
     *filtered, packed = run_stages(spark, documents)
     assert [[key for (key,) in ordered(rows_of(docs, "doc_id"))] for docs in filtered] == [
         [1, 2, 3, 4, 7, 7, None], [1, 2, 4, 7, None], [1, 4, 7, None], [1, 4, 7, None],
     ]
     assert all(docs.dtypes == documents.dtypes for docs in filtered)
     final = corpus(spark, [rows[0], rows[3], (7, others[1] + " [EMAIL]"), rows[-1]])
-    assert ordered(rows_of(filtered[-1])) == ordered(rows_of(final))
+    assert ordered(rows_of(filtered[-1])) == ordered(rows_of(final.withColumn("lang", declared)))
     assert set(rows_of(packed, "doc_id")) == {(1,), (4,), (7,), (None,)}
 
 
