@@ -26,10 +26,7 @@ def words_of(text: Column) -> Column:
 
 
 def window_at(items: Column, start: Column, size: int) -> list[Column]:
-    """So many items of an array from an index on; null beyond its end.
-
-    Inside a lambda, ``slice`` would copy the whole array for every window.
-    """
+    """So many items of an array from an index on; null beyond its end."""
     return [F.get(items, start + step) for step in range(size)]
 
 
