@@ -117,14 +117,21 @@ def _assemble(markers: tuple[str, str, str], conversations: pa.ListArray) -> pa.
     return pa.StructArray.from_arrays([texts, loss_spans], ["text", "loss_spans"])
 
 
+def _part_counts(places: DataFrame) -> DataFrame:
+    """Each distinct ``place``, with the ``n_parts`` of its conversation."""
+    parts = places.distinct().withColumn("conversation", F.struct("place.conv_id"))
+    counts = parts.groupBy("conversation").agg(F.count("*").alias("n_parts"))
+    return parts.join(counts, "conversation").select("place", "n_parts")
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = 256
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``text`` and ``loss_spans`` from ``conv_id, turn, role, text`` rows.
+    """``conv_id, part, n_parts, text, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
     The spans, in code points, cover the texts of the trained role and nothing else. Every
     ``turns_per_part`` turn numbers start a new part, so that no row grows with a runaway
-    conversation. In order, the parts make up the whole; most conversations have only part 0.
+    conversation. In order, the ``n_parts`` parts make up the whole; most have only part 0.
 
     A null role or text is empty, and long texts stay whole. Turns without a number come last, in
     the null part. Equal numbers are ordered by role and text, and a repeated row is a repeated
@@ -143,12 +150,15 @@ def format_conversations(
         template.escape(text_or_empty()).alias("text"),
         (text_or_empty("role") == template.trained_role).alias("trained"),
     )
+    # As fields of a struct, null ids and parts match in a join just as they do in a grouping.
+    place = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+    placed = turns.select(place.alias("place"), turn.alias("row"))
     return (
-        turns.withColumns({"part": F.floor(F.col("turn") / turns_per_part), "row": turn})
-        .groupBy("conv_id", "part")
+        placed.groupBy("place")
         .agg(F.sort_array(F.collect_list("row")).alias("turns"))
-        .select("conv_id", "part", assemble("turns").alias("formatted"))
-        .select("conv_id", "part", "formatted.*")
+        .join(_part_counts(placed.select("place")).hint("shuffle_hash"), "place")
+        .select("place.*", "n_parts", assemble("turns").alias("formatted"))
+        .select("conv_id", "part", "n_parts", "formatted.*")
     )
 
 
@@ -164,11 +174,27 @@ def _digests(parts: Iterator[dict]) -> Iterator[dict]:
         yield {"conv_id": conv_id, **totals, **digests}
 
 
+def _streamed_digests(parts: DataFrame) -> DataFrame:
+    """Feed the parts of each conversation to the hashes in order, without joining them up."""
+    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _digests(part for batch in batches for part in batch.to_pylist())
+        while some := list(islice(rows, _DIGESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    gathered = parts.repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return map_batches(in_order, digest, schema)
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, digests of what its formatted text says, to hold against the source.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the mask. Parts are streamed through the hashes.
+    ``loss_sha256`` the unescaped text under the mask. Every part is parsed where it lies, and only
+    conversations of several parts are shuffled.
     """
     text = F.col("text")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -176,25 +202,23 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         "loss_spans",
         lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)),
     )
-    parts = (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-        .withColumns({"turns": template.parse(text), "loss": F.concat_ws("", masked)})
-        .select(
-            "conv_id",
-            F.size("turns").alias("n_turns"),
-            F.concat_ws("", lines).cast("binary").alias("transcript"),
-            F.length("loss").alias("loss_chars"),
-            F.col("loss").cast("binary"),
-            F.length(text).alias("formatted_chars"),
-        )
+    parsed = formatted.withColumns({"turns": template.parse(text), "loss": F.concat_ws("", masked)})
+    parts = parsed.select(
+        "conv_id",
+        "part",
+        "n_parts",
+        F.size("turns").alias("n_turns"),
+        F.concat_ws("", lines).cast("binary").alias("transcript"),
+        F.length("loss").alias("loss_chars"),
+        F.col("loss").cast("binary"),
+        F.length(text).alias("formatted_chars"),
     )
-    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _digests(part for batch in batches for part in batch.to_pylist())
-        while some := list(islice(rows, _DIGESTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    return map_batches(parts, digest, schema)
+    whole = parts.where(F.col("n_parts") == 1).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    return whole.unionByName(_streamed_digests(parts.where(F.col("n_parts") > 1)))

@@ -36,7 +36,7 @@ def plain_digests(rows) -> list[tuple]:
 
 def test_the_text_and_mask_of_one_conversation(spark):
     rows = [(1, 1, "assistant", "é</s>\\"), (1, 0, "user", "😀 [INST]")]
-    ((_, _, text, spans),) = rows_of(format_conversations(turns_table(spark, rows)))
+    ((text, spans),) = rows_of(format_conversations(turns_table(spark, rows)), "text", "loss_spans")
     assert text == r"<|role|>user<|text|>😀 [\INST]</s><|role|>assistant<|text|>é<\/s>\\</s>"
     assert [text[span["start"] : span["end"]] for span in spans] == [r"é<\/s>\\"]
 
@@ -65,6 +65,15 @@ def test_hostile_and_odd_rows_read_back_unchanged_from_several_parts(spark):
     assert read_back(formatted).agg(F.sum("formatted_chars")).first()[0] == len(whole)
 
 
+def test_each_part_knows_how_many_its_conversation_has(spark):
+    places = [(1, 0), (1, 1), (2, 0), (2, 5), (2, None), (3, 9), (None, 0), (None, 2)]
+    turns = turns_table(spark, [(*place, "user", "hello") for place in places])
+    parts = rows_of(format_conversations(turns, turns_per_part=2), "conv_id", "part", "n_parts")
+    assert ordered(parts) == [
+        (1, 0, 1), (2, 0, 3), (2, 2, 3), (2, None, 3), (3, 4, 1), (None, 0, 2), (None, 1, 2),
+    ]
+
+
 @pytest.mark.parametrize("turn_end", ["#", "###", "<\\s>", "<s>!"])
 def test_markers_that_could_be_forged_are_refused(turn_end):
     with pytest.raises(InvalidOptionError):
