@@ -1,6 +1,6 @@
 """What all operators mean by a document, its words and its identity."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arpent.sources.tables import table_path
@@ -63,6 +63,25 @@ def hash_sample(rows: DataFrame, identity: Column, size: int) -> DataFrame:
     return drawn.where(F.col("draw") <= generous_share * 2.0**63).orderBy("draw").limit(size)
 
 
+def columns_of(rows: DataFrame, *, without: str | None = None) -> list[Column]:
+    """The columns of a table, whatever characters their names hold."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name != without]
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like the given lower-case one that no column of the table has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def first_of_each(rows: DataFrame, groups: WindowSpec) -> DataFrame:
+    """The first row of each of the ordered groups."""
+    place = unused_name(rows, "place")
+    return rows.withColumn(place, F.row_number().over(groups)).where(F.col(place) == 1).drop(place)
+
+
 def _keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
 

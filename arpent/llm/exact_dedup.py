@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.llm.corpus import document_key, keep_documents, text_or_empty
-from arpent.llm.salting import with_salt
+from arpent.llm.corpus import columns_of, document_key, first_of_each, text_or_empty, unused_name
+from arpent.llm.salting import salt_of, with_salt
 from arpent.sources.workspace import stage
 
 
@@ -15,6 +15,18 @@ def md5_bytes(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
+def _content_or_text(content: Column | None) -> Column:
+    return text_or_empty() if content is None else F.coalesce(content, F.lit(""))
+
+
+def _rank(priority: Column | None) -> Column:
+    """What orders the rows of a group; the least one stays."""
+    priority = F.lit(0) if priority is None else priority
+    return F.struct(
+        priority.isNull().alias("unranked"), (-priority).alias("order"), document_key().alias("key")
+    )
+
+
 def _shared_digests(hashed: DataFrame) -> DataFrame:
     """The digests of more than one row, each with the salts under which it occurs."""
     return (
@@ -64,16 +76,10 @@ def exact_duplicates(
     and null ids rank last. A repeated row counts towards ``group_size`` and gets the same answer
     each time. An empty table gives no rows.
     """
-    content = text_or_empty() if content is None else F.coalesce(content, F.lit(""))
-    priority = F.lit(0) if priority is None else priority
     carried = [column.alias(name) for name, column in (carry or {}).items()]
     rows = documents.select(
-        content.alias("content"),
-        F.struct(
-            priority.isNull().alias("unranked"),
-            (-priority).alias("order"),
-            document_key().alias("key"),
-        ).alias("rank"),
+        _content_or_text(content).alias("content"),
+        _rank(priority).alias("rank"),
         F.struct(*carried, document_key().alias("key")).alias("carried"),
     )
     # Known not to be null, the digest isn't computed once more for the join's null test.
@@ -97,8 +103,33 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(
-    documents: DataFrame, *, content: Column | None = None, priority: Column | None = None
+    documents: DataFrame,
+    *,
+    content: Column | None = None,
+    priority: Column | None = None,
+    digest: Callable[[Column], Column] = md5_bytes,
 ) -> DataFrame:
-    """Exactly one whole row of each group of ``exact_duplicates``, also if rows are repeated."""
-    groups = exact_duplicates(documents, content=content, priority=priority)
-    return keep_documents(documents, groups.where("kept"))
+    """Exactly one whole row of each group of ``exact_duplicates``, also if rows are repeated.
+
+    Rows are shuffled once, by digest and salt, and pass unsorted if no other has their digest. Of
+    the rest, each salt sends on only the best row of each class of equal bytes. Rows that differ
+    in neither id, text nor priority are ordered by their other columns.
+    """
+    content = _content_or_text(content)
+    hashed, salt, suspect = (unused_name(documents, name) for name in ("digest", "salt", "suspect"))
+    # Keys that can't be null get no null test, so both branches below read the same shuffle.
+    keys = {
+        hashed: F.coalesce(digest(content), F.lit(b"")),
+        salt: F.coalesce(salt_of(documents, document_key()), F.lit(0)),
+    }
+    rows = documents.withColumns(keys)
+    shared = stage(_shared_digests(rows.select(*keys).toDF("digest", "salt"))).toDF(*keys)
+    marks = shared.withColumn(suspect, F.lit(True)).hint("shuffle_hash")
+    marked = rows.join(marks, list(keys), "left")
+
+    details = F.struct(*columns_of(documents, without="text")).cast("string")
+    best_first = Window.orderBy(_rank(priority), details)
+    best = marked.where(F.col(suspect).isNotNull())
+    for group in ([hashed, salt], [hashed]):
+        best = first_of_each(best, best_first.partitionBy(*group, content))
+    return marked.where(F.col(suspect).isNull()).union(best).select(*columns_of(documents))

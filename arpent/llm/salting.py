@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from arpent.session import task_count
 
 
+def salt_of(rows: DataFrame, identity: Column) -> Column:
+    """A number that deals the rows of any key over as many values as there are tasks."""
+    return F.pmod(F.xxhash64(identity), task_count(rows.sparkSession))
+
+
 def with_salt(rows: DataFrame, identity: Column) -> DataFrame:
-    """Add ``salt``, which deals the rows of any key over as many values as there are tasks."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(identity), task_count(rows.sparkSession)))
+    """Add the ``salt`` of each row."""
+    return rows.withColumn("salt", salt_of(rows, identity))
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, identity: Column) -> DataFrame:

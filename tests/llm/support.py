@@ -1,8 +1,10 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import io
 import random
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,6 +48,14 @@ def sample_table(name: str, size: str = "sf0.01") -> pa.Table:
     return pq.read_table(table_path(data_folder(size), name))
 
 
+def scans_of(collected: DataFrame, column: str) -> int:
+    """How many scans of the plan that has just run read the column from files."""
+    with redirect_stdout(io.StringIO()) as printed:
+        collected.explain()
+    final_plan = printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", final_plan))
+
+
 def ordered(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in an order that allows for nulls."""
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])

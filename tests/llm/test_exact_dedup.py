@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from arpent.llm import jobs
+from arpent.llm.corpus import read_corpus_table
 from arpent.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, md5_bytes
+from arpent.sources.tables import small_table
 from arpent.sql_statements import statement
-from tests.llm.support import corpus, ordered, sample_table
+from tests.llm.support import corpus, ordered, sample_table, scans_of
 from tests.support import assert_same_rows, data_folder, rows_of
 
 LONG = "long " * 200_000
@@ -35,12 +37,27 @@ def test_groups_follow_the_bytes_whatever_the_hash(spark, digest):
     ]
 
 
-def test_dropping_leaves_one_whole_row_per_group_by_priority(spark):
+@pytest.mark.parametrize("digest", [md5_bytes, lambda _: F.lit(b"x")], ids=["md5", "all collide"])
+def test_dropping_leaves_one_whole_row_per_group_by_priority(spark, digest):
     documents = corpus(spark, ROWS)
-    kept = drop_exact_duplicates(documents, priority=F.col("doc_id"))
+    kept = drop_exact_duplicates(documents, priority=documents["doc_id"], digest=digest)
     assert_same_rows(kept, documents.where("doc_id IN (3, 5, 7, 8, 9) OR text = 'alone'"))
 
 
+def test_of_rows_with_one_id_and_text_the_other_columns_choose(spark):
+    rows = [(1, "same", "b"), (1, "same", "a"), (1, "same", "a"), (2, "same", None)]
+    documents = small_table(spark, rows, "doc_id bigint, text string, Salt string")
+    assert rows_of(drop_exact_duplicates(documents)) == [(1, "same", "a")]
+
+
+def test_dropping_agrees_with_the_groups_and_shuffles_the_corpus_once(spark):
+    documents = read_corpus_table(spark, data_folder("sf0.01"), "documents")
+    kept = drop_exact_duplicates(documents)
+    expected = rows_of(exact_duplicates(documents).where("kept"), "doc_id")
+    assert sorted((row.doc_id,) for row in kept.collect()) == sorted(expected)
+    assert scans_of(kept, "text") == 1
+
+
 def test_a_hot_group_is_spread_over_the_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     copies = spark.range(4_000).selectExpr("id AS doc_id", "'copy' AS text")
@@ -52,3 +69,4 @@ def test_a_hot_group_is_spread_over_the_tasks(spark, configure):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(corpus(spark, [])).isEmpty()
+    assert drop_exact_duplicates(corpus(spark, [])).isEmpty()
