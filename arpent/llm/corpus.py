@@ -82,6 +82,14 @@ def first_of_each(rows: DataFrame, groups: WindowSpec) -> DataFrame:
     return rows.withColumn(place, F.row_number().over(groups)).where(F.col(place) == 1).drop(place)
 
 
+def keyed_like(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows with their ``key`` in the type it has in a staged table: all fields nullable.
+
+    Left to the join, this cast would shuffle anew rows that are already partitioned by the key.
+    """
+    return rows.withColumn("key", F.col("key").cast(staged.schema["key"].dataType))
+
+
 def _keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
 
@@ -90,13 +98,9 @@ def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row of each document that is listed in the column ``key``."""
     details = [F.col("row")[name] for name in documents.columns if name != "text"]
     repeats = Window.partitionBy("key").orderBy(F.struct(*details).cast("string"))
-    return (
-        _keyed_rows(documents)
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where(F.col("repeat") == 1)
-        .join(stage(keys.select("key")), "key", "left_semi")
-        .select("row.*")
-    )
+    wanted = stage(keys.select("key"))
+    rows = first_of_each(keyed_like(_keyed_rows(documents), wanted), repeats)
+    return rows.join(wanted, "key", "left_semi").select("row.*")
 
 
 def drop_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:

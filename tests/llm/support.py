@@ -48,12 +48,20 @@ def sample_table(name: str, size: str = "sf0.01") -> pa.Table:
     return pq.read_table(table_path(data_folder(size), name))
 
 
-def scans_of(collected: DataFrame, column: str) -> int:
-    """How many scans of the plan that has just run read the column from files."""
+def _final_plan(collected: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         collected.explain()
-    final_plan = printed.getvalue().partition("\n+- == Initial Plan ==")[0]
-    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", final_plan))
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
+def scans_of(collected: DataFrame, column: str) -> int:
+    """How many scans of the plan that has just run read the column from files."""
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", _final_plan(collected)))
+
+
+def shuffles_of(collected: DataFrame) -> int:
+    """How many shuffles the plan that has just run has."""
+    return _final_plan(collected).count("- Exchange ")
 
 
 def ordered(rows: Iterable[tuple]) -> list[tuple]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from arpent.llm.corpus import read_corpus_table
 from arpent.sources.workspace import stage
-from tests.llm.support import corpus, ordered, sample_table
+from tests.llm.support import corpus, ordered, sample_table, shuffles_of
 from tests.support import data_folder, rows_of
 
 
@@ -44,3 +44,11 @@ def test_an_empty_corpus_runs_through(spark, data_dir):
     documents.limit(0).write.parquet(f"{data_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, data_dir)
     assert packed.isEmpty() and packed.columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_dropping_near_copies_shuffles_the_rows_and_their_keys_once_each(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = corpus(spark, [(1, "the same words"), (2, "The same words"), (None, "others")])
+    kept = corpus_pipeline.drop_near_copies(spark, documents, data_folder("sf0.001"))
+    assert {row.doc_id for row in kept.collect()} == {1, None}
+    assert shuffles_of(kept) == 2
