@@ -1,5 +1,7 @@
 """What all operators mean by a document, its words and its identity."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case. Unlike ``lower``, it needs no Unicode tables set up."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

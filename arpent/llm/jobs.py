@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.llm import bpe, language_id, packing
 from arpent.llm.chat_format import format_conversations
-from arpent.llm.corpus import read_corpus_table, text_or_empty, without_white_space
+from arpent.llm.corpus import ascii_lower, read_corpus_table, text_or_empty, without_white_space
 from arpent.llm.exact_dedup import exact_duplicates
 from arpent.llm.language_id import Fusion
 from arpent.llm.line_dedup import drop_repeated_lines
@@ -23,7 +23,7 @@ def near_duplicate_components(
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
     documents = read_corpus_table(spark, data_dir, "documents")
     components = near_duplicates(documents, shingle_words=shingle_words, radius=radius)
-    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    in_hex = ascii_lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return components.select("doc_id", in_hex.alias("fingerprint"), "component_id", "kept")
 
 

@@ -20,7 +20,7 @@ from arpent.errors import InvalidOptionError
 from arpent.functions import html
 from arpent.functions.binding import let
 from arpent.llm.characters import LETTER, Characters
-from arpent.llm.corpus import document_key, drop_documents, text_or_empty
+from arpent.llm.corpus import ascii_lower, document_key, drop_documents, text_or_empty
 from arpent.llm.salting import salted_lookup
 from arpent.llm.workers import column_function, list_array, map_batches
 from arpent.operators.evaluation import evaluate_once
@@ -66,7 +66,7 @@ class Fusion:
 
 def language_code(tag: Column) -> Column:
     """The primary subtag of a language tag such as ``en-GB``; null if there is none."""
-    code = F.regexp_extract(F.lower(tag.cast("string")), r"^\s*([a-z]{2,3})(?![a-z])", 1)
+    code = F.regexp_extract(ascii_lower(tag.cast("string")), r"^\s*([a-z]{2,3})(?![a-z])", 1)
     return F.when(~code.isin("", UNDETERMINED), code)
 
 
@@ -171,7 +171,7 @@ def _text_evidence(
     return documents.select(
         document_key().alias("key"),
         language_code(declared).alias("declared"),
-        F.coalesce(F.lower(host.cast("string")), F.lit("")).alias("host"),
+        F.coalesce(ascii_lower(host.cast("string")), F.lit("")).alias("host"),
         score(F.make_valid_utf8(text_or_empty())).alias("scores"),
     ).select("key", "declared", "host", _normalised(relative).alias("by_text"))
 

@@ -4,7 +4,6 @@ Each hash table ignores some bits of the fingerprint. The masks are built so tha
 bits are ignored together by at least one table: two fingerprints within the radius always collide.
 """
 
-import string
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -15,7 +14,14 @@ from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError, require_positive
 from arpent.llm.components import connected_components
-from arpent.llm.corpus import document_key, keep_documents, text_or_empty, window_at, words_of
+from arpent.llm.corpus import (
+    ascii_lower,
+    document_key,
+    keep_documents,
+    text_or_empty,
+    window_at,
+    words_of,
+)
 from arpent.llm.salting import salted_lookup
 from arpent.llm.workers import column_function, map_batches, offsets_of
 from arpent.sources.workspace import stage
@@ -51,7 +57,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     is shorter than a shingle is one shingle. Without a word, the fingerprint is zero.
     """
     majority = column_function(documents.sparkSession, _majority_bits, "long")
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = ascii_lower(text_or_empty())
     return documents.select(document_key().alias("key"), words_of(lowered).alias("words")).select(
         "key", majority(_shingle_hashes(F.col("words"), shingle_words)).alias("fingerprint")
     )
