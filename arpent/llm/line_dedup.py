@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError
-from arpent.llm.corpus import WORD, document_key, text_or_empty
+from arpent.llm.corpus import WORD, document_key, keyed_like, text_or_empty
 from arpent.operators.evaluation import evaluate_once
 from arpent.sources.workspace import stage
 
@@ -193,9 +193,11 @@ def _rebuild(texts: DataFrame, kept: DataFrame, min_chars: int) -> DataFrame:
     lines = F.col("lines")
     exempt = F.transform(lines, lambda line, number: F.when(~_takes_part(line, min_chars), number))
     numbers = F.sort_array(F.concat(F.array_compact(exempt), F.coalesce("numbers", F.array())))
+    by_document = stage(_numbers_by_document(kept))
     return (
-        texts.dropDuplicates(["key"])
-        .join(stage(_numbers_by_document(kept)), "key", "left")
+        keyed_like(texts, by_document)
+        .dropDuplicates(["key"])
+        .join(by_document, "key", "left")
         .select("key", "numbers", F.split("text", "\n").alias("lines"))
         .select("key", "lines", numbers.alias("numbers"))
         .select(

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from arpent.llm.line_dedup import drop_repeated_lines
-from tests.llm.support import corpus, ordered, prose
+from tests.llm.support import corpus, ordered, prose, shuffles_of
 from tests.support import executed_plan, rows_of
 
 
@@ -61,3 +61,10 @@ def test_short_lines_can_be_exempt(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_repeated_lines(corpus(spark, [])).isEmpty()
+
+
+def test_rebuilding_shuffles_the_texts_and_the_line_numbers_once_each(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cleaned = drop_repeated_lines(corpus(spark, [(1, "one"), (None, "one\ntwo")]), max_edits=0)
+    assert {row[:2] for row in cleaned.collect()} == {(1, "one"), (None, "two")}
+    assert shuffles_of(cleaned) == 2
