@@ -23,7 +23,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """The text with A-Z in lower case. Unlike ``lower``, it needs no Unicode tables set up."""
+    """The text with A-Z in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
