@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from arpent.errors import InvalidOptionError, require_positive
 from arpent.llm.corpus import text_or_empty
+from arpent.llm.salting import salted_lookup
 from arpent.llm.workers import column_function, list_array, map_batches, offsets_of
+from arpent.sources.workspace import stage
 
 _ESCAPE = "\\"
 _DIGEST_COLUMNS = (
@@ -117,28 +119,73 @@ def _assemble(markers: tuple[str, str, str], conversations: pa.ListArray) -> pa.
     return pa.StructArray.from_arrays([texts, loss_spans], ["text", "loss_spans"])
 
 
-def _part_counts(places: DataFrame) -> DataFrame:
-    """Each distinct ``place``, with the ``n_parts`` of its conversation."""
-    parts = places.distinct().withColumn("conversation", F.struct("place.conv_id"))
-    counts = parts.groupBy("conversation").agg(F.count("*").alias("n_parts"))
+def _sections(placed: DataFrame, max_copies: int) -> DataFrame:
+    """``place``, a rising ``section`` and its ``turns``: up to so many copies of one turn.
+
+    Copies are counted before the shuffle, and a sort by ranges deals the rest out over the tasks.
+    """
+    first = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(max_copies)))
+    copies = F.least(F.col("count") - F.col("first"), F.lit(max_copies)).cast("int")
+    return (
+        placed.groupBy("place", "row")
+        .count()
+        .withColumn("first", first)
+        .orderBy("place", "row", "first")
+        .select(
+            "place",
+            F.monotonically_increasing_id().alias("section"),
+            F.array_repeat("row", copies).alias("turns"),
+        )
+    )
+
+
+def _part_counts(pieces: DataFrame) -> DataFrame:
+    """Each distinct ``place``, with ``n_parts``: the number of pieces of its conversation."""
+    parts = pieces.groupBy("place").count().withColumn("conversation", F.struct("place.conv_id"))
+    counts = parts.groupBy("conversation").agg(F.sum("count").alias("n_parts"))
     return parts.join(counts, "conversation").select("place", "n_parts")
 
 
+def _gather_turns(placed: DataFrame, turns_per_part: int, max_part_rows: int) -> DataFrame:
+    """``place``, ``section``, ``n_parts`` and the ordered ``turns``, never too many in a row."""
+    sizes = stage(placed.groupBy("place").count())
+    fits = F.col("count") <= max(max_part_rows, turns_per_part)
+    crowded = stage(sizes.where(~fits).select("place"))
+    # In the type of the staged places, the key needs no cast that would shuffle the texts again.
+    placed = placed.withColumn("place", F.col("place").cast(sizes.schema["place"].dataType))
+    sections = stage(_sections(placed.join(crowded, "place", "left_semi"), turns_per_part))
+    counts = stage(_part_counts(sizes.where(fits).select("place").union(sections.select("place"))))
+    whole = (
+        placed.join(crowded, "place", "left_anti")
+        .groupBy("place")
+        .agg(F.sort_array(F.collect_list("row")).alias("turns"))
+        .join(counts.hint("shuffle_hash"), "place")
+        .withColumn("section", F.lit(0))
+    )
+    return whole.unionByName(salted_lookup(sections, counts, "place", F.col("section")))
+
+
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = 256
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    turns_per_part: int = 256,
+    max_part_rows: int = 4096,
 ) -> DataFrame:
-    """``conv_id, part, n_parts, text, loss_spans`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, part, section, n_parts, text, loss_spans`` from ``conv_id, turn, role, text``.
 
     The spans, in code points, cover the texts of the trained role and nothing else. Every
     ``turns_per_part`` turn numbers start a new part, so that no row grows with a runaway
-    conversation. In order, the ``n_parts`` parts make up the whole; most have only part 0.
+    conversation. Where equal or missing numbers crowd a part beyond ``max_part_rows``, it comes in
+    sections, whose numbers only tell their order. By part and section, the ``n_parts`` rows of a
+    conversation make up the same text under any limits; most have only section 0 of part 0.
 
     A null role or text is empty, and long texts stay whole. Turns without a number come last, in
     the null part. Equal numbers are ordered by role and text, and a repeated row is a repeated
     turn. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty
     table gives no rows.
     """
-    require_positive(turns_per_part=turns_per_part)
+    require_positive(turns_per_part=turns_per_part, max_part_rows=max_part_rows)
     assemble = column_function(
         turns.sparkSession,
         partial(_assemble, template.markers),
@@ -154,11 +201,9 @@ def format_conversations(
     place = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
     placed = turns.select(place.alias("place"), turn.alias("row"))
     return (
-        placed.groupBy("place")
-        .agg(F.sort_array(F.collect_list("row")).alias("turns"))
-        .join(_part_counts(placed.select("place")).hint("shuffle_hash"), "place")
-        .select("place.*", "n_parts", assemble("turns").alias("formatted"))
-        .select("conv_id", "part", "n_parts", "formatted.*")
+        _gather_turns(placed, turns_per_part, max_part_rows)
+        .select("place.*", "section", "n_parts", assemble("turns").alias("formatted"))
+        .select("conv_id", "part", "section", "n_parts", "formatted.*")
     )
 
 
@@ -185,7 +230,7 @@ def _streamed_digests(parts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     gathered = parts.repartition("conv_id")
-    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "section")
     return map_batches(in_order, digest, schema)
 
 
@@ -206,6 +251,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     parts = parsed.select(
         "conv_id",
         "part",
+        "section",
         "n_parts",
         F.size("turns").alias("n_turns"),
         F.concat_ws("", lines).cast("binary").alias("transcript"),

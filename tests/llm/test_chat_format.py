@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -11,7 +12,8 @@ from arpent.errors import InvalidOptionError
 from arpent.llm import jobs
 from arpent.llm.chat_format import ChatTemplate, format_conversations, read_back
 from arpent.sources.tables import small_table
-from tests.llm.support import ordered, sample_table
+from arpent.sources.workspace import stage
+from tests.llm.support import ordered, sample_table, scans_of, shuffles_of
 from tests.support import data_folder, rows_of
 
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
@@ -74,6 +76,28 @@ def test_each_part_knows_how_many_its_conversation_has(spark):
     ]
 
 
+def test_a_part_crowded_by_equal_numbers_is_split_and_keeps_its_order(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(None, number % 2, "user", f"question {number}") for number in range(60)]
+    rows += [(None, 9, "user", "later")] + [(1, None, "assistant", "again")] * 41
+    rows += [(1, 0, "user", "first"), (2, 0, "user", "alone")]
+    formatted = stage(
+        format_conversations(turns_table(spark, rows), turns_per_part=4, max_part_rows=8)
+    )
+    parts = rows_of(formatted, "conv_id", "n_parts", "text")
+    assert max(text.count("</s>") for *_, text in parts) == 4
+    assert Counter(part[:2] for part in parts) == {(None, 61): 61, (1, 12): 12, (2, 1): 1}
+    assert ordered(rows_of(read_back(formatted), *DIGESTS)) == plain_digests(rows)
+
+
+def test_without_crowded_parts_the_texts_are_read_and_shuffled_once(spark):
+    formatted = jobs.formatted_conversations(spark, data_folder("sf0.001"))
+    assert {row.section for row in formatted.collect()} == {0}
+    assert scans_of(formatted, "text") == 1
+    # One shuffle carries the turns, the other the numbers of parts.
+    assert shuffles_of(formatted) == 2
+
+
 @pytest.mark.parametrize("turn_end", ["#", "###", "<\\s>", "<s>!"])
 def test_markers_that_could_be_forged_are_refused(turn_end):
     with pytest.raises(InvalidOptionError):
