@@ -160,6 +160,20 @@ def _favouring(weights: Column, languages: list[str], favoured: Column, odds: fl
     return F.zip_with(weights, F.lit(languages), raised)
 
 
+def host_name(host: Column) -> Column:
+    """The host in lower case and without a final dot; empty if there is none."""
+    return F.coalesce(F.rtrim(ascii_lower(host.cast("string")), F.lit(".")), F.lit(""))
+
+
+def host_levels(name: Column) -> dict[str, Column]:
+    """A host's ``domain`` and ``suffix``. A numeric address is its own domain, without suffix."""
+    domain = r"^[0-9.]+$|[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$|^[^.]*$"
+    return {
+        "domain": F.regexp_extract(name, domain, 0),
+        "suffix": F.regexp_extract(name, r"\.([^.0-9][^.]*)$", 1),
+    }
+
+
 def _text_evidence(
     documents: DataFrame, model: TextModel, declared: Column, host: Column
 ) -> DataFrame:
@@ -171,7 +185,7 @@ def _text_evidence(
     return documents.select(
         document_key().alias("key"),
         language_code(declared).alias("declared"),
-        F.coalesce(ascii_lower(host.cast("string")), F.lit("")).alias("host"),
+        host_name(host).alias("host"),
         score(F.make_valid_utf8(text_or_empty())).alias("scores"),
     ).select("key", "declared", "host", _normalised(relative).alias("by_text"))
 
@@ -182,12 +196,10 @@ def _host_votes(evidence: DataFrame, languages: int) -> tuple[DataFrame, list[fl
     def summed(column: str) -> Column:
         return F.array(*(F.sum(F.col(column)[index]) for index in range(languages)))
 
-    domain = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$|^[^.]*$"
     hosts = stage(
         evidence.groupBy("host")
         .agg(summed("by_text").alias("host_votes"))
-        .withColumn("domain", F.regexp_extract("host", domain, 0))
-        .withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
+        .withColumns(host_levels(F.col("host")))
     )
     domains = stage(hosts.groupBy("domain").agg(summed("host_votes").alias("domain_votes")))
     suffixes = stage(hosts.groupBy("suffix").agg(summed("host_votes").alias("suffix_votes")))

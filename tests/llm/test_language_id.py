@@ -86,6 +86,19 @@ def test_markup_and_address_of_a_page(spark):
     assert rows_of(pages) == [(1, "a & b", "fr", "Site.example"), (2, None, "", "")]
 
 
+def test_hosts_share_a_prior_only_with_their_own_domain_and_suffix(spark):
+    expected = {
+        "WWW.Shop.example.FR.": ("example.fr", "fr"),
+        "news.example.co.uk": ("example.co.uk", "uk"),
+        "192.0.2.7": ("192.0.2.7", ""),
+        "books": ("books", ""),
+        None: ("", ""),
+    }
+    hosts = small_table(spark, [(host,) for host in expected], "host string")
+    levels = hosts.withColumns(language_id.host_levels(language_id.host_name(F.col("host"))))
+    assert {row[0]: row[1:] for row in rows_of(levels)} == expected
+
+
 def test_without_examples_or_documents(spark):
     evidence = {"declared": F.col("lang"), "host": F.col("source")}
     untaught = train_text_model(corpus(spark, []), F.col("lang"))
