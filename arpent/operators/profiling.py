@@ -13,11 +13,17 @@ from arpent.sources.workspace import stage
 
 # 2**15 registers give a standard error of about 0.6 %.
 _SKETCH_SIZE_LOG2 = 15
+# A longer value is counted by this many of its first characters and a digest of all of them.
+_HEAD_CHARS = 64
+
+
+def _cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.unpivot(list(keys), list(columns), "column_name", "value")
 
 
 def value_frequencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``n_rows`` per group, ``column_name`` and ``value``; null is a value of its own."""
-    cells = rows.unpivot(list(keys), list(columns), "column_name", "value")
+    cells = _cells(rows, keys, columns)
     return cells.groupBy(*keys, "column_name", "value").agg(F.expr("count(*) AS n_rows"))
 
 
@@ -33,21 +39,61 @@ def ranked_values(
     return ranked if top is None else ranked.where(F.col("position") <= top)
 
 
-def text_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and column: gaps, placeholders, variety, commonest value and duplicate rows."""
-    commonest = "min(if(value IS NULL, NULL, struct(-n_rows AS rarity, value)))"
-    per_column = (
-        value_frequencies(rows, keys, columns)
-        .withColumn("is_placeholder", is_placeholder("value"))
+def _column_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column: counts, the commonest value's ``head`` and whether it ``is_cut``."""
+    value, head = F.col("value"), F.substring("value", 1, _HEAD_CHARS)
+    long_value = F.struct(
+        F.unhex(F.sha2(value, 256)).alias("digest"), is_placeholder(value).alias("is_placeholder")
+    )
+    rank = "struct(-count AS rarity, head, whole IS NOT NULL AS is_cut)"
+    commonest = f"min(if(head IS NULL, NULL, {rank}))"
+    return (
+        _cells(rows, keys, columns)
+        .withColumns({"head": head, "whole": F.when(head != value, long_value)})
+        .groupBy(*keys, "column_name", "head", "whole")
+        .count()
+        .withColumn("is_placeholder", F.coalesce("whole.is_placeholder", is_placeholder("head")))
         .groupBy(*keys, "column_name")
         .agg(
-            F.expr("sum(if(value IS NULL, n_rows, 0)) AS nulls"),
-            F.expr("sum(if(is_placeholder, n_rows, 0)) AS placeholders"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr(f"{commonest}.value AS top_value"),
+            F.expr("sum(if(head IS NULL, count, 0)) AS nulls"),
+            F.expr("sum(if(is_placeholder, count, 0)) AS placeholders"),
+            F.expr("count(head) AS distinct_values"),
+            F.expr(f"{commonest}.head AS head"),
+            F.expr(f"{commonest}.is_cut AS is_cut"),
             F.expr(f"-{commonest}.rarity AS top_count"),
         )
     )
+
+
+def _top_values(rows: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+    """The whole ``top_value`` for each row of the staged ``_column_counts`` that has one.
+
+    Only columns with a cut head are read again, and only values with that head are shuffled.
+    """
+    groups = [*keys, "column_name"]
+    short = counts.where("NOT is_cut").select(*groups, F.col("head").alias("top_value"))
+    cut = counts.where("is_cut")
+    columns = [row.column_name for row in cut.select("column_name").distinct().collect()]
+    if not columns:
+        return short
+    cells = _cells(rows, keys, columns).withColumn("head", F.substring("value", 1, _HEAD_CHARS))
+    same = F.expr(" AND ".join(f"cell.`{name}` <=> cut.`{name}`" for name in (*groups, "head")))
+    return short.union(
+        cells.alias("cell")
+        .join(cut.alias("cut"), same, "left_semi")
+        .groupBy(*groups, "value")
+        .count()
+        .groupBy(*groups)
+        .agg(F.expr("min(struct(-count AS rarity, value)).value AS top_value"))
+    )
+
+
+def text_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column: gaps, placeholders, variety, commonest value and duplicate rows.
+
+    Long values and whole rows are told apart by their SHA-256, so counting shuffles no long text.
+    """
+    per_column = stage(_column_counts(rows, keys, columns))
     row_digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
     per_group = (
         rows.groupBy(*keys, row_digest)
@@ -57,7 +103,8 @@ def text_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
         .withColumn("column_name", F.explode(F.lit(list(columns))))
     )
     counts = ["n_rows", "nulls", "placeholders", "distinct_values", "top_count", "duplicate_rows"]
-    profile = side_by_side([*keys, "column_name"], per_column, per_group).fillna(0, counts)
+    summaries = per_column, _top_values(rows, keys, per_column), per_group
+    profile = side_by_side([*keys, "column_name"], *summaries).fillna(0, counts)
     return profile.selectExpr(
         *keys, "column_name", "n_rows", "nulls", "placeholders", "nulls + placeholders AS problems",
         "distinct_values", "top_value", "top_count", "duplicate_rows",

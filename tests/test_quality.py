@@ -1,7 +1,8 @@
 """The quality jobs whose effect or accuracy a SQL comparison doesn't show."""
 
-from arpent.operators.profiling import variety_estimates
+from arpent.operators.profiling import text_profile, variety_estimates
 from arpent.plans.quality import jobs
+from arpent.sources.tables import small_table
 from tests.awkward import numbered, published_advert
 from tests.support import assert_same_rows, data_folder, deliver, frame, rows_of, run_sql
 
@@ -48,3 +49,25 @@ def test_empty_text_is_a_value_and_an_empty_table_has_none(spark):
     assert set(rows_of(found)) == {(1, "code_postal", 1, 1), (None, "code_postal", 1, 1)}
     found = variety_estimates(records.limit(0), "file_year", ["code_postal"])
     assert rows_of(found) == [(None, "code_postal", 0, 0)]
+
+
+def test_long_values_are_profiled_whole(spark):
+    start, padded = "é" * 64, " " * 100 + "N/A"
+    values = {
+        1: [start + "b", start + "b", start + "a", start, None],
+        2: [start + "b", start + "a" * 10_000, "ü"],
+        3: [start + "a", start],
+        4: [None],
+        None: [padded, padded, " " * 100 + "text", "n/a"],
+    }
+    rows = [(batch, value) for batch, own in values.items() for value in own]
+    table = small_table(spark, rows, "batch int, details string")
+    columns = "nulls", "placeholders", "distinct_values", "top_value", "top_count", "duplicate_rows"
+    profile = rows_of(text_profile(table, ["batch"], ["details"]), "batch", *columns)
+    assert {row[0]: row[1:] for row in profile} == {
+        1: (1, 0, 3, start + "b", 2, 1),
+        2: (0, 0, 3, start + "a" * 10_000, 1, 0),
+        3: (0, 0, 2, start, 1, 0),
+        4: (1, 0, 0, None, 0, 0),
+        None: (0, 3, 3, padded, 2, 1),
+    }
