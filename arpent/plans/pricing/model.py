@@ -1,7 +1,7 @@
 """Fitting, evaluating, saving and loading the models that estimate a flat's price.
 
-The learners see every training sale as a row of its own, so sampling, the bootstrap and leaf sizes
-all count sales. Scoring walks the trees only once per kind of flat.
+The learners draw every training sale on its own, so sampling, the bootstrap and leaf sizes all
+count sales. Scoring walks the trees only once per kind of flat.
 """
 
 import math
@@ -9,14 +9,15 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.errors import MissingInputError
 from arpent.functions.districts import DISTRICTS
 from arpent.operators.joins import look_up
+from arpent.operators.tree_nodes import Growth
+from arpent.operators.trees import BoostedTrees, RandomForest, fit_bins
 from arpent.plans.pricing.training_data import (
     AREA,
     DISTRICT,
@@ -27,7 +28,6 @@ from arpent.plans.pricing.training_data import (
     TEST_SHARE,
 )
 from arpent.sources.store import Snapshot, Transaction
-from arpent.sources.workspace import materialize
 
 BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
@@ -37,50 +37,37 @@ METRICS = (
     "modele", "type_probleme", "cible", "features", "lignes_total", "lignes_train", "lignes_test",
     "r2_score", "mae_euros", "rmse_euros", "test_size", "random_state",
 )
-# With three features, deeper trees only fit noise: MLlib's deepest, 30, have no lower test error.
+# With three features, deeper trees only fit noise: those of depth 30 have no lower test error.
 FOREST_DEPTH = 10
 
-_SALES_PER_TASK = 500_000
-_LEAST_TASKS = 4
-_SHARED_SETTINGS = {"labelCol": PRICE, "predictionCol": ESTIMATE, "maxBins": 256, "seed": SEED}
+_BINNED = ("area_bin", "rooms_bin")
+_IS_CATEGORY = (False, False, True)
+_SHARED_SETTINGS = {
+    "features": (*_BINNED, "district_index"), "label": PRICE, "estimate": ESTIMATE, "seed": SEED,
+}
 
 
 def boosted_trees(trees: int = 300) -> Estimator:
     """The learner of the price model."""
-    return GBTRegressor(
-        lossType="squared",
-        maxIter=trees,
-        maxDepth=5,
-        stepSize=0.05,
-        subsamplingRate=0.9,
-        featureSubsetStrategy="0.9",
-        **_SHARED_SETTINGS,
-    )
+    growth = Growth(_IS_CATEGORY, depth=5, feature_share=0.9)
+    return BoostedTrees(trees, growth, rate=0.05, row_share=0.9, **_SHARED_SETTINGS)
 
 
 def random_forest(trees: int = 200, depth: int = FOREST_DEPTH) -> Estimator:
     """The learner that the price model is compared with."""
-    return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=2,
-        featureSubsetStrategy="all",
-        **_SHARED_SETTINGS,
-    )
+    return RandomForest(trees, Growth(_IS_CATEGORY, depth, rows_per_leaf=2), **_SHARED_SETTINGS)
 
 
 def training_examples(split: DataFrame) -> DataFrame:
-    """The training sales of a staged split, dealt out over the tasks.
+    """The training sales of a staged split.
 
-    Their order and partitioning depend only on their ids, so the same sales give the same model on
-    any cluster and from any file layout.
+    Their draws depend only on their ids and values, so the same sales give the same model on any
+    cluster and from any file layout.
     """
     sales = split.where("split = 'train'").select("id", *FEATURES, PRICE)
-    count = sales.count()
-    if not count:
+    if sales.isEmpty():
         raise MissingInputError("There are no usable sales to train on")
-    tasks = max(math.ceil(count / _SALES_PER_TASK), _LEAST_TASKS)
-    return materialize(sales.repartition(tasks, "id").sortWithinPartitions("id").drop("id"))
+    return sales
 
 
 def fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
@@ -92,8 +79,8 @@ def fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
     districts = StringIndexerModel.from_labels(
         list(map(str, DISTRICTS)), DISTRICT, "district_index", handleInvalid="keep"
     )
-    features = VectorAssembler(inputCols=[AREA, ROOMS, "district_index"], outputCol="features")
-    return Pipeline(stages=[districts, features, learner]).fit(examples)
+    bins = fit_bins(examples, (AREA, ROOMS), _BINNED)
+    return Pipeline(stages=[districts, bins, learner]).fit(examples)
 
 
 def _with_estimates(flats: DataFrame, pipeline: PipelineModel) -> DataFrame:
