@@ -11,6 +11,7 @@ from tests.support import deliver, jobs_run_by
 TREES = 300
 TRAINING_JOBS = [
     "price_requests_score",
+    "listings_model_valuation",
 ]
 
 
