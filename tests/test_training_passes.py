@@ -13,6 +13,7 @@ TRAINING_JOBS = [
     "price_requests_score",
     "listings_model_valuation",
     "price_model_train",
+    "sales_model_refresh",
 ]
 
 
