@@ -14,6 +14,7 @@ TRAINING_JOBS = [
     "listings_model_valuation",
     "price_model_train",
     "sales_model_refresh",
+    "app_requests_apply",
 ]
 
 
