@@ -15,6 +15,7 @@ TRAINING_JOBS = [
     "price_model_train",
     "sales_model_refresh",
     "app_requests_apply",
+    "stream_price_history_append",
 ]
 
 
