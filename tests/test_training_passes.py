@@ -16,6 +16,7 @@ TRAINING_JOBS = [
     "sales_model_refresh",
     "app_requests_apply",
     "stream_price_history_append",
+    "price_model_delivery",
 ]
 
 
