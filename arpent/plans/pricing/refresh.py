@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arpent.errors import ArpentError
 from arpent.plans.pricing import release, service
 from arpent.plans.pricing.model import ESTIMATE, METRICS, PriceModel
-from arpent.plans.pricing.training_data import fitness_checks, split_sales
+from arpent.plans.pricing.training_data import MODEL_COLUMNS, fitness_checks, split_sales
 from arpent.sources.store import Store
 from arpent.sources.workspace import stage
 
@@ -39,7 +39,9 @@ def refresh_model(
     and after any refusal the model in service stays.
     """
     # Clean sales are distinct, so a hash of each is an id that depends on neither order nor layout.
-    sales = stage(clean_sales.withColumn("id", F.xxhash64(F.to_json(F.struct("*")))))
+    identified = clean_sales.withColumn("id", F.xxhash64(F.to_json(F.struct("*"))))
+    needed = (name for name in MODEL_COLUMNS if name in clean_sales.columns)
+    sales = stage(identified.select("id", *needed))
     checks = {check.check_name: check for check in fitness_checks(sales, minimum_rows).collect()}
     failed = sorted(name for name, check in checks.items() if not check.passed)
     result = {
