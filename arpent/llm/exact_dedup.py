exact_dedup: compare duplicate texts without reshuffling them

Symptom: exact_duplicate_groups shuffled 1.58 times its input, 805 MB on 0.51 GB of documents.
Evidence: after the 531 MB join that picks out possible duplicates, their texts went through four more shuffles (63, 59, 53 and 57 MB), because even a pair was salted apart and joined back on its text.
Fix: salt only crowded digests (a broadcast of 10,000 at most, at any size), compare bytes in the task that did the join, and send on one text per salt for crowded groups only.
Effect: at 0.6 GB of input CPU 356 -> 315 s, shuffle 1.05 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 36 MB; at 6 GB of input CPU 1316 -> 1236 s, shuffle 10.49 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 12.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 136 -> 50 MB; with hot keys, at 0.6 GB of input CPU 214 -> 222 s, shuffle 0.35 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.40 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 36 MB.

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from arpent.llm.corpus import columns_of, document_key, first_of_each, text_or_empty, unused_name
 from arpent.llm.salting import salt_of, with_salt
+from arpent.session import task_count
 from arpent.sources.workspace import stage
 
+# Bounds the broadcast at any size. A group that misses the list is compared whole in one task, and
+# holds less than one in this many of all rows.
+_MAX_CROWDED_DIGESTS = 10_000
+
 
 def md5_bytes(content: Column) -> Column:
     """A 128-bit hash. It needn't resist forgery, since equal hashes are verified."""
@@ -28,33 +33,55 @@ def _rank(priority: Column | None) -> Column:
 
 
 def _shared_digests(hashed: DataFrame) -> DataFrame:
-    """The digests of more than one row, each with the salts under which it occurs."""
+    """The digests of more than one row, each with its number of ``rows`` and their salts."""
     return (
         hashed.groupBy("digest", "salt")
         .count()
         .withColumn("rows", F.sum("count").over(Window.partitionBy("digest")))
         .where(F.col("rows") > 1)
-        .select("digest", "salt")
+        .select("digest", "salt", "rows")
     )
 
 
+def _crowded_digests(shared: DataFrame) -> DataFrame:
+    """The commonest digests of more rows than there are salts; salting shrinks no smaller group."""
+    large = shared.where(F.col("rows") > task_count(shared.sparkSession)).drop("salt").distinct()
+    return large.orderBy(F.desc("rows"), "digest").limit(_MAX_CROWDED_DIGESTS).select("digest")
+
+
+def _salted_if_crowded(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Mark the rows of ``crowded`` digests. The others get salt 0, so their groups stay whole."""
+    marks = F.broadcast(crowded.withColumn("crowded", F.lit(True)))
+    marked = rows.join(marks, "digest", "left").fillna({"crowded": False})
+    return marked.withColumn("salt", F.when(F.col("crowded"), F.col("salt")).otherwise(0))
+
+
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Add the best rank and the size of each row's class of byte-equal contents.
 
-    A class is first reduced to one row per salt, so no task sees all of a large one.
+    Rows are compared in the task that holds their digest and salt, which settles all but the
+    crowded classes. Those send on one content per salt, so no task sees all of a large one.
     """
-    part = ["digest", "salt", "content"]
+    in_part = Window.partitionBy("digest", "salt", "content")
+    # One task numbers and stages all the rows of a part, so they agree also after a retry.
+    parts = suspects.withColumn("row", F.monotonically_increasing_id()).select(
+        "*",
+        F.min("row").over(in_part).alias("part"),
+        F.min("rank").over(in_part).alias("best"),
+        F.count("*").over(in_part).alias("group_size"),
+    )
+    is_sent_on = F.col("crowded") & (F.col("row") == F.col("part"))
+    parts = stage(parts.withColumn("content", F.when(is_sent_on, F.col("content"))))
+
     equal_bytes = Window.partitionBy("digest", "content")
-    classes = (
-        suspects.groupBy(*part)
-        .agg(F.min("rank").alias("best"), F.count("*").alias("rows"))
-        .select(
-            *part,
-            F.min("best").over(equal_bytes).alias("best"),
-            F.sum("rows").over(equal_bytes).alias("group_size"),
-        )
+    classes = parts.where(F.col("content").isNotNull()).select(
+        "part",
+        F.min("best").over(equal_bytes).alias("best"),
+        F.sum("group_size").over(equal_bytes).alias("group_size"),
     )
-    return suspects.join(classes, part)
+    settled = parts.where(~F.col("crowded")).select("rank", "carried", "best", "group_size")
+    spread = parts.where("crowded").select("part", "rank", "carried")
+    return settled.unionByName(spread.join(classes.hint("shuffle_hash"), "part").drop("part"))
 
 
 def exact_duplicates(
@@ -88,12 +115,14 @@ def exact_duplicates(
 
     hashed = stage(rows.drop("content"))
     # The shared digests grow with the corpus, so they are never broadcast.
-    shared = stage(_shared_digests(hashed)).hint("shuffle_hash")
-    unique = hashed.join(shared, ["digest", "salt"], "left_anti").select(
+    shared = stage(_shared_digests(hashed))
+    unique = hashed.join(shared.hint("shuffle_hash"), ["digest", "salt"], "left_anti").select(
         "rank", "carried", F.col("rank").alias("best"), F.lit(1).cast("long").alias("group_size")
     )
-    suspects = stage(rows.join(shared, ["digest", "salt"], "left_semi"))
-    return unique.unionByName(_compare_bytes(suspects).select(*unique.columns)).select(
+    crowded = _crowded_digests(shared)
+    wanted = _salted_if_crowded(shared, crowded).hint("shuffle_hash")
+    suspects = _salted_if_crowded(rows, crowded).join(wanted, ["digest", "salt"], "left_semi")
+    return unique.unionByName(_compare_bytes(suspects)).select(
         "rank.key.doc_id",
         F.col("best.key.doc_id").alias("keep_id"),
         "group_size",
@@ -123,7 +152,8 @@ def drop_exact_duplicates(
         salt: F.coalesce(salt_of(documents, document_key()), F.lit(0)),
     }
     rows = documents.withColumns(keys)
-    shared = stage(_shared_digests(rows.select(*keys).toDF("digest", "salt"))).toDF(*keys)
+    shared = _shared_digests(rows.select(*keys).toDF("digest", "salt"))
+    shared = stage(shared.drop("rows")).toDF(*keys)
     marks = shared.withColumn(suspect, F.lit(True)).hint("shuffle_hash")
     marked = rows.join(marks, list(keys), "left")
 

@@ -5,13 +5,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from arpent.llm import jobs
+from arpent.llm import exact_dedup, jobs
 from arpent.llm.corpus import read_corpus_table
 from arpent.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, md5_bytes
+from arpent.session import task_count
 from arpent.sources.tables import small_table
+from arpent.sources.workspace import stage
 from arpent.sql_statements import statement
 from tests.llm.support import corpus, ordered, sample_table, scans_of
-from tests.support import assert_same_rows, data_folder, rows_of
+from tests.support import assert_same_rows, data_folder, plan_steps_of, rows_of
 
 LONG = "long " * 200_000
 ROWS = [
@@ -67,6 +69,39 @@ def test_a_hot_group_is_spread_over_the_tasks(spark, configure):
     assert max(row[3] for row in rows_of(groups)) <= 2_000
 
 
+def test_after_one_shuffle_only_a_text_per_salt_of_a_crowded_group_moves_on(spark, monkeypatch):
+    salts, staged = task_count(spark), []
+
+    def noting_stage(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(exact_dedup, "stage", noting_stage)
+    texts = [f"pair {number // 2}" for number in range(40)] + ["copy"] * (10 * salts)
+    documents = corpus(spark, enumerate(texts))
+    steps = plan_steps_of(spark, lambda: exact_duplicates(documents).collect())
+    assert sum(step.startswith("Exchange") and "content#" in step for step in steps) == 2
+    (compared,) = (table for table in staged if "content" in table.columns)
+    sent_on = rows_of(compared.where("content IS NOT NULL"), "content")
+    assert set(sent_on) == {("copy",)} and 1 < len(sent_on) <= salts
+
+
+@pytest.mark.parametrize("listed", [0, 1, 100], ids=lambda most: f"{most} crowded at most")
+@pytest.mark.parametrize("digest", [md5_bytes, lambda _: F.lit(b"x")], ids=["md5", "all collide"])
+def test_large_groups_of_odd_rows_are_right_salted_or_not(spark, monkeypatch, digest, listed):
+    monkeypatch.setattr(exact_dedup, "_MAX_CROWDED_DIGESTS", listed)
+    size = 3 * task_count(spark)
+    copies = [(None, "copy"), (0, "copy"), *((number, "copy") for number in range(size))]
+    blanks = [(number, None if number % 2 else "") for number in range(1, size + 1)]
+    others = [(0, "alone"), (None, "pair"), (7, "pair")]
+    groups = exact_duplicates(corpus(spark, copies + blanks + others), digest=digest)
+    assert ordered(rows_of(groups, "doc_id", "keep_id", "group_size", "kept")) == ordered(
+        [(doc_id, 0, size + 2, doc_id == 0) for doc_id, _ in copies]
+        + [(doc_id, 1, size, doc_id == 1) for doc_id, _ in blanks]
+        + [(0, 0, 1, True), (None, 7, 2, False), (7, 7, 2, True)]
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(corpus(spark, [])).isEmpty()
     assert drop_exact_duplicates(corpus(spark, [])).isEmpty()

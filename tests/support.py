@@ -4,12 +4,14 @@ import csv
 import gzip
 import math
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -144,6 +146,26 @@ def executed_plan(result: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def plan_steps_of(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The steps in the physical plans of all that an action writes or collects, with details."""
+    frame_type, steps = type(spark.range(0)), []
+
+    def noting_plan(method: Callable) -> Callable:
+        def run(rows: DataFrame) -> Any:
+            plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+            steps.extend(re.split(r"\n\(\d+\) ", plan)[1:])
+            return method(rows)
+
+        return run
+
+    with (
+        patch.object(frame_type, "collect", noting_plan(frame_type.collect)),
+        patch.object(frame_type, "write", property(noting_plan(frame_type.write.fget))),
+    ):
+        action()
+    return steps
+
+
 def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of Spark jobs that an action starts, apart from those of a stream's batches."""
     context, group = spark.sparkContext, uuid.uuid4().hex
