@@ -2,17 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.combine import stack
+from arpent.operators.combine import side_by_side, stack
 from arpent.operators.evaluation import observed
 from arpent.operators.joins import not_yet_stored
 from arpent.operators.ranking import with_new_ids
 from arpent.operators.rules import Rules, breaks_any, broken_rules
 from arpent.session import concurrently
 from arpent.sources.store import Transaction
+from arpent.sources.tables import small_table
 from arpent.sources.workspace import stage
 
 
@@ -122,22 +124,51 @@ def claim(changes: Transaction, ledger: str, requests: DataFrame, moment: str, *
     changes.append(ledger, entries, partition_by="day")
 
 
+def stored_totals(changes: Transaction, table: str, key: str, *amounts: str) -> DataFrame:
+    """What ``Load.counts_by`` needs of a table before a load, for a ``key`` of few values.
+
+    The same pass finds the highest id, so that ``reserve_ids`` needn't read the table again.
+    """
+    sums = (f"sum({name}) AS {name}_before" for name in amounts)
+    figures = ["count(*) AS rows_before", *sums, "max(id) AS id"]
+    totals = changes.read(table).groupBy(key).agg(*map(F.expr, figures))
+    rows = totals.collect()
+    if changes.mark(_id_mark(table)) is None:
+        ids = (row.id for row in rows if row.id is not None)
+        changes.set_mark(_id_mark(table), max(ids, default=0))
+    return small_table(changes.spark, rows, totals.schema.toDDL()).drop("id")
+
+
 @dataclass(frozen=True)
 class Load:
-    """A table before and after a load, and the rows that the load refused."""
+    """A table before a load, and the rows that the load appended and refused."""
 
     before: DataFrame
-    after: DataFrame
+    loaded: DataFrame
     rejected: DataFrame
 
-    def counts_by(self, key: str) -> DataFrame:
-        """Rows before, loaded, rejected and after per value of ``key``, from the written files."""
-        parts = {"before": self.before, "after": self.after, "rejected": self.rejected}
-        tagged = stack(rows.selectExpr(key, f"'{part}' AS part") for part, rows in parts.items())
+    def counts_by(self, key: str, *amounts: str, stored: DataFrame | None = None) -> DataFrame:
+        """Rows before, loaded, rejected and after per value of ``key``, from the written files.
+
+        The columns named as ``amounts`` are summed over the table after the load. With its
+        ``stored_totals`` given as ``stored``, only the files that the load wrote are read.
+        """
+        parts = {"loaded": self.loaded.select(key, *amounts), "rejected": self.rejected.select(key)}
+        if stored is None:
+            parts["before"] = self.before.select(key, *amounts)
+        tagged = stack(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
         counts = (F.expr(f"count_if(part = '{part}') AS rows_{part}") for part in parts)
-        return tagged.groupBy(key).agg(*counts).selectExpr(
-            key, "rows_before", "rows_after - rows_before AS rows_loaded", "rows_rejected",
-            "rows_after",
+        sums = (
+            F.expr(f"sum({name}) FILTER (WHERE part = '{part}') AS {name}_{part}")
+            for name, part in product(amounts, parts)
+        )
+        totals = tagged.groupBy(key).agg(*counts, *sums)
+        if stored is not None:
+            totals = side_by_side([key], stored, totals)
+        return totals.fillna(0, totals.drop(key).columns).selectExpr(
+            key, "rows_before", "rows_loaded", "rows_rejected",
+            "rows_before + rows_loaded AS rows_after",
+            *(f"{name}_before + {name}_loaded AS {name}" for name in amounts),
         )
 
 
@@ -150,10 +181,11 @@ def load_batch(
     identity: Sequence[str],
 ) -> Load:
     """Append a batch as ``append_checked`` does, unless the table already got this key's batch."""
-    before = changes.read(table)
+    before, earlier_folders = changes.read(table), set(changes.folders(table))
     loaded_mark = f"batch {batch_key} of {table}"
     if changes.mark(loaded_mark):
-        return Load(before, before, batch.limit(0))
+        return Load(before, before.limit(0), batch.limit(0))
     rejected = append_checked(changes, table, batch, constraints, identity)
     changes.set_mark(loaded_mark, 1)
-    return Load(before, changes.read(table), rejected)
+    appended = [folder for folder in changes.folders(table) if folder not in earlier_folders]
+    return Load(before, changes.read_folders(table, appended), rejected)

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.combine import side_by_side
 from arpent.operators.evaluation import cached
-from arpent.operators.loading import fingerprint, fits_type, load_batch, max_lengths, not_null
+from arpent.operators.loading import (
+    fingerprint,
+    fits_type,
+    load_batch,
+    max_lengths,
+    not_null,
+    stored_totals,
+)
 from arpent.sources.store import Store
 
 SALES_TABLE = "flat_sales"
@@ -22,8 +28,8 @@ def load_sales(batch: DataFrame, store: Store) -> DataFrame:
     constraints = not_null(*batch.columns) | _TYPE_LIMITS
     with cached(batch), store.transaction() as changes:
         key = fingerprint(batch)
+        stored = stored_totals(changes, SALES_TABLE, "annee_vente", "valeur_fonciere")
         load = load_batch(changes, SALES_TABLE, batch, key, constraints, identity=batch.columns)
-    total_value = F.expr("CAST(sum(valeur_fonciere) AS double) AS total_value")
-    values = store.read(SALES_TABLE).groupBy("annee_vente").agg(total_value)
-    report = side_by_side(["annee_vente"], load.counts_by("annee_vente"), values)
-    return report.fillna(0, ["total_value"])
+    report = load.counts_by("annee_vente", "valeur_fonciere", stored=stored)
+    total_value = F.col("valeur_fonciere").cast("double")
+    return report.withColumn("total_value", total_value).drop("valeur_fonciere")

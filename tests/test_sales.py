@@ -7,7 +7,7 @@ import pytest
 from arpent.errors import MissingInputError
 from arpent.plans.sales import cleaning, jobs
 from tests.awkward import flat_sale, sale_record
-from tests.support import csv_records, deliver, frame, rows_of
+from tests.support import assert_matches_sql, csv_records, deliver, frame, plan_steps_of, rows_of
 
 
 def test_a_delivered_file_is_cleaned(spark, data_dir, tmp_path):
@@ -72,3 +72,46 @@ def test_a_load_appends_once_and_explains_rejections(spark, data_dir, store_dir,
     assert ids[0] == 40 and len(set(ids)) == 3
     reasons = rows_of(published().read("flat_sales_rejected"), "reasons")
     assert reasons == [(["nom_commune is null", "id_mutation exceeds 50 characters"],)]
+
+
+def test_a_load_reads_the_stored_and_the_appended_sales_once_each(spark, data_dir):
+    deliver(data_dir, "flat_sales", [flat_sale(id=40)])
+    deliver(data_dir, "sale_records", [sale_record()])
+    steps = plan_steps_of(spark, lambda: jobs.sales_table_load(spark, data_dir).collect())
+    scans = [step for step in steps if step.startswith("Scan parquet")]
+    assert sum("/flat_sales.parquet" in scan for scan in scans) == 1
+    assert sum("/flat_sales/" in scan for scan in scans) == 1
+
+
+def test_a_load_accounts_for_undated_and_repeated_sales_and_one_sided_years(spark, data_dir):
+    years = {1: 2020, 2: 2023, 3: None}
+    stored = [flat_sale(id=number, annee_vente=year) for number, year in years.items()]
+    unpriced = flat_sale(id=None, annee_vente=2019, valeur_fonciere=None)
+    deliver(data_dir, "flat_sales", [*stored, stored[0], unpriced])
+    records = [
+        sale_record(),
+        sale_record(),
+        sale_record(date_mutation=None),
+        sale_record(date_mutation="2024-01-02", valeur_fonciere="500000.005"),
+        sale_record(date_mutation="2025-01-02", nom_commune=None),
+    ]
+    deliver(data_dir, "sale_records", records)
+    assert_matches_sql(jobs.sales_table_load(spark, data_dir), "sales_table_load", data_dir)
+
+
+def test_a_later_load_counts_only_its_own_rows_and_reuses_no_id(
+    spark, data_dir, store_dir, published
+):
+    def load(record):
+        deliver(data_dir, "sale_records", [record])
+        report = rows_of(jobs.sales_table_load(spark, data_dir, store_dir=store_dir))
+        return report, rows_of(published().read("flat_sales"), "id")
+
+    deliver(data_dir, "flat_sales", [])
+    load(sale_record())
+    report, used_ids = load(sale_record(id_mutation="2023-2"))
+    assert report == [(2023, 1, 2, 0, 3, 1_500_000.0)]
+    with published().transaction() as changes:
+        changes.replace("flat_sales", changes.read("flat_sales").limit(0))
+    report, new_ids = load(sale_record(id_mutation="2023-3"))
+    assert report == [(2023, 0, 3, 0, 3, 1_500_000.0)] and min(new_ids) > max(used_ids)
