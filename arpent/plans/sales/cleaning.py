@@ -9,7 +9,6 @@ from arpent.functions.parsing import dot_decimal, iso_date
 from arpent.functions.text import null_token_to_null
 from arpent.operators.combine import stack
 from arpent.operators.evaluation import cached, evaluate_once, observed
-from arpent.session import concurrently
 from arpent.sources.formats import CSV, read_text_csv
 from arpent.sources.store import Store
 from arpent.sources.tables import SCHEMAS, small_table
@@ -132,11 +131,9 @@ def publish_clean_sales(records: DataFrame, years: Iterable[int], store: Store)
     with cached(_distinct_sales(records, years)) as sales, store.transaction() as changes:
         yearly = sales.withColumn("file_year", F.explode("file_years")).drop("file_years")
         merged, totals = observed(sales, total=F.count("*"), **counts)
-        concurrently(
-            store.spark,
-            lambda: changes.replace(YEARLY_SALES, yearly, CSV, partition_by="file_year"),
-            lambda: changes.replace(CLEAN_SALES, merged.drop("file_years"), CSV),
-        )
+        # The first write fills the cache. Started together, each would set out to fill it.
+        changes.replace(CLEAN_SALES, merged.drop("file_years"), CSV)
+        changes.replace(YEARLY_SALES, yearly, CSV, partition_by="file_year")
         rows = totals.get
         report = {"lignes_par_annee": {year: rows[year] for year in counts}}
         changes.write_json(CLEANING_REPORT, report | {"lignes_total": rows["total"]})

@@ -7,7 +7,15 @@ import pytest
 from arpent.errors import MissingInputError
 from arpent.plans.sales import cleaning, jobs
 from tests.awkward import flat_sale, sale_record
-from tests.support import assert_matches_sql, csv_records, deliver, frame, plan_steps_of, rows_of
+from tests.support import (
+    assert_matches_sql,
+    csv_records,
+    deliver,
+    frame,
+    jobs_run_by,
+    plan_steps_of,
+    rows_of,
+)
 
 
 def test_a_delivered_file_is_cleaned(spark, data_dir, tmp_path):
@@ -37,6 +45,29 @@ def test_outputs_have_no_duplicates_and_a_rerun_replaces_them(spark, published):
     assert published().read(cleaning.CLEAN_SALES).count() == 1
 
 
+def test_the_distinct_sales_are_computed_once_for_both_outputs(spark, published):
+    records = frame(spark, "sale_records", [sale_record(), sale_record(file_year=2024)])
+    store = published()
+    started = jobs_run_by(spark, lambda: cleaning.publish_clean_sales(records, [2023, 2024], store))
+    # The shuffle, the filling of the cache and the two writes.
+    assert started == 4
+
+
+def test_repeats_with_nulls_merge_and_a_year_without_sales_is_reported(spark, published):
+    def report(*records):
+        rows = frame(spark, "sale_records", records)
+        cleaning.publish_clean_sales(rows, [2023, 2024], published())
+        return published().read_json(cleaning.CLEANING_REPORT)
+
+    blank = sale_record(id_mutation=None, date_mutation=None, nom_commune="")
+    house = sale_record(file_year=2024, type_local="Maison")
+    expected = {"lignes_par_annee": {"2023": 1, "2024": 0}, "lignes_total": 1}
+    assert report(blank, blank, house) == expected
+    assert report(house) == {"lignes_par_annee": {"2023": 0, "2024": 0}, "lignes_total": 0}
+    assert published().read(cleaning.CLEAN_SALES).isEmpty()
+    assert published().partitions(cleaning.YEARLY_SALES) == []
+
+
 def test_a_rerun_takes_in_a_new_sale_of_a_year_that_has_landed(spark, data_dir, store_dir):
     for number in (1, 2):
         deliver(data_dir, "sale_records", [sale_record(id_mutation=f"2023-{number}")])
